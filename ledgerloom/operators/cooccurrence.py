@@ -1,0 +1,71 @@
+"""Exact counts of how many baskets hold both of two items."""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.session import shuffle_partitions
+
+_ENTRIES_PER_BLOCK = 2_000_000
+_CELLS_PER_PRODUCT = 4_000_000
+
+
+def shared_baskets(entries: DataFrame, tile_items: int = 2_000) -> DataFrame:
+    """From distinct (basket, item) rows, each ordered pair (item, other) with its `shared` baskets.
+
+    The counts are the matrix product XᵀX of the basket-by-item incidence matrix, so a basket is never
+    expanded into its pairs. Spark cuts X into blocks of baskets and tiles of items, a task multiplies two
+    tiles of one block, and Spark adds up the blocks. A task's share is bounded for any size of catalogue or
+    basket. `entries` is read twice and should be a stored table.
+    """
+    size, items = entries.agg(F.count("*"), F.approx_count_distinct("item")).first()
+    tiles = max(1, math.ceil(items / tile_items))
+    blocks = math.ceil(
+        max(size / tiles / _ENTRIES_PER_BLOCK, shuffle_partitions(entries.sparkSession) / tiles**2)
+    )
+    cells = _CELLS_PER_PRODUCT
+
+    def multiply(key: tuple, block: pa.Table) -> pa.Table:
+        coded = block["item"].combine_chunks().dictionary_encode()
+        column = coded.indices.to_numpy()
+        row = block["basket"].combine_chunks().dictionary_encode().indices.to_numpy()
+        tile = np.empty(len(coded.dictionary), np.int64)
+        tile[column] = block["tile"].to_numpy()
+        left, right = (np.flatnonzero(tile == side.as_py()) for side in key[1:])
+
+        by_row = np.argsort(row)
+        row, column = row[by_row], column[by_row]
+        height = min(max(1, cells // len(tile)), row[-1] + 1)
+        shared = np.zeros((len(left), len(right)), np.int64)
+        for top in range(0, row[-1] + 1, height):
+            start, end = np.searchsorted(row, [top, top + height])
+            incidence = np.zeros((height, len(tile)), np.float32)
+            incidence[row[start:end] - top, column[start:end]] = 1
+            shared += (incidence[:, left].T @ incidence[:, right]).astype(np.int64)
+        first, second = np.nonzero(np.triu(shared, 1) if key[1] == key[2] else shared)
+        names = coded.dictionary
+        return pa.table(
+            {"item": names.take(left[first]), "other": names.take(right[second]), "shared": shared[first, second]}
+        )
+
+    item_type = entries.schema["item"].dataType.simpleString()
+    pairs = (
+        entries.withColumn("tile", F.pmod(F.xxhash64("item"), F.lit(tiles)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+        .select(
+            "basket",
+            "item",
+            "tile",
+            F.pmod(F.xxhash64("basket"), F.lit(blocks)).alias("block"),
+            F.least("tile", "partner").alias("low_tile"),
+            F.greatest("tile", "partner").alias("high_tile"),
+        )
+        .groupBy("block", "low_tile", "high_tile")
+        .applyInArrow(multiply, f"item {item_type}, other {item_type}, shared long")
+        .groupBy(F.least("item", "other").alias("low"), F.greatest("item", "other").alias("high"))
+        .agg(F.sum("shared").alias("shared"))
+    )
+    return pairs.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("item", "other"), "shared")

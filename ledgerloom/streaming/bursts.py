@@ -1,0 +1,175 @@
+"""Patterns in time on the stream: bursts within an hour, sessions, and transfers that come straight back."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from ledgerloom.fraud.limits import FraudLimits
+from ledgerloom.functions.clock import DAY, MINUTE, micros, micros_between, period, shifted
+from ledgerloom.functions.money import total
+from ledgerloom.ingest.parse import valid_transactions
+from ledgerloom.network.transfers import transfers
+from ledgerloom.schema import RECEIVER, SENDER
+from ledgerloom.sources.batch_tables import KeyedTable
+from ledgerloom.sources.files import Folder
+from ledgerloom.sources.scratch import folder_or_scratch
+from ledgerloom.sources.tables import Inputs, Tables
+from ledgerloom.sources.topics import Topic
+from ledgerloom.streaming.job import StreamJob, parquet_writer
+from ledgerloom.streaming.replay import replay
+
+HOURLY_LIMITS = FraudLimits(count=5)
+
+_TOTALS = "transaction_count long, total_amount decimal(20,2)"
+_RETURN = (
+    "sent_id string, returned_id string, sender_account_id string, receiver_account_id string, "
+    "amount decimal(10,2), sent_at timestamp, returned_at timestamp"
+)
+
+
+class SlidingVelocity(StreamJob):
+    """Keeps the one-hour windows, one starting every quarter hour, in which an account passes a limit."""
+
+    def __init__(self, folder: Folder, limits: FraudLimits = HOURLY_LIMITS):
+        super().__init__(folder)
+        self.limits = limits
+        columns = f"{SENDER} string, window_start timestamp, window_end timestamp, {_TOTALS}"
+        self.table = KeyedTable(folder / "bursts", columns, [SENDER, "window_start"])
+
+    def writers(self, topic: Topic) -> list[DataStreamWriter]:
+        # Refunds can bring a window back under the limit, so all that may ever have passed it are sent on.
+        windows = (
+            valid_transactions(topic.stream())
+            .groupBy(SENDER, F.window("timestamp", "1 hour", "15 minutes"))
+            .agg(
+                F.count("*").alias("transaction_count"),
+                total().alias("total_amount"),
+                F.sum(F.greatest("amount", F.lit(0))).alias("positive_amount"),
+            )
+            .where(self.limits.passed_by(F.col("transaction_count"), F.col("positive_amount")))
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        )
+        return [self._per_batch(windows.select(self.table.schema.names), self._store)]
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _store(self, windows: DataFrame, batch_id: int) -> None:
+        is_burst = self.limits.passed_by(F.col("transaction_count"), F.col("total_amount"))
+        self.table.upsert(windows, batch_id, delete_if=~is_burst)
+
+
+class AccountSessions(StreamJob):
+    """Keeps each account's sessions, which end after more than `gap` without a transaction.
+
+    Messages within one `gap`-long period always share a session, so a batch is first reduced to one piece
+    per account and period. The calendar then bounds what even the busiest account sends to a task.
+    """
+
+    def __init__(self, folder: Folder, gap: timedelta = 30 * MINUTE):
+        super().__init__(folder)
+        self._gap = gap
+        columns = f"{SENDER} string, session_start timestamp, session_end timestamp, {_TOTALS}"
+        self.table = KeyedTable(folder / "sessions", columns, [SENDER, "session_start"])
+
+    def writers(self, topic: Topic) -> list[DataStreamWriter]:
+        rows = valid_transactions(topic.stream()).select(SENDER, "timestamp", "amount")
+        return [self._per_batch(rows, self._merge)]
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        pieces = batch.groupBy(SENDER, period("timestamp", self._gap).alias("period")).agg(
+            F.min("timestamp").alias("session_start"),
+            F.max("timestamp").alias("session_end"),
+            F.count("*").alias("transaction_count"),
+            total().alias("total_amount"),
+        )
+        is_new = F.col("period").isNotNull()
+        by_start = Window.partitionBy(SENDER).orderBy("session_start")
+        quiet_since = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+        continues = (micros_between(quiet_since, "session_start") <= micros(self._gap)).eqNullSafe(True)
+        parts = (
+            pieces.unionByName(self._within_reach(batch, batch_id), allowMissingColumns=True)
+            .withColumn("opens", F.when(~continues, F.col("session_start")))
+            .withColumn("joins", F.max("opens").over(by_start))
+        )
+        changed = (
+            parts.groupBy(SENDER, F.col("joins").alias("session_start"))
+            .agg(
+                F.max("session_end").alias("session_end"),
+                F.sum("transaction_count").alias("transaction_count"),
+                total("total_amount").alias("total_amount"),
+                F.max("period").alias("period"),
+            )
+            .where(is_new)
+        )
+        absorbed = parts.where(~is_new & (F.col("joins") != F.col("session_start"))).select(changed.columns)
+        self.table.upsert(changed.union(absorbed), batch_id, delete_if=~is_new)
+
+    def _within_reach(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The stored sessions that end late enough to touch one of their account's new messages."""
+        reach = batch.groupBy(F.col(SENDER).alias("account")).agg(
+            shifted(F.min("timestamp"), -self._gap).alias("reach")
+        )
+        touches = (F.col(SENDER) == F.col("account")) & (F.col("session_end") >= F.col("reach"))
+        return self.table.read(batch_id, lambda stored: stored.join(reach, touches, "left_semi"))
+
+
+class ReturnedTransfers(StreamJob):
+    """Matches each transfer with those that send the same amount back `within` a given time.
+
+    Either side may arrive first and however late, so the join keeps all distinct transfers as state. Its
+    key is the pair, the amount and the period, which leaves a transfer few others to be compared with.
+    """
+
+    def __init__(self, folder: Folder, within: timedelta = DAY):
+        super().__init__(folder)
+        self._within = within
+
+    def writers(self, topic: Topic) -> list[DataStreamWriter]:
+        moves = transfers(valid_transactions(topic.stream())).dropDuplicates()
+        own_period = period("timestamp", self._within)
+        sent = moves.select(
+            F.col("transaction_id").alias("sent_id"),
+            F.col("timestamp").alias("sent_at"),
+            SENDER,
+            RECEIVER,
+            "amount",
+            F.explode(F.array(own_period, own_period + 1)).alias("period"),
+        )
+        returned = moves.select(
+            F.col("transaction_id").alias("returned_id"),
+            F.col("timestamp").alias("returned_at"),
+            F.col(RECEIVER).alias(SENDER),
+            F.col(SENDER).alias(RECEIVER),
+            "amount",
+            own_period.alias("period"),
+        )
+        matches = (
+            sent.join(returned, [SENDER, RECEIVER, "amount", "period"])
+            .where(micros_between("sent_at", "returned_at").between(1, micros(self._within)))
+            .select("sent_id", "returned_id", SENDER, RECEIVER, "amount", "sent_at", "returned_at")
+        )
+        return [parquet_writer(matches, self.folder)]
+
+    def result(self) -> DataFrame:
+        return (self.folder / "data").create().read(_RETURN)
+
+
+def run_stream_sliding_velocity(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Stream the stored messages and flag bursts within a sliding hour."""
+    return replay(SlidingVelocity(folder_or_scratch(spark, output, "velocity")), Tables(spark, inputs).messages)
+
+
+def run_stream_account_sessions(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Stream the stored messages into sessions that end after 30 quiet minutes."""
+    return replay(AccountSessions(folder_or_scratch(spark, output, "sessions")), Tables(spark, inputs).messages)
+
+
+def run_stream_returned_transfers(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Stream the stored messages and match transfers that are sent back within a day."""
+    return replay(ReturnedTransfers(folder_or_scratch(spark, output, "returns")), Tables(spark, inputs).messages)
