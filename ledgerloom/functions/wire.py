@@ -13,15 +13,14 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
-_NUMBER = r"\A\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,3})?\s*+\z"
-_HALF_CENT = r"\.\d\d5\z|\.\d{9}5E7\z"
-_DATE_AND_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
-_LOCAL_TIME = _DATE_AND_MINUTE + r"(:\d\d(\.\d++)?)?"
-_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\s*+\z"
+_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_SECOND = r":\d\d(?:\.\d++)?"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
-def object_fields(payload: Column, names: Sequence[str]) -> Column:
-    """The named keys of a payload as a struct of texts; null unless it is exactly one JSON object.
+def sealed_envelope(payload: Column, names: Sequence[str]) -> Column:
+    """The payload parsed for the named keys, to be opened with `envelope_fields`.
 
     `from_json` stops at the end of the first value and would accept anything after it. The payload is
     therefore read inside an envelope that closes with the payload's own hash: the parser only gets there
@@ -29,38 +28,41 @@ def object_fields(payload: Column, names: Sequence[str]) -> Column:
     """
     fields = StructType([StructField(name, StringType()) for name in names])
     shape = StructType().add("items", ArrayType(fields)).add("seal", "long").add("broken", "string")
-    seal = F.xxhash64(payload)
-    text = F.concat(F.lit('{"items":['), payload, F.lit(',null],"seal":'), seal.cast("string"), F.lit("}"))
+    seal = F.xxhash64(payload).cast("string")
+    text = F.concat(F.lit('{"items":['), payload, F.lit(',null],"seal":'), seal, F.lit("}"))
+    return F.from_json(text, shape, _STRICT_JSON)
 
-    def unwrap(envelope: Column) -> Column:
-        whole = envelope["broken"].isNull() & (envelope["seal"] == seal) & (F.size(envelope["items"]) == 2)
-        return F.when(whole, F.get(envelope["items"], 0))
 
-    return F.get(F.transform(F.array(F.from_json(text, shape, _STRICT_JSON)), unwrap), 0)
+def envelope_fields(envelope: Column, payload: Column) -> Column:
+    """The named keys as a struct of texts; null unless the payload is exactly one well-formed JSON object."""
+    is_intact = envelope["broken"].isNull() & (envelope["seal"] == F.xxhash64(payload))
+    return F.when(is_intact & (F.size(envelope["items"]) == 2), F.get(envelope["items"], 0))
 
 
 def read_money(text: Column, payload: Column, name: str) -> Column:
-    """The field `name`, given as `text`, in cents with halves away from zero; null if it doesn't fit.
+    """The field `name`, given as `text`, to the cent with halves away from zero; null if it doesn't fit.
 
     A JSON number becomes text by way of a double, which can move a long one onto a half cent. Only those
-    are read from the payload again, as decimals.
+    are read from the payload again, digit for digit.
     """
-    exact = F.from_json(payload, StructType().add(name, MONEY))[name]
-    return F.when(text.rlike(_NUMBER), F.coalesce(F.when(text.rlike(_HALF_CENT), exact), text.try_cast(MONEY)))
+    is_half_cent = text.endswith("5E7") | (text.endswith("5") & (F.substring(text, -4, 1) == "."))
+    exact = F.try_variant_get(F.try_parse_json(payload), f"$.{name}", MONEY.simpleString())
+    return F.when(text.rlike(_NUMBER), F.coalesce(F.when(is_half_cent, exact), text.try_cast(MONEY)))
 
 
 def read_instant(text: Column) -> Column:
     """An ISO-8601 date and time, in UTC unless it carries an offset."""
-    zoned = F.when(text.rlike(rf"\A{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))).when(
-        text.rlike(rf"\A{_LOCAL_TIME}{_ZONE}\z"), text
+    complete = (
+        F.when(text.rlike(rf"\A{_MINUTE}{_SECOND}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"\A{_MINUTE}{_SECOND}{_ZONE}\z"), text)
+        .when(text.rlike(rf"\A{_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(rf"\A{_MINUTE}{_ZONE}\z"), F.regexp_replace(text, rf"\A{_MINUTE}", "$0:00"))
     )
-    return F.regexp_replace(zoned, rf"\A({_DATE_AND_MINUTE})(?!:)", "$1:00").try_cast("timestamp")
+    return complete.try_cast("timestamp")
 
 
 def write_instant(instant: Column | str) -> Column:
     """UTC text such as 2024-03-01T09:05:00, with six more digits only when there is a fraction."""
-    since_epoch = F.unix_micros(instant)
-    wall_time = F.timestamp_add("MICROSECOND", since_epoch, F.lit("1970-01-01").cast("timestamp_ntz"))
-    return F.when(since_epoch % 1_000_000 == 0, F.date_format(wall_time, "yyyy-MM-dd'T'HH:mm:ss")).otherwise(
-        F.date_format(wall_time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    )
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    wall_time = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.replace(F.date_format(wall_time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit(".000000"))

@@ -1,12 +1,13 @@
 """The one way that messages become transactions, for tables and streams alike."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import utc_date
-from ledgerloom.functions.wire import object_fields, read_instant, read_money
+from ledgerloom.functions.wire import envelope_fields, read_instant, read_money, sealed_envelope
 from ledgerloom.schema import LANDED, MONEY_FIELDS, POSITION, SENDER, TRANSACTION
 from ledgerloom.sources.tables import Inputs, Tables
 
@@ -26,9 +27,12 @@ def _once(value: Column) -> Column:
 
 def with_field_texts(messages: DataFrame) -> DataFrame:
     """Add `texts`: the declared fields as they were sent, null when the payload isn't one JSON object."""
-    return messages.withColumn("texts", _once(object_fields(F.col("payload"), TRANSACTION.names)))
+    payload = F.col("payload")
+    sealed = messages.withColumn("envelope", sealed_envelope(payload, TRANSACTION.names))
+    return sealed.select(*messages.columns, _once(envelope_fields(F.col("envelope"), payload)).alias("texts"))
 
 
+@cache
 def typed_field(name: str) -> Column:
     """A declared field of `with_field_texts` in its own type, null when it is missing or unreadable."""
     text = F.col("texts")[name]
@@ -37,22 +41,24 @@ def typed_field(name: str) -> Column:
     return read_instant(text) if name == "timestamp" else text
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Every message with the columns of a landed row, and `reason`: why it is invalid, or null."""
-    required = F.struct([typed_field(name).alias(name) for name in REQUIRED_FIELDS])
+@cache
+def _parsed_columns() -> list[Column]:
+    required = {name: F.col("required")[name] for name in REQUIRED_FIELDS}
     reason = F.when(F.col("texts").isNull(), "malformed")
     for name, lack in REQUIRED_FIELDS.items():
-        reason = reason.when(F.col("required")[name].isNull(), lack)
-    fields = [
-        (F.col("required")[name] if name in REQUIRED_FIELDS else typed_field(name)).alias(name)
-        for name in TRANSACTION.names
+        reason = reason.when(required[name].isNull(), lack)
+    return [
+        *(required.get(name, typed_field(name)).alias(name) for name in TRANSACTION.names),
+        utc_date(required["timestamp"]).alias("transaction_date"),
+        reason.alias("reason"),
     ]
-    return (
-        with_field_texts(messages)
-        .withColumn("required", _once(required))
-        .select(*messages.columns, *fields, reason.alias("reason"))
-        .withColumn("transaction_date", utc_date())
-    )
+
+
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Every message with the columns of a landed row, and `reason`: why it is invalid, or null."""
+    required = F.struct([typed_field(name).alias(name) for name in REQUIRED_FIELDS])
+    checked = with_field_texts(messages).withColumn("required", _once(required))
+    return checked.select(*messages.columns, *_parsed_columns())
 
 
 def is_valid() -> Column:

@@ -18,10 +18,12 @@ RECOMMENDED_SETTINGS = {
 
 def open_session(app_name: str = "ledgerloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. `settings` and the cluster's own configuration win over the defaults."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    # Recording the Python call site of every expression slows down the planning of each micro-batch.
+    chosen = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
     configured = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
-        if not configured.contains(key) and key not in (settings or {}):
+        if not configured.contains(key) and key not in chosen:
             spark.conf.set(key, value)
     return spark
 

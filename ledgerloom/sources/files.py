@@ -92,6 +92,4 @@ class OwnFolder(Folder):
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.range(0).where(F.lit(False)).select(
-        [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    )
+    return spark.range(0).where(F.lit(False)).select(F.lit(None).cast(schema).alias("row")).select("row.*")

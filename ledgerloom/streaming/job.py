@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerloom.sources.files import Folder
+from ledgerloom.sources.files import Folder, no_rows
 from ledgerloom.sources.topics import Topic
 
 _POLL_SECONDS = 0.02
@@ -51,18 +51,15 @@ class StreamJob(ABC):
     def _per_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
         """A query that calls `handle` with each batch's new or changed rows and the batch number.
 
-        Spark commits a batch's state only once all its rows have been read. A repeated batch may find its
-        tables written already and read none, so the first batch of a run is always read in full.
+        Spark commits a batch's state only once all its rows have been read, and a repeated batch may find
+        its tables written already, so the batch is read in full first. It is handed over in the job's own
+        session: that of a stateful query has adaptive execution, and with it skew handling, turned off.
         """
-        is_first = True
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
-            nonlocal is_first
-            with cached(batch):
-                if is_first:
-                    batch.write.format("noop").mode("append").save()
-                    is_first = False
-                handle(batch, batch_id)
+            with cached(no_rows(self.folder.spark, batch.schema).union(batch)) as kept:
+                kept.write.format("noop").mode("append").save()
+                handle(kept, batch_id)
 
         writer = rows.writeStream.outputMode("update").foreachBatch(handle_batch)
         return writer.option("checkpointLocation", (self.folder / "checkpoint").path)

@@ -30,8 +30,11 @@ def feed(job: StreamJob, segments: Iterable[DataFrame]) -> ParquetTopic:
     """
     resumes = job.folder.holds("topic")
     topic = ParquetTopic(job.folder / "topic")
+    cores = job.folder.spark.sparkContext.defaultParallelism
     for segment in segments:
-        topic.send(segment.join(topic.folder.read(MESSAGE), POSITION, "left_anti") if resumes else segment)
+        unsent = segment.join(topic.folder.read(MESSAGE), POSITION, "left_anti") if resumes else segment
+        has_few_files = len(segment.inputFiles()) < cores
+        topic.send(unsent.repartition(cores, *POSITION) if has_few_files else unsent)
         job.run(topic)
     return topic
 
