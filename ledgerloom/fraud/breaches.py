@@ -8,7 +8,8 @@ from ledgerloom.fraud.limits import DEFAULT_LIMITS, FraudLimits
 from ledgerloom.functions.clock import DAY, shifted, utc_date
 from ledgerloom.functions.money import total
 from ledgerloom.insights.owners import owned
-from ledgerloom.operators.history import History, sample_for_cuts
+from ledgerloom.operators.history import History
+from ledgerloom.operators.skew import lookup, skew_sample
 from ledgerloom.schema import ACCOUNT_DAY, MONEY_TOTAL, SENDER
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Inputs, Tables
@@ -39,8 +40,8 @@ def rolling_day_breaches(transactions: DataFrame, limits: FraudLimits = DEFAULT_
         .where("at_risk")
         .drop("at_risk")
     )
-    sample = _window_events(sample_for_cuts(transactions))
-    swept = History.of(events.join(materialize(days_at_risk), ACCOUNT_DAY), ACCOUNT_DAY, ["at"], sample).running_sum(
+    at_risk = lookup(events, materialize(days_at_risk), ACCOUNT_DAY, "inner")
+    swept = History.of(at_risk, ACCOUNT_DAY, ["at"], _window_events(skew_sample(transactions))).running_sum(
         count_change=F.col("step"),
         amount_change=F.when(enters, amount).otherwise(-amount),
         day_amount=F.when(enters, amount),

@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 from ledgerloom.fraud.daily import DAILY_AMOUNT, DAILY_COUNT, daily_activity_flags, daily_totals
 from ledgerloom.fraud.limits import DEFAULT_LIMITS, FraudLimits
 from ledgerloom.operators.ranking import first_per_group
+from ledgerloom.operators.skew import lookup
 from ledgerloom.schema import ACCOUNT_DAY, SENDER
 from ledgerloom.sources.tables import Inputs, Tables
 
 
 def with_verdict(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Add `confirmed_fraud`, null where no analyst has decided."""
-    return transactions.join(verdicts.select("transaction_id", "confirmed_fraud"), "transaction_id", "left")
+    return lookup(transactions, verdicts.select("transaction_id", "confirmed_fraud"), ["transaction_id"])
+
+
+def fraudulent(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows that an analyst has confirmed as fraud."""
+    confirmed = verdicts.where("confirmed_fraud").select("transaction_id")
+    return lookup(transactions, confirmed, ["transaction_id"], "left_semi")
 
 
 def _highest_passed(value: str, limits: Sequence[int | Decimal]) -> Column:

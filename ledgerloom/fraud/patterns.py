@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.bands import folded
 from ledgerloom.functions.clock import MINUTE, TICK, micros, micros_between, shifted
 from ledgerloom.insights.products import purchases
-from ledgerloom.operators.history import History, sample_for_cuts, totals_as_of
+from ledgerloom.operators.history import totals_as_of, with_previous
+from ledgerloom.operators.skew import lookup, skew_sample
 from ledgerloom.schema import RECEIVER, SENDER
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Inputs, Tables
 
 
@@ -21,35 +23,44 @@ def _follows_within(span: timedelta) -> Column:
     return micros_between("previous.timestamp", "timestamp") <= micros(span)
 
 
+def _double_debuts(rows: DataFrame) -> DataFrame:
+    """The instants, other than its very first, at which a sender first uses both a `device` and a `place`."""
+    first_use = F.min("timestamp").alias("timestamp")
+    pairings = materialize(rows.groupBy(SENDER, "device", "place").agg(first_use))
+    debuts = pairings.join(pairings.groupBy(SENDER).agg(first_use), [SENDER, "timestamp"], "left_anti")
+    for label in ("device", "place"):
+        debuts = debuts.join(pairings.groupBy(SENDER, label).agg(first_use), [SENDER, label, "timestamp"], "left_semi")
+    return debuts
+
+
 def new_device_and_location(transactions: DataFrame, min_history: int = 10) -> DataFrame:
     """The rows that an account with `min_history` earlier rows sends from a new device in a new place.
 
-    A device or place is new exactly at the instant of its first use, whatever its case or padding.
+    A device or place is new exactly at the instant of its first use, whatever its case or padding. Earlier rows
+    are counted only for the few senders that have such an instant.
     """
-    shown = [SENDER, "transaction_id", "timestamp", "amount", "device_type", "location"]
-    rows = transactions.select(*shown, folded("device_type").alias("device"), folded("location").alias("place"))
-    debuts = rows
-    for label in ("place", "device"):
-        first_uses = rows.groupBy(SENDER, label).agg(F.min("timestamp").alias("timestamp"))
-        debuts = debuts.join(first_uses, [SENDER, label, "timestamp"], "left_semi")
-    passed = transactions.select(
+    if min_history < 1:
+        raise ValueError("nothing is new to an account without a history")
+    rows = transactions.withColumns({"device": folded("device_type"), "place": folded("location")})
+    debuts = materialize(_double_debuts(rows))
+    passed = lookup(transactions, debuts.select(SENDER).distinct(), [SENDER], "left_semi").select(
         SENDER, shifted("timestamp", TICK).alias("timestamp"), F.lit(1).alias("earlier_transactions")
     )
-    counted = totals_as_of(debuts.select(shown), passed, [SENDER], "timestamp", sample_for_cuts(transactions))
-    return counted.where(F.col("earlier_transactions") >= min_history)
+    counted = totals_as_of(debuts, passed, [SENDER], "timestamp", skew_sample(transactions))
+    established = materialize(counted.where(F.col("earlier_transactions") >= min_history))
+    return lookup(rows, established, debuts.columns, "inner").select(
+        SENDER, "transaction_id", "timestamp", "amount", "device_type", "location", "earlier_transactions"
+    )
 
 
 def rapid_location_changes(transactions: DataFrame, within: timedelta = 30 * MINUTE) -> DataFrame:
     """The rows that follow their sender's previous located row too soon for a change of place."""
-    order = ["timestamp", "transaction_id", "location"]
-    located = transactions.where(folded("location").isNotNull()).select(SENDER, *order)
+    located = transactions.where(F.trim("location") != "")
+    shown = ["transaction_id", "timestamp", "location"]
     return (
-        History.of(located.distinct(), [SENDER], order, sample_for_cuts(located))
-        .with_previous()
-        .rows.where(_follows_within(within) & (folded("location") != folded("previous.location")))
-        .select(
-            SENDER, "transaction_id", "timestamp", "location", *_previous("transaction_id", "timestamp", "location")
-        )
+        with_previous(located, [SENDER], ["timestamp", "transaction_id", "location"])
+        .where(_follows_within(within) & (folded("location") != folded("previous.location")))
+        .select(SENDER, *shown, *_previous(*shown))
     )
 
 
@@ -59,9 +70,8 @@ def suspected_double_charges(transactions: DataFrame, within: timedelta = MINUTE
     charged = purchases(transactions).where(F.col("amount") > 0)
     charges = charged.groupBy(*same_charge, "transaction_id").agg(F.min("timestamp").alias("timestamp"))
     return (
-        History.of(charges, same_charge, ["timestamp", "transaction_id"], sample_for_cuts(charged))
-        .with_previous()
-        .rows.where(_follows_within(within))
+        with_previous(charges, same_charge, ["timestamp", "transaction_id"], skew_sample(charged))
+        .where(_follows_within(within))
         .select(*same_charge, "transaction_id", "timestamp", *_previous("transaction_id", "timestamp"))
     )
 

@@ -1,11 +1,12 @@
 """The categories that reports sort incomes, frequencies, hours and spellings into."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Yearly incomes at which the Medium and the High band begin.
 MEDIUM_INCOME = 20_000
 HIGH_INCOME = 70_000
+UNKNOWN_INCOME = "Unknown"
 
 # Numbers of transactions above which a customer's frequency is Medium and High.
 MEDIUM_FREQUENCY = 50
@@ -14,15 +15,23 @@ HIGH_FREQUENCY = 100
 # First and last UTC hour of each part of the day.
 TIME_BANDS = {"early_morning": (0, 8), "business": (9, 17), "evening": (18, 23)}
 
+_INCOME_BAND = f"""
+    CASE WHEN income >= {HIGH_INCOME} THEN 'High'
+         WHEN income >= {MEDIUM_INCOME} THEN 'Medium'
+         WHEN income IS NOT NULL THEN 'Low'
+         ELSE '{UNKNOWN_INCOME}' END
+"""
 
-def income_band(income: Column) -> Column:
-    """High, Medium or Low, and Unknown for a null income."""
-    return (
-        F.when(income >= HIGH_INCOME, "High")
-        .when(income >= MEDIUM_INCOME, "Medium")
-        .when(income.isNotNull(), "Low")
-        .otherwise("Unknown")
-    )
+
+def income_band() -> Column:
+    """High, Medium or Low by the row's `income`, and Unknown when that is null."""
+    return F.expr(_INCOME_BAND)
+
+
+def register_income_category(spark: SparkSession) -> None:
+    """Make the income band available to SQL as `income_category(income)`. Spark inlines it; no Python runs."""
+    signature = "income_category(income DECIMAL(38, 6)) RETURNS STRING"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {_INCOME_BAND}")
 
 
 def frequency_band(count: Column) -> Column:

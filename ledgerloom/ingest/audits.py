@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_div, micros, micros_between, utc_date
 from ledgerloom.ingest.parse import typed_field, valid_transactions, with_field_texts
-from ledgerloom.operators.history import History
+from ledgerloom.operators.history import with_previous
 from ledgerloom.schema import TRANSACTION
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Inputs, Tables
@@ -69,11 +69,10 @@ def message_field_audit(messages: DataFrame) -> DataFrame:
 
 def topic_offset_gaps(messages: DataFrame) -> DataFrame:
     """Each run of offsets missing inside a partition, with the arrival times on either side of it."""
-    history = History.of(messages.drop("payload"), ["topic_partition"], ["topic_offset"])
     offset, offset_before = F.col("topic_offset"), F.col("previous.topic_offset")
     return (
-        history.with_previous("arrived_at")
-        .rows.where(offset - offset_before > 1)
+        with_previous(messages, ["topic_partition"], ["topic_offset", "arrived_at"])
+        .where(offset - offset_before > 1)
         .select(
             "topic_partition",
             (offset_before + 1).alias("first_missing"),

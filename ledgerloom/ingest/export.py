@@ -8,8 +8,11 @@ from ledgerloom.functions.wire import write_instant
 from ledgerloom.ingest.parse import typed_field, with_field_texts
 from ledgerloom.schema import MONEY_FIELDS, TRANSACTION
 from ledgerloom.sources.scratch import folder_or_scratch
+from ledgerloom.sources.stores import JdbcStore
 from ledgerloom.sources.tables import Inputs, Tables
-from ledgerloom.sources.topics import TextTopic
+from ledgerloom.sources.topics import KafkaTopic, TextTopic
+
+OPERATIONAL_TABLE = "transactions"
 
 
 def to_messages(source: DataFrame, zero_as_null: bool = True) -> DataFrame:
@@ -36,8 +39,20 @@ def wire_report(messages: DataFrame) -> DataFrame:
     )
 
 
-def run_export_json(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
-    """Add the operational table to a folder of JSON lines, and report what the folder holds."""
+def operational_rows(spark: SparkSession, inputs: Inputs | JdbcStore, table: str = OPERATIONAL_TABLE) -> DataFrame:
+    """The thirteen columns of the operational table: from its files, or from `table` in a database, in parallel."""
+    rows = inputs.read(table, split_by="timestamp") if isinstance(inputs, JdbcStore) else Tables(spark, inputs).source
+    return rows.select([rows[field.name].cast(field.dataType) for field in TRANSACTION])
+
+
+def run_export_json(
+    spark: SparkSession, inputs: Inputs | JdbcStore, output: KafkaTopic | str | None = None
+) -> DataFrame:
+    """Publish the operational table on a topic or in a folder of JSON lines, and report the messages."""
+    messages = to_messages(operational_rows(spark, inputs))
+    if isinstance(output, KafkaTopic):
+        output.send(messages)
+        return wire_report(messages)
     topic = TextTopic(folder_or_scratch(spark, output, "export"))
-    topic.send(to_messages(Tables(spark, inputs).source))
+    topic.send(messages)
     return wire_report(topic.read())

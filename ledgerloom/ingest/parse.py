@@ -6,6 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.barrier import once
 from ledgerloom.functions.clock import utc_date
 from ledgerloom.functions.wire import envelope_fields, read_instant, read_money, sealed_envelope
 from ledgerloom.schema import LANDED, MONEY_FIELDS, POSITION, SENDER, TRANSACTION
@@ -20,16 +21,11 @@ REQUIRED_FIELDS = {
 }
 
 
-def _once(value: Column) -> Column:
-    """A one-row generator, which keeps Spark from copying a costly expression into later filters."""
-    return F.explode(F.array(value))
-
-
 def with_field_texts(messages: DataFrame) -> DataFrame:
     """Add `texts`: the declared fields as they were sent, null when the payload isn't one JSON object."""
     payload = F.col("payload")
     sealed = messages.withColumn("envelope", sealed_envelope(payload, TRANSACTION.names))
-    return sealed.select(*messages.columns, _once(envelope_fields(F.col("envelope"), payload)).alias("texts"))
+    return sealed.select(*messages.columns, once(envelope_fields(F.col("envelope"), payload)).alias("texts"))
 
 
 @cache
@@ -57,7 +53,7 @@ def _parsed_columns() -> list[Column]:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Every message with the columns of a landed row, and `reason`: why it is invalid, or null."""
     required = F.struct([typed_field(name).alias(name) for name in REQUIRED_FIELDS])
-    checked = with_field_texts(messages).withColumn("required", _once(required))
+    checked = with_field_texts(messages).withColumn("required", once(required))
     return checked.select(*messages.columns, *_parsed_columns())
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.bands import in_time_band
-from ledgerloom.functions.clock import utc_date, utc_hour
+from ledgerloom.functions.clock import utc_date
 from ledgerloom.functions.money import mean_of, or_zero, signed_amount, total
+from ledgerloom.insights.senders import sender_summaries
 from ledgerloom.operators.ranking import most_frequent
 from ledgerloom.schema import RECEIVER, SENDER
 from ledgerloom.sources.stores import Target, publish
@@ -59,18 +59,14 @@ def time_based(transactions: DataFrame) -> DataFrame:
     """Each account's mean amount, split into the shares of three parts of the day that add up to it."""
 
     def share_of(band: str) -> Column:
-        in_band = F.when(in_time_band(F.col("hour"), band), F.col("amount"))
-        return mean_of(or_zero(total(in_band)), F.count("*"))
-
-    return (
-        transactions.withColumn("hour", utc_hour())
-        .groupBy(SENDER)
-        .agg(
-            share_of("business").alias("avg_business_hour_amount"),
-            share_of("evening").alias("avg_evening_amount"),
-            share_of("early_morning").alias("avg_early_morning_amount"),
-            F.max("timestamp").alias("last_transaction_time"),
-        )
+        return mean_of(or_zero(band), F.col("rows"))
+
+    return sender_summaries(transactions).select(
+        SENDER,
+        share_of("business").alias("avg_business_hour_amount"),
+        share_of("evening").alias("avg_evening_amount"),
+        share_of("early_morning").alias("avg_early_morning_amount"),
+        F.col("latest").alias("last_transaction_time"),
     )
 
 

@@ -1,11 +1,14 @@
 """Balances over time. Every balance starts at zero, and rows of one instant take effect together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import utc_date, utc_month
 from ledgerloom.functions.money import is_credit, mean_of, or_zero, signed_amount, total
-from ledgerloom.operators.history import History, sample_for_cuts
+from ledgerloom.operators.history import History
+from ledgerloom.operators.skew import lookup, skew_sample
 from ledgerloom.schema import MONEY_TOTAL, SENDER
 from ledgerloom.sources.stores import Target, publish
 from ledgerloom.sources.tables import Inputs, Tables
@@ -20,20 +23,22 @@ def running_balances(transactions: DataFrame) -> DataFrame:
     return history.rows
 
 
-def with_booked_account(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add `account_id`: the sender if the bank lists it, else null, the one pool of all unknown senders."""
-    return transactions.join(accounts.select("account_id"), F.col(SENDER) == F.col("account_id"), "left")
+def bookings(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each row as a `change` to the balance of an `account_id`. All senders that the bank doesn't list share null."""
+    listed = accounts.select("account_id", F.col("account_id").alias(SENDER))
+    return lookup(transactions, listed, [SENDER]).select("account_id", "timestamp", signed_amount().alias("change"))
 
 
-def balance_summaries(booked: DataFrame, sample: DataFrame | None = None) -> DataFrame:
-    """Summarise the running balance of each `account_id` over its rows; see `History.of` for `sample`."""
-    entries = booked.select("account_id", "timestamp", signed_amount().alias("change"))
-    history = History.of(entries, ["account_id"], ["timestamp"], sample).running_sum(balance=F.col("change"))
-    return history.rows.groupBy("account_id").agg(
+def balance_summaries(changes: DataFrame, keys: Sequence[str], sample: DataFrame) -> DataFrame:
+    """Summarise the running balance over each group of `bookings`; `sample` holds those of a `skew_sample`."""
+    history = History.of(changes, keys, ["timestamp"], sample).running_sum(balance=F.col("change"))
+    return history.rows.groupBy(*keys).agg(
         F.min_by("balance", "timestamp").alias("opening_balance"),
-        F.max_by("balance", "timestamp").alias("current_balance"),
+        total("change").alias("current_balance"),
         F.max("balance").alias("highest_balance"),
         F.min("balance").alias("lowest_balance"),
+        F.sum("balance").alias("balance_sum"),
+        F.count("*").alias("rows"),
         mean_of(F.sum("balance"), F.count("*")).alias("avg_balance"),
         F.max("timestamp").alias("last_updated"),
     )
@@ -41,30 +46,42 @@ def balance_summaries(booked: DataFrame, sample: DataFrame | None = None) -> Dat
 
 def account_balance(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each account's opening, current, highest, lowest and mean running balance."""
-    sample = with_booked_account(sample_for_cuts(transactions), accounts)
-    return balance_summaries(with_booked_account(transactions, accounts), sample)
+    changes, sample = bookings(transactions, accounts), bookings(skew_sample(transactions), accounts)
+    return balance_summaries(changes, ["account_id"], sample).drop("balance_sum", "rows")
 
 
 def negative_balance_spells(transactions: DataFrame) -> DataFrame:
-    """Each unbroken stretch in which a sender's balance, read once per instant, stayed below zero."""
-    instants = transactions.groupBy(SENDER, "timestamp").agg(
-        total(signed_amount()).alias("change"), F.count("*").alias("rows")
-    )
-    is_below, was_below = F.col("balance") < 0, F.col("balance") < F.col("change")
+    """Each unbroken stretch in which a sender's balance, read once per instant, stayed below zero.
+
+    A run of readings on one side of zero is known by the last reading on the other side, which also ties each
+    spell to the run that ends it.
+    """
+    is_below, instant = F.col("balance") < 0, F.col("timestamp")
+    entries = transactions.select(SENDER, "timestamp", signed_amount().alias("change"))
     readings = (
-        History.of(instants, [SENDER], ["timestamp"], sample_for_cuts(transactions))
+        History.of(entries, [SENDER], ["timestamp"])
         .running_sum(balance=F.col("change"))
-        .running_max(started_at=F.when(is_below & ~was_below, F.col("timestamp")))
+        .running_max(last_below=F.when(is_below, instant), last_covered=F.when(~is_below, instant))
         .rows
     )
+    follows = F.when(is_below, F.col("last_covered")).otherwise(F.col("last_below"))
+    runs = readings.groupBy(SENDER, is_below.alias("is_spell"), follows.alias("follows")).agg(
+        F.min(instant).alias("first"),
+        F.max(instant).alias("last"),
+        F.min("balance").alias("lowest"),
+        F.count("*").alias("rows"),
+    )
+    is_spell = F.col("is_spell")
     return (
-        readings.where(is_below | was_below)
-        .groupBy(SENDER, "started_at")
+        runs.groupBy(SENDER, F.when(is_spell, F.col("last")).otherwise(F.col("follows")).alias("spell"))
         .agg(
-            F.max(F.when(~is_below, F.col("timestamp"))).alias("ended_at"),
-            F.min("balance").cast(MONEY_TOTAL).alias("lowest_balance"),
-            F.sum(F.when(is_below, F.col("rows"))).alias("transaction_count"),
+            F.min("first").alias("started_at"),
+            F.min(F.when(~is_spell, F.col("first"))).alias("ended_at"),
+            F.min("lowest").alias("lowest_balance"),
+            F.sum(F.when(is_spell, F.col("rows"))).alias("transaction_count"),
         )
+        .where(F.col("spell").isNotNull())
+        .drop("spell")
     )
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.fraud.limits import DEFAULT_LIMITS, FraudLimits
 from ledgerloom.functions.bands import frequency_band
-from ledgerloom.functions.clock import SECOND, period, utc_date, utc_hour, utc_month
+from ledgerloom.functions.clock import SECOND, period, utc_date, utc_month
 from ledgerloom.functions.money import mean_of, or_zero, signed_amount, total
-from ledgerloom.insights.owners import owned, with_details, with_owner
+from ledgerloom.insights.owners import owned, rows_with_owner, with_details, with_owner
+from ledgerloom.insights.senders import sender_summaries
 from ledgerloom.operators.ranking import most_frequent
 from ledgerloom.schema import SENDER
 from ledgerloom.sources.stores import Target, publish
@@ -26,7 +27,7 @@ def customer_segments(transactions: DataFrame, accounts: DataFrame, customers: D
     The median is one of the customer's amounts, taken from a mergeable sketch of bounded size.
     """
     per_customer = (
-        with_owner(transactions, accounts)
+        rows_with_owner(transactions, accounts)
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("total_transactions"),
@@ -54,13 +55,6 @@ def customer_activity(transactions: DataFrame, accounts: DataFrame, customers: D
     The gaps between consecutive rows add up to the span from the first to the last, so their mean, in
     whole seconds, needs no sort.
     """
-    per_sender = transactions.groupBy(SENDER).agg(
-        F.sum(utc_hour()).alias("hours"),
-        F.min("timestamp").alias("earliest"),
-        F.max("timestamp").alias("latest"),
-        F.count("*").alias("rows"),
-        total().alias("amount"),
-    )
     earliest, latest, count = F.min("earliest"), F.max("latest"), F.sum("rows")
     measures = {
         "avg_activity_hour": mean_of(F.sum("hours"), count),
@@ -73,7 +67,7 @@ def customer_activity(transactions: DataFrame, accounts: DataFrame, customers: D
         "total_amount": total(),
     }
     per_customer = (
-        with_owner(per_sender, accounts)
+        with_owner(sender_summaries(transactions), accounts)
         .groupBy("customer_id")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )

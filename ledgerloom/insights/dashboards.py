@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.bands import time_band
 from ledgerloom.functions.clock import utc_hour, utc_month, utc_weekday
 from ledgerloom.functions.money import signed_amount, total
-from ledgerloom.insights.owners import with_customer, with_details, with_owner
+from ledgerloom.insights.owners import rows_with_customer, with_details, with_owner
 from ledgerloom.operators.quantiles import exact_percentiles
 from ledgerloom.schema import SENDER
 from ledgerloom.sources.stores import Target, publish
@@ -18,7 +18,7 @@ _AUDIENCE = ["customer_segment", "income_category"]
 
 def enriched_transactions(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Every transaction with its customer, income band, signed amount and time of day."""
-    return with_customer(transactions, accounts, customers).select(
+    return rows_with_customer(transactions, accounts, customers).select(
         "transaction_id",
         "timestamp",
         "transaction_type",
@@ -68,7 +68,7 @@ def segment_dashboard_totals(transactions: DataFrame, accounts: DataFrame, custo
 
 def exact_amount_quantiles(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """The exact median, 90th and 99th percentile amount of each segment and income band."""
-    amounts = with_customer(transactions, accounts, customers)
+    amounts = rows_with_customer(transactions, accounts, customers)
     percents = {"median_amount": 50, "p90_amount": 90, "p99_amount": 99}
     quantiles = exact_percentiles(amounts, _AUDIENCE, "amount", percents)
     return quantiles.withColumnRenamed("row_count", "transaction_count")

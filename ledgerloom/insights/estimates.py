@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.fraud.daily import DAILY_AMOUNT, DAILY_COUNT, daily_totals
 from ledgerloom.functions.clock import utc_date
-from ledgerloom.insights.owners import with_customer
+from ledgerloom.insights.owners import with_segment
 from ledgerloom.insights.products import purchases
 from ledgerloom.schema import SENDER
 from ledgerloom.sources.stores import Target, publish
@@ -69,7 +69,7 @@ def approx_daily_limit_quantiles(
     """How high daily sums and counts usually go in each segment, to one position in ten thousand."""
     amounts = F.percentile_approx(DAILY_AMOUNT, [0.5, 0.95, 0.99])
     return (
-        with_customer(daily_totals(transactions), accounts, customers)
+        with_segment(daily_totals(transactions), accounts, customers)
         .groupBy("customer_segment")
         .agg(
             F.count("*").alias("account_days"),

@@ -1,35 +1,55 @@
 """The way from a sending account to its customer.
 
-Both lookup tables grow with the bank, so neither is broadcast by hint: Spark picks the join from their
-measured size and splits a hot sender's partition adaptively. Jobs aggregate per sender before they come
-here wherever their result allows it, and fetch a customer's details last.
+Both lookup tables grow with the bank, so neither is broadcast unless its size allows. Jobs aggregate per sender
+before they come here wherever their result allows it, and fetch a customer's details last. Those that need the
+customer of each single row use the `rows_with_` forms, which spread a hot sender over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.bands import income_band
+from ledgerloom.functions.bands import UNKNOWN_INCOME, income_band
+from ledgerloom.operators.joins import fits_broadcast
+from ledgerloom.operators.skew import lookup
 from ledgerloom.schema import SENDER
 
 
-def with_owner(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+def _owners(accounts: DataFrame) -> DataFrame:
+    return accounts.select(F.col("account_id").alias(SENDER), "customer_id")
+
+
+def with_owner(per_sender: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the sender's `customer_id`, null for an unknown or ownerless account."""
-    return rows.join(accounts.select(F.col("account_id").alias(SENDER), "customer_id"), SENDER, "left")
+    return per_sender.join(_owners(accounts), SENDER, "left")
 
 
-def owned(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+def owned(per_sender: DataFrame, accounts: DataFrame) -> DataFrame:
     """The rows whose sender has an owner, with that `customer_id`."""
-    return with_owner(rows, accounts).where(F.col("customer_id").isNotNull())
+    return with_owner(per_sender, accounts).where(F.col("customer_id").isNotNull())
 
 
-def with_details(rows: DataFrame, customers: DataFrame) -> DataFrame:
+def with_details(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
     """Add `full_name`, `customer_segment` and `income_category`. An unlisted customer keeps its id."""
-    listed = rows.join(customers.withColumnRenamed("id", "customer_id"), "customer_id", "left")
-    return listed.withColumn("income_category", income_band(F.col("income"))).drop("income")
+    details = customers.select(
+        F.col("id").alias("customer_id"), "full_name", "customer_segment", income_band().alias("income_category")
+    )
+    return per_customer.join(details, "customer_id", "left").fillna({"income_category": UNKNOWN_INCOME})
+
+
+def with_segment(per_sender: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the `customer_segment` of the sender's owner, null when no customer is found."""
+    segments = with_details(_owners(accounts), customers).select(SENDER, "customer_segment")
+    return per_sender.join(segments, SENDER, "left")
+
+
+def rows_with_owner(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """`with_owner` for single transactions."""
+    return lookup(transactions, _owners(accounts), [SENDER])
 
 
-def with_customer(rows: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """`with_owner` and `with_details` in one join of the large side."""
-    owners = accounts.join(customers.withColumnRenamed("id", "customer_id"), "customer_id", "left")
-    joined = rows.join(owners.withColumnRenamed("account_id", SENDER), SENDER, "left")
-    return joined.withColumn("income_category", income_band(F.col("income"))).drop("income")
+def rows_with_customer(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """`with_owner` and `with_details` for single transactions, which are shuffled once at most."""
+    if fits_broadcast(customers):
+        return with_details(rows_with_owner(transactions, accounts), F.broadcast(customers))
+    by_account = with_details(_owners(accounts), customers)
+    return lookup(transactions, by_account, [SENDER]).fillna({"income_category": UNKNOWN_INCOME})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import mean_of, total
-from ledgerloom.operators.cooccurrence import shared_baskets
+from ledgerloom.operators.baskets import shared_baskets
 from ledgerloom.operators.ranking import first_per_group
 from ledgerloom.schema import SENDER
 from ledgerloom.sources.scratch import materialize

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.clock import utc_month
 from ledgerloom.functions.money import total
 from ledgerloom.insights.owners import owned, with_owner
+from ledgerloom.insights.senders import sender_summaries
 from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.operators.quantiles import exact_percentiles
 from ledgerloom.operators.ranking import first_overall, first_per_group
@@ -22,12 +23,15 @@ TOP_CUSTOMERS_TABLE = "insight_top_customers"
 
 def customer_totals(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each customer's `total_amount`. Unknown and ownerless accounts share the null customer."""
-    per_sender = transactions.groupBy(SENDER).agg(total().alias("amount"))
-    return with_owner(per_sender, accounts).groupBy("customer_id").agg(total().alias("total_amount"))
+    per_sender = with_owner(sender_summaries(transactions), accounts)
+    return per_sender.groupBy("customer_id").agg(total().alias("total_amount"))
 
 
 def leaderboard(totals: DataFrame, customers: DataFrame, size: int = 10) -> DataFrame:
-    """The `size` largest customer totals with name and rank. Ties go to the smaller id, null last."""
+    """The `size` largest customer totals with name and rank. Ties go to the smaller id, null last.
+
+    Only the leaders and their names are broadcast: `size` rows each.
+    """
     order = [-F.col("total_amount"), F.col("customer_id").isNull(), F.col("customer_id")]
     leaders = first_overall(totals, order, size)
     names = customers.select(F.col("id").alias("customer_id"), "full_name").join(
@@ -86,11 +90,8 @@ def customer_value_scores(transactions: DataFrame, accounts: DataFrame) -> DataF
     A score is 1 + floor(5k / N), with k of the N customers strictly below. That equals one plus the number
     of quintile boundaries the value exceeds, so twelve exact boundaries replace three global sorts.
     """
-    per_sender = transactions.groupBy(SENDER).agg(
-        F.max("timestamp").alias("latest"), F.count("*").alias("rows"), total().alias("amount")
-    )
     per_customer = materialize(
-        owned(per_sender, accounts)
+        owned(sender_summaries(transactions), accounts)
         .groupBy("customer_id")
         .agg(
             F.max("latest").alias("last_transaction_time"),

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import SECOND, period, utc_hour, utc_weekday
 from ledgerloom.functions.money import total
-from ledgerloom.insights.owners import with_owner
-from ledgerloom.operators.history import History, sample_for_cuts
-from ledgerloom.operators.repeats import repeat_rows
+from ledgerloom.insights.owners import rows_with_owner
+from ledgerloom.operators.history import with_previous
+from ledgerloom.operators.skew import skew_sample
 from ledgerloom.sources.stores import Target, publish
 from ledgerloom.sources.tables import Inputs, Tables
 
@@ -25,23 +25,15 @@ def transaction_flow(transactions: DataFrame) -> DataFrame:
 
 
 def transaction_gaps(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every transaction with the same customer's previous one and the whole seconds between them.
-
-    Rows equal in time and id follow each other, so only one of them is sorted; the rest have a gap of 0.
-    """
-    identity = ["customer_id", "transaction_id", "timestamp"]
-    counted = with_owner(transactions, accounts).groupBy(identity).agg((F.count("*") - 1).alias("repeats"))
-    sample = with_owner(sample_for_cuts(transactions), accounts)
-    history = History.of(counted, ["customer_id"], ["timestamp", "transaction_id"], sample).with_previous()
-    firsts = history.rows.select(
-        *identity,
+    """Every transaction with the same customer's previous one and the whole seconds between them."""
+    rows, sample = rows_with_owner(transactions, accounts), rows_with_owner(skew_sample(transactions), accounts)
+    return with_previous(rows, ["customer_id"], ["timestamp", "transaction_id"], sample).select(
+        "customer_id",
+        "transaction_id",
+        "timestamp",
         F.col("previous.transaction_id").alias("previous_transaction_id"),
         (period("timestamp", SECOND) - period("previous.timestamp", SECOND)).alias("gap_seconds"),
     )
-    repeats = repeat_rows(counted, "repeats").withColumns(
-        {"previous_transaction_id": F.col("transaction_id"), "gap_seconds": F.lit(0)}
-    )
-    return firsts.unionByName(repeats)
 
 
 def run_transaction_flow(spark: SparkSession, inputs: Inputs, output: Target = None) -> DataFrame:

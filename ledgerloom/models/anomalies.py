@@ -1,11 +1,14 @@
 """How strange each account-day is for its account, learned without labels."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.bands import folded
+from ledgerloom.fraud.evaluation import fraudulent
 from ledgerloom.functions.clock import floor_div, utc_date, utc_hour
-from ledgerloom.models.fraud_features import log_size
+from ledgerloom.models.habits import bit, habit_bitmaps, log_size
 from ledgerloom.schema import ACCOUNT_DAY, SENDER
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Inputs, Tables
@@ -13,61 +16,59 @@ from ledgerloom.sources.tables import Inputs, Tables
 # What all accounts do counts for an account as much as this many of its own days.
 _PRIOR_DAYS = 5
 
+_MEASURES = ("busyness", "largest")
 
-def _describe_days(transactions: DataFrame, habits: dict[str, Column]) -> DataFrame:
-    """Per account-day its size, and for each habit on how many days the account shows the day's rarest value."""
-    rows = transactions.withColumns({"transaction_date": utc_date(), **habits})
-    rarest = (
-        rows.unpivot(ACCOUNT_DAY, list(habits), "habit", "value")
-        .dropna()
-        .distinct()
-        .withColumn("days_seen", F.count("*").over(Window.partitionBy(SENDER, "habit", "value")))
-        .groupBy(ACCOUNT_DAY)
-        .agg(*(F.min(F.when(F.col("habit") == habit, F.col("days_seen"))).alias(habit) for habit in habits))
-    )
-    sizes = rows.groupBy(ACCOUNT_DAY).agg(
-        F.count("*").alias("transaction_count"),
-        F.log(F.count("*")).alias("busyness"),
-        F.max(log_size()).alias("largest"),
-    )
-    return sizes.join(rarest, ACCOUNT_DAY)
+
+def _traits() -> list[dict[str, Column]]:
+    """The bitmaps of a row's device, place and quarter of the day."""
+    habits = habit_bitmaps()
+    return [habits["device"], habits["place"], {"day_part": bit(floor_div(utc_hour(), 6))}]
 
 
 def account_day_anomaly_scores(transactions: DataFrame) -> DataFrame:
-    """Score each account-day by its negative log-likelihood, up to a constant, under the account's other days.
+    """Score each account-day by how surprising it is beside the account's other days.
 
-    Device, place and part of the day count by how rarely the account shows them. The number of rows and
-    the largest amount count by how far they lie above the account's mean, with an exponential tail. Every
-    window runs over one row per day, so the calendar bounds it.
+    A device, place or quarter of the day that shows on none of the other n - 1 days adds log n. The number of rows
+    and the largest amount add the standard deviations by which they lie above the account's mean. Every window
+    runs over one row per day, so the calendar bounds it.
     """
-    habits = {
-        "device": folded("device_type"),
-        "place": folded("location"),
-        "day_part": floor_div(utc_hour(), 6).cast("string"),
-    }
-    measures = ["busyness", "largest"]
-    days = materialize(_describe_days(transactions, habits))
-    overall = days.agg(*(F.struct(F.avg(name), F.var_pop(name)).alias(name) for name in measures)).first()
+    words = {name: word for trait in _traits() for name, word in trait.items()}
+    days = materialize(
+        transactions.withColumns(words)
+        .groupBy(SENDER, utc_date().alias("transaction_date"))
+        .agg(
+            F.count("*").alias("transaction_count"),
+            F.log(F.count("*")).alias("busyness"),
+            F.max(log_size()).alias("largest"),
+            *(F.bit_or(name).alias(name) for name in words),
+        )
+    )
+    overall = days.agg(*(F.struct(F.avg(name), F.var_pop(name)).alias(name) for name in _MEASURES)).first()
 
     account = Window.partitionBy(SENDER)
+    earlier = account.orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, -1)
+    repeats = {f"{name}_again": F.col(name).bitwiseAND(F.zeroifnull(F.bit_or(name).over(earlier))) for name in words}
     active_days = F.count("*").over(account)
 
+    def surprise(trait: dict[str, Column]) -> Column:
+        is_unique = (F.col(name).bitwiseAND(F.bit_or(f"{name}_again").over(account)) != F.col(name) for name in trait)
+        return F.when(reduce(or_, is_unique), F.log(active_days)).otherwise(0.0)
+
     def excess(name: str) -> Column:
         mean, variance = (moment or 0.0 for moment in overall[name])
         offset, weight = F.col(name) - mean, active_days - 1 + _PRIOR_DAYS
         usual = (F.sum(offset).over(account) - offset) / weight
-        square = (F.sum(offset**2).over(account) - offset**2 + _PRIOR_DAYS * variance) / weight
-        return F.greatest((offset - usual) / F.sqrt(F.greatest(square - usual**2, F.lit(1e-6))), F.lit(0.0))
+        square = (F.sum(offset * offset).over(account) - offset * offset + _PRIOR_DAYS * variance) / weight
+        return F.greatest((offset - usual) / F.sqrt(F.greatest(square - usual * usual, F.lit(1e-6))), F.lit(0.0))
 
-    rarities = [F.zeroifnull(F.log(active_days / F.col(habit))) for habit in habits]
-    score = sum([*rarities, *map(excess, measures)], F.lit(0.0))
-    return days.select(*ACCOUNT_DAY, "transaction_count", score.alias("anomaly_score"))
+    score = sum([*map(surprise, _traits()), *map(excess, _MEASURES)], F.lit(0.0))
+    return days.withColumns(repeats).select(*ACCOUNT_DAY, "transaction_count", score.alias("anomaly_score"))
 
 
 def with_confirmed_fraud(days: DataFrame, transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Add `has_confirmed_fraud` to account-days, to judge scores by."""
     confirmed = (
-        transactions.join(verdicts.where("confirmed_fraud"), "transaction_id", "left_semi")
+        fraudulent(transactions, verdicts)
         .select(SENDER, utc_date().alias("transaction_date"), F.lit(True).alias("has_confirmed_fraud"))
         .distinct()
     )

@@ -1,97 +1,66 @@
-"""What the fraud models know about a transaction: the row itself, and how it departs from its sender's past.
+"""What the fraud models know about a transaction: the row itself, and how it departs from its sender's past."""
 
-Nothing here looks at a row later than the one described.
-"""
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.bands import folded
-from ledgerloom.functions.clock import DAY, MINUTE, SECOND, micros, micros_between, period, utc_hour
+from ledgerloom.functions.clock import DAY, period_start, utc_date, utc_hour
 from ledgerloom.functions.money import is_credit
-from ledgerloom.operators.history import History
-from ledgerloom.schema import RECEIVER, SENDER
+from ledgerloom.models.habits import habit_bitmaps, log_size
+from ledgerloom.operators.skew import lookup, skew_sample
+from ledgerloom.schema import SENDER
 from ledgerloom.sources.scratch import materialize
 
 _NIGHT_ENDS = 6
-_BURST_GAP = 10 * MINUTE
 
+# With this many past rows, something new counts half as much as on a long-standing account.
+_HALF_TRUST_ROWS = 10
 
-def log_size() -> Column:
-    """The order of magnitude of a row's amount."""
-    return F.log1p(F.abs(F.col("amount").cast("double")))
 
+def _past() -> dict[str, tuple[Callable[[Column | str], Column], Column]]:
+    """Each column of a sender's past, with the aggregate that merges it and a single row's part in it."""
+    words = {f"past_{name}": (F.bit_or, word) for habit in habit_bitmaps().values() for name, word in habit.items()}
+    return {"past_rows": (F.sum, F.lit(1)), "past_size": (F.sum, log_size()), **words}
 
-def _habits() -> dict[str, Column]:
-    return {"device": folded("device_type"), "place": folded("location"), "receiver": F.col(RECEIVER)}
 
+def sender_pasts(transactions: DataFrame, *keys: Column) -> DataFrame:
+    """Per sender and `keys`: the number of rows, the sum of their sizes, and the bitmaps of their habits."""
+    parts = transactions.withColumns({name: part for name, (_, part) in _past().items()})
+    return parts.groupBy(SENDER, *keys).agg(*(merge(name).alias(name) for name, (merge, _) in _past().items()))
 
-def first_uses(transactions: DataFrame) -> DataFrame:
-    """When each sender first used each `value` of a `habit`: a device, a place or a receiver."""
-    habits = _habits()
-    return (
-        transactions.withColumns(habits)
-        .unpivot([SENDER, "timestamp"], list(habits), "habit", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("habit", SENDER, "value")
-        .agg(F.min("timestamp").alias("since"))
-    )
 
-
-def sender_totals(transactions: DataFrame, *keys: Column) -> DataFrame:
-    """Per sender and `keys`, the number of rows and the sum of their sizes."""
-    return transactions.groupBy(SENDER, *keys).agg(F.count("*").alias("past_rows"), F.sum(log_size()).alias("past_size"))
-
-
-def with_first_uses(rows: DataFrame, uses: DataFrame) -> DataFrame:
-    """Add `<habit>_since` for each habit from a stored `first_uses` table, null for a value it lacks."""
-    for habit, value in _habits().items():
-        known = uses.where(F.col("habit") == habit).select(SENDER, "value", F.col("since").alias(f"{habit}_since"))
-        rows = rows.withColumn("value", value).join(known, [SENDER, "value"], "left").drop("value")
-    return rows
-
-
-def with_earlier_days(rows: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Add the `sender_totals` of all days before the row's own."""
-    day = period("timestamp", DAY).alias("day")
+def with_past_before_its_day(rows: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add to some of `transactions` the sender's past up to the day before. The calendar bounds the window."""
+    day = utc_date().alias("day")
     before = Window.partitionBy(SENDER).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    sums = {name: F.sum(name).over(before) for name in ("past_rows", "past_size")}
-    earlier = materialize(sender_totals(transactions, day).withColumns(sums))
-    return rows.select("*", day).join(earlier, [SENDER, "day"], "left").drop("day")
+    merged = {name: merge(name).over(before) for name, (merge, _) in _past().items()}
+    pasts = materialize(sender_pasts(transactions, day).withColumns(merged))
+    return lookup(rows.select("*", day), pasts, [SENDER, "day"], sample=skew_sample(transactions).select(SENDER, day))
 
 
-def habit_features() -> dict[str, Column]:
-    """Features of a row that has its sender's totals and first uses. None is ever null."""
-    has_past = F.col("past_rows").isNotNull()
-    # Something new means little on an account with hardly any past.
-    trust = F.zeroifnull(F.col("past_rows") / (F.col("past_rows") + 10))
-    excess = F.zeroifnull(log_size() - F.col("past_size") / F.col("past_rows"))
-    is_scheduled = F.unix_micros("timestamp") == period("timestamp", DAY) * micros(DAY)
+def fraud_features() -> dict[str, Column]:
+    """The features of a row that comes with its sender's past. None is ever null."""
+    past_rows = F.col("past_rows")
+    trust = F.zeroifnull(past_rows / (past_rows + _HALF_TRUST_ROWS))
+    excess = F.zeroifnull(log_size() - F.col("past_size") / past_rows)
+    is_scheduled = F.col("timestamp") == period_start("timestamp", DAY)
     features = {
         "size": log_size(),
         "size_over_usual": excess,
         "size_far_over_usual": F.greatest(excess - 1, F.lit(0)),
-        "has_past": has_past,
-        "past_length": F.log1p(F.zeroifnull("past_rows")),
+        "has_past": past_rows.isNotNull(),
+        "past_length": F.log1p(F.zeroifnull(past_rows)),
         "is_scheduled": is_scheduled,
         "at_night": (utc_hour() < _NIGHT_ENDS) & ~is_scheduled,
         "is_credit": is_credit(),
         "is_transfer": F.col("transaction_type").eqNullSafe("TRANSFER"),
         "is_purchase": F.col("product_name").isNotNull(),
     }
-    for habit, value in _habits().items():
-        is_familiar = (micros_between(f"{habit}_since", "timestamp") >= micros(DAY)).eqNullSafe(True)
-        features[f"no_{habit}"] = value.isNull()
-        features[f"new_{habit}"] = F.when(value.isNotNull() & ~is_familiar, trust).otherwise(0)
+    for habit, words in habit_bitmaps().items():
+        is_present = reduce(or_, (word != 0 for word in words.values()))
+        is_new = reduce(or_, (word.bitwiseAND(F.zeroifnull(f"past_{name}")) != word for name, word in words.items()))
+        features |= {f"no_{habit}": ~is_present, f"new_{habit}": F.when(is_new, trust).otherwise(0)}
     return {name: feature.cast("double") for name, feature in features.items()}
-
-
-def with_previous_row(rows: DataFrame, sample: DataFrame) -> DataFrame:
-    """Add what `pace_features` needs to rows with distinct ids; see `History.of` for `sample`."""
-    return History.of(rows, [SENDER], ["timestamp", "transaction_id"], sample).with_previous().rows
-
-
-def pace_features() -> dict[str, Column]:
-    """Features for how soon a row follows its sender's previous one."""
-    gap = F.coalesce(micros_between("previous.timestamp", "timestamp"), F.lit(micros(DAY)))
-    return {"gap": F.log1p(gap / micros(SECOND)), "in_burst": gap.between(1, micros(_BURST_GAP)).cast("double")}

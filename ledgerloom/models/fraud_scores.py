@@ -8,17 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.ingest.parse import valid_transactions
 from ledgerloom.models.classifier import LogisticModel
-from ledgerloom.models.fraud_features import (
-    first_uses,
-    habit_features,
-    pace_features,
-    sender_totals,
-    with_earlier_days,
-    with_first_uses,
-    with_previous_row,
-)
-from ledgerloom.operators.history import sample_for_cuts
+from ledgerloom.models.fraud_features import fraud_features, sender_pasts, with_past_before_its_day
 from ledgerloom.operators.ranking import first_per_group
+from ledgerloom.operators.skew import lookup
 from ledgerloom.schema import POSITION, RECEIVER, SENDER
 from ledgerloom.sources.batch_tables import AppendTable
 from ledgerloom.sources.files import Folder
@@ -33,41 +25,63 @@ HISTORY_CUTOFF = datetime(2024, 2, 1, tzinfo=UTC)
 STREAM_CUTOFF = datetime(2024, 3, 18, tzinfo=UTC)
 
 _INPUTS = ["timestamp", SENDER, RECEIVER, "amount", "transaction_type", "device_type", "location", "product_name"]
+_LABEL = "confirmed_fraud"
+_PASTS = "sender_pasts"
 
 
 def _once_per_id(transactions: DataFrame) -> DataFrame:
     """The earliest row of each id; ties are settled by the other inputs, so the choice is repeatable."""
-    return first_per_group(transactions.select("transaction_id", *_INPUTS), ["transaction_id"], _INPUTS)
+    return first_per_group(transactions, ["transaction_id"], _INPUTS)
 
 
-def _labelled(rows: DataFrame, verdicts: DataFrame, cutoff: datetime) -> DataFrame:
-    known = verdicts.where(F.col("confirmed_fraud").isNotNull() & (F.col("reviewed_at") < cutoff))
-    return rows.join(known, "transaction_id")
+def _labels(verdicts: DataFrame, cutoff: datetime) -> DataFrame:
+    """The verdicts that were in before `cutoff`."""
+    known = verdicts.where(F.col(_LABEL).isNotNull() & (F.col("reviewed_at") < cutoff))
+    return known.select("transaction_id", _LABEL)
+
+
+def _examples(transactions: DataFrame, verdicts: DataFrame, cutoff: datetime) -> DataFrame:
+    """The transactions with such a verdict, each id once."""
+    return _once_per_id(lookup(transactions, _labels(verdicts, cutoff), ["transaction_id"], "inner"))
+
+
+def _first_seen_from(transactions: DataFrame, cutoff: datetime) -> DataFrame:
+    """The transactions whose id doesn't occur before `cutoff`, each once. Of earlier rows only ids are shuffled."""
+    is_later = F.col("timestamp") >= cutoff
+    earlier_ids = transactions.where(~is_later).select("transaction_id").distinct()
+    return _once_per_id(transactions.where(is_later)).join(earlier_ids, "transaction_id", "left_anti")
 
 
 def fraud_score_model(
     transactions: DataFrame, verdicts: DataFrame, cutoff: datetime
 ) -> tuple[LogisticModel, DataFrame]:
-    """Learn from the verdicts given before `cutoff`; return the model and its scores from `cutoff` on."""
-    features = habit_features() | pace_features()
-    rows = with_previous_row(_once_per_id(transactions), sample_for_cuts(transactions))
-    rows = with_first_uses(with_earlier_days(rows, transactions), materialize(first_uses(transactions)))
-    described = rows.withColumns(features)
-    model = LogisticModel.fit(_labelled(described, verdicts, cutoff), list(features), "confirmed_fraud")
-    later = described.where(F.col("timestamp") >= cutoff)
-    return model, later.select("transaction_id", "timestamp", model.probability().alias("fraud_score"))
+    """Learn from the verdicts given before `cutoff`; return the model and its scores from `cutoff` on.
+
+    A transaction is described by itself and its sender's earlier days, never by anything later.
+    """
+    features, later = fraud_features(), _first_seen_from(transactions, cutoff)
+    rows = _examples(transactions, verdicts, cutoff).unionByName(later, allowMissingColumns=True)
+    described = materialize(
+        with_past_before_its_day(rows, transactions)
+        .withColumns(features)
+        .select("transaction_id", "timestamp", _LABEL, *features)
+    )
+    is_example = F.col(_LABEL).isNotNull()
+    model = LogisticModel.fit(described.where(is_example), list(features), _LABEL)
+    scores = described.where(~is_example).withColumn("fraud_score", model.probability())
+    return model, scores.select("transaction_id", "timestamp", "fraud_score")
 
 
 class FraudScoring(StreamJob):
-    """Scores each valid message against its sender's habits as they stood when the model was trained.
+    """Scores each valid message against its sender's past as it stood when the model was trained.
 
-    Model and habits are saved together and don't change as messages pass, so neither batch sizes nor
+    Model and pasts are saved together and don't change as messages pass, so neither batch sizes nor
     restarts can alter a score.
     """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._habits = FolderStore(folder / "habits")
+        self._saved = FolderStore(folder)
         self.scores = AppendTable(
             folder / "scores", "topic_partition long, topic_offset long, transaction_id string, fraud_score double"
         )
@@ -76,25 +90,23 @@ class FraudScoring(StreamJob):
         """Learn from the verdicts given before `cutoff` and save the result, unless a model is saved already."""
         if LogisticModel.load(self.folder / "model"):
             return
-        uses = self._habits.replace("first_uses", first_uses(transactions))
-        self._habits.replace("sender_totals", sender_totals(transactions))
-        labelled = _labelled(_once_per_id(transactions.join(verdicts, "transaction_id", "left_semi")), verdicts, cutoff)
-        features = habit_features()
-        examples = with_first_uses(with_earlier_days(labelled, transactions), uses).withColumns(features)
-        LogisticModel.fit(examples, list(features), "confirmed_fraud").save(self.folder / "model")
+        self._saved.replace(_PASTS, sender_pasts(transactions))
+        features = fraud_features()
+        examples = with_past_before_its_day(_examples(transactions, verdicts, cutoff), transactions)
+        LogisticModel.fit(examples.withColumns(features), list(features), _LABEL).save(self.folder / "model")
 
     def writers(self, topic: Topic) -> list[DataStreamWriter]:
         model = LogisticModel.load(self.folder / "model")
         if model is None:
             raise RuntimeError("train a model before starting the stream")
-        uses, totals = self._habits.read("first_uses"), self._habits.read("sender_totals")
+        pasts, features = self._saved.read(_PASTS), fraud_features()
 
         def score(batch: DataFrame, batch_id: int) -> None:
-            described = with_first_uses(batch.join(totals, SENDER, "left"), uses).withColumns(habit_features())
+            described = lookup(batch, pasts, [SENDER]).withColumns(features)
             self.scores.append(described.withColumn("fraud_score", model.probability()), batch_id)
 
         rows = valid_transactions(topic.stream(), keep=POSITION)
-        return [self._per_batch(rows.select(*POSITION, "transaction_id", *_INPUTS), score)]
+        return [self._per_cached_batch(rows.select(*POSITION, "transaction_id", *_INPUTS), score)]
 
     def result(self) -> DataFrame:
         return self.scores.read()
@@ -117,4 +129,4 @@ def run_stream_fraud_scoring(
     tables = Tables(spark, inputs)
     job = FraudScoring(folder_or_scratch(spark, output, "scoring"))
     job.train(tables.transactions, tables.verdicts, cutoff)
-    return replay(job, tables.messages)
+    return replay(job, tables)

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.insights.products import baskets
-from ledgerloom.operators.cooccurrence import shared_baskets
-from ledgerloom.operators.history import History
-from ledgerloom.operators.ranking import first_per_group
+from ledgerloom.operators.baskets import best_new_items, shared_baskets
 from ledgerloom.schema import SENDER
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Inputs, Tables
@@ -19,60 +17,36 @@ RECOMMENDATION_CUTOFF = datetime(2024, 2, 17, tzinfo=UTC)
 _SHRINK_BUYERS = 10
 
 
-def _bestsellers(entries: DataFrame) -> DataFrame:
-    """Each product with its `buyers` and its `place` among all products by that number."""
-    buyers = entries.groupBy("item").agg(F.count("*").alias("buyers"))
-    listed = materialize(buyers.withColumns({"catalogue": F.lit(0), "obscurity": -F.col("buyers")}))
-    placed = History.of(listed, ["catalogue"], ["obscurity", "item"]).running_sum(place=F.lit(1))
-    return placed.rows.select("item", "buyers", "place")
-
-
-def _item_weights(entries: DataFrame, products: DataFrame, neighbours: int) -> DataFrame:
-    """The sparse model: by how much buying `item` raises the share who buy `other` above chance."""
-    sizes = entries.groupBy("basket").agg((F.count("*") - 1).alias("companions"))
-    exposure = materialize(entries.join(sizes, "basket").groupBy("item").agg(F.sum("companions").alias("exposure")))
-    by_chance = F.col("exposure") / exposure.agg(F.sum("exposure")).scalar() * F.col("other_exposure")
-    weighted = (
+def _item_weights(entries: DataFrame) -> DataFrame:
+    """By how much buying `item` lifts the share who buy `other` above chance; for itself, its share of all sales."""
+    companions = entries.groupBy("basket").agg((F.count("*") - 1).alias("companions"))
+    products = materialize(
+        entries.join(companions, "basket")
+        .groupBy("item")
+        .agg(F.count("*").alias("buyers"), F.sum("companions").alias("exposure"))
+    )
+    all_sales, all_exposure = products.agg(F.sum("buyers"), F.sum("exposure")).first()
+    by_chance = F.col("exposure") / (all_exposure or 1) * F.col("other_exposure")
+    lift = (F.col("shared") - by_chance) / (F.col("buyers") + _SHRINK_BUYERS)
+    return (
         shared_baskets(entries)
-        .join(exposure.toDF("other", "other_exposure"), "other")
-        .join(exposure.join(products, "item"), "item")
-        .select("item", "other", ((F.col("shared") - by_chance) / (F.col("buyers") + _SHRINK_BUYERS)).alias("weight"))
+        .join(products.select("item", "exposure").toDF("other", "other_exposure"), "other")
+        .join(products, "item")
+        .select("item", "other", lift.alias("weight"))
         .where(F.col("weight") > 0)
+        .union(products.select("item", F.col("item").alias("other"), F.col("buyers") / (all_sales or 1)))
     )
-    return first_per_group(weighted, ["item"], [F.desc("weight"), "other"], neighbours).drop("rank")
 
 
-def product_recommendations(transactions: DataFrame, size: int = 5, neighbours: int = 20) -> DataFrame:
+def product_recommendations(transactions: DataFrame, size: int = 5) -> DataFrame:
     """For each buying account, the `size` best scored products that others have bought and it has not.
 
-    This is an item-to-item model with `neighbours` weights per product. A product's score is the sum of its
-    weights from the account's purchases, and ties go to the better seller. All products without a weight
-    score 0, so looking at enough bestsellers beside the weighted ones gives the exact top of the catalogue.
+    This is an item-to-item model: a product's score is its share of all sales plus the lift from each product
+    that the account has bought. The whole catalogue is scored for every account.
     """
     entries = materialize(baskets(transactions))
-    products = materialize(_bestsellers(entries))
-    weights = materialize(_item_weights(entries, products, neighbours))
-
-    suggested = entries.join(weights, "item").select("basket", F.col("other").alias("item"), "weight")
-    fallback = (
-        entries.groupBy("basket")
-        .agg(F.sequence(F.lit(1), F.count("*") + size).alias("places"))
-        .select("basket", F.explode("places").alias("place"))
-        .join(products, "place")
-        .select("basket", "item", F.lit(0.0))
-    )
-    bought = entries.select("basket", "item", F.lit(float("-inf")))
-    unbought = (
-        suggested.union(fallback)
-        .union(bought)
-        .groupBy("basket", "item")
-        .agg(F.sum("weight").alias("score"))
-        .where(F.col("score") >= 0)
-        .join(products, "item")
-    )
-    return first_per_group(unbought, ["basket"], [F.desc("score"), "place"], size).select(
-        F.col("basket").alias(SENDER), "rank", F.col("item").alias("product_name"), "score"
-    )
+    best = best_new_items(entries, materialize(_item_weights(entries)), size)
+    return best.select(F.col("basket").alias(SENDER), "rank", F.col("item").alias("product_name"), "score")
 
 
 def run_product_recommendations(

@@ -9,7 +9,8 @@ from ledgerloom.functions.clock import HOUR, micros, period, shifted
 from ledgerloom.functions.money import or_zero, total
 from ledgerloom.network.transfers import LARGE_TRANSFER, transfers
 from ledgerloom.operators.graph.cycles import three_cycles
-from ledgerloom.operators.history import History, sample_for_cuts, totals_as_of
+from ledgerloom.operators.history import History, totals_as_of
+from ledgerloom.operators.skew import skew_sample
 from ledgerloom.schema import MONEY_TOTAL, RECEIVER, SENDER
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Inputs, Tables
@@ -55,7 +56,7 @@ def pass_through_transfers(
         both = F.stack(F.lit(2), *added, *taken_off).alias("at", "onward_count", "onward_amount")
         return moves.select(F.col(SENDER).alias("account"), both)
 
-    moves, sampled = transfers(transactions).distinct(), sample_for_cuts(transfers(transactions))
+    moves, sampled = transfers(transactions).distinct(), skew_sample(transfers(transactions))
     sample = incoming(sampled).unionByName(changes(sampled), allowMissingColumns=True)
     onward = F.col("onward_amount")
     return (

@@ -6,9 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.fraud.evaluation import fraudulent
 from ledgerloom.functions.clock import HOUR, period, shifted
-from ledgerloom.network.transfers import fraudulent, transfer_links, transfers
+from ledgerloom.network.transfers import transfer_links, transfers
 from ledgerloom.operators.graph.distances import nearest_origins
+from ledgerloom.operators.skew import lookup
 from ledgerloom.schema import RECEIVER, SENDER
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Inputs, Tables
@@ -37,8 +39,7 @@ def _onward(moves: DataFrame, arrivals: DataFrame, within: timedelta) -> DataFra
         .agg(F.min("after").alias("after"), F.max("until").alias("until"))
     )
     return (
-        moves.withColumn("period", own_period)
-        .join(windows, [SENDER, "period"])
+        lookup(moves.withColumn("period", own_period), windows, [SENDER, "period"], "inner")
         .where((F.col("timestamp") > F.col("after")) | (F.col("timestamp") <= F.col("until")))
         .select(moves.columns)
     )

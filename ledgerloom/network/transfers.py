@@ -20,8 +20,3 @@ def transfer_links(transactions: DataFrame) -> DataFrame:
     """Each pair of accounts with a transfer in either direction, once, as `src` < `dst`."""
     ends = F.least(SENDER, RECEIVER).alias("src"), F.greatest(SENDER, RECEIVER).alias("dst")
     return transfers(transactions).select(*ends).distinct()
-
-
-def fraudulent(moves: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The transfers that an analyst has confirmed as fraud."""
-    return moves.join(verdicts.where("confirmed_fraud"), "transaction_id", "left_semi")

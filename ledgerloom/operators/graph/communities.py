@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.graph.edges import both_ways, contract, named_groups
+from ledgerloom.operators.graph.edges import both_ways, contract, lot, named_groups, with_both_ends
+from ledgerloom.operators.skew import lookup
 from ledgerloom.sources.scratch import materialize
 
 
@@ -32,23 +33,19 @@ def modular_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
             return named_groups(levels)
 
 
-def _lot(name: str, level: int) -> Column:
-    return F.xxhash64(F.lit(level), name)
-
-
 def _best_offer(target: str, volume: Column, ends: int, level: int) -> Column:
     """An aggregate: the `target` whose links to the node most exceed those expected from its `volume`."""
     gain = F.col("weight") - F.col("degree") / ends * volume
-    return F.max(F.struct(gain.alias("gain"), F.bitwise_not(_lot(target, level)), F.col(target).alias("target")))
+    return F.max(F.struct(gain.alias("gain"), F.bitwise_not(lot(target, level)), F.col(target).alias("target")))
 
 
 def _pair_up(edges: DataFrame, nodes: DataFrame, ends: int, level: int) -> DataFrame:
     """Each node takes its best neighbour's name if that drew a lower lot, so no two merely swap."""
-    best = _best_offer("dst", F.col("volume"), ends, level)
-    joins = (F.col("best.gain") > 0) & (_lot("best.target", level) < _lot("src", level))
+    best = _best_offer("dst", F.col("dst_degree"), ends, level)
+    joins = (F.col("best.gain") > 0) & (lot("best.target", level) < lot("src", level))
     return (
-        edges.join(nodes.toDF("dst", "volume"), "dst")
-        .join(nodes.toDF("src", "degree"), "src")
+        with_both_ends(edges, nodes, "degree")
+        .withColumnRenamed("src_degree", "degree")
         .groupBy("src", "degree")
         .agg(best.alias("best"))
         .select("src", "degree", F.when(joins, F.col("best.target")).otherwise(F.col("src")))
@@ -60,7 +57,7 @@ def _move_to_best(edges: DataFrame, groups: DataFrame, ends: int, level: int) ->
     """Each node picks the best of its own group and its neighbours' groups."""
     volumes = groups.groupBy("group").agg(F.sum("degree").alias("volume"))
     ties = (
-        edges.join(groups.withColumnRenamed("node", "dst"), "dst")
+        lookup(edges, groups.withColumnRenamed("node", "dst"), ["dst"], "inner")
         .select("src", "group", "weight")
         .union(groups.select("node", "group", F.lit(0)))
         .groupBy("src", "group")

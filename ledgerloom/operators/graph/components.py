@@ -1,26 +1,30 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction, after Bögeholz, Brand and Todor (ICDE 2020)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.graph.edges import both_ways, contract, named_groups
+from ledgerloom.operators.graph.edges import both_ways, contract, lot, named_groups
+from ledgerloom.operators.skew import lookup
 from ledgerloom.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` of the undirected links with its component's smallest node, `group`, and its `size`.
 
-    Every node joins whichever of itself and its neighbours hashes lowest, and each such group becomes one
-    node of a smaller graph. That takes a logarithmic number of passes even on one long chain.
+    In each pass nearby nodes gather into groups, which become the nodes of a smaller graph. That takes a
+    logarithmic number of passes even on one long chain, and a single pass for a hub with all its leaves.
     """
     links = materialize(links)
     levels: list[DataFrame] = []
     while not levels or not links.isEmpty():
-        lots = [
-            F.struct(F.xxhash64(F.lit(len(levels)), end).alias("lot"), F.col(end).alias("name"))
-            for end in ("src", "dst")
-        ]
-        lowest = F.min(F.least(*lots))["name"]
-        levels.append(materialize(both_ways(links).groupBy(F.col("src").alias("node")).agg(lowest.alias("group"))))
+        levels.append(materialize(_gather(links, len(levels))))
         links = materialize(contract(links, levels[-1]).distinct())
     return named_groups(levels)
+
+
+def _gather(links: DataFrame, level: int) -> DataFrame:
+    """Every node picks the neighbour with the lowest lot, and joins the lower of that one and its own pick."""
+    neighbour = F.struct(lot("dst", level).alias("lot"), F.col("dst").alias("name"))
+    picks = materialize(both_ways(links).groupBy(F.col("src").alias("node")).agg(F.min(neighbour).alias("pick")))
+    followed = lookup(picks.withColumn("picked", F.col("pick.name")), picks.toDF("picked", "next_pick"), ["picked"])
+    return followed.select("node", F.least("pick", "next_pick")["name"].alias("group"))

@@ -3,11 +3,12 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import hot_group_rows, shuffle_partitions
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.operators.skew import SHARD, HotKeys, lookup, skew_sample
+from ledgerloom.session import shuffle_partitions
+from ledgerloom.sources.scratch import cached, materialize
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -16,12 +17,24 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst"), *others)
 
 
+def lot(node: str, level: int) -> Column:
+    """A number that looks drawn at random for each node and level, and is the same in every run."""
+    return F.xxhash64(F.lit(level), node)
+
+
+def with_both_ends(edges: DataFrame, nodes: DataFrame, trait: str) -> DataFrame:
+    """Add a column of the stored table `nodes` to stored edges, as `src_<trait>` and `dst_<trait>`."""
+    sample = skew_sample(edges)
+    for end in ("src", "dst"):
+        edges = lookup(edges, nodes.select("node", trait).toDF(end, f"{end}_{trait}"), [end], "inner", sample)
+    return edges
+
+
 def contract(links: DataFrame, groups: DataFrame) -> DataFrame:
     """The links between the `group`s of their ends' `node`s, smaller name first, without those inside one."""
-    for end in ("src", "dst"):
-        links = links.join(groups.select(F.col("node").alias(end), F.col("group").alias(f"{end}_group")), end)
     return (
-        links.where(F.col("src_group") != F.col("dst_group"))
+        with_both_ends(links, groups, "group")
+        .where(F.col("src_group") != F.col("dst_group"))
         .withColumns({"src": F.least("src_group", "dst_group"), "dst": F.greatest("src_group", "dst_group")})
         .drop("src_group", "dst_group")
     )
@@ -38,33 +51,18 @@ def named_groups(levels: list[DataFrame]) -> DataFrame:
         final = level.join(above, "group", "left").withColumn("group", F.coalesce("top", "group")).drop("top")
     members = materialize(final.withColumnRenamed("group", "top"))
     names = materialize(members.groupBy("top").agg(F.min("node").alias("group"), F.count("*").alias("size")))
-    return members.join(names, "top").drop("top")
+    return lookup(members, names, ["top"]).drop("top")
 
 
 @contextmanager
 def resident(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Partition and sort a stored edge table once, and yield a function that joins rows to it by `src`.
 
-    Only those rows are shuffled in each pass. A hub's edges are dealt out over all partitions and its row
-    is copied to each; hubs have more than an even share of the edges, which bounds their broadcast list.
+    Only those rows are shuffled in each pass. A hub's edges are dealt out over many partitions.
     """
-    spark = edges.sparkSession
-    partitions = shuffle_partitions(spark)
-    fan_outs = edges.groupBy("src").count()
-    size, largest = fan_outs.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
-    hub_size = max(hot_group_rows(spark), size // partitions)
-    hubs = materialize(fan_outs.where(F.col("count") > hub_size)) if largest > hub_size else None
-
-    def with_shard(rows: DataFrame, shards) -> DataFrame:
-        if hubs is None:
-            return rows
-        own_shards = F.when(F.col("count").isNotNull(), shards).otherwise(F.array(F.lit(0)))
-        return rows.join(F.broadcast(hubs), "src", "left").withColumn("shard", F.explode(own_shards)).drop("count")
-
-    keys = ["src"] if hubs is None else ["src", "shard"]
-    dealt = with_shard(edges, F.array(F.pmod(F.hash("dst"), F.lit(partitions))))
-    placed = dealt.repartition(partitions, *keys).sortWithinPartitions(keys).persist()
-    try:
-        yield lambda rows: placed.join(with_shard(rows, F.sequence(F.lit(0), F.lit(partitions - 1))), keys)
-    finally:
-        placed.unpersist()
+    hubs = HotKeys.find(skew_sample(edges), ["src"])
+    keys = ["src", SHARD] if hubs else ["src"]
+    dealt = hubs.scatter(edges, F.hash("dst")) if hubs else edges
+    placed = dealt.repartition(shuffle_partitions(edges.sparkSession), *keys).sortWithinPartitions(keys)
+    with cached(placed):
+        yield lambda rows: placed.join(hubs.replicate(rows) if hubs else rows, keys)

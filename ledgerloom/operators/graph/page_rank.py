@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.graph.edges import resident
+from ledgerloom.operators.skew import lookup
 from ledgerloom.sources.scratch import materialize
 
 _PASSES_PER_TABLE = 5
@@ -24,7 +25,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     nodes = materialize(ends.groupBy("src").agg(F.sum("weight").cast("double").alias("sent")))
     count = max(nodes.count(), 1)
 
-    along_edges = edges.join(nodes, "src").select("src", "dst", (damping * F.col("weight") / F.col("sent")).alias("share"))
+    share = damping * F.col("weight") / F.col("sent")
+    along_edges = lookup(edges, nodes, ["src"]).select("src", "dst", share.alias("share"))
     into_pool = nodes.select("src", F.lit(_POOL), F.nvl2("sent", F.lit(1 - damping), F.lit(1.0)))
     from_nodes = along_edges.union(into_pool)
     from_pool = from_nodes.groupBy(F.lit(_POOL), "dst").agg(F.sum("share") / count)

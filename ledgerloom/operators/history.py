@@ -1,35 +1,26 @@
 """Running totals and previous rows over ordered groups of any size.
 
-A plain window sends a whole group to one task, and one account can hold a third of the table. `History`
-cuts such groups into slices along their order, runs the window within each slice, and hands every slice
-a summary of the ones before it. Ordinary groups stay in one piece, and the rows are shuffled once.
+A plain window sends a whole group to one task, and one account can hold a third of the table. Here a hot
+group is cut into slices along its order, the window runs within each slice, and every slice is handed a
+summary of the ones before it. Ordinary groups stay in one piece, and the rows are shuffled once.
 
-The cuts come from a sample, as they do in a distributed sort. The sample only decides which task gets
-which rows: any cuts give the same, exact result over all rows.
+A position that very many rows share is bound to be a cut, and is a slice of its own. Its rows take their
+results from the summaries alone, so they never have to meet in a task.
+
+Keys may be null; the order columns may not. `sample`, where given, stands in for `skew_sample(rows)`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import join_null_safe
-from ledgerloom.session import hot_group_rows, shuffle_partitions
-
-_SAMPLES_PER_SLICE = 32
-_SLICES_PER_PARTITION = 4
-
-# Helper columns, all null in groups that stay whole.
-_GROUP, _SLICE, _SALT = _HELPERS = "_hot_group", "_slice", "_salt"
+from ledgerloom.functions.barrier import once
+from ledgerloom.operators.repeats import repeat_rows
+from ledgerloom.operators.skew import CUTS, GROUP, HotKeys, skew_sample
 
-
-def sample_for_cuts(rows: DataFrame) -> DataFrame:
-    """The sample that `History.of` draws, for callers who can draw it ahead of a join or an aggregation."""
-    slice_rows = hot_group_rows(rows.sparkSession)
-    return rows.sample(min(_SAMPLES_PER_SLICE, slice_rows) / slice_rows, seed=1)
+_SLICE, _SALT = "_slice", "_salt"
 
 
 @dataclass(frozen=True)
@@ -45,16 +36,16 @@ class History:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: DataFrame | None = None
     ) -> "History":
-        """Find the hot groups, which runs a small job. Keys may be null; the order columns may not."""
-        cuts = _find_cuts(sample_for_cuts(rows) if sample is None else sample, keys, order)
-        if cuts is None:
+        """Find the hot groups, which runs a small job."""
+        sliced = _sliced(rows, keys, order, sample)
+        if sliced is None:
             return cls(rows, keys, order, False)
-        return cls(_assign_slices(rows, keys, order, cuts), keys, order, True)
+        return cls(sliced.withColumn(_SALT, F.when(_on_cut(), F.spark_partition_id())), keys, order, True)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._rows.drop(*_HELPERS)
+        return self._rows.drop(GROUP, _SLICE, _SALT)
 
     def running_sum(self, **values: Column) -> "History":
         """Sum each value over the group up to the row's position. Tied rows share one result."""
@@ -68,26 +59,12 @@ class History:
         """Sum a value over the row's whole group."""
         rows = self._rows.withColumn(name, F.sum(value).over(self._slice()))
         if self._is_cut:
-            whole = F.sum(name).over(Window.partitionBy(_GROUP))
+            whole = F.sum(name).over(Window.partitionBy(GROUP))
             rows = self._carry(rows, {name: F.sum(value)}, {name: whole}, F.coalesce)
         return replace(self, _rows=rows)
 
-    def with_previous(self, *columns: str) -> "History":
-        """Add the struct `previous`: the order columns and `columns` of the row before. Needs untied rows."""
-        row = F.struct(*self._order, *columns)
-        rows = self._rows.withColumn("previous", F.lag(row).over(self._slice().orderBy(*self._order)))
-        if self._is_cut:
-            last_before = F.lag("previous").over(Window.partitionBy(_GROUP).orderBy(_SLICE))
-            rows = self._carry(
-                rows,
-                {"previous": F.max(row)},
-                {"previous": last_before},
-                lambda before, own: F.coalesce(own, before),
-            )
-        return replace(self, _rows=rows)
-
     def _slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys, *(_HELPERS if self._is_cut else ()))
+        return Window.partitionBy(*self._keys, *((GROUP, _SLICE, _SALT) if self._is_cut else ()))
 
     def _running(
         self,
@@ -98,7 +75,7 @@ class History:
         so_far = self._slice().orderBy(*self._order)
         rows = self._rows.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
         if self._is_cut:
-            through = Window.partitionBy(_GROUP).orderBy(_SLICE)
+            through = _slices_in_order()
             earlier = through.rowsBetween(Window.unboundedPreceding, -1)
             carries = {
                 name: F.when(_on_cut(), aggregate(name).over(through)).otherwise(aggregate(name).over(earlier))
@@ -124,17 +101,47 @@ class History:
         There are at most three slices per cut, so the broadcast is bounded like the cuts.
         """
         carried = (
-            self._rows.where(F.col(_GROUP).isNotNull())
-            .groupBy(_GROUP, _SLICE)
+            self._rows.where(F.col(GROUP).isNotNull())
+            .groupBy(GROUP, _SLICE)
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
-            .select(_GROUP, _SLICE, *(carry.alias(f"_carried_{name}") for name, carry in carries.items()))
+            .select(GROUP, _SLICE, *(carry.alias(f"_carried_{name}") for name, carry in carries.items()))
         )
-        combined = {
-            name: combine(F.col(f"_carried_{name}"), F.col(name)).cast(rows.schema[name].dataType.simpleString())
-            for name in carries
-        }
-        joined = join_null_safe(rows, F.broadcast(carried), [_GROUP, _SLICE], "left")
-        return joined.withColumns(combined).select(rows.columns)
+        types = dict(rows.dtypes)
+        combined = {name: combine(F.col(f"_carried_{name}"), F.col(name)).cast(types[name]) for name in carries}
+        return rows.join(F.broadcast(carried), [GROUP, _SLICE], "left").withColumns(combined).select(rows.columns)
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: DataFrame | None = None
+) -> DataFrame:
+    """Each row's `keys` and `order`, with the `order` of the row before it as the struct `previous`.
+
+    Equal rows follow each other.
+    """
+    rows, position = rows.select(*keys, *order), F.struct(*order)
+    sliced = _sliced(rows, keys, order, sample)
+    if sliced is None:
+        return rows.withColumn("previous", F.lag(position).over(Window.partitionBy(*keys).orderBy(*order)))
+
+    summaries = (
+        sliced.where(F.col(GROUP).isNotNull())
+        .groupBy(GROUP, _SLICE, *keys)
+        .agg(F.max(position).alias("_last"), F.count("*").alias("_size"))
+        .withColumn("_before", F.lag("_last").over(_slices_in_order()))
+    )
+    # Bounded like the cuts, and used twice.
+    slices = rows.sparkSession.createDataFrame(summaries.toArrow(), summaries.schema.toNullable())
+
+    within_slice = F.lag(position).over(Window.partitionBy(*keys, _SLICE).orderBy(*order))
+    between_cuts = (
+        sliced.where(~_on_cut())
+        .withColumn("previous", within_slice)
+        .join(F.broadcast(slices.select(GROUP, _SLICE, "_before")), [GROUP, _SLICE], "left")
+        .select(*rows.columns, F.coalesce("previous", "_before").alias("previous"))
+    )
+    first_and_rest = F.stack(F.lit(2), "_before", F.lit(1).cast("long"), "_last", F.col("_size") - 1)
+    on_cuts = slices.where(_on_cut()).select(*keys, "_last.*", first_and_rest.alias("previous", "_copies"))
+    return between_cuts.unionByName(repeat_rows(on_cuts, "_copies"))
 
 
 def totals_as_of(
@@ -148,58 +155,27 @@ def totals_as_of(
     measures = [name for name in changes.columns if name not in (*keys, at)]
     events = probes.withColumn("_is_probe", F.lit(True)).unionByName(changes, allowMissingColumns=True)
     history = History.of(events, keys, [at], sample)
-    swept = history.running_sum(**{name: F.coalesce(name, F.lit(0)) for name in measures}).rows
+    swept = history.running_sum(**{name: F.zeroifnull(name) for name in measures}).rows
     return swept.where("_is_probe").drop("_is_probe")
 
 
 def _on_cut() -> Column:
-    return F.col(_SLICE).bitwiseAND(1) == 1
+    return F.col(_SLICE).bitwiseAND(1).eqNullSafe(1)
 
 
-def _find_cuts(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
-    """The ascending cut positions of each hot group, or None when no group is hot.
+def _slices_in_order() -> WindowSpec:
+    return Window.partitionBy(GROUP).orderBy(_SLICE)
 
-    However large the table, the sample is thinned until it yields a few cuts per shuffle partition.
-    """
-    spark = sample.sparkSession
-    spacing = min(_SAMPLES_PER_SLICE, hot_group_rows(spark))
-    budget = spacing * _SLICES_PER_PARTITION * shuffle_partitions(spark)
-    sample = sample.select(*keys, *order).persist()
-    try:
-        sampled, largest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        kept = min(1.0, budget / sampled) if sampled else 0.0
-        if not sampled or largest * kept < spacing:
-            return None
-        cuts = (
-            sample.sample(kept, seed=2)
-            .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-            .where(F.col("_place") >= spacing)
-            .groupBy(*keys, F.floor(F.col("_place") / spacing))
-            .agg(F.min(F.struct(*order)).alias("_cut"))
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
-            .toArrow()
-        )
-    finally:
-        sample.unpersist()
-    return cuts.append_column(_GROUP, pa.array(range(len(cuts)), pa.int32())) if len(cuts) else None
-
-
-def _assign_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table) -> DataFrame:
-    """Number each hot row's slice by binary search: even between two cuts, odd exactly on one.
 
-    A position that very many rows share is bound to be a cut. Its rows all get the same running totals,
-    straight from the slice summaries, so they need not meet and are salted apart.
-    """
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: DataFrame | None) -> DataFrame | None:
+    """Number each hot row's slice by binary search: even between two cuts, odd on one. None if no group is hot."""
+    hot = HotKeys.find(skew_sample(rows) if sample is None else sample, keys, order)
+    if hot is None:
+        return None
     position, passed = F.struct(*order), F.col("_passed")
-    found = join_null_safe(rows, F.broadcast(rows.sparkSession.createDataFrame(cuts)), keys, "left")
-    found = found.withColumn("_passed", F.when(F.col(_GROUP).isNotNull(), 0))
-    most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-    for stride in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
-        is_beyond = F.get("_cuts", passed + stride - 1) < position
+    found = hot.mark(rows).withColumn("_passed", F.when(F.col(GROUP).isNotNull(), 0))
+    for stride in (2**bit for bit in reversed(range(hot.most_cuts.bit_length()))):
+        is_beyond = F.get(CUTS, passed + (stride - 1)) < position
         found = found.withColumn("_passed", passed + F.when(is_beyond, stride).otherwise(0))
-    return (
-        found.withColumn(_SLICE, 2 * passed + F.get("_cuts", passed).eqNullSafe(position).cast("int"))
-        .select(*rows.columns, _GROUP, _SLICE)
-        .withColumn(_SALT, F.when(_on_cut(), F.spark_partition_id()))
-    )
+    is_on_cut = F.get(CUTS, passed).eqNullSafe(position)
+    return found.select(*rows.columns, GROUP, once(2 * passed + is_on_cut.cast("int")).alias(_SLICE))

@@ -1,4 +1,4 @@
-"""Joins for keys in which null is a value like any other."""
+"""Helpers for joins: keys in which null is a value, and the size check that guards a broadcast."""
 
 from collections.abc import Sequence
 
@@ -11,3 +11,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def planned_bytes(rows: DataFrame) -> int:
+    """The size of `rows` as the planner knows it from files and caches. No job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether `table` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return planned_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.fraud.daily import DAILY_AMOUNT, DAILY_COUNT
 from ledgerloom.fraud.limits import DEFAULT_LIMITS, FraudLimits
-from ledgerloom.functions.money import total
+from ledgerloom.functions.money import or_zero, total
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.scratch import folder_or_scratch
 from ledgerloom.sources.tables import Inputs, Tables
@@ -18,7 +18,7 @@ from ledgerloom.streaming.delivery import ChatService, LiveAlerts
 from ledgerloom.streaming.detection import FraudAlerts
 from ledgerloom.streaming.job import StreamJob
 from ledgerloom.streaming.landing import Landing
-from ledgerloom.streaming.replay import feed, replay
+from ledgerloom.streaming.replay import feed_in_order
 
 RESET_AT = datetime(2024, 4, 1, tzinfo=UTC)
 
@@ -29,6 +29,8 @@ class Consumer(StreamJob):
     With a `chat` service the alerts are timed by the wall clock and delivered.
     """
 
+    needs_arrival_order = True
+
     def __init__(
         self,
         folder: Folder,
@@ -46,21 +48,22 @@ class Consumer(StreamJob):
 
     def result(self) -> DataFrame:
         """Per transaction date, what each of the four outputs holds."""
-        day = "transaction_date"
-        figures = [
-            self.landing.result().groupBy(day).agg(F.count("*").alias("landed_rows"), total().alias("landed_amount")),
-            self.detection.activity.read()
-            .groupBy(day)
+        detection = self.detection
+        outputs = [self.landing.result(), detection.activity.read(), detection.status.read(), detection.alerts.read()]
+        return (
+            reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), outputs)
+            .groupBy("transaction_date")
             .agg(
-                F.count("*").alias("account_days"),
-                F.sum(DAILY_COUNT).alias("counted_rows"),
-                total(DAILY_AMOUNT).alias("counted_amount"),
+                F.count("transaction_id").alias("landed_rows"),
+                or_zero(total()).alias("landed_amount"),
+                F.count(DAILY_COUNT).alias("account_days"),
+                F.zeroifnull(F.sum(DAILY_COUNT)).alias("counted_rows"),
+                or_zero(total(DAILY_AMOUNT)).alias("counted_amount"),
                 F.count_if("is_fraud").alias("flagged_days"),
-            ),
-            self.detection.status.read().groupBy(day).agg(F.count("*").alias("detections")),
-            self.detection.alerts.read().groupBy(day).agg(F.count("*").alias("alerts")),
-        ]
-        return reduce(lambda left, right: left.join(right, day, "full"), figures).fillna(0)
+                F.count("detected_at").alias("detections"),
+                F.count("alerted_at").alias("alerts"),
+            )
+        )
 
 
 def run_stream_consumer(
@@ -69,7 +72,8 @@ def run_stream_consumer(
     """Stream the stored messages through the consumer, with a restart on the way, and report what it stored."""
     tables = Tables(spark, inputs)
     consumer = Consumer(folder_or_scratch(spark, output, "consumer"), tables.alert_marks, limits)
-    return replay(consumer, tables.messages).drop("counted_amount")
+    feed_in_order(consumer, tables.messages, min_batches=2)
+    return consumer.result().drop("counted_amount")
 
 
 def run_stream_landing_reset(
@@ -80,8 +84,8 @@ def run_stream_landing_reset(
     is_earlier = F.col("arrived_at") < reset_at
     consumer = Consumer(folder_or_scratch(spark, output, "reset"))
     if not consumer.landing.generation:
-        consumer.landing.reset(feed(consumer, [messages.where(is_earlier)]))
-    feed(consumer, [messages.where(~is_earlier)])
+        consumer.landing.reset(feed_in_order(consumer, messages.where(is_earlier)))
+    feed_in_order(consumer, messages.where(~is_earlier))
     return consumer.result().select(
         "transaction_date", "counted_rows", "counted_amount", "landed_rows", "landed_amount"
     )

@@ -4,17 +4,21 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import total
 from ledgerloom.insights import accounts, balances, customers, products, rankings, traffic
+from ledgerloom.insights.senders import sender_summaries
 from ledgerloom.schema import MONEY_TOTAL
+from ledgerloom.sources.scratch import cached
 from ledgerloom.sources.stores import Store, Target, open_store
 from ledgerloom.sources.tables import Inputs, Tables
 
 _log = logging.getLogger(__name__)
+_Result = TypeVar("_Result")
 
 LOOKUP_TABLES = ("bank_customers", "bank_accounts")
 
@@ -50,7 +54,7 @@ INSIGHTS = (
 )
 
 
-def _with_one_retry[Result](name: str, step: Callable[[], Result]) -> Result:
+def _with_one_retry(name: str, step: Callable[[], _Result]) -> _Result:
     _log.info("step %s", name)
     try:
         return step()
@@ -69,8 +73,12 @@ def check_lookups(tables: Tables) -> dict[str, int]:
 
 
 def rebuild_insights(tables: Tables, store: Store) -> list[DataFrame]:
-    """Replace the tables of `INSIGHTS` in order. A step that fails twice ends the run."""
-    return [_with_one_retry(insight.table, partial(insight.rebuild, tables, store)) for insight in INSIGHTS]
+    """Replace the tables of `INSIGHTS` in order. A step that fails twice ends the run.
+
+    Three of them are built from the per-sender summaries alone, and share one pass over the transactions.
+    """
+    with cached(sender_summaries(tables.transactions)):
+        return [_with_one_retry(insight.table, partial(insight.rebuild, tables, store)) for insight in INSIGHTS]
 
 
 def run_table_row_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:

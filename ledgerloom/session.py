@@ -1,33 +1,47 @@
-"""A Spark session with the settings the jobs run best under."""
+"""The Spark settings that the jobs run best under, and the library's own two. No result depends on any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only matter for speed and memory.
-RECOMMENDED_SETTINGS = {
+SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# Streaming state lives on the executors' disks, not on their heaps, and only its changes are checkpointed.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_BATCH_BYTES_PER_CORE = 64 << 20
+
 
-def open_session(app_name: str = "ledgerloom", settings: Mapping[str, str] | None = None) -> SparkSession:
+def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. `settings` and the cluster's own configuration win over the defaults."""
     # Recording the Python call site of every expression slows down the planning of each micro-batch.
     chosen = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
-    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if not configured.contains(key) and key not in chosen:
-            spark.conf.set(key, value)
+    spark = SparkSession.builder.appName("ledgerloom").config(map=chosen).getOrCreate()
+    _fill_in(spark, SESSION_DEFAULTS)
     return spark
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a `with` block, apply those of `defaults` that nobody has set."""
+    filled = _fill_in(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -36,3 +50,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def hot_group_rows(spark: SparkSession) -> int:
     """The size from which one key's rows are worth spreading over several tasks."""
     return int(spark.conf.get("spark.ledgerloom.hotGroupRows", "50000"))
+
+
+def replay_batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of stored messages a replay takes in per micro-batch."""
+    for_all_cores = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.ledgerloom.replayBatchBytes", str(for_all_cores)))
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

@@ -22,7 +22,9 @@ SEED = -1
 _GRACE_BATCHES = 100
 
 
-class _BatchTable:
+class BatchTable:
+    """What the three kinds of table below have in common."""
+
     def __init__(self, folder: Folder, schema: StructType | str):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -62,7 +64,7 @@ class _BatchTable:
             self._made.pop(superseded).remove()
 
 
-class AppendTable(_BatchTable):
+class AppendTable(BatchTable):
     """A table to which each batch adds rows."""
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -79,7 +81,7 @@ class AppendTable(_BatchTable):
         return self._read([batch] if self.has(batch) else [])
 
 
-class SnapshotTable(_BatchTable):
+class SnapshotTable(BatchTable):
     """A table of bounded size that each batch replaces."""
 
     def replace(self, rows: DataFrame, batch: int) -> None:
@@ -95,7 +97,7 @@ class SnapshotTable(_BatchTable):
         return batches[-1:]
 
 
-class KeyedTable(_BatchTable):
+class KeyedTable(BatchTable):
     """A table in which each batch inserts, replaces or deletes rows by key.
 
     A batch writes only its changes, and readers take each key's latest row. So that they never open many
@@ -128,7 +130,7 @@ class KeyedTable(_BatchTable):
         a version of a key, it must keep the later ones too, as any filter on the key does.
         """
         batches = self._needed(self.batches(before))
-        versions = self._read(batches) if narrow is None else narrow(self._read(batches))
+        versions = narrow(self._read(batches)) if narrow and batches else self._read(batches)
         latest = self._latest(versions) if len(batches) > 1 else versions
         return latest.where(~F.col("_deleted")).select(self.schema.names)
 

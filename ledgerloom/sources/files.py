@@ -22,13 +22,23 @@ class Folder:
     def create(self) -> "Folder":
         """Make the folder unless it is there."""
         system, path = self._resolve()
-        system.mkdirs(path)
+        if not system.exists(path):
+            system.mkdirs(path)
         return self
 
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        system, path = self._resolve()
+        return system.exists(path)
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all, as that of a small table may."""
+        system, path = self._resolve()
+        return system.getFileStatus(path).isFile()
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name is in this one."""
-        system, path = (self / name)._resolve()
-        return system.exists(path)
+        return (self / name).exists()
 
     def is_complete(self) -> bool:
         """Whether a `write` to this folder ran to its end."""

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,13 +37,22 @@ def folder_or_scratch(spark: SparkSession, path: str | None, label: str) -> Fold
     return Folder(spark, path) if path else scratch_folder(spark, label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a scratch table, which cuts the lineage and gives the planner a true size."""
     folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder.path, mode="append")
+    rows.write.parquet(folder.path, mode="append", partitionBy=list(partition_by) or None)
     return folder.read(rows.schema)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a `with` block. Their lineage replaces any that are lost."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def clear_scratch() -> None:
     """Remove the scratch folders that this process made. Results that were not saved go with them."""
     while _made:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schema
+from ledgerloom.sources.files import Folder
 
 DECLARED = {
     "landed_transactions": schema.LANDED,
@@ -21,11 +22,15 @@ Inputs = str | Mapping[str, str]
 
 
 class Tables:
-    """Reads the input tables with their declared schemas."""
+    """Reads the input tables with their declared schemas.
+
+    A table's files are listed once, so all steps of a run see the same rows while the stream goes on landing.
+    """
 
     def __init__(self, spark: SparkSession, inputs: Inputs):
         self._spark = spark
         self._inputs = inputs
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         """Where the named table lies."""
@@ -33,9 +38,18 @@ class Tables:
             return self._inputs[name]
         return f"{self._inputs}/{name}.parquet"
 
+    def folder(self, name: str) -> Folder:
+        """The named table's folder, which must exist."""
+        folder = Folder(self._spark, self.path(name))
+        if not folder.exists():
+            raise FileNotFoundError(f"{name} is not at {folder.path}")
+        return folder
+
     def read(self, name: str) -> DataFrame:
         """The named table."""
-        return self._spark.read.schema(DECLARED[name]).parquet(self.path(name))
+        if name not in self._opened:
+            self._opened[name] = self._spark.read.schema(DECLARED[name]).parquet(self.path(name))
+        return self._opened[name]
 
     def checked(self, name: str) -> DataFrame:
         """The named table, after making sure that its files are Parquet and have the declared columns."""

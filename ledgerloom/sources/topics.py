@@ -1,15 +1,15 @@
-"""Message topics: Kafka, a folder of stored messages, or a folder of JSON lines.
+"""Message topics: Kafka, stored messages in Parquet, or a folder of JSON lines.
 
-Each gives a stream with a `payload` column. The first two also give each message's position and arrival
-time, which the jobs that depend on arrival order need.
+Each is read as a stream of messages: a `payload` with its position and arrival time.
 """
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -45,18 +45,18 @@ class KafkaTopic:
     """A Kafka topic. `connection` holds the connector's options, such as `kafka.bootstrap.servers`.
 
     Unless those say otherwise, a query without a checkpoint starts at the newest offsets, and offsets that
-    the brokers have dropped are skipped. `max_per_trigger` counts messages.
+    the brokers have dropped are skipped.
     """
 
     spark: SparkSession
     name: str
     connection: Mapping[str, str] = field(repr=False)
-    max_per_trigger: int | None = None
+    messages_per_trigger: int | None = None
 
     def read_options(self, after: str | None = None) -> dict[str, str]:
         """The options that `stream` hands to the connector."""
         options = {"startingOffsets": "latest", "failOnDataLoss": "false", **self.connection}
-        chosen = {"subscribe": self.name, "startingOffsets": after, "maxOffsetsPerTrigger": self.max_per_trigger}
+        chosen = {"subscribe": self.name, "startingOffsets": after, "maxOffsetsPerTrigger": self.messages_per_trigger}
         return options | {key: str(value) for key, value in chosen.items() if value}
 
     def send(self, messages: DataFrame) -> None:
@@ -71,57 +71,61 @@ class KafkaTopic:
         return "latest"
 
 
-def _file_stream(folder: Folder, max_files: int | None) -> DataStreamReader:
-    reader = folder.create().spark.readStream
-    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
-
-
-def _arrival() -> Column:
-    return F.array(F.unix_micros("arrived_at"), *POSITION)
-
-
 @dataclass(frozen=True)
-class ParquetTopic:
-    """A folder to which messages are added in arrival order. `max_per_trigger` counts files."""
+class _FileTopic(ABC):
+    """Files that are taken oldest first, at least one per trigger."""
 
     folder: Folder
-    max_per_trigger: int | None = None
+    bytes_per_trigger: int | None = None
 
-    def send(self, messages: DataFrame) -> None:
-        messages.select(MESSAGE.names).write.parquet(self.folder.path, mode="append")
+    def read(self) -> DataFrame:
+        """All messages so far, as a table."""
+        return self._load(self.folder.spark.read, self.folder.create().path)
 
     def stream(self, after: str | None = None) -> DataFrame:
-        messages = _file_stream(self.folder, self.max_per_trigger).schema(MESSAGE).parquet(self.folder.path)
+        reader, path = self.folder.spark.readStream, self.folder.create().path
+        if self.bytes_per_trigger:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_trigger)
+        # A stream can't be opened on a single file, but it can on a pattern that matches just that file.
+        messages = self._load(reader, f"{path[:-1]}[{path[-1]}]" if self.folder.is_file() else path)
         last = json.loads(after or "null")
-        if last is None:
-            return messages
-        recent = messages.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(last[0])))
-        return recent.where(_arrival() > F.lit(last).cast("array<long>"))
+        return messages.where(_arrival() > F.lit(last).cast("array<long>")) if last else messages
 
     def newest(self) -> str:
-        return json.dumps(self.folder.create().read(MESSAGE).agg(F.max(_arrival())).first()[0])
+        return json.dumps(self.read().agg(F.max(_arrival())).first()[0])
 
+    @abstractmethod
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        """The files at `path` as messages."""
 
-@dataclass(frozen=True)
-class TextTopic:
-    """A folder of text files with one payload per line. `max_per_trigger` counts files."""
 
-    folder: Folder
-    max_per_trigger: int | None = None
+class ParquetTopic(_FileTopic):
+    """Stored messages with their positions and arrival times."""
+
+    def send(self, messages: DataFrame) -> None:
+        messages.select(MESSAGE.names).write.parquet(self.folder.path, mode="append")
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        return reader.schema(MESSAGE).parquet(path)
+
+
+class TextTopic(_FileTopic):
+    """A folder of text files with one payload per line.
+
+    A file's lines all arrive when it is written. They have no offsets, so hashes put them in a repeatable order.
+    """
 
     def send(self, messages: DataFrame) -> None:
         messages.select("payload").write.mode("append").text(self.folder.path)
 
-    def read(self) -> DataFrame:
-        """All payloads so far, as a table."""
-        return self.folder.spark.read.text(self.folder.create().path).withColumnRenamed("value", "payload")
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        return reader.text(path).select(
+            F.xxhash64("_metadata.file_name").alias("topic_partition"),
+            F.xxhash64("value").alias("topic_offset"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
+            F.col("value").alias("payload"),
+        )
 
-    def stream(self, after: str | None = None) -> DataFrame:
-        lines = _file_stream(self.folder, self.max_per_trigger).text(self.folder.path)
-        last = json.loads(after or "null")
-        if last is not None:
-            lines = lines.where(F.unix_micros("_metadata.file_modification_time") > last)
-        return lines.select(F.col("value").alias("payload"))
 
-    def newest(self) -> str:
-        return json.dumps(self.read().agg(F.max(F.unix_micros("_metadata.file_modification_time"))).first()[0])
+def _arrival() -> Column:
+    return F.array(F.unix_micros("arrived_at"), *POSITION)

@@ -37,7 +37,7 @@ class DailyActivity(StreamJob):
 
     def writers(self, topic: Topic) -> list[DataStreamWriter]:
         totals = daily_activity_flags(valid_transactions(topic.stream()), self.limits)
-        return [self._per_batch(totals, self.activity.upsert)]
+        return [self._per_unwritten_batch(totals, self.activity, self.activity.upsert)]
 
     def result(self) -> DataFrame:
         return self.activity.read()
@@ -51,6 +51,8 @@ class ClosingDailyActivity(StreamJob):
     may trail another's, has passed as well.
     """
 
+    needs_arrival_order = True
+
     def __init__(
         self,
         folder: Folder,
@@ -78,7 +80,8 @@ class ClosingDailyActivity(StreamJob):
             .agg(F.count("*").alias(DAILY_COUNT), total().alias(DAILY_AMOUNT))
             .select(*ACCOUNT_DAY, DAILY_COUNT, DAILY_AMOUNT, F.col("window.start").alias("opened"))
         )
-        return [self._per_batch(totals.unionByName(rows.where(is_late), allowMissingColumns=True), self._store)]
+        with_late = totals.unionByName(rows.where(is_late), allowMissingColumns=True)
+        return [self._per_cached_batch(with_late, self._store)]
 
     def result(self) -> DataFrame:
         days = (
@@ -97,13 +100,15 @@ class ClosingDailyActivity(StreamJob):
         )
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         self.on_time.upsert(batch.where(F.col("opened").isNotNull()), batch_id)
         self.late.append(batch.where(F.col("opened").isNull()), batch_id)
 
 
 def run_stream_daily_activity(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Stream the stored messages into daily totals and fraud flags."""
-    return replay(DailyActivity(folder_or_scratch(spark, output, "activity")), Tables(spark, inputs).messages)
+    return replay(DailyActivity(folder_or_scratch(spark, output, "activity")), Tables(spark, inputs))
 
 
 def run_stream_daily_activity_closing(
@@ -111,4 +116,4 @@ def run_stream_daily_activity_closing(
 ) -> DataFrame:
     """Stream the stored messages into daily totals that close 48 hours after their day."""
     job = ClosingDailyActivity(folder_or_scratch(spark, output, "closing"))
-    return replay(job, Tables(spark, inputs).messages)
+    return replay(job, Tables(spark, inputs))

@@ -1,5 +1,7 @@
 """Live dashboard tables: hourly traffic per segment, the customer leaderboard and the heaviest receivers."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,16 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerloom.functions.clock import HOUR, period_start
 from ledgerloom.functions.money import or_zero, total
 from ledgerloom.ingest.parse import valid_transactions
-from ledgerloom.insights.owners import with_customer
+from ledgerloom.insights.owners import with_segment
 from ledgerloom.insights.rankings import customer_totals, leaderboard
 from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.schema import RECEIVER, SENDER
 from ledgerloom.sources.batch_tables import SEED, KeyedTable, SnapshotTable
 from ledgerloom.sources.files import Folder
-from ledgerloom.sources.scratch import folder_or_scratch
+from ledgerloom.sources.scratch import cached, folder_or_scratch
 from ledgerloom.sources.tables import Inputs, Tables
 from ledgerloom.sources.topics import Topic
-from ledgerloom.streaming.job import StreamJob, cached
+from ledgerloom.streaming.job import StreamJob
 from ledgerloom.streaming.replay import replay
 
 _STANDING = "total_amount decimal(20,2), streamed_amount decimal(20,2)"
@@ -58,7 +60,7 @@ class SegmentHourlyTotals(StreamJob):
             F.max("max_amount").alias("max_amount"),
         ]
         per_sender = batch.groupBy(SENDER, "hour_start").agg(*sums)
-        with cached(with_customer(per_sender, *self._lookups).groupBy(self.table.keys).agg(*sums)) as hours:
+        with cached(with_segment(per_sender, *self._lookups).groupBy(self.table.keys).agg(*sums)) as hours:
             stored = self.table.matching(hours, before=batch_id)
             self.table.upsert(hours.unionByName(stored).groupBy(self.table.keys).agg(*sums), batch_id)
 
@@ -105,54 +107,33 @@ class TopCustomers(StreamJob):
 
 
 class HeavyReceivers(StreamJob):
-    """Finds the receivers of at least `share` of all messages with a fixed number of counters.
+    """Finds the receivers of at least `share` of all messages. Its whole state is one sketch of fixed size.
 
-    This is the mergeable Misra-Gries summary (Agarwal et al., "Mergeable Summaries", 2012). A batch's exact
-    counts are added to the counters, and all are lowered by the largest that has no room. No counter is
-    short by more than the sum of these cuts, `shortfall`, which stays below N / (counters + 1).
+    The sketch is a mergeable Misra-Gries summary. Its counts are never too low, and too high by less than a tenth
+    of that share, so no such receiver is missed and none far below it is reported.
     """
 
-    def __init__(self, folder: Folder, share: float = 0.01, counters: int = 1_000):
+    def __init__(self, folder: Folder, share: float = 0.01):
         super().__init__(folder)
-        if counters * share < 2:
-            raise ValueError("too few counters to tell receivers of that share from those of half of it")
-        self._share, self._counters = share, counters
-        self.summary = SnapshotTable(
-            folder / "summary",
-            f"counters array<struct<count: long, {RECEIVER}: string>>, shortfall long, total_messages long",
-        )
+        self._share = share
+        self.table = SnapshotTable(folder / "receivers", f"{RECEIVER} string, approx_count long, total_messages long")
 
     def writers(self, topic: Topic) -> list[DataStreamWriter]:
-        return [self._per_batch(valid_transactions(topic.stream()).select(RECEIVER).dropna(), self._add)]
-
-    def result(self) -> DataFrame:
-        return (
-            self.summary.read()
-            .select("*", F.inline("counters"))
-            .where((F.col("count") + F.col("shortfall")) / F.col("total_messages") >= self._share)
-            .select(RECEIVER, F.col("count").alias("approx_count"), "total_messages")
+        reported, tracked = (F.lit(math.ceil(factor / self._share)) for factor in (2, 30))
+        heavy = (
+            valid_transactions(topic.stream())
+            .where(F.col(RECEIVER).isNotNull())
+            .agg(
+                F.call_function("approx_top_k", F.col(RECEIVER), reported, tracked).alias("largest"),
+                F.count("*").alias("total_messages"),
+            )
+            .select(F.inline("largest").alias(RECEIVER, "approx_count"), "total_messages")
+            .where(F.col("approx_count") / F.col("total_messages") >= self._share)
         )
+        return [self._per_unwritten_batch(heavy, self.table, self.table.replace).outputMode("complete")]
 
-    def _add(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self.summary.read(before=batch_id)
-        shortfall, seen = previous.select("shortfall", "total_messages").first() or (0, 0)
-        largest = (
-            batch.withColumn("count", F.lit(1))
-            .unionByName(previous.select(F.inline("counters")))
-            .groupBy(RECEIVER)
-            .agg(F.sum("count").alias("count"))
-            .orderBy(F.desc("count"), RECEIVER)
-            .limit(self._counters + 1)
-            .agg(F.sort_array(F.collect_list(F.struct("count", RECEIVER)), asc=False).alias("counters"))
-        )
-        cut = F.zeroifnull(F.get("counters", self._counters)["count"])
-        lowered = F.transform("counters", lambda counter: counter.withField("count", counter["count"] - cut))
-        summary = largest.select(
-            F.filter(lowered, lambda counter: counter["count"] > 0).alias("counters"),
-            (cut + shortfall).alias("shortfall"),
-            F.lit(seen + batch.count()).alias("total_messages"),
-        )
-        self.summary.replace(summary, batch_id)
+    def result(self) -> DataFrame:
+        return self.table.read()
 
 
 def run_stream_segment_hourly_totals(
@@ -161,16 +142,16 @@ def run_stream_segment_hourly_totals(
     """Stream the stored messages into hourly totals per customer segment."""
     tables = Tables(spark, inputs)
     job = SegmentHourlyTotals(folder_or_scratch(spark, output, "hours"), tables.accounts, tables.customers)
-    return replay(job, tables.messages)
+    return replay(job, tables)
 
 
 def run_stream_top_customers(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Start the top ten from the landed totals and stream the stored messages into it."""
     tables = Tables(spark, inputs)
     folder = folder_or_scratch(spark, output, "leaderboard")
-    return replay(TopCustomers(folder, tables.transactions, tables.accounts, tables.customers), tables.messages)
+    return replay(TopCustomers(folder, tables.transactions, tables.accounts, tables.customers), tables)
 
 
 def run_stream_heavy_receivers(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Stream the stored messages and report the receivers of at least 1% of them."""
-    return replay(HeavyReceivers(folder_or_scratch(spark, output, "receivers")), Tables(spark, inputs).messages)
+    return replay(HeavyReceivers(folder_or_scratch(spark, output, "receivers")), Tables(spark, inputs))

@@ -109,4 +109,4 @@ def run_live_alert_delivery(
     """Stream the stored messages, alert on the wall clock, and return each alert with its delivery status."""
     tables = Tables(spark, inputs)
     job = LiveAlerts(folder_or_scratch(spark, output, "delivery"), tables.alert_marks, chat=chat)
-    return replay(job, tables.messages)
+    return replay(job, tables)

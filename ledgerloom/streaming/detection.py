@@ -32,6 +32,8 @@ class FraudStatus(DailyActivity):
     arrival order. So the outcome doesn't depend on batch sizes, and the cost doesn't grow with the history.
     """
 
+    needs_arrival_order = True
+
     def __init__(self, folder: Folder, limits: FraudLimits = DEFAULT_LIMITS):
         super().__init__(folder, limits)
         self.status = AppendTable(folder / "status", _STATUS)
@@ -40,7 +42,7 @@ class FraudStatus(DailyActivity):
         parsed = parse_messages(topic.stream())
         totals = daily_activity_flags(parsed.where(is_valid()), self.limits)
         messages = parsed.select(*ARRIVAL_ORDER, *ACCOUNT_DAY, "amount", "reason", self._clock().alias("seen_at"))
-        return [self._per_batch(totals.unionByName(messages, allowMissingColumns=True), self._detect)]
+        return [self._per_cached_batch(totals.unionByName(messages, allowMissingColumns=True), self._detect)]
 
     def result(self) -> DataFrame:
         return self.status.read().drop(*ARRIVAL_ORDER)
@@ -122,18 +124,18 @@ class FraudAlerts(FraudStatus):
 
 def run_stream_fraud_status(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Stream the stored messages and record when each account-day first passed a limit."""
-    return replay(FraudStatus(folder_or_scratch(spark, output, "status")), Tables(spark, inputs).messages)
+    return replay(FraudStatus(folder_or_scratch(spark, output, "status")), Tables(spark, inputs))
 
 
 def run_stream_fraud_alerts(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Stream the stored messages and raise alerts, resuming from the stored cooldown marks."""
     tables = Tables(spark, inputs)
-    return replay(FraudAlerts(folder_or_scratch(spark, output, "alerts"), tables.alert_marks), tables.messages)
+    return replay(FraudAlerts(folder_or_scratch(spark, output, "alerts"), tables.alert_marks), tables)
 
 
 def run_stream_alert_marks_expiry(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Stream the stored messages through alerting, and return the marks that have not expired."""
     tables = Tables(spark, inputs)
     job = FraudAlerts(folder_or_scratch(spark, output, "marks"), tables.alert_marks)
-    replay(job, tables.messages)
+    replay(job, tables)
     return job.marks.read()

@@ -2,21 +2,29 @@
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerloom.session import STATE_DEFAULTS, with_defaults
+from ledgerloom.sources.batch_tables import BatchTable
 from ledgerloom.sources.files import Folder, no_rows
+from ledgerloom.sources.scratch import cached
 from ledgerloom.sources.topics import Topic
 
-_POLL_SECONDS = 0.02
+_POLL_SECONDS = 0.05
+
+BatchHandler = Callable[[DataFrame, int], object]
+"""Takes a batch's new or changed rows and the batch's number."""
 
 
 class StreamJob(ABC):
     """One or more streaming queries over a topic. Running a job on the same folder again resumes it."""
 
+    needs_arrival_order = False
+    """Whether the result depends on earlier messages coming in no later batch than those after them."""
+
     def __init__(self, folder: Folder):
         self.folder = folder
 
@@ -28,18 +36,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def run(self, topic: Topic, every: str | None = None) -> None:
+    def run(self, topic: Topic, every: str | None = None) -> list[StreamingQuery]:
         """Work off what is on the topic now, or with `every` (such as "10 seconds") keep following it.
 
         When a query fails, the others are stopped and its error is raised. While following the topic, the
-        end of any query ends the run.
+        end of any query ends the run. The stopped queries are returned for their progress reports.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         goes_on = all if every else any
         queries: list[StreamingQuery] = []
         try:
             for writer in self.writers(topic):
-                queries.append(writer.trigger(**trigger).start())
+                with with_defaults(self.folder.spark, STATE_DEFAULTS):
+                    queries.append(writer.trigger(**trigger).start())
             while goes_on(query.isActive for query in queries):
                 _raise_failure(queries)
                 time.sleep(_POLL_SECONDS)
@@ -47,23 +56,42 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+        return queries
 
-    def _per_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-        """A query that calls `handle` with each batch's new or changed rows and the batch number.
+    def _per_batch(self, rows: DataFrame, handle: BatchHandler) -> DataStreamWriter:
+        """A query that calls `handle` for each batch of `rows`.
 
-        Spark commits a batch's state only once all its rows have been read, and a repeated batch may find
-        its tables written already, so the batch is read in full first. It is handed over in the job's own
-        session: that of a stateful query has adaptive execution, and with it skew handling, turned off.
+        The batch is handed over in the job's own session: that of a stateful query has adaptive execution, and
+        with it skew handling, turned off.
         """
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
-            with cached(no_rows(self.folder.spark, batch.schema).union(batch)) as kept:
-                kept.write.format("noop").mode("append").save()
-                handle(kept, batch_id)
+            handle(no_rows(self.folder.spark, batch.schema).union(batch), batch_id)
 
         writer = rows.writeStream.outputMode("update").foreachBatch(handle_batch)
         return writer.option("checkpointLocation", (self.folder / "checkpoint").path)
 
+    def _per_cached_batch(self, rows: DataFrame, handle: BatchHandler) -> DataStreamWriter:
+        """`_per_batch` for a handler that reads the batch several times."""
+
+        def handle_cached(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                _read_through(batch)
+                handle(batch, batch_id)
+
+        return self._per_batch(rows, handle_cached)
+
+    def _per_unwritten_batch(self, rows: DataFrame, table: BatchTable, write: BatchHandler) -> DataStreamWriter:
+        """`_per_batch` for stateful `rows` that go straight to one `table`, with no need for a cache."""
+
+        def write_unless_written(batch: DataFrame, batch_id: int) -> None:
+            if table.has(batch_id):
+                _read_through(batch)
+            else:
+                write(batch, batch_id)
+
+        return self._per_batch(rows, write_unless_written)
+
 
 def parquet_writer(rows: DataFrame, folder: Folder) -> DataStreamWriter:
     """A query that appends `rows` exactly once to `folder/data`, whose readers see committed batches only."""
@@ -72,13 +100,9 @@ def parquet_writer(rows: DataFrame, folder: Folder) -> DataStreamWriter:
     )
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the length of a `with` block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def _read_through(batch: DataFrame) -> None:
+    """Spark commits a batch's state only once all its rows have been read, even if they are stored already."""
+    batch.write.format("noop").mode("append").save()
 
 
 def _raise_failure(queries: list[StreamingQuery]) -> None:

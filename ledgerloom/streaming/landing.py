@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.ingest.parse import rejected_messages, valid_transactions
-from ledgerloom.operators.ranking import first_per_group
 from ledgerloom.schema import ARRIVAL_ORDER, LANDED, REJECT
 from ledgerloom.sources.batch_tables import AppendTable
 from ledgerloom.sources.files import Folder
@@ -70,41 +69,46 @@ class QuarantinedLanding(StreamJob):
 class DeduplicatedLanding(StreamJob):
     """Lands the first valid message of each transaction id, however long after it a repeat comes.
 
-    The state store holds only the ids and says which are new, so a batch never rereads the table. It would
-    keep an arbitrary one of a batch's repeats, though, so the first is picked from the batch's own rows.
+    `dropDuplicates` would keep an arbitrary one of a batch's repeats, and send all of them to one task. Here the
+    state store counts each id's messages, and an id is new when the batch holds them all. The table is never read.
     """
 
+    needs_arrival_order = True
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.table = AppendTable(folder / "data", LANDED)
 
     def writers(self, topic: Topic) -> list[DataStreamWriter]:
         rows = valid_transactions(topic.stream(), keep=ARRIVAL_ORDER)
-        new_ids = rows.select("transaction_id").dropDuplicates()
-        return [self._per_batch(rows.unionByName(new_ids, allowMissingColumns=True), self._land)]
+        repeated = rows.groupBy("transaction_id").agg(F.count("*").alias("times_seen")).where(F.col("times_seen") > 1)
+        with_counts = rows.unionByName(repeated, allowMissingColumns=True)
+        return [self._per_unwritten_batch(with_counts, self.table, self._land)]
 
     def result(self) -> DataFrame:
         return self.table.read()
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
-        is_message = F.col("arrived_at").isNotNull()
-        firsts = first_per_group(batch.where(is_message), ["transaction_id"], ARRIVAL_ORDER)
-        new_rows = firsts.join(batch.where(~is_message), "transaction_id", "left_semi")
-        self.table.append(new_rows.sortWithinPartitions("transaction_date"), batch_id)
+        arrival = F.when(F.col("times_seen").isNull(), F.struct(ARRIVAL_ORDER))
+        per_id = batch.groupBy("transaction_id").agg(
+            F.min_by(F.struct(LANDED.names), arrival).alias("first"),
+            (F.count("arrived_at") == F.coalesce(F.max("times_seen"), F.lit(1))).alias("is_new"),
+        )
+        self.table.append(per_id.where("is_new").select("first.*"), batch_id)
 
 
 def run_stream_land_valid(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Stream the stored messages into a landed table."""
-    return replay(Landing(folder_or_scratch(spark, output, "landing")), Tables(spark, inputs).messages)
+    return replay(Landing(folder_or_scratch(spark, output, "landing")), Tables(spark, inputs))
 
 
 def run_stream_quarantine_rejects(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Stream the stored messages into a landed table and a quarantine, and return the quarantine."""
     job = QuarantinedLanding(folder_or_scratch(spark, output, "quarantine"))
-    return replay(job, Tables(spark, inputs).messages)
+    return replay(job, Tables(spark, inputs))
 
 
 def run_stream_land_deduplicated(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Stream the stored messages into a table that holds each transaction once."""
     job = DeduplicatedLanding(folder_or_scratch(spark, output, "deduplicated"))
-    return replay(job, Tables(spark, inputs).messages)
+    return replay(job, Tables(spark, inputs))

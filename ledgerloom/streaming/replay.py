@@ -1,45 +1,65 @@
-"""Feeding stored messages to a streaming job in the order in which they arrived."""
+"""Running a streaming job over stored messages, in micro-batches of bounded size."""
 
-from collections.abc import Iterable
-from itertools import pairwise
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.schema import MESSAGE, POSITION
+from ledgerloom.operators.joins import planned_bytes
+from ledgerloom.schema import POSITION
+from ledgerloom.session import replay_batch_bytes
+from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.topics import ParquetTopic
 from ledgerloom.streaming.job import StreamJob
 
-DEFAULT_BATCHES = 2
 
+def replay(job: StreamJob, tables: Tables) -> DataFrame:
+    """Stream all stored messages through `job`, and return its result.
 
-def arrival_segments(messages: DataFrame, count: int) -> list[DataFrame]:
-    """All messages in up to `count` consecutive stretches of arrival time, of about equal size."""
-    if count < 2:
-        return [messages]
-    shares = [index / count for index in range(1, count)]
-    cuts = messages.agg(F.percentile_approx(F.unix_seconds("arrived_at"), shares)).first()[0] or []
-    reached = [F.col("arrived_at") >= F.timestamp_seconds(F.lit(cut)) for cut in sorted(set(cuts))]
-    return [messages.where(start & ~end) for start, end in pairwise([F.lit(True), *reached, F.lit(False)])]
+    Stored files can overlap in time. A job that needs the arrival order is therefore fed an ordered copy; any
+    other reads the files where they lie.
+    """
+    spark = job.folder.spark
+    if job.needs_arrival_order:
+        feed_in_order(job, tables.messages)
+    else:
+        job.run(ParquetTopic(tables.folder("txn_messages"), replay_batch_bytes(spark)))
+    return job.result()
 
 
-def feed(job: StreamJob, segments: Iterable[DataFrame]) -> ParquetTopic:
-    """Put each segment on the job's replay topic and run the job, which restarts from its checkpoint each time.
+def feed_in_order(job: StreamJob, messages: DataFrame, min_batches: int = 1) -> ParquetTopic:
+    """Put `messages` on a topic of the job's own, one stretch of arrival time after another, and return the topic.
 
-    Messages that an earlier, interrupted replay has put there already are not sent again.
+    The job works off each stretch and stops; for the next it restarts from its checkpoint. Messages that an
+    earlier, perhaps interrupted, call has put on the topic are not sent again.
     """
+    spark = job.folder.spark
+    batches = max(min_batches, math.ceil(planned_bytes(messages) / replay_batch_bytes(spark)))
     resumes = job.folder.holds("topic")
     topic = ParquetTopic(job.folder / "topic")
-    cores = job.folder.spark.sparkContext.defaultParallelism
-    for segment in segments:
-        unsent = segment.join(topic.folder.read(MESSAGE), POSITION, "left_anti") if resumes else segment
-        has_few_files = len(segment.inputFiles()) < cores
-        topic.send(unsent.repartition(cores, *POSITION) if has_few_files else unsent)
+    for stretch in _arrival_stretches(messages, batches):
+        unsent = stretch.join(topic.read(), POSITION, "left_anti") if resumes else stretch
+        topic.send(_on_all_cores(unsent))
         job.run(topic)
     return topic
 
 
-def replay(job: StreamJob, messages: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Stream all `messages` through `job` in about `batches` batches, and return its result."""
-    feed(job, arrival_segments(messages, batches))
-    return job.result()
+def _arrival_stretches(messages: DataFrame, count: int) -> list[DataFrame]:
+    """All messages in up to `count` consecutive stretches of arrival time, of about equal size."""
+    if count < 2:
+        return [messages]
+    second = F.unix_seconds("arrived_at")
+    quantiles = messages.agg(F.percentile_approx(second, [index / count for index in range(1, count)])).first()[0]
+    cuts = sorted(set(quantiles or [0]))
+    numbered = messages.withColumn("stretch", F.size(F.filter(F.lit(cuts), lambda cut: cut < second)))
+    if len(cuts) > 1:
+        # Sorted into folders in one pass, so that each stretch doesn't scan all the messages again.
+        numbered = materialize(numbered, partition_by=["stretch"])
+    return [numbered.where(F.col("stretch") == index) for index in range(len(cuts) + 1)]
+
+
+def _on_all_cores(messages: DataFrame) -> DataFrame:
+    """Parsing costs far more than a shuffle, so a few large files are worth dealing out first."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(cores, *POSITION) if len(messages.inputFiles()) < cores else messages

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 
 from ledgerloom.schema import LANDED, TRANSACTION
 from ledgerloom.sources.files import Folder, no_rows
@@ -14,9 +13,9 @@ _DAY = "transaction_date"
 _DATES_NOTE, _DONE_NOTE = "_dates", "_done"
 
 
-def distinct_dates(rows: DataFrame) -> list[date]:
-    """The transaction dates that occur in `rows`; the calendar bounds their number."""
-    return sorted(row[_DAY] for row in rows.select(_DAY).distinct().collect())
+def distinct_dates(rows: DataFrame, column: str = _DAY) -> list[date]:
+    """The dates that occur in a column of `rows`, ascending. The calendar bounds their number."""
+    return sorted(row[column] for row in rows.select(column).distinct().collect())
 
 
 class DatedTable:

@@ -6,23 +6,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.clock import utc_date
-from ledgerloom.functions.money import mean_of, signed_amount, total
+from ledgerloom.functions.clock import utc_month
+from ledgerloom.functions.money import mean_of, total
 from ledgerloom.ingest.parse import valid_transactions
 from ledgerloom.insights.accounts import ACCOUNT_MONTH, monthly_tallies, summarize_months
-from ledgerloom.insights.balances import with_booked_account
-from ledgerloom.operators.history import History, sample_for_cuts
+from ledgerloom.insights.balances import balance_summaries, bookings
 from ledgerloom.operators.joins import join_null_safe
-from ledgerloom.schema import LANDED, MESSAGE, MONEY_TOTAL, POSITION, SENDER
+from ledgerloom.operators.skew import skew_sample
+from ledgerloom.schema import ACCOUNT_DAY, LANDED, MESSAGE, MONEY_TOTAL, POSITION
 from ledgerloom.sources.batch_tables import SEED, AppendTable, KeyedTable
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.scratch import folder_or_scratch, materialize
 from ledgerloom.sources.tables import Inputs, Tables
 from ledgerloom.upkeep.dated_table import distinct_dates
 
-_FIELDS = [SENDER, "timestamp", "transaction_type", "amount", "device_type"]
+_FIELDS = [*ACCOUNT_DAY, "timestamp", "transaction_type", "amount", "device_type"]
 _JOURNAL = StructType([*(MESSAGE[name] for name in POSITION), *(LANDED[name] for name in _FIELDS)])
 
+_MONTH = "sender_account_id string, year int, month int"
+_TALLY = f"{_MONTH}, device_type string, transaction_type string, rows long, amount decimal(20,2)"
+_MONTHLY = (
+    f"{_MONTH}, monthly_transactions long, monthly_volume decimal(20,2), transaction_type_diversity long, "
+    "primary_device string, device_usage_count long, refreshed boolean"
+)
+_BALANCES = (
+    "account_id string, opening_balance decimal(20,2), current_balance decimal(20,2), "
+    "highest_balance decimal(20,2), lowest_balance decimal(20,2)"
+)
+_MONTH_BALANCES = f"{_BALANCES}, month date, balance_sum decimal(30,2), rows long, last_updated timestamp"
+_ACCOUNT_BALANCES = f"{_BALANCES}, avg_balance double, last_updated timestamp, refreshed boolean"
+
 
 class IncrementalInsight(ABC):
     """A summary table backed by stored parts, from which any of its rows can be put together again.
@@ -32,17 +45,15 @@ class IncrementalInsight(ABC):
     failure left half done is finished by the next `apply`.
     """
 
-    def __init__(self, folder: Folder, landed: DataFrame, parts: KeyedTable, summary: KeyedTable):
+    def __init__(self, folder: Folder, landed: DataFrame, summary: KeyedTable):
         self._landed = landed.select(_FIELDS)
         self._journal = AppendTable(folder / "journal", _JOURNAL)
-        self._parts = parts
         self.summary = summary
 
     def build(self) -> None:
         """Store the table for the landed rows, unless that has been done."""
         if not self.summary.batches():
-            self._parts.upsert(self._initial_parts(), SEED)
-            self.summary.upsert(self._summarize(self._parts.read()).withColumn("refreshed", F.lit(False)), SEED)
+            self.summary.upsert(self._seed().withColumn("refreshed", F.lit(False)), SEED)
 
     def apply(self, messages: DataFrame) -> DataFrame:
         """Take in the valid messages that haven't been applied yet, and return the table."""
@@ -51,140 +62,100 @@ class IncrementalInsight(ABC):
         latest = max(self._journal.batches(), default=SEED) + 1
         self._journal.append(fresh, latest)
         for batch in range(max(self.summary.batches()) + 1, latest + 1):
-            self._parts.upsert(self._changed_parts(self._journal.read_batch(batch), batch), batch)
-            touched = self._parts.changes(batch).select(self.summary.keys).distinct()
-            rows = self._summarize(self._parts.matching(touched, before=batch + 1))
-            self.summary.upsert(rows.withColumn("refreshed", F.lit(True)), batch)
+            touched = self._refresh(self._journal.read_batch(batch), batch)
+            self.summary.upsert(touched.withColumn("refreshed", F.lit(True)), batch)
         return self.summary.read()
 
     @abstractmethod
-    def _initial_parts(self) -> DataFrame:
-        """The parts of the landed rows."""
-
-    @abstractmethod
-    def _changed_parts(self, added: DataFrame, batch: int) -> DataFrame:
-        """The new state of the parts that the journal's `batch` of rows, `added`, falls into."""
+    def _seed(self) -> DataFrame:
+        """Store the parts of the landed rows, and return their summary rows."""
 
     @abstractmethod
-    def _summarize(self, parts: DataFrame) -> DataFrame:
-        """Summary rows from all their parts."""
+    def _refresh(self, added: DataFrame, batch: int) -> DataFrame:
+        """Store the parts that the journal's `batch` of rows, `added`, changes, and return their summary rows."""
 
 
 class IncrementalMonthly(IncrementalInsight):
     """`account_monthly`. Its parts are tallies that add up, so an update never reads a landed row."""
 
     def __init__(self, folder: Folder, landed: DataFrame):
-        month = f"{SENDER} string, year int, month int"
-        tallies = KeyedTable(
-            folder / "tallies",
-            f"{month}, device_type string, transaction_type string, rows long, amount decimal(20,2)",
-            [*ACCOUNT_MONTH, "device_type", "transaction_type"],
-        )
-        summary = KeyedTable(
-            folder / "summary",
-            f"{month}, monthly_transactions long, monthly_volume decimal(20,2), transaction_type_diversity long, "
-            "primary_device string, device_usage_count long, refreshed boolean",
-            ACCOUNT_MONTH,
-        )
-        super().__init__(folder, landed, tallies, summary)
-
-    def _initial_parts(self) -> DataFrame:
-        return monthly_tallies(self._landed)
-
-    def _changed_parts(self, added: DataFrame, batch: int) -> DataFrame:
-        tallies = monthly_tallies(added)
-        return (
-            tallies.unionByName(self._parts.matching(tallies, before=batch))
-            .groupBy(self._parts.keys)
+        super().__init__(folder, landed, KeyedTable(folder / "summary", _MONTHLY, ACCOUNT_MONTH))
+        self._tallies = AppendTable(folder / "tallies", _TALLY)
+
+    def _seed(self) -> DataFrame:
+        return summarize_months(self._tallies.append(monthly_tallies(self._landed), SEED))
+
+    def _refresh(self, added: DataFrame, batch: int) -> DataFrame:
+        touched = self._tallies.append(monthly_tallies(added), batch).select(ACCOUNT_MONTH).distinct()
+        return summarize_months(
+            self._tallies.read(before=batch + 1)
+            .join(touched, ACCOUNT_MONTH, "left_semi")
+            .groupBy(*ACCOUNT_MONTH, "device_type", "transaction_type")
             .agg(F.sum("rows").alias("rows"), total().alias("amount"))
         )
 
-    def _summarize(self, parts: DataFrame) -> DataFrame:
-        return summarize_months(parts)
-
 
 class IncrementalBalance(IncrementalInsight):
-    """`account_balance`. Its parts describe each account-day's balances as if the day had begun at zero.
+    """`account_balance`. Its parts describe each account-month's balances as if the month had begun at zero.
 
-    A late message then changes one part only. That day's rows are read again, and the shift of all later
+    A late message then changes one part only. That month's rows are read again, and the shift of all later
     balances follows from adding the parts up.
     """
 
     def __init__(self, folder: Folder, landed: DataFrame, accounts: DataFrame):
-        money = "decimal(20,2)"
-        days = KeyedTable(
-            folder / "days",
-            f"account_id string, transaction_date date, opening {money}, closing {money}, highest {money}, "
-            f"lowest {money}, balance_sum decimal(30,2), rows long, last_updated timestamp",
-            ["account_id", "transaction_date"],
-        )
-        summary = KeyedTable(
-            folder / "summary",
-            f"account_id string, opening_balance {money}, current_balance {money}, highest_balance {money}, "
-            f"lowest_balance {money}, avg_balance double, last_updated timestamp, refreshed boolean",
-            ["account_id"],
-        )
-        super().__init__(folder, landed, days, summary)
+        super().__init__(folder, landed, KeyedTable(folder / "summary", _ACCOUNT_BALANCES, ["account_id"]))
+        self._months = KeyedTable(folder / "months", _MONTH_BALANCES, ["account_id", "month"])
         self._accounts = accounts
 
-    def _initial_parts(self) -> DataFrame:
-        return self._days(self._booked(self._landed), self._booked(sample_for_cuts(self._landed)))
+    def _seed(self) -> DataFrame:
+        self._months.upsert(self._month_balances(self._landed), SEED)
+        return _chained(self._months.read())
 
-    def _changed_parts(self, added: DataFrame, batch: int) -> DataFrame:
-        touched = materialize(self._booked(added).select(self._parts.keys).distinct())
-        dates = distinct_dates(touched)
-        since = F.lit(f"{dates[0]}T00:00:00Z" if dates else None).cast("timestamp")
+    def _refresh(self, added: DataFrame, batch: int) -> DataFrame:
+        touched = materialize(self._bookings(added).select(self._months.keys).distinct())
+        months = distinct_dates(touched, "month")
         known = self._landed.union(self._journal.read(before=batch + 1).select(_FIELDS))
-        recent = known.where((F.col("timestamp") >= since) & utc_date().isin(dates))
-        rows = join_null_safe(self._booked(recent), touched, self._parts.keys, "left_semi")
-        return self._days(rows, self._booked(sample_for_cuts(recent)))
-
-    def _summarize(self, parts: DataFrame) -> DataFrame:
-        through_day = F.sum("closing").over(Window.partitionBy("account_id").orderBy("transaction_date"))
-        start = F.col("start")
-        return (
-            parts.withColumn("start", (through_day - F.col("closing")).cast(MONEY_TOTAL))
-            .groupBy("account_id")
-            .agg(
-                F.min_by("opening", "transaction_date").alias("opening_balance"),
-                total("closing").alias("current_balance"),
-                F.max(start + F.col("highest")).alias("highest_balance"),
-                F.min(start + F.col("lowest")).alias("lowest_balance"),
-                mean_of(F.sum(start * F.col("rows") + F.col("balance_sum")), F.sum("rows")).alias("avg_balance"),
-                F.max("last_updated").alias("last_updated"),
-            )
-        )
-
-    def _booked(self, rows: DataFrame) -> DataFrame:
-        return with_booked_account(rows, self._accounts).select(
-            "account_id", utc_date().alias("transaction_date"), "timestamp", signed_amount().alias("change")
-        )
-
-    def _days(self, booked: DataFrame, sample: DataFrame) -> DataFrame:
-        history = History.of(booked, self._parts.keys, ["timestamp"], sample).running_sum(balance=F.col("change"))
-        return history.rows.groupBy(self._parts.keys).agg(
-            F.min_by("balance", "timestamp").alias("opening"),
-            F.max_by("balance", "timestamp").alias("closing"),
-            F.max("balance").alias("highest"),
-            F.min("balance").alias("lowest"),
-            F.sum("balance").alias("balance_sum"),
-            F.count("*").alias("rows"),
-            F.max("timestamp").alias("last_updated"),
+        day = F.col("transaction_date")
+        in_months = known.where((day >= min(months, default=None)) & F.trunc(day, "month").isin(months))
+        self._months.upsert(self._month_balances(in_months, only=touched), batch)
+        return _chained(self._months.matching(touched.select("account_id"), before=batch + 1))
+
+    def _bookings(self, rows: DataFrame) -> DataFrame:
+        return bookings(rows, self._accounts).withColumn("month", utc_month())
+
+    def _month_balances(self, rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        changes, keys = self._bookings(rows), self._months.keys
+        if only is not None:
+            changes = join_null_safe(changes, only, keys, "left_semi")
+        return balance_summaries(changes, keys, self._bookings(skew_sample(rows)))
+
+
+def _chained(months: DataFrame) -> DataFrame:
+    """Each account's balance summary from those of all its months, each lifted by the balance it began with."""
+    through_month = F.sum("current_balance").over(Window.partitionBy("account_id").orderBy("month"))
+    start = F.col("start")
+    return (
+        months.withColumn("start", (through_month - F.col("current_balance")).cast(MONEY_TOTAL))
+        .groupBy("account_id")
+        .agg(
+            F.min_by("opening_balance", "month").alias("opening_balance"),
+            total("current_balance").alias("current_balance"),
+            F.max(start + F.col("highest_balance")).alias("highest_balance"),
+            F.min(start + F.col("lowest_balance")).alias("lowest_balance"),
+            mean_of(F.sum(start * F.col("rows") + F.col("balance_sum")), F.sum("rows")).alias("avg_balance"),
+            F.max("last_updated").alias("last_updated"),
         )
+    )
 
 
-def run_incremental_account_monthly(
-    spark: SparkSession, inputs: Inputs, output: str | None = None
-) -> DataFrame:
+def run_incremental_account_monthly(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Store the monthly table for the landed rows and update it from the stored messages."""
     tables = Tables(spark, inputs)
     table = IncrementalMonthly(folder_or_scratch(spark, output, "monthly"), tables.transactions)
     return table.apply(tables.messages)
 
 
-def run_incremental_account_balance(
-    spark: SparkSession, inputs: Inputs, output: str | None = None
-) -> DataFrame:
+def run_incremental_account_balance(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Store the balance table for the landed rows and update it from the stored messages."""
     tables = Tables(spark, inputs)
     table = IncrementalBalance(folder_or_scratch(spark, output, "balance"), tables.transactions, tables.accounts)

@@ -3,28 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import total
+from ledgerloom.insights.senders import sender_summaries
 from ledgerloom.schema import SENDER
 from ledgerloom.sources.tables import Inputs, Tables
 
 
 def orphan_senders(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Each sender that the insights can't attribute to a listed customer, with the reason and its volume."""
-    per_sender = transactions.groupBy(SENDER).agg(
-        F.count("*").alias("transaction_count"),
-        total().alias("total_amount"),
-        F.min("timestamp").alias("first_seen"),
-        F.max("timestamp").alias("last_seen"),
-    )
     problem = (
         F.when(F.col("account_id").isNull(), "unknown_account")
         .when(F.col("customer_id").isNull(), "no_owner")
         .otherwise("unlisted_customer")
     )
     return (
-        per_sender.join(accounts, F.col(SENDER) == F.col("account_id"), "left")
+        sender_summaries(transactions)
+        .join(accounts, F.col(SENDER) == F.col("account_id"), "left")
         .join(customers, F.col("customer_id") == F.col("id"), "left_anti")
-        .select(SENDER, problem.alias("problem"), "customer_id", *per_sender.columns[1:])
+        .select(
+            SENDER,
+            problem.alias("problem"),
+            "customer_id",
+            F.col("rows").alias("transaction_count"),
+            F.col("amount").alias("total_amount"),
+            F.col("earliest").alias("first_seen"),
+            F.col("latest").alias("last_seen"),
+        )
     )
 
 

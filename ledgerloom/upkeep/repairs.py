@@ -7,6 +7,7 @@ from ledgerloom.functions.clock import utc_date
 from ledgerloom.functions.money import nonzero, total
 from ledgerloom.ingest.parse import REQUIRED_FIELDS, valid_transactions
 from ledgerloom.operators.ranking import first_per_group
+from ledgerloom.operators.skew import lookup
 from ledgerloom.schema import ARRIVAL_ORDER, LANDED, MONEY_FIELDS, SENDER, TRANSACTION
 from ledgerloom.sources.scratch import folder_or_scratch, materialize
 from ledgerloom.sources.tables import Inputs, Tables
@@ -15,43 +16,44 @@ from ledgerloom.upkeep.dated_table import DatedTable, distinct_dates
 _ID = "transaction_id"
 
 
-def _content_digest() -> Column:
-    """SHA-256 of a transaction's fields, with zero money as null as it is on the wire."""
-    comparable = {name: nonzero(name) for name in MONEY_FIELDS} | {"timestamp": F.unix_micros("timestamp")}
-    fields = [comparable.get(name, F.col(name)).cast("string") for name in TRANSACTION.names]
-    return F.unhex(F.sha2(F.to_json(F.array(fields)), 256))
+def _fingerprint() -> dict[str, Column]:
+    """A 128-bit hash of a transaction's fields in two columns, with zero money as null as it is on the wire."""
+    fields = [nonzero(name) if name in MONEY_FIELDS else F.col(name) for name in TRANSACTION.names]
+    # The hash skips nulls, so it is also told where they are.
+    gaps = [field.isNull() for field in fields]
+    return {half: F.xxhash64(F.lit(half), *gaps, *fields) for half in ("high", "low")}
 
 
 def reconcile_source_landed(source: DataFrame, landed: DataFrame) -> DataFrame:
     """The operational rows that did not land exactly once and unchanged, each with its `status`.
 
-    Rows are compared by digest, so long free texts never cross the shuffle.
+    Rows are compared by fingerprint, so long free texts never cross the shuffle.
     """
+    fingerprint = _fingerprint()
     copies = (
-        landed.withColumn("digest", _content_digest())
+        landed.withColumns(fingerprint)
         .groupBy(_ID)
         .agg(
             F.count("*").alias("landed_rows"),
             total().alias("landed_amount"),
-            F.when(F.min("digest") == F.max("digest"), F.min("digest")).alias("common_digest"),
+            *(F.when(F.min(half) == F.max(half), F.min(half)).alias(f"common_{half}") for half in fingerprint),
         )
     )
     is_sendable = F.col("timestamp").isNotNull() & F.col(SENDER).isNotNull() & nonzero("amount").isNotNull()
-    expected = source.select(
-        _ID, F.col("amount").alias("source_amount"), _content_digest().alias("digest"), is_sendable.alias("sendable")
-    )
+    all_agree = F.col("high").eqNullSafe(F.col("common_high")) & F.col("low").eqNullSafe(F.col("common_low"))
     status = (
         F.when(F.col("landed_rows").isNull(), F.when(F.col("sendable"), "missing").otherwise("unsendable"))
-        .when(~F.col("digest").eqNullSafe(F.col("common_digest")), "changed")
+        .when(~all_agree, "changed")
         .when(F.col("landed_rows") > 1, "repeated")
     )
     return (
-        expected.join(copies, _ID, "left")
+        source.withColumns({**fingerprint, "sendable": is_sendable})
+        .join(copies, _ID, "left")
         .select(
             _ID,
             status.alias("status"),
             F.zeroifnull("landed_rows").alias("landed_rows"),
-            "source_amount",
+            F.col("amount").alias("source_amount"),
             "landed_amount",
         )
         .where(F.col("status").isNotNull())
@@ -62,9 +64,9 @@ def merge_source_corrections(table: DatedTable, source: DataFrame) -> None:
     """Let each usable operational row replace all landed rows with its id. Other dates aren't rewritten."""
     usable = source.select(TRANSACTION.names).dropna(subset=list(REQUIRED_FIELDS))
     corrections = usable.withColumn("transaction_date", utc_date())
-    outdated = table.read().join(usable, _ID, "left_semi")
-    dates = distinct_dates(outdated.unionByName(corrections))
-    unchanged = table.read().where(F.col("transaction_date").isin(dates)).join(usable, _ID, "left_anti")
+    landed, ids = table.read(), usable.select(_ID)
+    dates = distinct_dates(lookup(landed, ids, [_ID], "left_semi").unionByName(corrections))
+    unchanged = lookup(landed.where(F.col("transaction_date").isin(dates)), ids, [_ID], "left_anti")
     table.replace_dates(unchanged.unionByName(corrections), dates)
 
 
