@@ -66,6 +66,6 @@ def fraud_alerts(transactions: DataFrame, limits: FraudLimits = DEFAULT_LIMITS)
     return alerts_after_cooldown(fraud_first_crossing(transactions, limits), limits)
 
 
-def run_fraud_alerts(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def run_fraud_alerts(spark: SparkSession, inputs: Inputs, limits: FraudLimits = DEFAULT_LIMITS) -> DataFrame:
     """Replay the landed history through the limits and the cooldown."""
-    return fraud_alerts(Tables(spark, inputs).transactions)
+    return fraud_alerts(Tables(spark, inputs).transactions, limits)

@@ -102,15 +102,15 @@ def unusual_daily_amounts(
     )
 
 
-def run_rolling_day_breaches(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def run_rolling_day_breaches(spark: SparkSession, inputs: Inputs, limits: FraudLimits = DEFAULT_LIMITS) -> DataFrame:
     """Apply the amount limit to every trailing 24 hours."""
-    return rolling_day_breaches(Tables(spark, inputs).transactions)
+    return rolling_day_breaches(Tables(spark, inputs).transactions, limits)
 
 
-def run_customer_split_breaches(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def run_customer_split_breaches(spark: SparkSession, inputs: Inputs, limits: FraudLimits = DEFAULT_LIMITS) -> DataFrame:
     """Find customers who spread a day's amount over several accounts."""
     tables = Tables(spark, inputs)
-    return customer_split_breaches(tables.transactions, tables.accounts)
+    return customer_split_breaches(tables.transactions, tables.accounts, limits)
 
 
 def run_unusual_daily_amounts(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -71,11 +71,11 @@ def fraud_first_crossing(transactions: DataFrame, limits: FraudLimits = DEFAULT_
     )
 
 
-def run_daily_activity_flags(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def run_daily_activity_flags(spark: SparkSession, inputs: Inputs, limits: FraudLimits = DEFAULT_LIMITS) -> DataFrame:
     """Recompute daily totals and fraud flags over the landed history."""
-    return daily_activity_flags(Tables(spark, inputs).transactions)
+    return daily_activity_flags(Tables(spark, inputs).transactions, limits)
 
 
-def run_fraud_first_crossing(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def run_fraud_first_crossing(spark: SparkSession, inputs: Inputs, limits: FraudLimits = DEFAULT_LIMITS) -> DataFrame:
     """Find where in the landed history accounts first passed a daily limit."""
-    return fraud_first_crossing(Tables(spark, inputs).transactions)
+    return fraud_first_crossing(Tables(spark, inputs).transactions, limits)

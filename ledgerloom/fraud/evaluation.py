@@ -97,6 +97,6 @@ def run_fraud_limit_backtest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return fraud_limit_backtest(tables.transactions, tables.verdicts)
 
 
-def run_audit_sample(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def run_audit_sample(spark: SparkSession, inputs: Inputs, limits: FraudLimits = DEFAULT_LIMITS) -> DataFrame:
     """Draw a repeatable monthly sample of account-days."""
-    return audit_sample(Tables(spark, inputs).transactions)
+    return audit_sample(Tables(spark, inputs).transactions, limits=limits)

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from ledgerloom.functions.clock import SECOND, micros, period
 from ledgerloom.schema import MONEY
 
 _STRICT_JSON = {
@@ -62,7 +63,12 @@ def read_instant(text: Column) -> Column:
 
 
 def write_instant(instant: Column | str) -> Column:
-    """UTC text such as 2024-03-01T09:05:00, with six more digits only when there is a fraction."""
+    """UTC text such as 2024-03-01T09:05:00, with six more digits only when there is a fraction.
+
+    `date_format` would pass through the session's time zone, and lose the hour that daylight saving skips.
+    """
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    wall_time = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-    return F.replace(F.date_format(wall_time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit(".000000"))
+    second = F.timestamp_add("SECOND", period(instant, SECOND), epoch).cast("string")
+    fraction = F.pmod(F.unix_micros(instant), F.lit(micros(SECOND)))
+    digits = F.when(fraction > 0, F.lpad(fraction.cast("string"), 6, "0"))
+    return F.when(F.isnotnull(instant), F.concat_ws(".", F.replace(second, F.lit(" "), F.lit("T")), digits))

@@ -154,10 +154,10 @@ def run_customer_activity(spark: SparkSession, inputs: Inputs, output: Target =
     return publish(rows, ACTIVITY_TABLE, output)
 
 
-def run_customer_overview(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def run_customer_overview(spark: SparkSession, inputs: Inputs, limits: FraudLimits = DEFAULT_LIMITS) -> DataFrame:
     """Sum up each customer in one row."""
     tables = Tables(spark, inputs)
-    return customer_overview(tables.transactions, tables.accounts, tables.customers)
+    return customer_overview(tables.transactions, tables.accounts, tables.customers, limits)
 
 
 def run_cohort_retention(spark: SparkSession, inputs: Inputs) -> DataFrame:

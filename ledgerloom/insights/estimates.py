@@ -63,9 +63,7 @@ def approx_product_reach(transactions: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_limit_quantiles(
-    transactions: DataFrame, accounts: DataFrame, customers: DataFrame
-) -> DataFrame:
+def approx_daily_limit_quantiles(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """How high daily sums and counts usually go in each segment, to one position in ten thousand."""
     amounts = F.percentile_approx(DAILY_AMOUNT, [0.5, 0.95, 0.99])
     return (

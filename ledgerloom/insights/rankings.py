@@ -43,9 +43,7 @@ def leaderboard(totals: DataFrame, customers: DataFrame, size: int = 10) -> Data
     )
 
 
-def top_customers(
-    transactions: DataFrame, accounts: DataFrame, customers: DataFrame, size: int = 10
-) -> DataFrame:
+def top_customers(transactions: DataFrame, accounts: DataFrame, customers: DataFrame, size: int = 10) -> DataFrame:
     """The customers with the largest sum of amounts, whatever their type or sign."""
     return leaderboard(customer_totals(transactions, accounts), customers, size)
 

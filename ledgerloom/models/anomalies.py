@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.fraud.evaluation import fraudulent
 from ledgerloom.functions.clock import floor_div, utc_date, utc_hour
-from ledgerloom.models.habits import bit, habit_bitmaps, log_size
+from ledgerloom.functions.money import is_credit, total
+from ledgerloom.models.habits import bit, habit_bitmaps
 from ledgerloom.schema import ACCOUNT_DAY, SENDER
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Inputs, Tables
@@ -16,7 +17,7 @@ from ledgerloom.sources.tables import Inputs, Tables
 # What all accounts do counts for an account as much as this many of its own days.
 _PRIOR_DAYS = 5
 
-_MEASURES = ("busyness", "largest")
+_MEASURES = ("busyness", "spending")
 
 
 def _traits() -> list[dict[str, Column]]:
@@ -25,12 +26,20 @@ def _traits() -> list[dict[str, Column]]:
     return [habits["device"], habits["place"], {"day_part": bit(floor_div(utc_hour(), 6))}]
 
 
+def _mean_and_variance(name: str) -> Column:
+    return F.struct(F.zeroifnull(F.avg(name)), F.zeroifnull(F.var_pop(name))).alias(name)
+
+
+def _deviations_above(value: Column, mean: Column, variance: Column) -> Column:
+    return F.greatest((value - mean) / F.sqrt(F.greatest(variance, F.lit(1e-6))), F.lit(0.0))
+
+
 def account_day_anomaly_scores(transactions: DataFrame) -> DataFrame:
     """Score each account-day by how surprising it is beside the account's other days.
 
     A device, place or quarter of the day that shows on none of the other n - 1 days adds log n. The number of rows
-    and the largest amount add the standard deviations by which they lie above the account's mean. Every window
-    runs over one row per day, so the calendar bounds it.
+    and the money spent add the standard deviations by which they lie above the account's mean, and the money also
+    those by which it lies above the whole bank's. Every window runs over one row per day, so the calendar bounds it.
     """
     words = {name: word for trait in _traits() for name, word in trait.items()}
     days = materialize(
@@ -39,11 +48,11 @@ def account_day_anomaly_scores(transactions: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("transaction_count"),
             F.log(F.count("*")).alias("busyness"),
-            F.max(log_size()).alias("largest"),
+            F.log1p(total(F.when(is_credit(), 0).otherwise(F.abs("amount")))).alias("spending"),
             *(F.bit_or(name).alias(name) for name in words),
         )
     )
-    overall = days.agg(*(F.struct(F.avg(name), F.var_pop(name)).alias(name) for name in _MEASURES)).first()
+    overall = days.agg(*map(_mean_and_variance, _MEASURES)).first()
 
     account = Window.partitionBy(SENDER)
     earlier = account.orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, -1)
@@ -55,13 +64,14 @@ def account_day_anomaly_scores(transactions: DataFrame) -> DataFrame:
         return F.when(reduce(or_, is_unique), F.log(active_days)).otherwise(0.0)
 
     def excess(name: str) -> Column:
-        mean, variance = (moment or 0.0 for moment in overall[name])
+        mean, variance = overall[name]
         offset, weight = F.col(name) - mean, active_days - 1 + _PRIOR_DAYS
         usual = (F.sum(offset).over(account) - offset) / weight
         square = (F.sum(offset * offset).over(account) - offset * offset + _PRIOR_DAYS * variance) / weight
-        return F.greatest((offset - usual) / F.sqrt(F.greatest(square - usual * usual, F.lit(1e-6))), F.lit(0.0))
+        return _deviations_above(offset, usual, square - usual * usual)
 
-    score = sum([*map(surprise, _traits()), *map(excess, _MEASURES)], F.lit(0.0))
+    bank_wide = _deviations_above(F.col("spending"), *map(F.lit, overall["spending"]))
+    score = sum([*map(surprise, _traits()), *map(excess, _MEASURES)], bank_wide)
     return days.withColumns(repeats).select(*ACCOUNT_DAY, "transaction_count", score.alias("anomaly_score"))
 
 

@@ -80,8 +80,6 @@ def hourly_flow_forecast(transactions: DataFrame, cutoff: datetime) -> DataFrame
     )
 
 
-def run_hourly_flow_forecast(
-    spark: SparkSession, inputs: Inputs, cutoff: datetime = FORECAST_CUTOFF
-) -> DataFrame:
+def run_hourly_flow_forecast(spark: SparkSession, inputs: Inputs, cutoff: datetime = FORECAST_CUTOFF) -> DataFrame:
     """Forecast the hourly number of transactions of each type for the week from `cutoff`."""
     return hourly_flow_forecast(Tables(spark, inputs).transactions, cutoff)

@@ -1,6 +1,6 @@
 """Which active customers are about to fall silent."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from ledgerloom.models.classifier import LogisticModel
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Inputs, Tables
 
-LAPSE_CUTOFF = date(2024, 2, 17)
+LAPSE_CUTOFF = datetime(2024, 2, 17, tzinfo=UTC)
 
 # Training asks the same question as of earlier days: the latest whose outcome is known, and these before it.
 _EARLIER_BY_DAYS = (0, 15, 30)
@@ -62,7 +62,7 @@ def customer_lapse_model(
     )
 
 
-def run_customer_lapse_model(spark: SparkSession, inputs: Inputs, cutoff: date = LAPSE_CUTOFF) -> DataFrame:
-    """Predict which active customers will make no transaction in the 30 days from `cutoff`."""
+def run_customer_lapse_model(spark: SparkSession, inputs: Inputs, cutoff: datetime = LAPSE_CUTOFF) -> DataFrame:
+    """Predict which active customers will make no transaction in the 30 days from the day of `cutoff`."""
     tables = Tables(spark, inputs)
-    return customer_lapse_model(tables.transactions, tables.accounts, cutoff)
+    return customer_lapse_model(tables.transactions, tables.accounts, cutoff.astimezone(UTC).date())

@@ -9,9 +9,7 @@ from ledgerloom.operators.history import History
 from ledgerloom.sources.scratch import materialize
 
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
-) -> DataFrame:
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """Per group, its `row_count` n and for each named percent p the value at position ceil(p * n / 100).
 
     Spark's exact `percentile` gathers all of a group's distinct values in one task's memory. Here they are

@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1
-) -> DataFrame:
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in `rank`.
 
     Spark applies such a limit within every task before the shuffle (for counts below

@@ -121,9 +121,7 @@ class KeyedTable(BatchTable):
         self._write(changes, batch)
         self._remove_superseded(batch)
 
-    def read(
-        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
+    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table now, or as it stood before a batch.
 
         `narrow` filters the stored versions ahead of the shuffle that picks the latest. Whenever it keeps

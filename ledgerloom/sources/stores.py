@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.scratch import folder_or_scratch, materialize
 
+# Emptying a table in place of dropping it keeps its indexes and grants.
+_JDBC_DEFAULTS = {"truncate": "true", "batchsize": "10000", "fetchsize": "10000", "numPartitions": "16"}
+
 
 class Store(Protocol):
     """A place for result tables."""
@@ -39,12 +42,14 @@ class FolderStore:
 
 
 class JdbcStore:
-    """Tables in a database. `options` are Spark's JDBC options, such as url, user and password."""
+    """Tables in a database. `options` are Spark's JDBC options, such as url, user and password.
+
+    Reads and writes use up to `numPartitions` connections side by side.
+    """
 
-    def __init__(self, spark: SparkSession, options: Mapping[str, str], connections: int = 16):
+    def __init__(self, spark: SparkSession, options: Mapping[str, str]):
         self._spark = spark
-        self._options = {"truncate": "true", "batchsize": "10000", "fetchsize": "10000", **options}
-        self._connections = connections
+        self._options = {**_JDBC_DEFAULTS, **options}
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute the rows first, so the old table stands until its successor is ready to load.
@@ -52,8 +57,7 @@ class JdbcStore:
         A task that is run again after its commit would insert its rows twice; the count catches that.
         """
         ready = materialize(rows)
-        writer = ready.write.format("jdbc").options(**self._options)
-        writer.options(dbtable=name, numPartitions=self._connections).save(mode="overwrite")
+        ready.write.format("jdbc").options(**self._options).option("dbtable", name).save(mode="overwrite")
         stored, expected = int(self._ask(f"SELECT COUNT(*) AS stored FROM {name}")[0]), ready.count()
         if stored != expected:
             raise RuntimeError(f"{name} holds {stored} rows after {expected} were written")
@@ -65,9 +69,7 @@ class JdbcStore:
         if split_by:
             low, high = self._ask(f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {name}')
             if low is not None:
-                reader = reader.options(
-                    partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self._connections
-                )
+                reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
         return reader.load()
 
     def _reader(self) -> DataFrameReader:

@@ -18,3 +18,8 @@ def statement(name: str) -> str:
     """The self-contained statement called `name`."""
     text = _files()[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{statement(part[1])})", text)
+
+
+def has_statement(name: str) -> bool:
+    """Whether there is a statement called `name`. Estimates and models have none."""
+    return name in _files()

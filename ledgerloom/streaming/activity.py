@@ -106,14 +106,16 @@ class ClosingDailyActivity(StreamJob):
         self.late.append(batch.where(F.col("opened").isNull()), batch_id)
 
 
-def run_stream_daily_activity(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+def run_stream_daily_activity(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, limits: FraudLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """Stream the stored messages into daily totals and fraud flags."""
-    return replay(DailyActivity(folder_or_scratch(spark, output, "activity")), Tables(spark, inputs))
+    return replay(DailyActivity(folder_or_scratch(spark, output, "activity"), limits), Tables(spark, inputs))
 
 
 def run_stream_daily_activity_closing(
-    spark: SparkSession, inputs: Inputs, output: str | None = None
+    spark: SparkSession, inputs: Inputs, output: str | None = None, limits: FraudLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Stream the stored messages into daily totals that close 48 hours after their day."""
-    job = ClosingDailyActivity(folder_or_scratch(spark, output, "closing"))
+    job = ClosingDailyActivity(folder_or_scratch(spark, output, "closing"), limits)
     return replay(job, Tables(spark, inputs))

@@ -83,7 +83,8 @@ class TopCustomers(StreamJob):
             landed_totals = customer_totals(self._landed, self._accounts)
             self.totals.upsert(landed_totals.withColumn("streamed_amount", or_zero(F.lit(0))), SEED)
             self.board.replace(leaderboard(self.totals.read(), self._customers, self._size), SEED)
-        return [self._per_batch(valid_transactions(topic.stream()).select(SENDER, "amount"), self._add)]
+        rows = valid_transactions(topic.stream()).select(SENDER, "timestamp", "amount")
+        return [self._per_batch(rows, self._add)]
 
     def result(self) -> DataFrame:
         return self.board.read()
@@ -136,9 +137,7 @@ class HeavyReceivers(StreamJob):
         return self.table.read()
 
 
-def run_stream_segment_hourly_totals(
-    spark: SparkSession, inputs: Inputs, output: str | None = None
-) -> DataFrame:
+def run_stream_segment_hourly_totals(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Stream the stored messages into hourly totals per customer segment."""
     tables = Tables(spark, inputs)
     job = SegmentHourlyTotals(folder_or_scratch(spark, output, "hours"), tables.accounts, tables.customers)

@@ -87,9 +87,7 @@ class FraudAlerts(FraudStatus):
     The table `marks` holds each account's last alert until it expires, so it stays small.
     """
 
-    def __init__(
-        self, folder: Folder, initial_marks: DataFrame | None = None, limits: FraudLimits = DEFAULT_LIMITS
-    ):
+    def __init__(self, folder: Folder, initial_marks: DataFrame | None = None, limits: FraudLimits = DEFAULT_LIMITS):
         super().__init__(folder, limits)
         self._initial_marks = initial_marks
         self.alerts = AppendTable(folder / "alerts", ALERT)
@@ -122,20 +120,26 @@ class FraudAlerts(FraudStatus):
         return marks.withColumn("expires_at", shifted("last_alert_at", self.limits.mark_lifetime))
 
 
-def run_stream_fraud_status(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+def run_stream_fraud_status(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, limits: FraudLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """Stream the stored messages and record when each account-day first passed a limit."""
-    return replay(FraudStatus(folder_or_scratch(spark, output, "status")), Tables(spark, inputs))
+    return replay(FraudStatus(folder_or_scratch(spark, output, "status"), limits), Tables(spark, inputs))
 
 
-def run_stream_fraud_alerts(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+def run_stream_fraud_alerts(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, limits: FraudLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """Stream the stored messages and raise alerts, resuming from the stored cooldown marks."""
     tables = Tables(spark, inputs)
-    return replay(FraudAlerts(folder_or_scratch(spark, output, "alerts"), tables.alert_marks), tables)
+    return replay(FraudAlerts(folder_or_scratch(spark, output, "alerts"), tables.alert_marks, limits), tables)
 
 
-def run_stream_alert_marks_expiry(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+def run_stream_alert_marks_expiry(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, limits: FraudLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """Stream the stored messages through alerting, and return the marks that have not expired."""
     tables = Tables(spark, inputs)
-    job = FraudAlerts(folder_or_scratch(spark, output, "marks"), tables.alert_marks)
+    job = FraudAlerts(folder_or_scratch(spark, output, "marks"), tables.alert_marks, limits)
     replay(job, tables)
     return job.marks.read()

@@ -1,7 +1,9 @@
 """Holding a Spark result to a SQL statement or to rows written out in a test."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -61,3 +63,10 @@ def assert_matches_statement(actual: DataFrame, name: str, folder: str) -> None:
     found, wanted = actual.toArrow(), ask(folder, statement(name))
     assert _columns(found) == _columns(wanted), f"found {_columns(found)}, expected {_columns(wanted)}"
     assert_rows(found, rows_of(wanted))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
