@@ -4,40 +4,40 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerloom.functions.clock import SECOND, micros, period
 from ledgerloom.schema import MONEY
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
+_BROKEN = "_broken"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
+
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\s*+\z"
-_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_DATE = r"\d{4}-\d\d-\d\d"
+_MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
 _SECOND = r":\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
-def sealed_envelope(payload: Column, names: Sequence[str]) -> Column:
-    """The payload parsed for the named keys, to be opened with `envelope_fields`.
+def leading_object(payload: Column, names: Sequence[str]) -> Column:
+    """The named keys, as texts, of the JSON object that the payload begins with; see `is_one_object`."""
+    shape = StructType([StructField(name, StringType()) for name in (*names, _BROKEN)])
+    return F.from_json(payload, shape, _STRICT_JSON)
+
+
+def is_one_object(payload: Column, leading: Column) -> Column:
+    """Whether the payload's `leading_object` is well-formed and all there is; `from_json` ignores what follows.
 
-    `from_json` stops at the end of the first value and would accept anything after it. The payload is
-    therefore read inside an envelope that closes with the payload's own hash: the parser only gets there
-    by taking the whole payload as one value.
+    Nothing can follow when the only closing brace is the last character. Other payloads are read again inside
+    square and inside curly brackets: whatever follows the object can close one of these, but not both.
     """
-    fields = StructType([StructField(name, StringType()) for name in names])
-    shape = StructType().add("items", ArrayType(fields)).add("seal", "long").add("broken", "string")
-    seal = F.xxhash64(payload).cast("string")
-    text = F.concat(F.lit('{"items":['), payload, F.lit(',null],"seal":'), seal, F.lit("}"))
-    return F.from_json(text, shape, _STRICT_JSON)
 
+    def inside(opening: str, closing: str) -> Column:
+        return F.concat(F.lit(opening), payload, F.lit(closing))
 
-def envelope_fields(envelope: Column, payload: Column) -> Column:
-    """The named keys as a struct of texts; null unless the payload is exactly one well-formed JSON object."""
-    is_intact = envelope["broken"].isNull() & (envelope["seal"] == F.xxhash64(payload))
-    return F.when(is_intact & (F.size(envelope["items"]) == 2), F.get(envelope["items"], 0))
+    ends_at_first_brace = F.octet_length(F.substring_index(payload, "}", 1)) == F.octet_length(payload) - 1
+    fills_both = (F.json_array_length(inside("[", "]")) == 1) & (F.size(F.json_object_keys(inside('{"":', "}"))) == 1)
+    return leading.isNotNull() & leading[_BROKEN].isNull() & (ends_at_first_brace | fills_both)
 
 
 def read_money(text: Column, payload: Column, name: str) -> Column:
@@ -52,12 +52,13 @@ def read_money(text: Column, payload: Column, name: str) -> Column:
 
 
 def read_instant(text: Column) -> Column:
-    """An ISO-8601 date and time, in UTC unless it carries an offset."""
+    """An ISO-8601 date and time, in UTC unless it carries an offset. A date alone stands for its midnight."""
     complete = (
         F.when(text.rlike(rf"\A{_MINUTE}{_SECOND}\z"), F.concat(text, F.lit("Z")))
         .when(text.rlike(rf"\A{_MINUTE}{_SECOND}{_ZONE}\z"), text)
         .when(text.rlike(rf"\A{_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
         .when(text.rlike(rf"\A{_MINUTE}{_ZONE}\z"), F.regexp_replace(text, rf"\A{_MINUTE}", "$0:00"))
+        .when(text.rlike(rf"\A{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
     )
     return complete.try_cast("timestamp")
 

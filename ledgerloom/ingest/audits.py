@@ -1,67 +1,65 @@
 """Health checks of the topic: fields that parsing loses, offsets that are gone, and how late messages come."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_div, micros, micros_between, utc_date
 from ledgerloom.ingest.parse import typed_field, valid_transactions, with_field_texts
 from ledgerloom.operators.history import with_previous
-from ledgerloom.schema import TRANSACTION
+from ledgerloom.schema import MONEY_FIELDS, TRANSACTION
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Inputs, Tables
 
 
-def message_field_audit(messages: DataFrame) -> DataFrame:
-    """For each declared field and each other key seen, how many objects lack it or hold null, junk or a value."""
-    declared = F.lit(TRANSACTION.names)
-    objects = (
+def _object_shapes(messages: DataFrame) -> DataFrame:
+    """How many JSON objects have each combination of `keys`, of `null_keys` and of `unreadable_keys`."""
+    texts, keys = F.col("texts"), F.col("keys")
+
+    def is_last_and_null(entry: Column, index: Column) -> Column:
+        return entry["value"].isNull() & ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+
+    # Only an object with undeclared keys has to be read once more to find its nulls.
+    has_others = F.size(F.array_except(keys, F.lit(TRANSACTION.names))) > 0
+    any_nulls = F.filter(F.map_entries(F.from_json("payload", "map<string, string>")), is_last_and_null)["key"]
+    declared_nulls = F.array([F.when(texts[name].isNull(), name) for name in TRANSACTION.names])
+    typed = ["timestamp", *MONEY_FIELDS]
+    unreadable = F.array([F.when(texts[name].isNotNull() & typed_field(name).isNull(), name) for name in typed])
+    return (
         with_field_texts(messages)
-        .where(F.col("texts").isNotNull())
+        .where(texts.isNotNull())
         .withColumn("keys", F.json_object_keys("payload"))
-        .withColumn("other_keys", F.array_except("keys", declared))
+        .withColumn("null_keys", F.when(has_others, any_nulls).otherwise(declared_nulls))
+        .groupBy("keys", "null_keys", unreadable.alias("unreadable_keys"))
+        .count()
     )
 
-    def finding(field, is_null, is_readable):
-        return F.struct(field.alias("field"), is_null.alias("is_null"), is_readable.alias("is_readable"))
 
-    def last_value(key):
-        return F.element_at(F.filter("entries", lambda entry: entry["key"] == key), -1)["value"]
+def message_field_audit(messages: DataFrame) -> DataFrame:
+    """For each declared field and each other key seen, how many objects lack it or hold null, junk or a value."""
+    shapes = materialize(_object_shapes(messages))
+    # A shape that no object has keeps the declared fields in the report even if nobody sends them.
+    declared = messages.sparkSession.range(1, numPartitions=1).select(F.lit(TRANSACTION.names).alias("keys"))
 
-    of_declared = F.array(
-        [
-            finding(F.lit(name), F.col("texts")[name].isNull(), typed_field(name).isNotNull())
-            for name in TRANSACTION.names
-        ]
-    )
-    entries = F.map_entries(F.from_json("payload", "map<string, string>"))
-    findings = F.concat(
-        F.filter(of_declared, lambda found: F.array_contains("keys", found["field"])),
-        F.transform("other_keys", lambda key: finding(key, last_value(key).isNull(), last_value(key).isNotNull())),
-        # A finding without a field counts the object itself.
-        F.array(finding(F.lit(None).cast("string"), F.lit(False), F.lit(False))),
-    )
-    seen = materialize(
-        objects.withColumn("entries", F.when(F.size("other_keys") > 0, entries))
-        .select(F.inline(findings))
+    def objects_with_field_in(listed: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.array_contains(listed, F.col("field")), F.col("count"))))
+
+    present, null, unreadable = map(objects_with_field_in, ("keys", "null_keys", "unreadable_keys"))
+    return (
+        shapes.unionByName(declared, allowMissingColumns=True)
+        .withColumn("field", F.explode(F.array_distinct("keys")))
         .groupBy("field")
         .agg(
-            F.count("*").alias("present"),
-            F.count_if("is_null").alias("null_count"),
-            F.count_if("is_readable").alias("readable_count"),
+            present.alias("present"),
+            null.alias("null_count"),
+            unreadable.alias("unreadable_count"),
+            (present - null - unreadable).alias("readable_count"),
         )
-    )
-    object_count = seen.agg(F.zeroifnull(F.max("present"))).scalar()
-    expected = messages.sparkSession.range(1, numPartitions=1).select(F.explode(declared).alias("field"))
-    return (
-        seen.where(F.col("field").isNotNull())
-        .join(expected, "field", "full")
-        .fillna(0)
         .select(
             "field",
             F.col("field").isin(TRANSACTION.names).alias("declared"),
-            (object_count - F.col("present")).alias("missing_count"),
+            (shapes.agg(F.zeroifnull(F.sum("count"))).scalar() - F.col("present")).alias("missing_count"),
             "null_count",
-            (F.col("present") - F.col("null_count") - F.col("readable_count")).alias("unreadable_count"),
+            "unreadable_count",
             "readable_count",
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.barrier import once
 from ledgerloom.functions.clock import utc_date
-from ledgerloom.functions.wire import envelope_fields, read_instant, read_money, sealed_envelope
+from ledgerloom.functions.wire import is_one_object, leading_object, read_instant, read_money
 from ledgerloom.schema import LANDED, MONEY_FIELDS, POSITION, SENDER, TRANSACTION
 from ledgerloom.sources.tables import Inputs, Tables
 
@@ -23,9 +23,9 @@ REQUIRED_FIELDS = {
 
 def with_field_texts(messages: DataFrame) -> DataFrame:
     """Add `texts`: the declared fields as they were sent, null when the payload isn't one JSON object."""
-    payload = F.col("payload")
-    sealed = messages.withColumn("envelope", sealed_envelope(payload, TRANSACTION.names))
-    return sealed.select(*messages.columns, once(envelope_fields(F.col("envelope"), payload)).alias("texts"))
+    payload, leading = F.col("payload"), F.col("leading")
+    read = messages.withColumn("leading", leading_object(payload, TRANSACTION.names))
+    return read.select(*messages.columns, once(F.when(is_one_object(payload, leading), leading)).alias("texts"))
 
 
 @cache

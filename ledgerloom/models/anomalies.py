@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.fraud.evaluation import fraudulent
 from ledgerloom.functions.clock import floor_div, utc_date, utc_hour
 from ledgerloom.functions.money import is_credit, total
-from ledgerloom.models.habits import bit, habit_bitmaps
+from ledgerloom.models.habits import bit, bitmap, with_habits
 from ledgerloom.schema import ACCOUNT_DAY, SENDER
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Inputs, Tables
@@ -22,8 +22,7 @@ _MEASURES = ("busyness", "spending")
 
 def _traits() -> list[dict[str, Column]]:
     """The bitmaps of a row's device, place and quarter of the day."""
-    habits = habit_bitmaps()
-    return [habits["device"], habits["place"], {"day_part": bit(floor_div(utc_hour(), 6))}]
+    return [bitmap("device"), bitmap("place"), {"day_part": bit(floor_div(utc_hour(), 6))}]
 
 
 def _mean_and_variance(name: str) -> Column:
@@ -43,7 +42,8 @@ def account_day_anomaly_scores(transactions: DataFrame) -> DataFrame:
     """
     words = {name: word for trait in _traits() for name, word in trait.items()}
     days = materialize(
-        transactions.withColumns(words)
+        with_habits(transactions)
+        .withColumns(words)
         .groupBy(SENDER, utc_date().alias("transaction_date"))
         .agg(
             F.count("*").alias("transaction_count"),

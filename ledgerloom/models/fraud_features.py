@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import DAY, period_start, utc_date, utc_hour
 from ledgerloom.functions.money import is_credit
-from ledgerloom.models.habits import habit_bitmaps, log_size
-from ledgerloom.operators.skew import lookup, skew_sample
+from ledgerloom.models.habits import HABITS, bitmap, log_size, with_habits
+from ledgerloom.operators.skew import lookup
 from ledgerloom.schema import SENDER
 from ledgerloom.sources.scratch import materialize
 
@@ -22,29 +22,40 @@ _HALF_TRUST_ROWS = 10
 
 def _past() -> dict[str, tuple[Callable[[Column | str], Column], Column]]:
     """Each column of a sender's past, with the aggregate that merges it and a single row's part in it."""
-    words = {f"past_{name}": (F.bit_or, word) for habit in habit_bitmaps().values() for name, word in habit.items()}
+    words = {f"past_{name}": (F.bit_or, word) for habit in HABITS for name, word in bitmap(habit).items()}
     return {"past_rows": (F.sum, F.lit(1)), "past_size": (F.sum, log_size()), **words}
 
 
-def sender_pasts(transactions: DataFrame, *keys: Column) -> DataFrame:
-    """Per sender and `keys`: the number of rows, the sum of their sizes, and the bitmaps of their habits."""
-    parts = transactions.withColumns({name: part for name, (_, part) in _past().items()})
-    return parts.groupBy(SENDER, *keys).agg(*(merge(name).alias(name) for name, (merge, _) in _past().items()))
+def sender_pasts(transactions: DataFrame) -> DataFrame:
+    """A stored table of each sender's past before each `day` it was active on, and with a null day after the last.
 
+    A past is the number of rows, the sum of their sizes and the bitmaps of their habits. The window runs over
+    one row per day, so the calendar bounds it.
+    """
+    past, by_day = _past(), Window.partitionBy(SENDER).orderBy("active_on")
+    return materialize(
+        with_habits(transactions)
+        .withColumns({name: part for name, (_, part) in past.items()})
+        .groupBy(SENDER, utc_date().alias("active_on"))
+        .agg(*(merge(name).alias(name) for name, (merge, _) in past.items()))
+        .select(
+            SENDER,
+            F.lead("active_on").over(by_day).alias("day"),
+            *(merge(name).over(by_day).alias(name) for name, (merge, _) in past.items()),
+        )
+    )
 
-def with_past_before_its_day(rows: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Add to some of `transactions` the sender's past up to the day before. The calendar bounds the window."""
+
+def with_past_before_its_day(rows: DataFrame, pasts: DataFrame, sample: DataFrame) -> DataFrame:
+    """Add to some of the transactions behind `pasts` their sender's past; `sample` is a `skew_sample` of all."""
     day = utc_date().alias("day")
-    before = Window.partitionBy(SENDER).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    merged = {name: merge(name).over(before) for name, (merge, _) in _past().items()}
-    pasts = materialize(sender_pasts(transactions, day).withColumns(merged))
-    return lookup(rows.select("*", day), pasts, [SENDER, "day"], sample=skew_sample(transactions).select(SENDER, day))
+    return lookup(rows.select("*", day), pasts, [SENDER, "day"], sample=sample.select(SENDER, day))
 
 
 def fraud_features() -> dict[str, Column]:
-    """The features of a row that comes with its sender's past. None is ever null."""
+    """The features of a row of `with_habits` that comes with its sender's past. None is ever null."""
     past_rows = F.col("past_rows")
-    trust = F.zeroifnull(past_rows / (past_rows + _HALF_TRUST_ROWS))
+    trust = past_rows / (past_rows + _HALF_TRUST_ROWS)
     excess = F.zeroifnull(log_size() - F.col("past_size") / past_rows)
     is_scheduled = F.col("timestamp") == period_start("timestamp", DAY)
     features = {
@@ -59,8 +70,7 @@ def fraud_features() -> dict[str, Column]:
         "is_transfer": F.col("transaction_type").eqNullSafe("TRANSFER"),
         "is_purchase": F.col("product_name").isNotNull(),
     }
-    for habit, words in habit_bitmaps().items():
-        is_present = reduce(or_, (word != 0 for word in words.values()))
-        is_new = reduce(or_, (word.bitwiseAND(F.zeroifnull(f"past_{name}")) != word for name, word in words.items()))
-        features |= {f"no_{habit}": ~is_present, f"new_{habit}": F.when(is_new, trust).otherwise(0)}
+    for habit in HABITS:
+        is_new = (word.bitwiseAND(F.col(f"past_{name}")) != word for name, word in bitmap(habit).items())
+        features |= {f"no_{habit}": F.isnull(habit), f"new_{habit}": F.when(reduce(or_, is_new), trust).otherwise(0)}
     return {name: feature.cast("double") for name, feature in features.items()}

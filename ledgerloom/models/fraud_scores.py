@@ -9,12 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerloom.ingest.parse import valid_transactions
 from ledgerloom.models.classifier import LogisticModel
 from ledgerloom.models.fraud_features import fraud_features, sender_pasts, with_past_before_its_day
+from ledgerloom.models.habits import HABITS, with_habits
 from ledgerloom.operators.ranking import first_per_group
-from ledgerloom.operators.skew import lookup
-from ledgerloom.schema import POSITION, RECEIVER, SENDER
+from ledgerloom.operators.skew import lookup, skew_sample
+from ledgerloom.schema import POSITION, SENDER
 from ledgerloom.sources.batch_tables import AppendTable
 from ledgerloom.sources.files import Folder
-from ledgerloom.sources.scratch import folder_or_scratch, materialize
+from ledgerloom.sources.scratch import folder_or_scratch
 from ledgerloom.sources.stores import FolderStore
 from ledgerloom.sources.tables import Inputs, Tables
 from ledgerloom.sources.topics import Topic
@@ -24,32 +25,31 @@ from ledgerloom.streaming.replay import replay
 HISTORY_CUTOFF = datetime(2024, 2, 1, tzinfo=UTC)
 STREAM_CUTOFF = datetime(2024, 3, 18, tzinfo=UTC)
 
-_INPUTS = ["timestamp", SENDER, RECEIVER, "amount", "transaction_type", "device_type", "location", "product_name"]
+_ID = "transaction_id"
+_INPUTS = ["timestamp", SENDER, "amount", "transaction_type", "product_name", *HABITS]
 _LABEL = "confirmed_fraud"
 _PASTS = "sender_pasts"
 
 
-def _once_per_id(transactions: DataFrame) -> DataFrame:
+def _once_per_id(transactions: DataFrame, *kept: str) -> DataFrame:
     """The earliest row of each id; ties are settled by the other inputs, so the choice is repeatable."""
-    return first_per_group(transactions, ["transaction_id"], _INPUTS)
+    rows = with_habits(transactions).select(_ID, *_INPUTS, *kept)
+    return first_per_group(rows, [_ID], _INPUTS).drop("rank")
 
 
-def _labels(verdicts: DataFrame, cutoff: datetime) -> DataFrame:
-    """The verdicts that were in before `cutoff`."""
-    known = verdicts.where(F.col(_LABEL).isNotNull() & (F.col("reviewed_at") < cutoff))
-    return known.select("transaction_id", _LABEL)
-
-
-def _examples(transactions: DataFrame, verdicts: DataFrame, cutoff: datetime) -> DataFrame:
-    """The transactions with such a verdict, each id once."""
-    return _once_per_id(lookup(transactions, _labels(verdicts, cutoff), ["transaction_id"], "inner"))
+def _fit(transactions: DataFrame, pasts: DataFrame, verdicts: DataFrame, cutoff: datetime) -> LogisticModel:
+    """Learn from the transactions whose verdict was in before `cutoff`."""
+    labels = verdicts.where(F.col(_LABEL).isNotNull() & (F.col("reviewed_at") < cutoff)).select(_ID, _LABEL)
+    labelled = _once_per_id(lookup(transactions, labels, [_ID], "inner"), _LABEL)
+    examples, features = with_past_before_its_day(labelled, pasts, skew_sample(transactions)), fraud_features()
+    return LogisticModel.fit(examples.withColumns(features), list(features), _LABEL)
 
 
 def _first_seen_from(transactions: DataFrame, cutoff: datetime) -> DataFrame:
     """The transactions whose id doesn't occur before `cutoff`, each once. Of earlier rows only ids are shuffled."""
     is_later = F.col("timestamp") >= cutoff
-    earlier_ids = transactions.where(~is_later).select("transaction_id").distinct()
-    return _once_per_id(transactions.where(is_later)).join(earlier_ids, "transaction_id", "left_anti")
+    earlier_ids = transactions.where(~is_later).select(_ID).distinct()
+    return _once_per_id(transactions.where(is_later)).join(earlier_ids, _ID, "left_anti")
 
 
 def fraud_score_model(
@@ -59,17 +59,10 @@ def fraud_score_model(
 
     A transaction is described by itself and its sender's earlier days, never by anything later.
     """
-    features, later = fraud_features(), _first_seen_from(transactions, cutoff)
-    rows = _examples(transactions, verdicts, cutoff).unionByName(later, allowMissingColumns=True)
-    described = materialize(
-        with_past_before_its_day(rows, transactions)
-        .withColumns(features)
-        .select("transaction_id", "timestamp", _LABEL, *features)
-    )
-    is_example = F.col(_LABEL).isNotNull()
-    model = LogisticModel.fit(described.where(is_example), list(features), _LABEL)
-    scores = described.where(~is_example).withColumn("fraud_score", model.probability())
-    return model, scores.select("transaction_id", "timestamp", "fraud_score")
+    pasts = sender_pasts(transactions)
+    model = _fit(transactions, pasts, verdicts, cutoff)
+    later = with_past_before_its_day(_first_seen_from(transactions, cutoff), pasts, skew_sample(transactions))
+    return model, later.withColumns(fraud_features()).select(_ID, "timestamp", model.probability().alias("fraud_score"))
 
 
 class FraudScoring(StreamJob):
@@ -90,10 +83,9 @@ class FraudScoring(StreamJob):
         """Learn from the verdicts given before `cutoff` and save the result, unless a model is saved already."""
         if LogisticModel.load(self.folder / "model"):
             return
-        self._saved.replace(_PASTS, sender_pasts(transactions))
-        features = fraud_features()
-        examples = with_past_before_its_day(_examples(transactions, verdicts, cutoff), transactions)
-        LogisticModel.fit(examples.withColumns(features), list(features), _LABEL).save(self.folder / "model")
+        pasts = sender_pasts(transactions)
+        self._saved.replace(_PASTS, pasts.where(F.col("day").isNull()))
+        _fit(transactions, pasts, verdicts, cutoff).save(self.folder / "model")
 
     def writers(self, topic: Topic) -> list[DataStreamWriter]:
         model = LogisticModel.load(self.folder / "model")
@@ -105,8 +97,8 @@ class FraudScoring(StreamJob):
             described = lookup(batch, pasts, [SENDER]).withColumns(features)
             self.scores.append(described.withColumn("fraud_score", model.probability()), batch_id)
 
-        rows = valid_transactions(topic.stream(), keep=POSITION)
-        return [self._per_cached_batch(rows.select(*POSITION, "transaction_id", *_INPUTS), score)]
+        rows = with_habits(valid_transactions(topic.stream(), keep=POSITION))
+        return [self._per_cached_batch(rows.select(*POSITION, _ID, *_INPUTS), score)]
 
     def result(self) -> DataFrame:
         return self.scores.read()

@@ -5,12 +5,15 @@ or, so even the busiest account is summed up on the map side and joins as one sh
 lets something new pass as familiar, which costs the models that read them next to nothing.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.bands import folded
 from ledgerloom.schema import RECEIVER
 
+# The number of 64-bit words in each habit's bitmap.
+HABITS = {"device": 1, "place": 2, "receiver": 4}
+
 
 def log_size() -> Column:
     """The order of magnitude of a row's amount."""
@@ -22,18 +25,16 @@ def bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
 
 
-def bitmap(name: str, value: Column, words: int) -> dict[str, Column]:
-    """The words `<name>_0`, `<name>_1`, ... of a bitmap that holds just `value`, or nothing if that is null."""
-    position = F.when(value.isNotNull(), F.pmod(F.xxhash64(value), F.lit(64 * words)))
-    return {
-        f"{name}_{word}": F.when(F.shiftright(position, 6) == word, bit(position)).otherwise(0) for word in range(words)
+def with_habits(transactions: DataFrame) -> DataFrame:
+    """Add the row's position in each habit's bitmap, under the habit's name. It is null for a missing value."""
+    values = {"device": folded("device_type"), "place": folded("location"), "receiver": F.col(RECEIVER)}
+    positions = {
+        habit: F.when(F.isnotnull(habit), F.pmod(F.xxhash64(habit), F.lit(64 * HABITS[habit]))) for habit in HABITS
     }
+    return transactions.withColumns(values).withColumns(positions)
 
 
-def habit_bitmaps() -> dict[str, dict[str, Column]]:
-    """The bitmaps of a row's device, place and receiver."""
-    return {
-        "device": bitmap("device", folded("device_type"), 1),
-        "place": bitmap("place", folded("location"), 2),
-        "receiver": bitmap("receiver", F.col(RECEIVER), 4),
-    }
+def bitmap(habit: str) -> dict[str, Column]:
+    """The words `<habit>_0`, `<habit>_1`, ... of the bitmap that holds just this row of `with_habits`."""
+    own_word, own_bit = F.shiftright(habit, 6), bit(F.col(habit))
+    return {f"{habit}_{word}": F.when(own_word == word, own_bit).otherwise(0) for word in range(HABITS[habit])}

@@ -10,11 +10,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.ranking import first_per_group
-from ledgerloom.session import shuffle_partitions
+from ledgerloom.session import cores
 
 _ENTRIES_PER_BLOCK = 2_000_000
 _CELLS_PER_MATRIX = 4_000_000
@@ -24,23 +24,25 @@ def shared_baskets(entries: DataFrame, tile_items: int = 2_000) -> DataFrame:
     """Each ordered pair (item, other) with the number of `shared` baskets: XᵀX. `entries` should be stored."""
     size, items = entries.agg(F.count("*"), F.approx_count_distinct("item")).first()
     tiles = max(1, math.ceil(items / tile_items))
-    blocks = math.ceil(max(size / tiles / _ENTRIES_PER_BLOCK, shuffle_partitions(entries.sparkSession) / tiles**2))
+    blocks = math.ceil(max(size / tiles / _ENTRIES_PER_BLOCK, cores(entries.sparkSession) / tiles**2))
     strips = _strip_reader()
 
-    def multiply(key: tuple, block: pa.Table) -> pa.Table:
+    def multiply(block: pa.Table) -> pa.Table:
         baskets, held = (block[name].combine_chunks().dictionary_encode() for name in ("basket", "item"))
         tile = np.empty(len(held.dictionary), np.int64)
         tile[held.indices] = block["tile"].to_numpy()
-        left, right = (np.flatnonzero(tile == side.as_py()) for side in key[1:])
+        one_tile, other_tile = block["tile"][0].as_py(), block["partner"][0].as_py()
+        left, right = np.flatnonzero(tile == one_tile), np.flatnonzero(tile == other_tile)
         shared = sum((strip[:, left].T @ strip[:, right]).astype(np.int64) for _, strip in strips(baskets, held))
-        first, second = np.nonzero(np.triu(shared, 1) if key[1] == key[2] else shared)
+        first, second = np.nonzero(np.triu(shared, 1) if one_tile == other_tile else shared)
         item, other = held.dictionary.take(left[first]), held.dictionary.take(right[second])
         return pa.table({"item": item, "other": other, "shared": shared[first, second]})
 
     item_type = dict(entries.dtypes)["item"]
+    paired = entries.select("basket", "item", _one_of(tiles, "item").alias("tile"), _each_of(tiles).alias("partner"))
+    tile_pair = F.least("tile", "partner") * tiles + F.greatest("tile", "partner")
     pairs = (
-        entries.select("basket", "item", _piece("item", tiles).alias("tile"), _every_piece(tiles).alias("partner"))
-        .groupBy(_piece("basket", blocks), F.least("tile", "partner"), F.greatest("tile", "partner"))
+        _by_piece(paired, tile_pair * blocks + _one_of(blocks, "basket"), tiles**2 * blocks)
         .applyInArrow(multiply, f"item {item_type}, other {item_type}, shared long")
         .groupBy(F.least("item", "other").alias("low"), F.greatest("item", "other").alias("high"))
         .agg(F.sum("shared").alias("shared"))
@@ -57,7 +59,7 @@ def best_new_items(entries: DataFrame, weights: DataFrame, size: int) -> DataFra
     entry_count = entries.count()
     weight_count, items = weights.agg(F.count("*"), F.count_if(F.col("item") == F.col("other"))).first()
     blocks, tiles = entry_count // _ENTRIES_PER_BLOCK + 1, items**2 // _CELLS_PER_MATRIX + 1
-    while blocks * tiles < shuffle_partitions(entries.sparkSession):
+    while blocks * tiles < cores(entries.sparkSession):
         blocks, tiles = (2 * blocks, tiles) if entry_count / blocks > weight_count / tiles else (blocks, 2 * tiles)
     strips = _strip_reader()
     # Far below any real score, but finite: zero times infinity is no number.
@@ -84,20 +86,26 @@ def best_new_items(entries: DataFrame, weights: DataFrame, size: int) -> DataFra
         basket, item = baskets.dictionary.take(row), offered.dictionary.take(picks[row, place])
         return pa.table({"basket": basket, "item": item, "score": scores[row, place]})
 
-    by_block = entries.select("*", _piece("basket", blocks).alias("block"), _every_piece(tiles).alias("tile"))
-    by_tile = weights.select("*", _every_piece(blocks).alias("block"), _piece("other", tiles).alias("tile"))
-    pieces = by_block.groupBy("block", "tile").cogroup(by_tile.groupBy("block", "tile"))
+    by_block = entries.select("*", _one_of(blocks, "basket").alias("block"), _each_of(tiles).alias("tile"))
+    by_tile = weights.select("*", _each_of(blocks).alias("block"), _one_of(tiles, "other").alias("tile"))
+    numbering = F.col("tile") * blocks + F.col("block"), tiles * blocks
+    pieces = _by_piece(by_block, *numbering).cogroup(_by_piece(by_tile, *numbering))
     types = dict(entries.dtypes)
     best_of_tiles = pieces.applyInArrow(score, f"basket {types['basket']}, item {types['item']}, score double")
     return first_per_group(best_of_tiles, ["basket"], [F.desc("score"), "item"], size)
 
 
-def _piece(name: str, pieces: int) -> Column:
-    return F.pmod(F.xxhash64(name), F.lit(pieces)).cast("int")
+def _by_piece(rows: DataFrame, piece: Column, pieces: int) -> GroupedData:
+    """One task for each numbered piece; hashing so few groups would leave some tasks with several and others idle."""
+    return rows.withColumn("piece", piece).repartitionById(pieces, "piece").groupBy("piece")
 
 
-def _every_piece(pieces: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(pieces - 1)))
+def _one_of(count: int, name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(count)).cast("int")
+
+
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
 def _strip_reader() -> Callable[[pa.DictionaryArray, pa.DictionaryArray], Iterator[tuple[slice, np.ndarray]]]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.graph.edges import both_ways
+from ledgerloom.operators.skew import lookup, skew_sample
 from ledgerloom.sources.scratch import materialize
 
 
@@ -16,7 +17,7 @@ def three_cycles(edges: DataFrame, graph: str) -> DataFrame:
     degrees = materialize(both_ways(edges).groupBy(graph, "src").count())
     ranked = edges
     for end in ("src", "dst"):
-        ranked = ranked.join(degrees.toDF(graph, end, f"{end}_degree"), [graph, end])
+        ranked = lookup(ranked, degrees.toDF(graph, end, f"{end}_degree"), [graph, end], "inner", skew_sample(edges))
     climbs = F.struct("src_degree", "src") < F.struct("dst_degree", "dst")
     leaving = ranked.where(climbs).select(graph, "src", "dst").toDF(graph, "a", "b")
     returning = ranked.where(~climbs).select(graph, "src", "dst").toDF(graph, "c", "a")

@@ -5,9 +5,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A stream plans the same queries for every batch: keep their compiled code, and don't trace each expression's origin.
+START_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spares the sort of the large side of a join when the other's partitions turn out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Unlike the default encoding, this one has statistics by which readers skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
@@ -23,10 +32,8 @@ _BATCH_BYTES_PER_CORE = 64 << 20
 
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. `settings` and the cluster's own configuration win over the defaults."""
-    # Recording the Python call site of every expression slows down the planning of each micro-batch.
-    chosen = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
-    spark = SparkSession.builder.appName("ledgerloom").config(map=chosen).getOrCreate()
+    """Start or reuse a session. `settings` and the cluster's own configuration win over `SESSION_DEFAULTS`."""
+    spark = SparkSession.builder.appName("ledgerloom").config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
     _fill_in(spark, SESSION_DEFAULTS)
     return spark
 
@@ -42,6 +49,11 @@ def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[
             spark.conf.unset(key)
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -54,8 +66,7 @@ def hot_group_rows(spark: SparkSession) -> int:
 
 def replay_batch_bytes(spark: SparkSession) -> int:
     """How many bytes of stored messages a replay takes in per micro-batch."""
-    for_all_cores = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return int(spark.conf.get("spark.ledgerloom.replayBatchBytes", str(for_all_cores)))
+    return int(spark.conf.get("spark.ledgerloom.replayBatchBytes", str(_BATCH_BYTES_PER_CORE * cores(spark))))
 
 
 def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:

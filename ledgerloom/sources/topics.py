@@ -89,7 +89,10 @@ class _FileTopic(ABC):
         # A stream can't be opened on a single file, but it can on a pattern that matches just that file.
         messages = self._load(reader, f"{path[:-1]}[{path[-1]}]" if self.folder.is_file() else path)
         last = json.loads(after or "null")
-        return messages.where(_arrival() > F.lit(last).cast("array<long>")) if last else messages
+        if last is None:
+            return messages
+        recent = messages.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(last[0])))
+        return recent.where(_arrival() > F.lit(last).cast("array<long>"))
 
     def newest(self) -> str:
         return json.dumps(self.read().agg(F.max(_arrival())).first()[0])

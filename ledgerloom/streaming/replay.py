@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import planned_bytes
 from ledgerloom.schema import POSITION
-from ledgerloom.session import replay_batch_bytes
+from ledgerloom.session import cores, replay_batch_bytes
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.topics import ParquetTopic
@@ -32,19 +32,27 @@ def feed_in_order(job: StreamJob, messages: DataFrame, min_batches: int = 1) ->
     """Put `messages` on a topic of the job's own, one stretch of arrival time after another, and return the topic.
 
     The job works off each stretch and stops; for the next it restarts from its checkpoint. Messages that an
-    earlier, perhaps interrupted, call has put on the topic are not sent again.
+    earlier call has put on the topic are not sent again.
     """
-    spark = job.folder.spark
-    batches = max(min_batches, math.ceil(planned_bytes(messages) / replay_batch_bytes(spark)))
-    resumes = job.folder.holds("topic")
     topic = ParquetTopic(job.folder / "topic")
-    for stretch in _arrival_stretches(messages, batches):
-        unsent = stretch.join(topic.read(), POSITION, "left_anti") if resumes else stretch
-        topic.send(_on_all_cores(unsent))
+    if topic.folder.exists():
+        messages = _fill_up(topic, messages)
+    batches = math.ceil(planned_bytes(messages) / replay_batch_bytes(job.folder.spark))
+    for stretch in _arrival_stretches(messages, max(batches, min_batches)):
+        topic.send(_on_all_cores(stretch))
         job.run(topic)
     return topic
 
 
+def _fill_up(topic: ParquetTopic, messages: DataFrame) -> DataFrame:
+    """Send what an interrupted write left out before the topic's newest message, and return what comes after it."""
+    sent, arrival = topic.read(), F.unix_micros("arrived_at")
+    is_due = (arrival <= sent.agg(F.max(arrival)).first()[0]).eqNullSafe(True)
+    if not messages.where(is_due).isEmpty():
+        topic.send(messages.where(is_due).join(sent, POSITION, "left_anti"))
+    return messages.where(~is_due)
+
+
 def _arrival_stretches(messages: DataFrame, count: int) -> list[DataFrame]:
     """All messages in up to `count` consecutive stretches of arrival time, of about equal size."""
     if count < 2:
@@ -61,5 +69,5 @@ def _arrival_stretches(messages: DataFrame, count: int) -> list[DataFrame]:
 
 def _on_all_cores(messages: DataFrame) -> DataFrame:
     """Parsing costs far more than a shuffle, so a few large files are worth dealing out first."""
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    return messages.repartition(cores, *POSITION) if len(messages.inputFiles()) < cores else messages
+    tasks = cores(messages.sparkSession)
+    return messages.repartition(tasks, *POSITION) if len(messages.inputFiles()) < tasks else messages

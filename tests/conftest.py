@@ -11,8 +11,17 @@ from ledgerloom.sources.files import Folder
 from ledgerloom.sources.scratch import clear_scratch
 from tests.made_up import MESSAGE_FILES, awkward_tables, write_tables
 
-# Many short queries finish sooner without the optimising compiler.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# These only make many short queries on a local disk finish sooner.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+_QUICK_SPARK = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +36,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(work / "warehouse"),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.stream.error.file={work}/derby.log",
+            **_QUICK_SPARK,
         }
     )
     if session.conf.get("spark.checkpoint.dir", None) is None:

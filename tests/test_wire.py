@@ -64,6 +64,7 @@ def test_timestamps_are_utc_unless_they_carry_an_offset(spark):
         "2024-03-01T09:05:00Z": at(9, minutes=5),
         "2024-03-01T05:30:00+05:30": at(0),
         "2024-02-29T19:00:00-05:00": at(0),
+        "2024-03-01": at(0),
         "2023-02-29T00:00:00": None,
         "2024-03-01T25:00:00": None,
         "01/03/2024 12:00": None,
@@ -98,6 +99,10 @@ def test_the_reason_is_the_first_that_applies(spark):
         f"[{payload()}]": "malformed",
         f"{payload()} and more": "malformed",
         f"{payload()},{payload()}": "malformed",
+        payload() + "]": "malformed",
+        payload() + "}": "malformed",
+        payload() + ', "more": {}': "malformed",
+        payload(location='"} ]"', extra='{"nested": {}}') + "\n": None,
         "{}": "no_transaction_id",
         payload(sender_account_id="null", amount=None): "no_sender",
         payload(amount=None, Amount="1", timestamp=None): "bad_amount",
