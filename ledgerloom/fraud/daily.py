@@ -43,23 +43,15 @@ def first_crossings(
 
     The row after the count limit always crosses, so nothing beyond it is shuffled, however busy the day.
     """
-    leading = first_per_group(rows, ACCOUNT_DAY, order, limits.count + 1)
-    if earlier is None:
-        leading = leading.withColumns({"earlier_count": F.lit(0), "earlier_amount": F.lit(0)})
-    else:
-        leading = leading.join(earlier, ACCOUNT_DAY)
-    so_far = Window.partitionBy(ACCOUNT_DAY).orderBy("rank")
-    running = {
-        "daily_count": (F.col("earlier_count") + F.col("rank")).cast("long"),
-        "daily_amount": (F.col("earlier_amount") + F.sum("amount").over(so_far)).cast(MONEY_TOTAL),
-    }
-    is_over = limits.passed_by(F.col("daily_count"), F.col("daily_amount"))
-    return (
-        leading.withColumns(running)
-        .withColumn("times_over", F.count_if(is_over).over(so_far))
-        .where(is_over & (F.col("times_over") == 1))
-        .select(*rows.columns, *running)
-    )
+    so_far = Window.partitionBy(ACCOUNT_DAY).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    count, amount = F.col("daily_count"), F.col("daily_amount")
+    running = {"daily_count": F.row_number().over(so_far), "daily_amount": F.sum("amount").over(so_far)}
+    leading = rows.withColumns(running).where(count <= limits.count + 1)
+    if earlier is not None:
+        lifted = {"daily_count": count + F.col("earlier_count"), "daily_amount": amount + F.col("earlier_amount")}
+        leading = leading.join(earlier, ACCOUNT_DAY).withColumns(lifted)
+    crossings = first_per_group(leading.where(limits.passed_by(count, amount)), ACCOUNT_DAY, [count])
+    return crossings.select(*rows.columns, count.cast("long"), amount.cast(MONEY_TOTAL))
 
 
 def fraud_first_crossing(transactions: DataFrame, limits: FraudLimits = DEFAULT_LIMITS) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Keeping a costly expression from being computed more than once."""
+"""A barrier to filter pushdown, for the places where pushing down would repeat costly work."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def once(value: Column) -> Column:
-    """`value` as a one-row generator. Spark would copy a plain expression into every filter that names it."""
+    """`value` as a one-row generator. A filter on it stays above it, and doesn't get a copy of the expression."""
     return F.explode(F.array(value))

@@ -1,13 +1,12 @@
 """Balances over time. Every balance starts at zero, and rows of one instant take effect together."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import utc_date, utc_month
-from ledgerloom.functions.money import is_credit, mean_of, or_zero, signed_amount, total
+from ledgerloom.functions.money import is_credit, mean_of, or_zero, signed_amount
 from ledgerloom.operators.history import History
+from ledgerloom.operators.levels import level_summaries
 from ledgerloom.operators.skew import lookup, skew_sample
 from ledgerloom.schema import MONEY_TOTAL, SENDER
 from ledgerloom.sources.stores import Target, publish
@@ -29,25 +28,23 @@ def bookings(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     return lookup(transactions, listed, [SENDER]).select("account_id", "timestamp", signed_amount().alias("change"))
 
 
-def balance_summaries(changes: DataFrame, keys: Sequence[str], sample: DataFrame) -> DataFrame:
-    """Summarise the running balance over each group of `bookings`; `sample` holds those of a `skew_sample`."""
-    history = History.of(changes, keys, ["timestamp"], sample).running_sum(balance=F.col("change"))
-    return history.rows.groupBy(*keys).agg(
-        F.min_by("balance", "timestamp").alias("opening_balance"),
-        total("change").alias("current_balance"),
-        F.max("balance").alias("highest_balance"),
-        F.min("balance").alias("lowest_balance"),
-        F.sum("balance").alias("balance_sum"),
-        F.count("*").alias("rows"),
-        mean_of(F.sum("balance"), F.count("*")).alias("avg_balance"),
-        F.max("timestamp").alias("last_updated"),
+def balance_report(summaries: DataFrame) -> DataFrame:
+    """The `level_summaries` of each account's `bookings`, in the words of a balance."""
+    return summaries.select(
+        "account_id",
+        F.col("opening").alias("opening_balance"),
+        F.col("closing").alias("current_balance"),
+        F.col("highest").alias("highest_balance"),
+        F.col("lowest").alias("lowest_balance"),
+        mean_of(F.col("level_sum"), F.col("rows")).alias("avg_balance"),
+        F.col("until").alias("last_updated"),
     )
 
 
 def account_balance(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each account's opening, current, highest, lowest and mean running balance."""
     changes, sample = bookings(transactions, accounts), bookings(skew_sample(transactions), accounts)
-    return balance_summaries(changes, ["account_id"], sample).drop("balance_sum", "rows")
+    return balance_report(level_summaries(changes, ["account_id"], "timestamp", "change", sample))
 
 
 def negative_balance_spells(transactions: DataFrame) -> DataFrame:

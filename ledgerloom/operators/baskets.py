@@ -33,7 +33,7 @@ def shared_baskets(entries: DataFrame, tile_items: int = 2_000) -> DataFrame:
         tile[held.indices] = block["tile"].to_numpy()
         one_tile, other_tile = block["tile"][0].as_py(), block["partner"][0].as_py()
         left, right = np.flatnonzero(tile == one_tile), np.flatnonzero(tile == other_tile)
-        shared = sum((strip[:, left].T @ strip[:, right]).astype(np.int64) for _, strip in strips(baskets, held))
+        shared = sum((strip.T @ strip).astype(np.int64) for _, strip in strips(baskets, held))[np.ix_(left, right)]
         first, second = np.nonzero(np.triu(shared, 1) if one_tile == other_tile else shared)
         item, other = held.dictionary.take(left[first]), held.dictionary.take(right[second])
         return pa.table({"item": item, "other": other, "shared": shared[first, second]})

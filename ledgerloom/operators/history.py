@@ -1,13 +1,7 @@
 """Running totals and previous rows over ordered groups of any size.
 
-A plain window sends a whole group to one task, and one account can hold a third of the table. Here a hot
-group is cut into slices along its order, the window runs within each slice, and every slice is handed a
-summary of the ones before it. Ordinary groups stay in one piece, and the rows are shuffled once.
-
-A position that very many rows share is bound to be a cut, and is a slice of its own. Its rows take their
-results from the summaries alone, so they never have to meet in a task.
-
-Keys may be null; the order columns may not. `sample`, where given, stands in for `skew_sample(rows)`.
+A window runs within each of a hot group's slices, and every slice is handed a summary of the ones before it.
+The rows on a cut take their results from these summaries alone. `slices.in_slices` explains the arguments.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,11 +10,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.barrier import once
 from ledgerloom.operators.repeats import repeat_rows
-from ledgerloom.operators.skew import CUTS, GROUP, HotKeys, skew_sample
-
-_SLICE, _SALT = "_slice", "_salt"
+from ledgerloom.operators.skew import GROUP
+from ledgerloom.operators.slices import SALT, SLICE, in_slices, on_cut, with_salt
 
 
 @dataclass(frozen=True)
@@ -37,15 +29,13 @@ class History:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: DataFrame | None = None
     ) -> "History":
         """Find the hot groups, which runs a small job."""
-        sliced = _sliced(rows, keys, order, sample)
-        if sliced is None:
-            return cls(rows, keys, order, False)
-        return cls(sliced.withColumn(_SALT, F.when(_on_cut(), F.spark_partition_id())), keys, order, True)
+        sliced = in_slices(rows, keys, order, sample)
+        return cls(rows, keys, order, False) if sliced is None else cls(with_salt(sliced), keys, order, True)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._rows.drop(GROUP, _SLICE, _SALT)
+        return self._rows.drop(GROUP, SLICE, SALT)
 
     def running_sum(self, **values: Column) -> "History":
         """Sum each value over the group up to the row's position. Tied rows share one result."""
@@ -64,7 +54,7 @@ class History:
         return replace(self, _rows=rows)
 
     def _slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys, *((GROUP, _SLICE, _SALT) if self._is_cut else ()))
+        return Window.partitionBy(*self._keys, *((GROUP, SLICE, SALT) if self._is_cut else ()))
 
     def _running(
         self,
@@ -78,14 +68,14 @@ class History:
             through = _slices_in_order()
             earlier = through.rowsBetween(Window.unboundedPreceding, -1)
             carries = {
-                name: F.when(_on_cut(), aggregate(name).over(through)).otherwise(aggregate(name).over(earlier))
+                name: F.when(on_cut(), aggregate(name).over(through)).otherwise(aggregate(name).over(earlier))
                 for name in values
             }
             rows = self._carry(
                 rows,
                 {name: aggregate(value) for name, value in values.items()},
                 carries,
-                lambda carried, own: F.when(_on_cut(), carried).otherwise(combine(carried, own)),
+                lambda carried, own: F.when(on_cut(), carried).otherwise(combine(carried, own)),
             )
         return replace(self, _rows=rows)
 
@@ -102,13 +92,13 @@ class History:
         """
         carried = (
             self._rows.where(F.col(GROUP).isNotNull())
-            .groupBy(GROUP, _SLICE)
+            .groupBy(GROUP, SLICE)
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
-            .select(GROUP, _SLICE, *(carry.alias(f"_carried_{name}") for name, carry in carries.items()))
+            .select(GROUP, SLICE, *(carry.alias(f"_carried_{name}") for name, carry in carries.items()))
         )
         types = dict(rows.dtypes)
         combined = {name: combine(F.col(f"_carried_{name}"), F.col(name)).cast(types[name]) for name in carries}
-        return rows.join(F.broadcast(carried), [GROUP, _SLICE], "left").withColumns(combined).select(rows.columns)
+        return rows.join(F.broadcast(carried), [GROUP, SLICE], "left").withColumns(combined).select(rows.columns)
 
 
 def with_previous(
@@ -119,28 +109,28 @@ def with_previous(
     Equal rows follow each other.
     """
     rows, position = rows.select(*keys, *order), F.struct(*order)
-    sliced = _sliced(rows, keys, order, sample)
+    sliced = in_slices(rows, keys, order, sample)
     if sliced is None:
         return rows.withColumn("previous", F.lag(position).over(Window.partitionBy(*keys).orderBy(*order)))
 
     summaries = (
         sliced.where(F.col(GROUP).isNotNull())
-        .groupBy(GROUP, _SLICE, *keys)
+        .groupBy(GROUP, SLICE, *keys)
         .agg(F.max(position).alias("_last"), F.count("*").alias("_size"))
         .withColumn("_before", F.lag("_last").over(_slices_in_order()))
     )
     # Bounded like the cuts, and used twice.
     slices = rows.sparkSession.createDataFrame(summaries.toArrow(), summaries.schema.toNullable())
 
-    within_slice = F.lag(position).over(Window.partitionBy(*keys, _SLICE).orderBy(*order))
+    within_slice = F.lag(position).over(Window.partitionBy(*keys, SLICE).orderBy(*order))
     between_cuts = (
-        sliced.where(~_on_cut())
+        sliced.where(~on_cut())
         .withColumn("previous", within_slice)
-        .join(F.broadcast(slices.select(GROUP, _SLICE, "_before")), [GROUP, _SLICE], "left")
+        .join(F.broadcast(slices.select(GROUP, SLICE, "_before")), [GROUP, SLICE], "left")
         .select(*rows.columns, F.coalesce("previous", "_before").alias("previous"))
     )
     first_and_rest = F.stack(F.lit(2), "_before", F.lit(1).cast("long"), "_last", F.col("_size") - 1)
-    on_cuts = slices.where(_on_cut()).select(*keys, "_last.*", first_and_rest.alias("previous", "_copies"))
+    on_cuts = slices.where(on_cut()).select(*keys, "_last.*", first_and_rest.alias("previous", "_copies"))
     return between_cuts.unionByName(repeat_rows(on_cuts, "_copies"))
 
 
@@ -159,23 +149,5 @@ def totals_as_of(
     return swept.where("_is_probe").drop("_is_probe")
 
 
-def _on_cut() -> Column:
-    return F.col(_SLICE).bitwiseAND(1).eqNullSafe(1)
-
-
 def _slices_in_order() -> WindowSpec:
-    return Window.partitionBy(GROUP).orderBy(_SLICE)
-
-
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: DataFrame | None) -> DataFrame | None:
-    """Number each hot row's slice by binary search: even between two cuts, odd on one. None if no group is hot."""
-    hot = HotKeys.find(skew_sample(rows) if sample is None else sample, keys, order)
-    if hot is None:
-        return None
-    position, passed = F.struct(*order), F.col("_passed")
-    found = hot.mark(rows).withColumn("_passed", F.when(F.col(GROUP).isNotNull(), 0))
-    for stride in (2**bit for bit in reversed(range(hot.most_cuts.bit_length()))):
-        is_beyond = F.get(CUTS, passed + (stride - 1)) < position
-        found = found.withColumn("_passed", passed + F.when(is_beyond, stride).otherwise(0))
-    is_on_cut = F.get(CUTS, passed).eqNullSafe(position)
-    return found.select(*rows.columns, GROUP, once(2 * passed + is_on_cut.cast("int")).alias(_SLICE))
+    return Window.partitionBy(GROUP).orderBy(SLICE)

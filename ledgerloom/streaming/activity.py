@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.fraud.daily import DAILY_AMOUNT, DAILY_COUNT, daily_activity_flags, with_fraud_flag
 from ledgerloom.fraud.limits import DEFAULT_LIMITS, FraudLimits
+from ledgerloom.functions.barrier import once
 from ledgerloom.functions.clock import DAY, HOUR, SECOND, micros, micros_between, period_start
 from ledgerloom.functions.money import or_zero, total
 from ledgerloom.ingest.parse import valid_transactions
@@ -18,7 +19,7 @@ from ledgerloom.sources.files import Folder
 from ledgerloom.sources.scratch import folder_or_scratch
 from ledgerloom.sources.tables import Inputs, Tables
 from ledgerloom.sources.topics import Topic
-from ledgerloom.streaming.job import StreamJob
+from ledgerloom.streaming.job import StreamJob, read_once
 from ledgerloom.streaming.replay import replay
 
 _TOTALS = f"sender_account_id string, transaction_date date, {DAILY_COUNT} long, {DAILY_AMOUNT} decimal(20,2)"
@@ -68,19 +69,19 @@ class ClosingDailyActivity(StreamJob):
         self.late = AppendTable(folder / "late", StructType([*(MESSAGE[name] for name in ARRIVAL_ORDER), *LANDED]))
 
     def writers(self, topic: Topic) -> list[DataStreamWriter]:
-        rows = valid_transactions(topic.stream(), keep=ARRIVAL_ORDER)
         is_late = micros_between(period_start("timestamp", DAY), "arrived_at") >= micros(DAY + self._open_for)
+        rows = read_once(valid_transactions(topic.stream(), keep=ARRIVAL_ORDER)).withColumn("is_late", once(is_late))
         # A message dated in the future must not push the watermark, so it is tallied under the day on which
         # it arrived. `result` adds such tallies to their own date.
         totals = (
-            rows.where(~is_late)
+            rows.where(~F.col("is_late"))
             .withColumn("clock", F.least("timestamp", "arrived_at"))
             .withWatermark("clock", f"{self._release_after // SECOND} seconds")
             .groupBy(*ACCOUNT_DAY, F.window("clock", "1 day"))
             .agg(F.count("*").alias(DAILY_COUNT), total().alias(DAILY_AMOUNT))
             .select(*ACCOUNT_DAY, DAILY_COUNT, DAILY_AMOUNT, F.col("window.start").alias("opened"))
         )
-        with_late = totals.unionByName(rows.where(is_late), allowMissingColumns=True)
+        with_late = totals.unionByName(rows.where("is_late"), allowMissingColumns=True)
         return [self._per_cached_batch(with_late, self._store)]
 
     def result(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.fraud.alerts import alerts_after_cooldown
 from ledgerloom.fraud.daily import DAILY_AMOUNT, DAILY_COUNT, daily_activity_flags, first_crossings
 from ledgerloom.fraud.limits import DEFAULT_LIMITS, FraudLimits
+from ledgerloom.functions.barrier import once
 from ledgerloom.functions.clock import shifted
 from ledgerloom.ingest.parse import is_valid, parse_messages
 from ledgerloom.schema import ACCOUNT_DAY, ALERT_MARK, ARRIVAL_ORDER, SENDER
@@ -17,6 +18,7 @@ from ledgerloom.sources.scratch import folder_or_scratch
 from ledgerloom.sources.tables import Inputs, Tables
 from ledgerloom.sources.topics import Topic
 from ledgerloom.streaming.activity import DailyActivity
+from ledgerloom.streaming.job import read_once
 from ledgerloom.streaming.replay import replay
 
 _CROSSING = "sender_account_id string, transaction_date date, daily_count long, daily_amount decimal(20,2)"
@@ -39,9 +41,10 @@ class FraudStatus(DailyActivity):
         self.status = AppendTable(folder / "status", _STATUS)
 
     def writers(self, topic: Topic) -> list[DataStreamWriter]:
-        parsed = parse_messages(topic.stream())
+        narrow = parse_messages(topic.stream()).select(*ARRIVAL_ORDER, *ACCOUNT_DAY, "timestamp", "amount", "reason")
+        parsed = read_once(narrow).withColumn("reason", once(F.col("reason")))
         totals = daily_activity_flags(parsed.where(is_valid()), self.limits)
-        messages = parsed.select(*ARRIVAL_ORDER, *ACCOUNT_DAY, "amount", "reason", self._clock().alias("seen_at"))
+        messages = parsed.drop("timestamp").withColumn("seen_at", self._clock())
         return [self._per_cached_batch(totals.unionByName(messages, allowMissingColumns=True), self._detect)]
 
     def result(self) -> DataFrame:

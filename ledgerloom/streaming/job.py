@@ -93,6 +93,15 @@ class StreamJob(ABC):
         return self._per_batch(rows, write_unless_written)
 
 
+def read_once(rows: DataFrame) -> DataFrame:
+    """For a query that is the union of an aggregate of `rows` and, after it, the rows themselves.
+
+    Each branch would read and parse the topic. A shuffle on all columns is the same in both, so Spark runs it once.
+    A branch that filters must do so on a `once` column, or the filter would be pushed below the shuffle.
+    """
+    return rows.repartition(*rows.columns)
+
+
 def parquet_writer(rows: DataFrame, folder: Folder) -> DataStreamWriter:
     """A query that appends `rows` exactly once to `folder/data`, whose readers see committed batches only."""
     return rows.writeStream.format("parquet").options(

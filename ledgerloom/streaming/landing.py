@@ -11,7 +11,7 @@ from ledgerloom.sources.files import Folder
 from ledgerloom.sources.scratch import folder_or_scratch
 from ledgerloom.sources.tables import Inputs, Tables
 from ledgerloom.sources.topics import Topic
-from ledgerloom.streaming.job import StreamJob, parquet_writer
+from ledgerloom.streaming.job import StreamJob, parquet_writer, read_once
 from ledgerloom.streaming.replay import replay
 
 _START_NOTE = "start"
@@ -80,9 +80,9 @@ class DeduplicatedLanding(StreamJob):
         self.table = AppendTable(folder / "data", LANDED)
 
     def writers(self, topic: Topic) -> list[DataStreamWriter]:
-        rows = valid_transactions(topic.stream(), keep=ARRIVAL_ORDER)
+        rows = read_once(valid_transactions(topic.stream(), keep=ARRIVAL_ORDER))
         repeated = rows.groupBy("transaction_id").agg(F.count("*").alias("times_seen")).where(F.col("times_seen") > 1)
-        with_counts = rows.unionByName(repeated, allowMissingColumns=True)
+        with_counts = repeated.unionByName(rows, allowMissingColumns=True)
         return [self._per_unwritten_batch(with_counts, self.table, self._land)]
 
     def result(self) -> DataFrame:

@@ -2,18 +2,19 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.clock import utc_month
-from ledgerloom.functions.money import mean_of, total
+from ledgerloom.functions.money import total
 from ledgerloom.ingest.parse import valid_transactions
 from ledgerloom.insights.accounts import ACCOUNT_MONTH, monthly_tallies, summarize_months
-from ledgerloom.insights.balances import balance_summaries, bookings
+from ledgerloom.insights.balances import balance_report, bookings
 from ledgerloom.operators.joins import join_null_safe
+from ledgerloom.operators.levels import chained, level_summaries
 from ledgerloom.operators.skew import skew_sample
-from ledgerloom.schema import ACCOUNT_DAY, LANDED, MESSAGE, MONEY_TOTAL, POSITION
+from ledgerloom.schema import ACCOUNT_DAY, LANDED, MESSAGE, POSITION
 from ledgerloom.sources.batch_tables import SEED, AppendTable, KeyedTable
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.scratch import folder_or_scratch, materialize
@@ -29,12 +30,14 @@ _MONTHLY = (
     f"{_MONTH}, monthly_transactions long, monthly_volume decimal(20,2), transaction_type_diversity long, "
     "primary_device string, device_usage_count long, refreshed boolean"
 )
-_BALANCES = (
-    "account_id string, opening_balance decimal(20,2), current_balance decimal(20,2), "
-    "highest_balance decimal(20,2), lowest_balance decimal(20,2)"
+_MONTH_BALANCES = (
+    "account_id string, month date, opening decimal(20,2), closing decimal(20,2), highest decimal(20,2), "
+    "lowest decimal(20,2), level_sum decimal(38,2), rows long, until timestamp"
+)
+_ACCOUNT_BALANCES = (
+    "account_id string, opening_balance decimal(20,2), current_balance decimal(20,2), highest_balance decimal(20,2), "
+    "lowest_balance decimal(20,2), avg_balance double, last_updated timestamp, refreshed boolean"
 )
-_MONTH_BALANCES = f"{_BALANCES}, month date, balance_sum decimal(30,2), rows long, last_updated timestamp"
-_ACCOUNT_BALANCES = f"{_BALANCES}, avg_balance double, last_updated timestamp, refreshed boolean"
 
 
 class IncrementalInsight(ABC):
@@ -109,7 +112,7 @@ class IncrementalBalance(IncrementalInsight):
 
     def _seed(self) -> DataFrame:
         self._months.upsert(self._month_balances(self._landed), SEED)
-        return _chained(self._months.read())
+        return balance_report(chained(self._months.read(), self.summary.keys))
 
     def _refresh(self, added: DataFrame, batch: int) -> DataFrame:
         touched = materialize(self._bookings(added).select(self._months.keys).distinct())
@@ -118,7 +121,8 @@ class IncrementalBalance(IncrementalInsight):
         day = F.col("transaction_date")
         in_months = known.where((day >= min(months, default=None)) & F.trunc(day, "month").isin(months))
         self._months.upsert(self._month_balances(in_months, only=touched), batch)
-        return _chained(self._months.matching(touched.select("account_id"), before=batch + 1))
+        all_their_months = self._months.matching(touched.select(self.summary.keys), before=batch + 1)
+        return balance_report(chained(all_their_months, self.summary.keys))
 
     def _bookings(self, rows: DataFrame) -> DataFrame:
         return bookings(rows, self._accounts).withColumn("month", utc_month())
@@ -127,25 +131,7 @@ class IncrementalBalance(IncrementalInsight):
         changes, keys = self._bookings(rows), self._months.keys
         if only is not None:
             changes = join_null_safe(changes, only, keys, "left_semi")
-        return balance_summaries(changes, keys, self._bookings(skew_sample(rows)))
-
-
-def _chained(months: DataFrame) -> DataFrame:
-    """Each account's balance summary from those of all its months, each lifted by the balance it began with."""
-    through_month = F.sum("current_balance").over(Window.partitionBy("account_id").orderBy("month"))
-    start = F.col("start")
-    return (
-        months.withColumn("start", (through_month - F.col("current_balance")).cast(MONEY_TOTAL))
-        .groupBy("account_id")
-        .agg(
-            F.min_by("opening_balance", "month").alias("opening_balance"),
-            total("current_balance").alias("current_balance"),
-            F.max(start + F.col("highest_balance")).alias("highest_balance"),
-            F.min(start + F.col("lowest_balance")).alias("lowest_balance"),
-            mean_of(F.sum(start * F.col("rows") + F.col("balance_sum")), F.sum("rows")).alias("avg_balance"),
-            F.max("last_updated").alias("last_updated"),
-        )
-    )
+        return level_summaries(changes, keys, "timestamp", "change", self._bookings(skew_sample(rows)))
 
 
 def run_incremental_account_monthly(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.baskets import best_new_items, shared_baskets
 from ledgerloom.operators.history import History, with_previous
+from ledgerloom.operators.levels import level_summaries
 from ledgerloom.operators.quantiles import exact_percentiles
 from ledgerloom.operators.skew import HotKeys, lookup
 from ledgerloom.session import shuffle_partitions
@@ -63,6 +64,20 @@ def test_previous_rows(rows):
     assert_same_but_balanced(found, plain)
 
 
+def test_level_summaries(rows):
+    levels = rows.withColumn("value", F.zeroifnull("value"))
+    plain = (
+        levels.withColumn("level", F.sum("value").over(Window.partitionBy("key").orderBy("position")))
+        .groupBy("key")
+        .agg(
+            *(pick("level", "position") for pick in (F.min_by, F.max_by)),
+            *(aggregate("level") for aggregate in (F.max, F.min, F.sum, F.count)),
+            F.max("position"),
+        )
+    )
+    assert_rows(level_summaries(levels, ["key"], "position", "value"), rows_of(plain))
+
+
 def test_a_misleading_sample_changes_no_result(rows):
     elsewhere = rows.withColumns({"position": 7 * F.col("position") - 900, "key": F.left("key", F.lit(1))})
     found = History.of(rows, ["key"], ["position"], elsewhere).running_sum(total=F.col("value")).rows

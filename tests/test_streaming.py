@@ -21,7 +21,8 @@ from ledgerloom.streaming.activity import ClosingDailyActivity, DailyActivity
 from ledgerloom.streaming.dashboards import TopCustomers
 from ledgerloom.streaming.delivery import ChatService, LiveAlerts, run_live_alert_delivery
 from ledgerloom.streaming.detection import FraudAlerts, FraudStatus
-from ledgerloom.streaming.landing import Landing
+from ledgerloom.streaming.landing import DeduplicatedLanding, Landing
+from ledgerloom.streaming.replay import feed_in_order
 from ledgerloom.streaming.sessions import AccountSessions
 from ledgerloom.streaming.velocity import SlidingVelocity
 from tests.compare import ask, assert_matches_statement, assert_rows, rows_of
@@ -89,6 +90,21 @@ def test_intake_is_limited_and_readers_see_only_committed_rows(spark, folder, to
     assert_rows(spark.read.parquet(landing.table.path).select("timestamp"), [(at(hour),) for hour in range(3)])
 
 
+@pytest.mark.parametrize("kind", [FraudStatus, DeduplicatedLanding, ClosingDailyActivity])
+def test_a_query_with_two_branches_reads_each_message_once(folder, topic, kind):
+    send(topic, transaction(), transaction(at(-99)), "made-up junk", arrived=at())
+    (query,) = kind(folder / "job").run(topic)
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+
+
+def test_a_replay_sends_what_an_interrupted_write_left_out(spark, folder):
+    messages = frame(spark, MESSAGE, [message(hour, transaction(at(hour))) for hour in range(4)])
+    ParquetTopic(folder / "topic").send(messages.where("topic_offset IN (0, 2)"))
+    job = FraudStatus(folder)
+    assert_rows(feed_in_order(job, messages).read(), rows_of(messages))
+    assert_rows(job.result().select("detected_at"), [(at(1),)])
+
+
 def test_a_reset_lands_only_what_comes_after_it(folder, topic):
     consumer = Consumer(folder / "job")
     send(topic, transaction(at(1)))
