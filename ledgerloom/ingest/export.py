@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import nonzero
 from ledgerloom.functions.wire import write_instant
-from ledgerloom.ingest.parse import typed_field, with_field_texts
 from ledgerloom.schema import MONEY_FIELDS, TRANSACTION
 from ledgerloom.sources.scratch import folder_or_scratch
 from ledgerloom.sources.stores import JdbcStore
@@ -29,13 +28,14 @@ def to_messages(source: DataFrame, zero_as_null: bool = True) -> DataFrame:
 
 
 def wire_report(messages: DataFrame) -> DataFrame:
-    """Each message with the id, time and money that a reader will find in it."""
-    return with_field_texts(messages).select(
-        "texts.transaction_id",
+    """Each message of `to_messages` with the id, time and money that a reader will find in it."""
+    sought = "transaction_id string, timestamp string, amount decimal(10,2), transaction_fee decimal(10,2)"
+    return messages.withColumn("found", F.from_json("payload", sought)).select(
+        "found.transaction_id",
         F.col("payload").alias("value"),
-        F.col("texts.timestamp").alias("wire_timestamp"),
-        typed_field("amount").alias("wire_amount"),
-        typed_field("transaction_fee").alias("wire_fee"),
+        F.col("found.timestamp").alias("wire_timestamp"),
+        F.col("found.amount").alias("wire_amount"),
+        F.col("found.transaction_fee").alias("wire_fee"),
     )
 
 

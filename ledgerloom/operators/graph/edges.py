@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.skew import SHARD, HotKeys, lookup, skew_sample
-from ledgerloom.session import shuffle_partitions
+from ledgerloom.session import SHARED_CODE, shuffle_partitions, with_defaults
 from ledgerloom.sources.scratch import cached, materialize
 
 
@@ -60,9 +60,9 @@ def resident(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
 
     Only those rows are shuffled in each pass. A hub's edges are dealt out over many partitions.
     """
-    hubs = HotKeys.find(skew_sample(edges), ["src"])
+    spark, hubs = edges.sparkSession, HotKeys.find(skew_sample(edges), ["src"])
     keys = ["src", SHARD] if hubs else ["src"]
     dealt = hubs.scatter(edges, F.hash("dst")) if hubs else edges
-    placed = dealt.repartition(shuffle_partitions(edges.sparkSession), *keys).sortWithinPartitions(keys)
-    with cached(placed):
+    placed = dealt.repartition(shuffle_partitions(spark), *keys).sortWithinPartitions(keys)
+    with cached(placed), with_defaults(spark, SHARED_CODE):
         yield lambda rows: placed.join(hubs.replicate(rows) if hubs else rows, keys)

@@ -11,7 +11,11 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Lets equal stages, such as the passes of an iteration, run the same compiled class.
+SHARED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
+
 SESSION_DEFAULTS = {
+    **SHARED_CODE,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spares the sort of the large side of a join when the other's partitions turn out to be this small.
@@ -20,14 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Streaming state lives on the executors' disks, not on their heaps, and only its changes are checkpointed.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _BATCH_BYTES_PER_CORE = 64 << 20
 
 
@@ -38,6 +36,15 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+def stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """A stream's state lives on the executors' disks, not on their heaps, and only its changes are checkpointed."""
+    return {
+        _SHUFFLE_PARTITIONS: str(shuffle_partitions(spark)),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 @contextmanager
 def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """For the length of a `with` block, apply those of `defaults` that nobody has set."""
@@ -49,14 +56,21 @@ def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[
             spark.conf.unset(key)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to spread a shuffle over. Spark's default of 200 is too many for one machine."""
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        return cores(spark)
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def hot_group_rows(spark: SparkSession) -> int:

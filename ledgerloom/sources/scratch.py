@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.session import is_local
 from ledgerloom.sources.files import Folder, OwnFolder
 
 _made: list[OwnFolder] = []
@@ -17,7 +18,7 @@ def scratch_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = tempfile.mkdtemp(prefix="ledgerloom-")
     if not context.getCheckpointDir():

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerloom.session import STATE_DEFAULTS, with_defaults
+from ledgerloom.session import stream_defaults, with_defaults
 from ledgerloom.sources.batch_tables import BatchTable
 from ledgerloom.sources.files import Folder, no_rows
 from ledgerloom.sources.scratch import cached
@@ -42,12 +42,13 @@ class StreamJob(ABC):
         When a query fails, the others are stopped and its error is raised. While following the topic, the
         end of any query ends the run. The stopped queries are returned for their progress reports.
         """
+        spark = self.folder.spark
         trigger = {"processingTime": every} if every else {"availableNow": True}
         goes_on = all if every else any
         queries: list[StreamingQuery] = []
         try:
             for writer in self.writers(topic):
-                with with_defaults(self.folder.spark, STATE_DEFAULTS):
+                with with_defaults(spark, stream_defaults(spark)):
                     queries.append(writer.trigger(**trigger).start())
             while goes_on(query.isActive for query in queries):
                 _raise_failure(queries)

@@ -4,7 +4,7 @@ import json
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 
 from ledgerloom.schema import LANDED, TRANSACTION
 from ledgerloom.sources.files import Folder, no_rows
@@ -13,9 +13,9 @@ _DAY = "transaction_date"
 _DATES_NOTE, _DONE_NOTE = "_dates", "_done"
 
 
-def distinct_dates(rows: DataFrame, column: str = _DAY) -> list[date]:
+def distinct_dates(rows: DataFrame, column: Column | str = _DAY) -> list[date]:
     """The dates that occur in a column of `rows`, ascending. The calendar bounds their number."""
-    return sorted(row[column] for row in rows.select(column).distinct().collect())
+    return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
 class DatedTable:

@@ -1,6 +1,7 @@
 """Stored insight tables that new messages update in place of a full rebuild."""
 
 from abc import ABC, abstractmethod
+from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +15,14 @@ from ledgerloom.insights.balances import balance_report, bookings
 from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.operators.levels import chained, level_summaries
 from ledgerloom.operators.skew import skew_sample
-from ledgerloom.schema import ACCOUNT_DAY, LANDED, MESSAGE, POSITION
+from ledgerloom.schema import LANDED, MESSAGE, POSITION, SENDER
 from ledgerloom.sources.batch_tables import SEED, AppendTable, KeyedTable
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.scratch import folder_or_scratch, materialize
 from ledgerloom.sources.tables import Inputs, Tables
 from ledgerloom.upkeep.dated_table import distinct_dates
 
-_FIELDS = [*ACCOUNT_DAY, "timestamp", "transaction_type", "amount", "device_type"]
+_FIELDS = [SENDER, "timestamp", "transaction_type", "amount", "device_type"]
 _JOURNAL = StructType([*(MESSAGE[name] for name in POSITION), *(LANDED[name] for name in _FIELDS)])
 
 _MONTH = "sender_account_id string, year int, month int"
@@ -89,10 +90,12 @@ class IncrementalMonthly(IncrementalInsight):
         return summarize_months(self._tallies.append(monthly_tallies(self._landed), SEED))
 
     def _refresh(self, added: DataFrame, batch: int) -> DataFrame:
-        touched = self._tallies.append(monthly_tallies(added), batch).select(ACCOUNT_MONTH).distinct()
+        touched = self._tallies.append(monthly_tallies(added), batch).select(ACCOUNT_MONTH)
+        first_day = F.make_date("year", "month", F.lit(1))
         return summarize_months(
             self._tallies.read(before=batch + 1)
-            .join(touched, ACCOUNT_MONTH, "left_semi")
+            .where(first_day.isin(distinct_dates(touched, first_day)))
+            .join(touched.distinct(), ACCOUNT_MONTH, "left_semi")
             .groupBy(*ACCOUNT_MONTH, "device_type", "transaction_type")
             .agg(F.sum("rows").alias("rows"), total().alias("amount"))
         )
@@ -118,8 +121,8 @@ class IncrementalBalance(IncrementalInsight):
         touched = materialize(self._bookings(added).select(self._months.keys).distinct())
         months = distinct_dates(touched, "month")
         known = self._landed.union(self._journal.read(before=batch + 1).select(_FIELDS))
-        day = F.col("transaction_date")
-        in_months = known.where((day >= min(months, default=None)) & F.trunc(day, "month").isin(months))
+        since = datetime.combine(months[0], time(), UTC) if months else None
+        in_months = known.where((F.col("timestamp") >= since) & utc_month().isin(months))
         self._months.upsert(self._month_balances(in_months, only=touched), batch)
         all_their_months = self._months.matching(touched.select(self.summary.keys), before=batch + 1)
         return balance_report(chained(all_their_months, self.summary.keys))

@@ -1,5 +1,6 @@
 """What the streaming jobs promise beyond their final rows: recovery, bounded intake and state, and delivery."""
 
+import io
 import json
 from datetime import UTC, datetime
 from pathlib import Path
@@ -13,13 +14,12 @@ from ledgerloom.fraud.daily import DAILY_COUNT
 from ledgerloom.fraud.limits import FraudLimits
 from ledgerloom.plans.consumer import Consumer
 from ledgerloom.schema import ACCOUNT, ALERT_MARK, CUSTOMER, MESSAGE, SENDER
-from ledgerloom.session import STATE_DEFAULTS
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.topics import ParquetTopic
 from ledgerloom.statements import statement
 from ledgerloom.streaming.activity import ClosingDailyActivity, DailyActivity
 from ledgerloom.streaming.dashboards import TopCustomers
-from ledgerloom.streaming.delivery import ChatService, LiveAlerts, run_live_alert_delivery
+from ledgerloom.streaming.delivery import ChatService, LiveAlerts, post_json, run_live_alert_delivery
 from ledgerloom.streaming.detection import FraudAlerts, FraudStatus
 from ledgerloom.streaming.landing import DeduplicatedLanding, Landing
 from ledgerloom.streaming.replay import feed_in_order
@@ -187,9 +187,10 @@ def test_a_refund_lets_a_quiet_customer_take_the_lead(spark, folder, topic):
 
 def test_state_is_kept_off_the_heap_without_changing_the_session(spark, folder, topic):
     send(topic, transaction())
+    settings = spark.conf.getAll
     (query,) = DailyActivity(folder / "job").run(topic)
     assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
-    assert all(spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
+    assert spark.conf.getAll == settings
 
 
 def test_alerts_are_delivered_on_the_wall_clock_and_retried(folder, topic):
@@ -216,6 +217,15 @@ def test_alerts_are_delivered_on_the_wall_clock_and_retried(folder, topic):
     assert all(began <= alerted_at <= datetime.now(UTC) for (alerted_at,) in rows_of(job.result().select("alerted_at")))
 
 
+def test_the_chat_request(monkeypatch):
+    requests = []
+    monkeypatch.setattr("urllib.request.urlopen", lambda request, timeout: requests.append(request) or io.BytesIO())
+    post_json("https://chat.invalid/made-up-token", {"chat_id": "desk", "text": "🚨 a & b\n"}, "key")
+    (request,) = requests
+    assert (request.get_method(), request.get_header("Idempotency-key")) == ("POST", "key")
+    assert json.loads(request.data) == {"chat_id": "desk", "text": "🚨 a & b\n"}
+
+
 def test_without_a_chat_service_each_flagged_account_has_one_alert_queued(spark, awkward_bank):
     flagged = f"SELECT DISTINCT sender_account_id, 'queued' FROM ({statement('stream_fraud_status')})"
     queued = run_live_alert_delivery(spark, awkward_bank).select(SENDER, "status")
