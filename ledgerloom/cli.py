@@ -50,6 +50,13 @@ def _run(deployment: Deployment, arguments: argparse.Namespace) -> None:
     results.replace(arguments.job, job(deployment.spark, deployment.inputs(), **options)).show()
 
 
+def _settings(path: str) -> dict:
+    try:
+        return tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _start_of_day(text: str) -> datetime:
     return datetime.combine(date.fromisoformat(text), time(), UTC)
 
@@ -60,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, command: _Command) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        added.add_argument("settings", type=Path, help="the installation's TOML file")
+        added.add_argument("settings", type=_settings, help="the installation's TOML file")
         added.set_defaults(command=command)
         return added
 
@@ -86,9 +93,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
-    settings = tomllib.loads(arguments.settings.read_text(encoding="utf-8"))
+    spark = open_session(arguments.settings.get("spark"))
     try:
-        arguments.command(Deployment(open_session(settings.get("spark")), settings), arguments)
+        arguments.command(Deployment(spark, arguments.settings), arguments)
     except SettingsError as error:
         parser.error(str(error))
     finally:

@@ -53,3 +53,9 @@ def rows_with_customer(transactions: DataFrame, accounts: DataFrame, customers:
         return with_details(rows_with_owner(transactions, accounts), F.broadcast(customers))
     by_account = with_details(_owners(accounts), customers)
     return lookup(transactions, by_account, [SENDER]).fillna({"income_category": UNKNOWN_INCOME})
+
+
+def attributable(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The transactions whose sender has an owner. A report over these has no group with a null id."""
+    with_an_owner = _owners(accounts).where(F.col("customer_id").isNotNull())
+    return lookup(transactions, with_an_owner, [SENDER], "left_semi").select(transactions.columns)

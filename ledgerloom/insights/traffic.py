@@ -17,11 +17,12 @@ FLOW_TABLE = "transaction_flow_patterns"
 def transaction_flow(transactions: DataFrame) -> DataFrame:
     """Traffic by hour, weekday and type. `last_analyzed` is the latest event time, not the time of the run."""
     slot = [utc_hour().alias("hour"), utc_weekday().alias("day_of_week")]
-    return transactions.groupBy(*slot, "transaction_type").agg(
+    flow = transactions.groupBy(*slot, "transaction_type").agg(
         F.count("*").alias("transaction_count"),
         total().alias("total_amount"),
         F.max("timestamp").alias("last_analyzed"),
     )
+    return flow.sortWithinPartitions("day_of_week", "hour")
 
 
 def transaction_gaps(transactions: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""DataFrame operators that know nothing about banking and stay balanced when one key is hot."""
+"""General DataFrame operators that stay balanced when one key is hot."""

@@ -61,7 +61,8 @@ class JdbcStore:
         stored, expected = int(self._ask(f"SELECT COUNT(*) AS stored FROM {name}")[0]), ready.count()
         if stored != expected:
             raise RuntimeError(f"{name} holds {stored} rows after {expected} were written")
-        return self.read(name)
+        splittable = (column for column, kind in rows.dtypes if kind in ("bigint", "date", "timestamp"))
+        return self.read(name, next(splittable, None))
 
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
         """The named table; with `split_by`, a number or time column, read over all connections at once."""

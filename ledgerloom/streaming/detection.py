@@ -11,8 +11,9 @@ from ledgerloom.fraud.limits import DEFAULT_LIMITS, FraudLimits
 from ledgerloom.functions.barrier import once
 from ledgerloom.functions.clock import shifted
 from ledgerloom.ingest.parse import is_valid, parse_messages
+from ledgerloom.operators.dates import distinct_dates
 from ledgerloom.schema import ACCOUNT_DAY, ALERT_MARK, ARRIVAL_ORDER, SENDER
-from ledgerloom.sources.batch_tables import SEED, AppendTable, SnapshotTable
+from ledgerloom.sources.batch_tables import SEED, AppendTable, KeyedTable, SnapshotTable
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.scratch import folder_or_scratch
 from ledgerloom.sources.tables import Inputs, Tables
@@ -38,7 +39,7 @@ class FraudStatus(DailyActivity):
 
     def __init__(self, folder: Folder, limits: FraudLimits = DEFAULT_LIMITS):
         super().__init__(folder, limits)
-        self.status = AppendTable(folder / "status", _STATUS)
+        self.status = KeyedTable(folder / "status", _STATUS, ACCOUNT_DAY)
 
     def writers(self, topic: Topic) -> list[DataStreamWriter]:
         narrow = parse_messages(topic.stream()).select(*ARRIVAL_ORDER, *ACCOUNT_DAY, "timestamp", "amount", "reason")
@@ -69,7 +70,8 @@ class FraudStatus(DailyActivity):
         )
         messages = batch.where(~is_total & is_valid()).select(*ARRIVAL_ORDER, *ACCOUNT_DAY, "amount", "seen_at")
         crossings = first_crossings(messages, ARRIVAL_ORDER, self.limits, self._absent(within_limits, batch_id))
-        return self.status.append(crossings.withColumnRenamed("seen_at", "detected_at"), batch_id)
+        self.status.upsert(crossings.withColumnRenamed("seen_at", "detected_at"), batch_id)
+        return self.status.changes(batch_id)
 
     def _absent(self, days: DataFrame, batch_id: int) -> DataFrame:
         """Those of `days`, all within the limits before this batch, that the status table doesn't hold.
@@ -79,9 +81,13 @@ class FraudStatus(DailyActivity):
         """
         if self.limits.count < 2:
             return days
-        dates = days.where(F.col("earlier_count") >= 2).agg(F.collect_set("transaction_date")).first()[0]
-        recorded = self.status.read(before=batch_id).where(F.col("transaction_date").isin(dates))
-        return days.join(recorded, ACCOUNT_DAY, "left_anti")
+        doubtful = days.where(F.col("earlier_count") >= 2)
+
+        def among_doubtful(stored: DataFrame) -> DataFrame:
+            on_their_dates = stored.where(F.col("transaction_date").isin(distinct_dates(doubtful)))
+            return on_their_dates.join(doubtful, ACCOUNT_DAY, "left_semi")
+
+        return days.join(self.status.read(batch_id, among_doubtful), ACCOUNT_DAY, "left_anti")
 
 
 class FraudAlerts(FraudStatus):

@@ -4,8 +4,9 @@ import json
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from ledgerloom.operators.dates import distinct_dates
 from ledgerloom.schema import LANDED, TRANSACTION
 from ledgerloom.sources.files import Folder, no_rows
 
@@ -13,11 +14,6 @@ _DAY = "transaction_date"
 _DATES_NOTE, _DONE_NOTE = "_dates", "_done"
 
 
-def distinct_dates(rows: DataFrame, column: Column | str = _DAY) -> list[date]:
-    """The dates that occur in a column of `rows`, ascending. The calendar bounds their number."""
-    return sorted(day for (day,) in rows.select(column).distinct().collect())
-
-
 class DatedTable:
     """Landed rows in few files per date. A busy date is spread over several tasks and files."""
 

@@ -12,6 +12,7 @@ from ledgerloom.functions.money import total
 from ledgerloom.ingest.parse import valid_transactions
 from ledgerloom.insights.accounts import ACCOUNT_MONTH, monthly_tallies, summarize_months
 from ledgerloom.insights.balances import balance_report, bookings
+from ledgerloom.operators.dates import distinct_dates
 from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.operators.levels import chained, level_summaries
 from ledgerloom.operators.skew import skew_sample
@@ -20,7 +21,6 @@ from ledgerloom.sources.batch_tables import SEED, AppendTable, KeyedTable
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.scratch import folder_or_scratch, materialize
 from ledgerloom.sources.tables import Inputs, Tables
-from ledgerloom.upkeep.dated_table import distinct_dates
 
 _FIELDS = [SENDER, "timestamp", "transaction_type", "amount", "device_type"]
 _JOURNAL = StructType([*(MESSAGE[name] for name in POSITION), *(LANDED[name] for name in _FIELDS)])

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.clock import utc_date
 from ledgerloom.functions.money import nonzero, total
 from ledgerloom.ingest.parse import REQUIRED_FIELDS, valid_transactions
+from ledgerloom.operators.dates import distinct_dates
 from ledgerloom.operators.ranking import first_per_group
 from ledgerloom.operators.skew import lookup
 from ledgerloom.schema import ARRIVAL_ORDER, LANDED, MONEY_FIELDS, SENDER, TRANSACTION
 from ledgerloom.sources.scratch import folder_or_scratch, materialize
 from ledgerloom.sources.tables import Inputs, Tables
-from ledgerloom.upkeep.dated_table import DatedTable, distinct_dates
+from ledgerloom.upkeep.dated_table import DatedTable
 
 _ID = "transaction_id"
 

@@ -50,6 +50,10 @@ def test_mistakes_are_reported_by_name(capsys, tmp_path, settings):
         main(["run", settings, "device_usage", "--cutoff", "2024-02-01"])
     assert "device_usage takes no --cutoff" in capsys.readouterr().err
 
+    with pytest.raises(SystemExit):
+        main(["consume", str(tmp_path / "blank.toml")])
+    assert "No such file" in capsys.readouterr().err
+
     (tmp_path / "blank.toml").touch()
     with pytest.raises(SystemExit):
         main(["consume", str(tmp_path / "blank.toml")])

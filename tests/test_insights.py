@@ -8,6 +8,7 @@ from ledgerloom.functions.bands import frequency_band, income_band, register_inc
 from ledgerloom.insights.accounts import account_monthly, time_based
 from ledgerloom.insights.balances import account_balance, monthly_statements, negative_balance_spells, running_balances
 from ledgerloom.insights.customers import customer_activity, customer_segments, run_customer_segments
+from ledgerloom.insights.owners import attributable
 from ledgerloom.insights.products import product_location
 from ledgerloom.insights.rankings import top_customers
 from ledgerloom.insights.traffic import transaction_flow
@@ -37,6 +38,7 @@ def test_unattributed_rows_compete_as_one_customer_and_lose_ties(spark, accounts
     ranked = [(9, None, 11, 1), (1, "Kim Test", 10, 2), (2, "Kim Test", 10, 3), (None, None, 10, 4)]
     assert_rows(top_customers(rows, accounts, customers), ranked)
     assert_rows(top_customers(rows, accounts, customers, size=2), ranked[:2])
+    assert_rows(top_customers(attributable(rows, accounts), accounts, customers), ranked[:3])
 
 
 def test_income_bands_in_dataframes_and_in_sql(spark):
