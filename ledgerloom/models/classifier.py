@@ -37,13 +37,12 @@ class LogisticModel:
     @classmethod
     def load(cls, folder: Folder) -> "LogisticModel | None":
         """The model last saved in `folder`, if any."""
-        versions = folder.numbered("version", holding=_MODEL_FILE)
-        return cls(**json.loads((folder / f"version={versions[-1]}").read_note(_MODEL_FILE))) if versions else None
+        version = folder.latest("version", holding=_MODEL_FILE)
+        return cls(**json.loads(version.read_note(_MODEL_FILE))) if version else None
 
     def save(self, folder: Folder) -> None:
         """Add this model to `folder` as its newest version."""
-        version = max(folder.numbered("version", holding=_MODEL_FILE), default=0) + 1
-        (folder / f"version={version}").write_note(_MODEL_FILE, json.dumps(asdict(self), indent=2))
+        folder.claim_next("version").write_note(_MODEL_FILE, json.dumps(asdict(self), indent=2))
 
     def probability(self) -> Column:
         """The score of a row that has the feature columns, between 0 and 1."""

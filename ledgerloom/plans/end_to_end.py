@@ -24,7 +24,7 @@ def run_source_to_insights(
     check_lookups(tables)
     folder = folder_or_scratch(spark, output, "flow")
 
-    topic = TextTopic(folder / "messages")
+    topic = TextTopic(folder.latest("export") or folder.claim_next("export"))
     if not topic.folder.is_complete():
         topic.folder.write(to_messages(tables.source).write, "text")
 

@@ -1,6 +1,7 @@
 """Small file operations on whatever file system Spark itself can reach."""
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,11 @@ class Folder:
         names = (found.getPath().getParent().getName() for found in system.globStatus(pattern) or [])
         return sorted(int(name.partition("=")[2]) for name in names)
 
+    def latest(self, label: str, holding: str = _COMPLETE) -> "Folder | None":
+        """The last of the `numbered` subfolders, if there is one."""
+        numbers = self.numbered(label, holding)
+        return self / f"{label}={numbers[-1]}" if numbers else None
+
     def write_note(self, name: str, text: str = "") -> None:
         """Add a small file that readers see whole or not at all."""
         system, draft = (self / f".{name}.draft")._resolve()
@@ -85,6 +91,11 @@ class Folder:
             return None
         return OwnFolder(self.spark, (self / name).create().path)
 
+    def claim_next(self, label: str) -> "OwnFolder":
+        """Make and own a subfolder `label=<number>` that comes after all there are, finished or not."""
+        numbers = count(max(self.numbered(label, holding="*"), default=0) + 1)
+        return next(made for number in numbers if (made := self.claim(f"{label}={number}")))
+
     def _resolve(self):
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)

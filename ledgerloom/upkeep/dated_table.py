@@ -10,35 +10,48 @@ from ledgerloom.operators.dates import distinct_dates
 from ledgerloom.schema import LANDED, TRANSACTION
 from ledgerloom.sources.files import Folder, no_rows
 
+ROWS_PER_FILE = 5_000_000
+
 _DAY = "transaction_date"
 _DATES_NOTE, _DONE_NOTE = "_dates", "_done"
 
 
 class DatedTable:
-    """Landed rows in few files per date. A busy date is spread over several tasks and files."""
+    """Landed rows in few files per date. A busy date is spread over several tasks and files.
+
+    Each table is a numbered version within a parent folder, so making one never touches what is there.
+    """
 
-    def __init__(self, folder: Folder, rows_per_file: int = 5_000_000):
+    def __init__(self, folder: Folder, rows_per_file: int = ROWS_PER_FILE):
         self.folder = folder
         self._rows_per_file = rows_per_file
         self._staging = folder / "_staged"
 
     @classmethod
-    def copy_of(cls, rows: DataFrame, folder: Folder) -> "DatedTable":
-        """The table in `folder`, first filled with `rows` unless an earlier run has done so."""
+    def create(cls, rows: DataFrame, parent: Folder, rows_per_file: int = ROWS_PER_FILE) -> "DatedTable":
+        """Write `rows` as the next version in `parent`."""
+        table = cls(parent.claim_next("version"), rows_per_file)
+        table.folder.write(table._writer(rows))
+        return table
+
+    @classmethod
+    def latest(cls, parent: Folder) -> "DatedTable | None":
+        """The last complete version in `parent`, if any, after finishing a change that was interrupted."""
+        if not (folder := parent.latest("version")):
+            return None
         table = cls(folder)
-        if not folder.is_complete():
-            table.replace(rows)
         table.finish_pending()
         return table
 
+    @classmethod
+    def copy_of(cls, rows: DataFrame, parent: Folder) -> "DatedTable":
+        """The table that an earlier run left in `parent`, or else a new one that holds `rows`."""
+        return cls.latest(parent) or cls.create(rows, parent)
+
     def read(self) -> DataFrame:
         """The table. A filter on `transaction_date` opens only those dates."""
         return self.folder.read(LANDED)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self.folder.write(self._writer(rows))
-
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to their dates."""
         self._writer(rows).parquet(self.folder.path, mode="append")
@@ -49,14 +62,11 @@ class DatedTable:
         Folders are swapped one by one, so the rows are staged first. If the swap is interrupted,
         `finish_pending` completes it from the staged rows.
         """
-        number = max(self._staging.numbered("change", holding="*"), default=0) + 1
-        made = self._staging.claim(f"change={number}")
-        staged = self._staging / f"change={number}"
+        staged = self._staging.claim_next("change")
         staged.write(rows.select(LANDED.names).write)
         staged.write_note(_DATES_NOTE, json.dumps([day.isoformat() for day in dates]))
         self.finish_pending()
-        if made:
-            made.remove()
+        staged.remove()
 
     def finish_pending(self) -> None:
         """Apply every change that was staged in full and isn't marked as done."""

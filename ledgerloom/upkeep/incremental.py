@@ -1,7 +1,7 @@
 """Stored insight tables that new messages update in place of a full rebuild."""
 
 from abc import ABC, abstractmethod
-from datetime import UTC, datetime, time
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,8 @@ from ledgerloom.ingest.parse import valid_transactions
 from ledgerloom.insights.accounts import ACCOUNT_MONTH, monthly_tallies, summarize_months
 from ledgerloom.insights.balances import balance_report, bookings
 from ledgerloom.operators.dates import distinct_dates
-from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.operators.levels import chained, level_summaries
-from ledgerloom.operators.skew import skew_sample
+from ledgerloom.operators.skew import lookup, skew_sample
 from ledgerloom.schema import LANDED, MESSAGE, POSITION, SENDER
 from ledgerloom.sources.batch_tables import SEED, AppendTable, KeyedTable
 from ledgerloom.sources.files import Folder
@@ -114,27 +113,31 @@ class IncrementalBalance(IncrementalInsight):
         self._accounts = accounts
 
     def _seed(self) -> DataFrame:
-        self._months.upsert(self._month_balances(self._landed), SEED)
+        self._store_months(self._bookings(self._landed), self._landed, SEED)
         return balance_report(chained(self._months.read(), self.summary.keys))
 
     def _refresh(self, added: DataFrame, batch: int) -> DataFrame:
-        touched = materialize(self._bookings(added).select(self._months.keys).distinct())
-        months = distinct_dates(touched, "month")
-        known = self._landed.union(self._journal.read(before=batch + 1).select(_FIELDS))
-        since = datetime.combine(months[0], time(), UTC) if months else None
-        in_months = known.where((F.col("timestamp") >= since) & utc_month().isin(months))
-        self._months.upsert(self._month_balances(in_months, only=touched), batch)
+        # Unlike the account, this key is never null. A collision only has one more month summarised again.
+        part = F.xxhash64(*self._months.keys).alias("part")
+        touched = materialize(self._bookings(added).select(*self._months.keys, part).distinct())
+        recent = self._rows_in(distinct_dates(touched, "month"), batch)
+        changes, sample = (self._bookings(rows).select("*", part) for rows in (recent, skew_sample(recent)))
+        self._store_months(lookup(changes, touched.select("part"), ["part"], "left_semi", sample), recent, batch)
         all_their_months = self._months.matching(touched.select(self.summary.keys), before=batch + 1)
         return balance_report(chained(all_their_months, self.summary.keys))
 
+    def _rows_in(self, months: list[date], batch: int) -> DataFrame:
+        """The landed rows and those journalled up to `batch` that lie in the ascending `months`."""
+        known = self._landed.union(self._journal.read(before=batch + 1).select(_FIELDS))
+        since = datetime.combine(months[0], time(), UTC) if months else None
+        return known.where((F.col("timestamp") >= since) & utc_month().isin(months))
+
     def _bookings(self, rows: DataFrame) -> DataFrame:
         return bookings(rows, self._accounts).withColumn("month", utc_month())
 
-    def _month_balances(self, rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
-        changes, keys = self._bookings(rows), self._months.keys
-        if only is not None:
-            changes = join_null_safe(changes, only, keys, "left_semi")
-        return level_summaries(changes, keys, "timestamp", "change", self._bookings(skew_sample(rows)))
+    def _store_months(self, changes: DataFrame, drawn_from: DataFrame, batch: int) -> None:
+        sample = self._bookings(skew_sample(drawn_from))
+        self._months.upsert(level_summaries(changes, self._months.keys, "timestamp", "change", sample), batch)
 
 
 def run_incremental_account_monthly(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:

@@ -10,9 +10,10 @@ from ledgerloom.operators.dates import distinct_dates
 from ledgerloom.operators.ranking import first_per_group
 from ledgerloom.operators.skew import lookup
 from ledgerloom.schema import ARRIVAL_ORDER, LANDED, MONEY_FIELDS, SENDER, TRANSACTION
+from ledgerloom.sources.files import Folder
 from ledgerloom.sources.scratch import folder_or_scratch, materialize
 from ledgerloom.sources.tables import Inputs, Tables
-from ledgerloom.upkeep.dated_table import DatedTable
+from ledgerloom.upkeep.dated_table import ROWS_PER_FILE, DatedTable
 
 _ID = "transaction_id"
 
@@ -79,9 +80,9 @@ def backfill_from_messages(table: DatedTable, messages: DataFrame) -> DataFrame:
     return table.read().where(F.col("transaction_date").isin(distinct_dates(absent))).join(absent, _ID, "left_semi")
 
 
-def compact_landed_by_date(landed: DataFrame, compacted: DatedTable) -> DataFrame:
-    """Rewrite `landed` without exact copies into `compacted`, and compare the two date by date."""
-    compacted.replace(landed.distinct())
+def compact_landed_by_date(landed: DataFrame, parent: Folder, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rewrite `landed` without exact copies as a new `DatedTable` in `parent`, and compare the two date by date."""
+    compacted = DatedTable.create(landed.distinct(), parent, rows_per_file)
     before = landed.groupBy("transaction_date").agg(F.count("*").alias("rows_before"))
     after = (
         compacted.read()
@@ -104,7 +105,7 @@ def run_reconcile_source_landed(spark: SparkSession, inputs: Inputs) -> DataFram
 def run_merge_source_corrections(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Upsert the operational table into a copy of the landed table, and return the copy."""
     tables = Tables(spark, inputs)
-    table = DatedTable.copy_of(tables.transactions, folder_or_scratch(spark, output, "merge") / "landed")
+    table = DatedTable.copy_of(tables.transactions, folder_or_scratch(spark, output, "merge"))
     merge_source_corrections(table, tables.source)
     return table.read()
 
@@ -112,11 +113,10 @@ def run_merge_source_corrections(spark: SparkSession, inputs: Inputs, output: st
 def run_backfill_from_messages(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Catch a copy of the landed table up from stored messages, and return the added rows."""
     tables = Tables(spark, inputs)
-    table = DatedTable.copy_of(tables.transactions, folder_or_scratch(spark, output, "backfill") / "landed")
+    table = DatedTable.copy_of(tables.transactions, folder_or_scratch(spark, output, "backfill"))
     return backfill_from_messages(table, tables.messages)
 
 
 def run_compact_landed_by_date(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Rewrite the landed table into few files per date, without exact copies."""
-    compacted = DatedTable(folder_or_scratch(spark, output, "compaction") / "compacted")
-    return compact_landed_by_date(Tables(spark, inputs).transactions, compacted)
+    return compact_landed_by_date(Tables(spark, inputs).transactions, folder_or_scratch(spark, output, "compaction"))

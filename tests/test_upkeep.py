@@ -22,7 +22,7 @@ def files_of(folder, pattern: str) -> set[Path]:
 @pytest.fixture
 def table(spark, folder):
     rows = [transaction(at(days=day), transaction_id=name) for day, name in enumerate(["moved", "moved", "kept"])]
-    return DatedTable.copy_of(landed(spark, rows), folder / "landed")
+    return DatedTable.copy_of(landed(spark, rows), folder)
 
 
 @pytest.fixture
@@ -42,17 +42,25 @@ def test_a_corrected_row_leaves_its_old_dates_and_other_dates_are_not_rewritten(
     assert files_of(table.folder, "transaction_date=2024-03-03") == untouched
 
 
-def test_a_merge_that_stopped_before_its_swap_is_finished_on_opening(spark, monkeypatch, table, corrections):
+def test_a_merge_that_stopped_before_its_swap_is_finished_on_opening(monkeypatch, folder, table, corrections):
     def crash(_):
         raise RuntimeError("made-up crash")
 
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="made-up crash"):
         patched.setattr(DatedTable, "finish_pending", crash)
         merge_source_corrections(table, corrections)
-    reopened = DatedTable.copy_of(landed(spark, []), table.folder)
+    reopened = DatedTable.latest(folder)
     assert_rows(reopened.read().select("transaction_id", "transaction_date", "amount"), MERGED)
 
 
+def test_a_copy_leaves_whatever_is_in_its_folder_alone(spark, folder):
+    unfinished = folder / "version=1"
+    for place in (folder, unfinished):
+        place.write_note("not ours")
+    assert DatedTable.copy_of(landed(spark, [transaction()]), folder).read().count() == 1
+    assert folder.holds("not ours") and unfinished.holds("not ours")
+
+
 def test_a_second_backfill_adds_nothing(spark, table):
     rows = [transaction(at(hour), hour, transaction_id=name) for hour, name in enumerate(["kept", "new", "new"])]
     messages = frame(spark, MESSAGE, [message(offset, row) for offset, row in enumerate(rows)])
@@ -63,10 +71,10 @@ def test_a_second_backfill_adds_nothing(spark, table):
 
 def test_compaction_leaves_few_files_of_bounded_size_and_is_stable(spark, folder):
     rows = [transaction(at(minutes=minute)) for minute in range(250)] + [transaction(at(days=1))] * 50
-    once, twice = DatedTable(folder / "once", rows_per_file=100), DatedTable(folder / "twice")
-    compact_landed_by_date(landed(spark, rows).repartition(8), once)
+    compact_landed_by_date(landed(spark, rows).repartition(8), folder, rows_per_file=100)
+    once = DatedTable.latest(folder)
     assert [len(files_of(once.folder, f"transaction_date=2024-03-0{day}")) for day in (1, 2)] == [3, 1]
-    report = compact_landed_by_date(once.read(), twice)
+    report = compact_landed_by_date(once.read(), folder)
     assert_rows(report.select("rows_before", "rows_after"), [(250, 250), (1, 1)])
 
 
