@@ -34,6 +34,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(work / "warehouse"),
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.stream.error.file={work}/derby.log",
             **_QUICK_SPARK,
