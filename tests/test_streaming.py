@@ -14,13 +14,14 @@ from ledgerloom.fraud.daily import DAILY_COUNT
 from ledgerloom.fraud.limits import FraudLimits
 from ledgerloom.plans.consumer import Consumer
 from ledgerloom.schema import ACCOUNT, ALERT_MARK, CUSTOMER, MESSAGE, SENDER
+from ledgerloom.session import cores
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.topics import ParquetTopic
 from ledgerloom.statements import statement
 from ledgerloom.streaming.activity import ClosingDailyActivity, DailyActivity
 from ledgerloom.streaming.dashboards import TopCustomers
 from ledgerloom.streaming.delivery import ChatService, LiveAlerts, post_json, run_live_alert_delivery
-from ledgerloom.streaming.detection import FraudAlerts, FraudStatus
+from ledgerloom.streaming.detection import FraudAlerts, FraudStatus, run_stream_fraud_status
 from ledgerloom.streaming.landing import DeduplicatedLanding, Landing
 from ledgerloom.streaming.replay import feed_in_order
 from ledgerloom.streaming.sessions import AccountSessions
@@ -133,6 +134,13 @@ def test_a_day_that_falls_back_under_the_limit_is_not_detected_again(folder, top
     assert_rows(job.result(), [("A", at().date(), 2, 12_000, at(1))])
 
 
+@pytest.mark.parametrize("count", [0, 6])
+def test_other_count_limits_give_the_same_detections_in_any_batches(spark, in_batches, count):
+    detections = run_stream_fraud_status(spark, in_batches, limits=FraudLimits(count=count))
+    with_that_limit = statement("stream_fraud_status").replace("daily_count > 1 ", f"daily_count > {count} ")
+    assert_rows(detections, rows_of(ask(in_batches, with_that_limit)))
+
+
 def test_a_batch_without_valid_messages_only_lets_marks_expire(spark, folder, topic):
     job = FraudAlerts(folder / "job", frame(spark, ALERT_MARK, [("expired", at(-48)), ("kept", at(-47))]))
     send(topic, "made-up junk", arrived=at())
@@ -193,6 +201,13 @@ def test_state_is_kept_off_the_heap_without_changing_the_session(spark, folder,
     assert spark.conf.getAll == settings
 
 
+def test_one_machine_keeps_a_state_partition_per_core_unless_told_otherwise(spark, folder, topic):
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    send(topic, transaction())
+    (query,) = DailyActivity(folder / "job").run(topic)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == cores(spark)
+
+
 def test_alerts_are_delivered_on_the_wall_clock_and_retried(folder, topic):
     outbox = Path(folder.path, "outbox")
 
