@@ -1,22 +1,26 @@
-"""Every job by name. A job is a function `run_<name>(spark, inputs, ...)` anywhere in the package."""
+"""Every job by name. A job is a function `run_<name>(spark, inputs, ...)` in one of the job packages."""
 
 import inspect
 from collections.abc import Callable
 from functools import cache
 from importlib import import_module
-from pkgutil import walk_packages
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame
 
-import ledgerloom
-
+_JOB_PACKAGES = ("fraud", "ingest", "insights", "models", "network", "plans", "streaming", "upkeep")
 _PREFIX = "run_"
 
 
 @cache
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs, module by module."""
-    modules = (import_module(found.name) for found in walk_packages(ledgerloom.__path__, "ledgerloom."))
+    packages = (import_module(f"ledgerloom.{name}") for name in _JOB_PACKAGES)
+    modules = (
+        import_module(f"{package.__name__}.{found.name}")
+        for package in packages
+        for found in iter_modules(package.__path__)
+    )
     return {
         name.removeprefix(_PREFIX): function
         for module in modules

@@ -32,7 +32,7 @@ _BATCH_BYTES_PER_CORE = 64 << 20
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. `settings` and the cluster's own configuration win over `SESSION_DEFAULTS`."""
     spark = SparkSession.builder.appName("ledgerloom").config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
-    _fill_in(spark, SESSION_DEFAULTS)
+    fill_in(spark, SESSION_DEFAULTS)
     return spark
 
 
@@ -48,7 +48,7 @@ def stream_defaults(spark: SparkSession) -> dict[str, str]:
 @contextmanager
 def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """For the length of a `with` block, apply those of `defaults` that nobody has set."""
-    filled = _fill_in(spark, defaults)
+    filled = fill_in(spark, defaults)
     try:
         yield
     finally:
@@ -83,7 +83,8 @@ def replay_batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.ledgerloom.replayBatchBytes", str(_BATCH_BYTES_PER_CORE * cores(spark))))
 
 
-def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+def fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those of `defaults` that nobody has set, and return their names."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from ledgerloom.session import is_local
 from ledgerloom.sources.files import Folder, OwnFolder
 
 _made: list[OwnFolder] = []
+_tables: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_root(spark: SparkSession) -> Folder:
@@ -42,7 +44,24 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a scratch table, which cuts the lineage and gives the planner a true size."""
     folder = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder.path, mode="append", partitionBy=list(partition_by) or None)
-    return folder.read(rows.schema)
+    table = folder.read(rows.schema)
+    _tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read again."""
+    for table in tables:
+        folder = _tables.pop(table)
+        _made.remove(folder)
+        folder.remove()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize `rows`, the next pass of an iteration, and release the `table` of the last one."""
+    following = materialize(rows)
+    release(table)
+    return following
 
 
 @contextmanager
