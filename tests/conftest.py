@@ -83,13 +83,20 @@ def folder(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_bank():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def table_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_bank():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def small_bank(table_folder):
+    return os.path.join(table_folder, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_bank(table_folder):
+    return os.path.join(table_folder, "sf0.1")
 
 
 @pytest.fixture(scope="session")
