@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.graph.edges import both_ways, contract, lot, named_groups
 from ledgerloom.operators.skew import lookup
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialize, release, supersede
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,8 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links)
     levels: list[DataFrame] = []
     while not levels or not links.isEmpty():
-        levels.append(materialize(_gather(links, len(levels))))
-        links = materialize(contract(links, levels[-1]).distinct())
+        levels.append(_gather(links, len(levels)))
+        links = supersede(links, contract(links, levels[-1]).distinct())
+    release(links)
     return named_groups(levels)
 
 
@@ -27,4 +28,4 @@ def _gather(links: DataFrame, level: int) -> DataFrame:
     neighbour = F.struct(lot("dst", level).alias("lot"), F.col("dst").alias("name"))
     picks = materialize(both_ways(links).groupBy(F.col("src").alias("node")).agg(F.min(neighbour).alias("pick")))
     followed = lookup(picks.withColumn("picked", F.col("pick.name")), picks.toDF("picked", "next_pick"), ["picked"])
-    return followed.select("node", F.least("pick", "next_pick")["name"].alias("group"))
+    return supersede(picks, followed.select("node", F.least("pick", "next_pick")["name"].alias("group")))

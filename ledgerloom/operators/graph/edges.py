@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.skew import SHARD, HotKeys, lookup, skew_sample
 from ledgerloom.session import SHARED_CODE, shuffle_partitions, with_defaults
-from ledgerloom.sources.scratch import cached, materialize
+from ledgerloom.sources.scratch import cached, materialize, release
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -43,13 +43,15 @@ def contract(links: DataFrame, groups: DataFrame) -> DataFrame:
 def named_groups(levels: list[DataFrame]) -> DataFrame:
     """Follow each node of the first level up through the (node, group) tables of successive contractions.
 
-    Its `group` becomes the smallest node that ends in the same place, and `size` the number of those.
+    Its `group` becomes the smallest node that ends in the same place, and `size` the number of those. The stored
+    `levels` are released.
     """
-    final = levels[-1]
+    members = levels[-1]
     for level in reversed(levels[:-1]):
-        above = final.select(F.col("node").alias("group"), F.col("group").alias("top"))
-        final = level.join(above, "group", "left").withColumn("group", F.coalesce("top", "group")).drop("top")
-    members = materialize(final.withColumnRenamed("group", "top"))
+        above, tops = members, members.select("node", "group").toDF("group", "top")
+        members = materialize(lookup(level, tops, ["group"]).withColumn("group", F.coalesce("top", "group")).drop("top"))
+        release(above, level)
+    members = members.withColumnRenamed("group", "top")
     names = materialize(members.groupBy("top").agg(F.min("node").alias("group"), F.count("*").alias("size")))
     return lookup(members, names, ["top"]).drop("top")
 
