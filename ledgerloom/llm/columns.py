@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.joins import fits_broadcast
 from ledgerloom.sources.scratch import materialize
 
-ROW = "row"
+OWN = "own_"
 
 _HEAVY_KEYS = 10_000
+_HEAVY_LOAD = 100
 
 
 def whole_text() -> Column:
@@ -55,23 +56,46 @@ def constant(values: list, data_type: str) -> Column:
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
-    """The `working` columns beside one struct, `ROW`, in which the caller's columns can clash with nothing."""
-    return rows.select(F.struct("*").alias(ROW), *(value.alias(name) for name, value in working.items()))
+    """The `working` columns after the caller's, whose names get the prefix `OWN` so that none can clash."""
+    return rows.select("*", *working.values()).toDF(*(OWN + name for name in rows.columns), *working)
 
 
 def unpacked(rows: DataFrame, *results: str) -> DataFrame:
-    """The caller's columns of `packed` rows and then `results`, which replace any of the same name."""
-    kept = [name for name in rows.schema[ROW].dataType.names if name.lower() not in results]
-    return rows.select(*(F.col(ROW)[name].alias(name) for name in kept), *results)
+    """The caller's columns of `packed` rows and the `results`, which replace any of the same name."""
+
+    def is_kept(name: str) -> bool:
+        return name.removeprefix(OWN).lower() not in results if name.startswith(OWN) else name in results
+
+    kept = rows.drop(*(name for name in rows.columns if not is_kept(name)))
+    return kept.toDF(*(name.removeprefix(OWN) for name in kept.columns))
 
 
 def join_evenly(rows: DataFrame, table: DataFrame, key: str, load: str, how: str = "inner") -> DataFrame:
     """An inner or left join to a stored `table` with one row per key, whose `load` says how common the key is.
 
-    The table is broadcast if its size allows. Otherwise only its 10,000 heaviest keys are, and the other rows are
-    shuffled: none of their keys can hold more than a ten-thousandth of the load.
+    The table is broadcast if its size allows. Otherwise only its heaviest keys are, 10,000 at most, and the other
+    rows are shuffled: none of their keys can hold more than a ten-thousandth of a large load.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    heavy = F.broadcast(materialize(table.orderBy(F.desc(load), key).limit(_HEAVY_KEYS)))
-    return rows.join(heavy, key).unionByName(rows.join(heavy, key, "left_anti").join(table, key, how))
+    return _around_heavy_keys(rows, table, key, load, lambda others: others.join(table, key, how))
+
+
+def with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The `packed` documents, left-joined to a stored table with a `count` of rows for each `document_key`.
+
+    Such a table grows with the corpus, so it is never broadcast whole. It is the side that is hashed, which spares
+    sorting the texts.
+    """
+    rows, hashed = packed(docs, key=document_key()), decisions.hint("shuffle_hash")
+    return _around_heavy_keys(rows, decisions, "key", "count", lambda others: others.join(hashed, "key", "left"))
+
+
+def _around_heavy_keys(
+    rows: DataFrame, table: DataFrame, key: str, load: str, join: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    heavy = table.where(F.col(load) >= _HEAVY_LOAD)
+    if heavy.isEmpty():
+        return join(rows)
+    heavy = F.broadcast(materialize(heavy.orderBy(F.desc(load), key).limit(_HEAVY_KEYS)))
+    return rows.join(heavy, key).unionByName(join(rows.join(heavy, key, "left_anti")))

@@ -9,7 +9,7 @@ A token that was found in one context is then marked wherever it stands.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.columns import ROW, document_key, join_evenly, packed, unpacked, whole_text
+from ledgerloom.llm.columns import OWN, document_key, join_evenly, packed, unpacked, whole_text, with_decisions
 from ledgerloom.llm.identifiers import LEARNED, may_have_mentions, mentions
 from ledgerloom.llm.spans import replaced
 from ledgerloom.sources.scratch import materialize, release, supersede
@@ -35,12 +35,13 @@ def redact(docs: DataFrame, **options) -> DataFrame:
     def tag(span: Column, _: Column) -> Column:
         return F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
 
-    row = F.col(ROW)
-    changed = row.withField("text", F.col("redacted"))
-    if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length("redacted").cast(docs.schema["n_chars"].dataType))
-    rows = _with_spans(docs, options).withColumn("redacted", replaced(F.make_valid_utf8(row.text), F.col("spans"), tag))
-    return unpacked(rows.withColumn(ROW, F.when(F.size("spans") > 0, changed).otherwise(row)))
+    text, n_chars, has_spans = OWN + "text", OWN + "n_chars", F.size("spans") > 0
+    redacted = replaced(F.make_valid_utf8(text), F.col("spans"), tag)
+    rows = _with_spans(docs, options).withColumn(text, F.when(has_spans, redacted).otherwise(F.col(text)))
+    if n_chars in rows.columns:
+        length = F.length(text).cast(rows.schema[n_chars].dataType)
+        rows = rows.withColumn(n_chars, F.when(has_spans, length).otherwise(F.col(n_chars)))
+    return unpacked(rows)
 
 
 def bootstrap(edges: DataFrame, min_confidence: float = 0.75, min_support: int = 3, generations: int = 3) -> DataFrame:
@@ -79,9 +80,9 @@ def bootstrap(edges: DataFrame, min_confidence: float = 0.75, min_support: int =
 
 def _with_spans(docs: DataFrame, options: dict) -> DataFrame:
     """The `packed` documents with `spans`. Texts are searched once, and only hashes of what is found are stored."""
+    searched, others = (docs.where(may_have_mentions(whole_text()) == answer) for answer in (True, False))
     stored = materialize(
-        docs.select(document_key().alias("key"), whole_text().alias("text"))
-        .where(may_have_mentions(F.col("text")))
+        searched.select(document_key().alias("key"), whole_text().alias("text"))
         .select("key", F.inline(mentions(F.col("text"))))
         .select("key", "start", "end", "kind", F.xxhash64("value").alias("instance"), _patterns().alias("patterns"))
     )
@@ -97,10 +98,10 @@ def _with_spans(docs: DataFrame, options: dict) -> DataFrame:
         stored.where(is_seed)
         .union(learned)
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind"))).alias("spans"), F.count("*").alias("uses"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind"))).alias("spans"), F.count("*").alias("count"))
     )
     release(stored, edges, found)
-    marked = join_evenly(packed(docs, key=document_key()), spans, "key", "uses", "left")
+    marked = with_decisions(searched, spans).unionByName(packed(others), allowMissingColumns=True)
     return marked.withColumn("spans", F.coalesce("spans", F.array()))
 
 

@@ -18,8 +18,9 @@ from xxhash import xxh64_intdigest
 
 from ledgerloom.llm.batches import bound_batches, per_batch
 from ledgerloom.llm.bit_slices import bits_of, close_pairs, words_of
-from ledgerloom.llm.columns import ROW, document_key, join_evenly, packed, unpacked, whole_text
+from ledgerloom.llm.columns import document_key, join_evenly, unpacked, whole_text, with_decisions
 from ledgerloom.operators.graph.components import connected_components
+from ledgerloom.operators.ranking import first_per_group
 from ledgerloom.sources.scratch import materialize, release
 
 _SEED = 42
@@ -54,11 +55,11 @@ def drop_near_duplicates(
     stays = (F.col("key") == F.col("leader.key")).alias("stays")
     surplus = materialize(grouped.groupBy("key", stays).count().where("NOT stays OR count > 1"))
     release(prints)
-    marked = join_evenly(packed(docs, key=document_key()), surplus, "key", "count", "left")
+    marked = with_decisions(docs, surplus)
     kept = unpacked(marked.where("stays IS NULL"))
     if surplus.where("stays").isEmpty():
         return kept
-    return kept.union(unpacked(marked.where("stays").groupBy("key").agg(F.min_by(ROW, F.to_json(ROW)).alias(ROW))))
+    return kept.union(unpacked(first_per_group(marked.where("stays"), ["key"], [F.to_json(F.struct("*"))])))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
