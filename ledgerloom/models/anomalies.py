@@ -1,15 +1,12 @@
 """How strange each account-day is for its account, learned without labels."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.fraud.evaluation import fraudulent
 from ledgerloom.functions.clock import floor_div, utc_date, utc_hour
 from ledgerloom.functions.money import is_credit, total
-from ledgerloom.models.habits import bit, bitmap, with_habits
+from ledgerloom.models.habits import habit_uses, with_habits
 from ledgerloom.schema import ACCOUNT_DAY, SENDER
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Inputs, Tables
@@ -20,9 +17,15 @@ _PRIOR_DAYS = 5
 _MEASURES = ("busyness", "spending")
 
 
-def _traits() -> list[dict[str, Column]]:
-    """The bitmaps of a row's device, place and quarter of the day."""
-    return [bitmap("device"), bitmap("place"), {"day_part": bit(floor_div(utc_hour(), 6))}]
+def _unique_traits(transactions: DataFrame) -> DataFrame:
+    """In how many of device, place and quarter of the day an account-day differs from all the account's others."""
+    rows = with_habits(transactions).withColumn("day_part", floor_div(utc_hour(), 6).cast("string"))
+    return (
+        habit_uses(rows, ["device", "place", "day_part"])
+        .where("first_day = last_day")
+        .groupBy(SENDER, F.col("first_day").alias("transaction_date"))
+        .agg(F.count_distinct("habit").alias("unique_traits"))
+    )
 
 
 def _mean_and_variance(name: str) -> Column:
@@ -40,29 +43,20 @@ def account_day_anomaly_scores(transactions: DataFrame) -> DataFrame:
     and the money spent add the standard deviations by which they lie above the account's mean, and the money also
     those by which it lies above the whole bank's. Every window runs over one row per day, so the calendar bounds it.
     """
-    words = {name: word for trait in _traits() for name, word in trait.items()}
     days = materialize(
-        with_habits(transactions)
-        .withColumns(words)
-        .groupBy(SENDER, utc_date().alias("transaction_date"))
+        transactions.groupBy(SENDER, utc_date().alias("transaction_date"))
         .agg(
             F.count("*").alias("transaction_count"),
             F.log(F.count("*")).alias("busyness"),
             F.log1p(total(F.when(is_credit(), 0).otherwise(F.abs("amount")))).alias("spending"),
-            *(F.bit_or(name).alias(name) for name in words),
         )
+        .join(_unique_traits(transactions), ACCOUNT_DAY, "left")
     )
     overall = days.agg(*map(_mean_and_variance, _MEASURES)).first()
 
     account = Window.partitionBy(SENDER)
-    earlier = account.orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, -1)
-    repeats = {f"{name}_again": F.col(name).bitwiseAND(F.zeroifnull(F.bit_or(name).over(earlier))) for name in words}
     active_days = F.count("*").over(account)
 
-    def surprise(trait: dict[str, Column]) -> Column:
-        is_unique = (F.col(name).bitwiseAND(F.bit_or(f"{name}_again").over(account)) != F.col(name) for name in trait)
-        return F.when(reduce(or_, is_unique), F.log(active_days)).otherwise(0.0)
-
     def excess(name: str) -> Column:
         mean, variance = overall[name]
         offset, weight = F.col(name) - mean, active_days - 1 + _PRIOR_DAYS
@@ -71,8 +65,8 @@ def account_day_anomaly_scores(transactions: DataFrame) -> DataFrame:
         return _deviations_above(offset, usual, square - usual * usual)
 
     bank_wide = _deviations_above(F.col("spending"), *map(F.lit, overall["spending"]))
-    score = sum([*map(surprise, _traits()), *map(excess, _MEASURES)], bank_wide)
-    return days.withColumns(repeats).select(*ACCOUNT_DAY, "transaction_count", score.alias("anomaly_score"))
+    score = sum(map(excess, _MEASURES), bank_wide + F.zeroifnull("unique_traits") * F.log(active_days))
+    return days.select(*ACCOUNT_DAY, "transaction_count", score.alias("anomaly_score"))
 
 
 def with_confirmed_fraud(days: DataFrame, transactions: DataFrame, verdicts: DataFrame) -> DataFrame:

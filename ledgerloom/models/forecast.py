@@ -2,8 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,18 +16,32 @@ FORECAST_CUTOFF = datetime(2024, 3, 11, tzinfo=UTC)
 _TYPE = "transaction_type"
 _WEEK = 168
 _RECENT_WEEKS, _PROFILE_WEEKS, _ECHO_MONTHS = 4, 26, 6
+# A count is in the profile for 26 weeks, and the profile in the echo for up to a year: not every month has a 31st.
+_MEMORY_WEEKS = _PROFILE_WEEKS + 53
+
+# Each signal's weight where there is nothing to learn from, and how firmly the fit is held to that.
+_PRIOR_WEIGHTS = {"last_week_count": 0.0, "recent": 0.0, "profile": 1.0, "monthly_echo": 0.0}
+_RIDGE = 50.0
 
 
 def _hourly_counts(transactions: DataFrame, cutoff: datetime) -> DataFrame:
-    """For each type seen before `cutoff`, every hour to the end of the forecast week; `hour` 0 is the cutoff."""
+    """For each type seen before `cutoff`, the hours to the end of the forecast week; `hour` 0 is the cutoff.
+
+    Long after a type was last seen its counts and signals are all zero, which adds nothing to the fit. Those weeks
+    are not made, so a stray date in another century costs little.
+    """
     hour = floor_div(micros_between(F.lit(cutoff), "timestamp"), micros(HOUR))
-    counts = transactions.groupBy(_TYPE, hour.alias("hour")).count()
-    first = F.greatest(F.min("hour"), F.lit(-2 * _PROFILE_WEEKS * _WEEK))
+    counts = materialize(transactions.groupBy(_TYPE, hour.alias("hour")).count())
+    week = F.col("week")
+    hours_of_week = F.sequence(F.greatest("first", week * _WEEK), (week + 1) * _WEEK - 1)
     grid = (
-        counts.groupBy(_TYPE)
-        .agg(first.alias("first"))
-        .where(F.col("first") < 0)
-        .select(_TYPE, F.explode(F.sequence("first", F.lit(_WEEK - 1))).alias("hour"))
+        counts.where(F.col("hour") < 0)
+        .groupBy(_TYPE, floor_div(F.col("hour"), _WEEK).alias("week"))
+        .agg(F.min("hour").alias("first"))
+        .withColumn("week", F.explode(F.array_append(F.sequence(week, F.least(week + _MEMORY_WEEKS, F.lit(0))), 0)))
+        .groupBy(_TYPE, "week")
+        .agg(F.min("first").alias("first"))
+        .select(_TYPE, F.explode(hours_of_week).alias("hour"))
     )
     start = F.timestamp_micros(F.unix_micros(F.lit(cutoff)) + F.col("hour") * micros(HOUR))
     return join_null_safe(grid, counts, [_TYPE, "hour"], "left").select(
@@ -57,14 +70,13 @@ def _with_signals(hours: DataFrame) -> DataFrame:
 
 
 def _blend(past: DataFrame) -> Column:
-    """The mix of the signals that fitted past hours best, or the plain profile while there are too few."""
-    signals = ["last_week_count", "recent", "profile", "monthly_echo"]
-    examples = past.where(F.col("weeks_known") >= _RECENT_WEEKS)
-    if examples.where(F.col("actual_count") > 0).count() < _WEEK:
-        return F.col("profile")
-    vectors = VectorAssembler(inputCols=signals, outputCol="features").transform(examples)
-    fitted = LinearRegression(labelCol="actual_count", fitIntercept=False, solver="normal").fit(vectors)
-    return sum(F.col(name) * float(weight) for name, weight in zip(signals, fitted.coefficients, strict=True))
+    """The mix of the signals that fits all past hours best, by a ridge regression that shrinks towards the profile."""
+    signals, prior = list(_PRIOR_WEIGHTS), np.array(list(_PRIOR_WEIGHTS.values()))
+    products = (F.col(one).cast("double") * F.col(other) for one in signals for other in (*signals, "actual_count"))
+    sums = past.where(F.col("weeks_known") >= _RECENT_WEEKS).agg(*(F.zeroifnull(F.sum(each)) for each in products))
+    moments = np.reshape(sums.first(), (len(signals), -1))
+    correction = np.linalg.lstsq(moments[:, :-1] + _RIDGE * np.eye(len(signals)), moments @ np.append(-prior, 1))[0]
+    return sum(F.col(name) * float(weight) for name, weight in zip(signals, prior + correction, strict=True))
 
 
 def hourly_flow_forecast(transactions: DataFrame, cutoff: datetime) -> DataFrame:

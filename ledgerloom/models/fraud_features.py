@@ -1,15 +1,11 @@
 """What the fraud models know about a transaction: the row itself, and how it departs from its sender's past."""
 
-from collections.abc import Callable
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import DAY, period_start, utc_date, utc_hour
 from ledgerloom.functions.money import is_credit
-from ledgerloom.models.habits import HABITS, bitmap, log_size, with_habits
+from ledgerloom.models.habits import HABITS, log_size, with_first_uses
 from ledgerloom.operators.skew import lookup
 from ledgerloom.schema import SENDER
 from ledgerloom.sources.scratch import materialize
@@ -20,40 +16,34 @@ _NIGHT_ENDS = 6
 _HALF_TRUST_ROWS = 10
 
 
-def _past() -> dict[str, tuple[Callable[[Column | str], Column], Column]]:
-    """Each column of a sender's past, with the aggregate that merges it and a single row's part in it."""
-    words = {f"past_{name}": (F.bit_or, word) for habit in HABITS for name, word in bitmap(habit).items()}
-    return {"past_rows": (F.sum, F.lit(1)), "past_size": (F.sum, log_size()), **words}
-
-
-def sender_pasts(transactions: DataFrame) -> DataFrame:
+def sender_pasts(rows: DataFrame) -> DataFrame:
     """A stored table of each sender's past before each `day` it was active on, and with a null day after the last.
 
-    A past is the number of rows, the sum of their sizes and the bitmaps of their habits. The window runs over
-    one row per day, so the calendar bounds it.
+    A past is the number of rows and the sum of their sizes. The window runs over one row per day, so the calendar
+    bounds it.
     """
-    past, by_day = _past(), Window.partitionBy(SENDER).orderBy("active_on")
+    by_day = Window.partitionBy(SENDER).orderBy("active_on")
     return materialize(
-        with_habits(transactions)
-        .withColumns({name: part for name, (_, part) in past.items()})
-        .groupBy(SENDER, utc_date().alias("active_on"))
-        .agg(*(merge(name).alias(name) for name, (merge, _) in past.items()))
+        rows.groupBy(SENDER, utc_date().alias("active_on"))
+        .agg(F.count("*").alias("past_rows"), F.sum(log_size()).alias("past_size"))
         .select(
             SENDER,
             F.lead("active_on").over(by_day).alias("day"),
-            *(merge(name).over(by_day).alias(name) for name, (merge, _) in past.items()),
+            *(F.sum(name).over(by_day).alias(name) for name in ("past_rows", "past_size")),
         )
     )
 
 
-def with_past_before_its_day(rows: DataFrame, pasts: DataFrame, sample: DataFrame) -> DataFrame:
-    """Add to some of the transactions behind `pasts` their sender's past; `sample` is a `skew_sample` of all."""
+def with_past_before_its_day(rows: DataFrame, pasts: DataFrame, uses: DataFrame, sample: DataFrame) -> DataFrame:
+    """Add to some of the rows behind `pasts` and `uses` what was known the day before. `sample` is one of all."""
     day = utc_date().alias("day")
-    return lookup(rows.select("*", day), pasts, [SENDER, "day"], sample=sample.select(SENDER, day))
+    described = lookup(rows.select("*", day), pasts, [SENDER, "day"], sample=sample.select(SENDER, day))
+    earlier_uses = {f"{habit}_since": F.nullif(f"{habit}_since", "day") for habit in HABITS}
+    return with_first_uses(described, uses, sample).withColumns(earlier_uses)
 
 
 def fraud_features() -> dict[str, Column]:
-    """The features of a row of `with_habits` that comes with its sender's past. None is ever null."""
+    """The features of a row of `with_habits` that comes with its sender's past and first uses. None is ever null."""
     past_rows = F.col("past_rows")
     trust = past_rows / (past_rows + _HALF_TRUST_ROWS)
     excess = F.zeroifnull(log_size() - F.col("past_size") / past_rows)
@@ -71,6 +61,6 @@ def fraud_features() -> dict[str, Column]:
         "is_purchase": F.col("product_name").isNotNull(),
     }
     for habit in HABITS:
-        is_new = (word.bitwiseAND(F.col(f"past_{name}")) != word for name, word in bitmap(habit).items())
-        features |= {f"no_{habit}": F.isnull(habit), f"new_{habit}": F.when(reduce(or_, is_new), trust).otherwise(0)}
+        is_new = F.isnotnull(habit) & F.isnull(f"{habit}_since")
+        features |= {f"no_{habit}": F.isnull(habit), f"new_{habit}": F.zeroifnull(F.when(is_new, trust))}
     return {name: feature.cast("double") for name, feature in features.items()}

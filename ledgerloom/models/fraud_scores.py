@@ -9,13 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerloom.ingest.parse import valid_transactions
 from ledgerloom.models.classifier import LogisticModel
 from ledgerloom.models.fraud_features import fraud_features, sender_pasts, with_past_before_its_day
-from ledgerloom.models.habits import HABITS, with_habits
+from ledgerloom.models.habits import HABITS, habit_uses, with_first_uses, with_habits
 from ledgerloom.operators.ranking import first_per_group
 from ledgerloom.operators.skew import lookup, skew_sample
 from ledgerloom.schema import POSITION, SENDER
 from ledgerloom.sources.batch_tables import AppendTable
 from ledgerloom.sources.files import Folder
-from ledgerloom.sources.scratch import folder_or_scratch
+from ledgerloom.sources.scratch import folder_or_scratch, materialize, release
 from ledgerloom.sources.stores import FolderStore
 from ledgerloom.sources.tables import Inputs, Tables
 from ledgerloom.sources.topics import Topic
@@ -28,40 +28,37 @@ STREAM_CUTOFF = datetime(2024, 3, 18, tzinfo=UTC)
 _ID = "transaction_id"
 _INPUTS = ["timestamp", SENDER, "amount", "transaction_type", "product_name", *HABITS]
 _LABEL = "confirmed_fraud"
-_PASTS = "sender_pasts"
+_PASTS, _USES = "sender_pasts", "habit_uses"
 
 
-def _once_per_id(transactions: DataFrame, *kept: str) -> DataFrame:
-    """The earliest row of each id; ties are settled by the other inputs, so the choice is repeatable."""
-    rows = with_habits(transactions).select(_ID, *_INPUTS, *kept)
-    return first_per_group(rows, [_ID], _INPUTS).drop("rank")
+def _history(transactions: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored tables of each id's earliest row, and of the `sender_pasts` and `habit_uses` that those rows make.
+
+    Ties are settled by the other inputs, so the choice is repeatable.
+    """
+    rows = materialize(first_per_group(with_habits(transactions).select(_ID, *_INPUTS), [_ID], _INPUTS).drop("rank"))
+    return rows, sender_pasts(rows), materialize(habit_uses(rows).drop("last_day"), partition_by=["habit"])
 
 
-def _fit(transactions: DataFrame, pasts: DataFrame, verdicts: DataFrame, cutoff: datetime) -> LogisticModel:
-    """Learn from the transactions whose verdict was in before `cutoff`."""
+def _fit(rows: DataFrame, pasts: DataFrame, uses: DataFrame, verdicts: DataFrame, cutoff: datetime) -> LogisticModel:
+    """Learn from the rows of a `_history` whose verdict was in before `cutoff`."""
     labels = verdicts.where(F.col(_LABEL).isNotNull() & (F.col("reviewed_at") < cutoff)).select(_ID, _LABEL)
-    labelled = _once_per_id(lookup(transactions, labels, [_ID], "inner"), _LABEL)
-    examples, features = with_past_before_its_day(labelled, pasts, skew_sample(transactions)), fraud_features()
+    examples = with_past_before_its_day(rows.join(labels, _ID), pasts, uses, skew_sample(rows))
+    features = fraud_features()
     return LogisticModel.fit(examples.withColumns(features), list(features), _LABEL)
 
 
-def _first_seen_from(transactions: DataFrame, cutoff: datetime) -> DataFrame:
-    """The transactions whose id doesn't occur before `cutoff`, each once. Of earlier rows only ids are shuffled."""
-    is_later = F.col("timestamp") >= cutoff
-    earlier_ids = transactions.where(~is_later).select(_ID).distinct()
-    return _once_per_id(transactions.where(is_later)).join(earlier_ids, _ID, "left_anti")
-
-
 def fraud_score_model(
     transactions: DataFrame, verdicts: DataFrame, cutoff: datetime
 ) -> tuple[LogisticModel, DataFrame]:
     """Learn from the verdicts given before `cutoff`; return the model and its scores from `cutoff` on.
 
-    A transaction is described by itself and its sender's earlier days, never by anything later.
+    Each id counts once, at its earliest. It is described by itself and its sender's earlier days, never by anything
+    later.
     """
-    pasts = sender_pasts(transactions)
-    model = _fit(transactions, pasts, verdicts, cutoff)
-    later = with_past_before_its_day(_first_seen_from(transactions, cutoff), pasts, skew_sample(transactions))
+    rows, pasts, uses = _history(transactions)
+    model = _fit(rows, pasts, uses, verdicts, cutoff)
+    later = with_past_before_its_day(rows.where(F.col("timestamp") >= cutoff), pasts, uses, skew_sample(rows))
     return model, later.withColumns(fraud_features()).select(_ID, "timestamp", model.probability().alias("fraud_score"))
 
 
@@ -83,18 +80,20 @@ class FraudScoring(StreamJob):
         """Learn from the verdicts given before `cutoff` and save the result, unless a model is saved already."""
         if LogisticModel.load(self.folder / "model"):
             return
-        pasts = sender_pasts(transactions)
+        rows, pasts, uses = _history(transactions)
         self._saved.replace(_PASTS, pasts.where(F.col("day").isNull()))
-        _fit(transactions, pasts, verdicts, cutoff).save(self.folder / "model")
+        self._saved.replace(_USES, uses)
+        _fit(rows, pasts, uses, verdicts, cutoff).save(self.folder / "model")
+        release(rows, pasts, uses)
 
     def writers(self, topic: Topic) -> list[DataStreamWriter]:
         model = LogisticModel.load(self.folder / "model")
         if model is None:
             raise RuntimeError("train a model before starting the stream")
-        pasts, features = self._saved.read(_PASTS), fraud_features()
+        pasts, uses, features = self._saved.read(_PASTS), self._saved.read(_USES), fraud_features()
 
         def score(batch: DataFrame, batch_id: int) -> None:
-            described = lookup(batch, pasts, [SENDER]).withColumns(features)
+            described = with_first_uses(lookup(batch, pasts, [SENDER]), uses, skew_sample(batch)).withColumns(features)
             self.scores.append(described.withColumn("fraud_score", model.probability()), batch_id)
 
         rows = with_habits(valid_transactions(topic.stream(), keep=POSITION))

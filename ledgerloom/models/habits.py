@@ -1,18 +1,16 @@
-"""What an account usually does, in a summary of fixed size.
+"""What an account usually does: the devices, places and receivers that it has used, and since when."""
 
-The devices, places and receivers that it has used are hashed into bitmaps. Such summaries merge with a bitwise
-or, so even the busiest account is summed up on the map side and joins as one short row. A collision now and then
-lets something new pass as familiar, which costs the models that read them next to nothing.
-"""
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.bands import folded
-from ledgerloom.schema import RECEIVER
+from ledgerloom.functions.clock import utc_date
+from ledgerloom.operators.skew import lookup
+from ledgerloom.schema import RECEIVER, SENDER
 
-# The number of 64-bit words in each habit's bitmap.
-HABITS = {"device": 1, "place": 2, "receiver": 4}
+HABITS = ("device", "place", "receiver")
 
 
 def log_size() -> Column:
@@ -20,21 +18,26 @@ def log_size() -> Column:
     return F.log1p(F.abs(F.col("amount").cast("double")))
 
 
-def bit(position: Column) -> Column:
-    """A 64-bit word with only that bit set, counting on past the end from the start."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
-
-
 def with_habits(transactions: DataFrame) -> DataFrame:
-    """Add the row's position in each habit's bitmap, under the habit's name. It is null for a missing value."""
+    """Add the row's value of each habit, under the habit's name. It is null for a missing value."""
     values = {"device": folded("device_type"), "place": folded("location"), "receiver": F.col(RECEIVER)}
-    positions = {
-        habit: F.when(F.isnotnull(habit), F.pmod(F.xxhash64(habit), F.lit(64 * HABITS[habit]))) for habit in HABITS
-    }
-    return transactions.withColumns(values).withColumns(positions)
-
-
-def bitmap(habit: str) -> dict[str, Column]:
-    """The words `<habit>_0`, `<habit>_1`, ... of the bitmap that holds just this row of `with_habits`."""
-    own_word, own_bit = F.shiftright(habit, 6), bit(F.col(habit))
-    return {f"{habit}_{word}": F.when(own_word == word, own_bit).otherwise(0) for word in range(HABITS[habit])}
+    return transactions.withColumns(values)
+
+
+def habit_uses(rows: DataFrame, habits: Sequence[str] = HABITS) -> DataFrame:
+    """For each sender, `habit` and `value` among rows of `with_habits`, the `first_day` and `last_day` of its use."""
+    return (
+        rows.withColumn("day", utc_date())
+        .unpivot([SENDER, "day"], list(habits), "habit", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy(SENDER, "habit", "value")
+        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    )
+
+
+def with_first_uses(rows: DataFrame, uses: DataFrame, sample: DataFrame) -> DataFrame:
+    """Add each `<habit>_since` from stored `habit_uses`, null for a value that they lack. `sample` stands for `rows`."""
+    for habit in HABITS:
+        since = uses.where(F.col("habit") == habit).select(SENDER, "value", "first_day")
+        rows = lookup(rows, since.toDF(SENDER, habit, f"{habit}_since"), [SENDER, habit], sample=sample)
+    return rows

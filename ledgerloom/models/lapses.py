@@ -2,19 +2,19 @@
 
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.fraud.daily import DAILY_COUNT, daily_totals
 from ledgerloom.insights.owners import owned
 from ledgerloom.models.classifier import LogisticModel
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialize, supersede
 from ledgerloom.sources.tables import Inputs, Tables
 
 LAPSE_CUTOFF = datetime(2024, 2, 17, tzinfo=UTC)
 
-# Training asks the same question as of earlier days: the latest whose outcome is known, and these before it.
-_EARLIER_BY_DAYS = (0, 15, 30)
+# Training asks the same question as of earlier days: the latest whose outcome is known, and back from there.
+_SNAPSHOT_EVERY_DAYS = 15
 
 
 def customer_lapse_model(
@@ -22,18 +22,31 @@ def customer_lapse_model(
 ) -> DataFrame:
     """For each customer active in the `lookback_days` before `cutoff`, the chance of a silent horizon.
 
-    `lapsed` is what then happened; nothing from `cutoff` on enters `lapse_probability`.
+    `lapsed` is what then happened; nothing from `cutoff` on enters `lapse_probability`. The snapshots for training
+    step back through the whole history, to the first whose lookback takes in its earliest day.
     """
-    as_of_days = [cutoff, *(cutoff - timedelta(days=horizon_days + extra) for extra in _EARLIER_BY_DAYS)]
-    age, rows = F.col("age"), F.col("rows")
-    is_past = age > 0
-    snapshots = materialize(
+    days = materialize(
         owned(daily_totals(transactions), accounts)
         .groupBy("customer_id", "transaction_date")
         .agg(F.sum(DAILY_COUNT).alias("rows"))
-        .withColumn("as_of", F.explode(F.lit(as_of_days)))
-        .withColumn("age", F.date_diff("as_of", "transaction_date"))
-        .where(age.between(1 - horizon_days, lookback_days))
+    )
+    latest = F.lit(cutoff - timedelta(days=horizon_days))
+
+    def steps_back_to(day: Column) -> Column:
+        return F.greatest(F.ceil(F.date_diff(latest, day) / _SNAPSHOT_EVERY_DAYS).cast("int"), F.lit(0))
+
+    def snapshot_day(steps: Column) -> Column:
+        return F.date_sub(latest, steps * _SNAPSHOT_EVERY_DAYS)
+
+    day, age, rows = F.col("transaction_date"), F.col("age"), F.col("rows")
+    in_reach = F.sequence(steps_back_to(day + lookback_days), steps_back_to(day - horizon_days))
+    earliest = days.agg(snapshot_day(steps_back_to(F.min(day) + lookback_days))).scalar()
+    is_past = age > 0
+    snapshots = supersede(
+        days,
+        days.withColumn("as_of", F.explode(F.array_append(F.transform(in_reach, snapshot_day), cutoff)))
+        .withColumn("age", F.date_diff("as_of", day))
+        .where(age.between(1 - horizon_days, lookback_days) & (F.col("as_of") >= earliest))
         .groupBy("customer_id", "as_of")
         .agg(
             F.sum(F.when(is_past, rows)).alias("recent_transactions"),
@@ -43,7 +56,7 @@ def customer_lapse_model(
             F.count_if(is_past).alias("active_days"),
             F.count_if(age.between(1, lookback_days // 2)).alias("later_active_days"),
         )
-        .where(F.col("active_days") > 0)
+        .where(F.col("active_days") > 0),
     )
     usual_rate = F.col("active_days") / (lookback_days + 1 - F.col("idle_days"))
     features = {
