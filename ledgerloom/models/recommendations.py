@@ -42,7 +42,7 @@ def product_recommendations(transactions: DataFrame, size: int = 5) -> DataFrame
     """For each buying account, the `size` best scored products that others have bought and it has not.
 
     This is an item-to-item model: a product's score is its share of all sales plus the lift from each product
-    that the account has bought. The whole catalogue is scored for every account.
+    that the account has bought. Only the products that it lifts and the bestsellers need a score.
     """
     entries = materialize(baskets(transactions))
     best = best_new_items(entries, materialize(_item_weights(entries)), size)

@@ -1,51 +1,47 @@
-"""Exact matrix products over distinct (basket, item) rows, the entries of an incidence matrix X.
+"""Exact sparse matrix products over distinct (basket, item) rows, the entries of an incidence matrix X.
 
-Spark cuts X into blocks of baskets and tiles of items, each task multiplies one piece with NumPy, and Spark
-combines the pieces. A basket is never expanded into its pairs, and no basket or item is left out.
+The work follows the pairs of items that do occur together, whatever the size of the catalogue. No basket or item
+is left out.
 """
 
-import math
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.history import History
+from ledgerloom.operators.joins import fits_broadcast
 from ledgerloom.operators.ranking import first_per_group
-from ledgerloom.session import cores
-
-_ENTRIES_PER_BLOCK = 2_000_000
-_CELLS_PER_MATRIX = 4_000_000
-
+from ledgerloom.operators.skew import lookup, skew_sample
+from ledgerloom.session import shuffle_partitions
+from ledgerloom.sources.scratch import materialize
 
-def shared_baskets(entries: DataFrame, tile_items: int = 2_000) -> DataFrame:
-    """Each ordered pair (item, other) with the number of `shared` baskets: XᵀX. `entries` should be stored."""
-    size, items = entries.agg(F.count("*"), F.approx_count_distinct("item")).first()
-    tiles = max(1, math.ceil(items / tile_items))
-    blocks = math.ceil(max(size / tiles / _ENTRIES_PER_BLOCK, cores(entries.sparkSession) / tiles**2))
-    strips = _strip_reader()
 
-    def multiply(block: pa.Table) -> pa.Table:
-        baskets, held = (block[name].combine_chunks().dictionary_encode() for name in ("basket", "item"))
-        tile = np.empty(len(held.dictionary), np.int64)
-        tile[held.indices] = block["tile"].to_numpy()
-        one_tile, other_tile = block["tile"][0].as_py(), block["partner"][0].as_py()
-        left, right = np.flatnonzero(tile == one_tile), np.flatnonzero(tile == other_tile)
-        shared = sum((strip.T @ strip).astype(np.int64) for _, strip in strips(baskets, held))[np.ix_(left, right)]
-        first, second = np.nonzero(np.triu(shared, 1) if one_tile == other_tile else shared)
-        item, other = held.dictionary.take(left[first]), held.dictionary.take(right[second])
-        return pa.table({"item": item, "other": other, "shared": shared[first, second]})
+def shared_baskets(entries: DataFrame, block_items: int = 256) -> DataFrame:
+    """Each ordered pair (item, other) with the number of `shared` baskets: XᵀX. `entries` should be stored.
 
-    item_type = dict(entries.dtypes)["item"]
-    paired = entries.select("basket", "item", _one_of(tiles, "item").alias("tile"), _each_of(tiles).alias("partner"))
-    tile_pair = F.least("tile", "partner") * tiles + F.greatest("tile", "partner")
+    A large basket is cut into blocks of about `block_items`, and its pairs of blocks go to different tasks. Pairs of
+    items are counted where they arise, so only counts are shuffled.
+    """
+    large = materialize(entries.groupBy("basket").count().where(F.col("count") > block_items))
+    last_block = F.zeroifnull(F.floor(F.col("count") / block_items))
+    is_lower, is_higher = F.col("block") <= F.col("partner"), F.col("block") > F.col("partner")
+    block_pairs = (
+        lookup(entries, large, ["basket"])
+        .withColumn("block", F.pmod(F.xxhash64("item"), last_block + 1))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), last_block)))
+        .withColumn("blocks", F.struct(F.least("block", "partner"), F.greatest("block", "partner")))
+        .repartition(shuffle_partitions(entries.sparkSession), "basket", "blocks")
+        .groupBy("basket", "blocks", (F.col("block") == F.col("partner")).alias("is_one_block"))
+        .agg(
+            F.collect_list(F.when(is_lower, F.col("item"))).alias("items"),
+            F.collect_list(F.when(is_higher, F.col("item"))).alias("others"),
+        )
+    )
+    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
     pairs = (
-        _by_piece(paired, tile_pair * blocks + _one_of(blocks, "basket"), tiles**2 * blocks)
-        .applyInArrow(multiply, f"item {item_type}, other {item_type}, shared long")
+        block_pairs.select("*", F.posexplode("items").alias("place", "item"))
+        .withColumn("other", F.explode(F.when(F.col("is_one_block"), later_items).otherwise(F.col("others"))))
         .groupBy(F.least("item", "other").alias("low"), F.greatest("item", "other").alias("high"))
-        .agg(F.sum("shared").alias("shared"))
+        .agg(F.count("*").alias("shared"))
     )
     return pairs.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("item", "other"), "shared")
 
@@ -56,73 +52,32 @@ def best_new_items(entries: DataFrame, weights: DataFrame, size: int) -> DataFra
     `weights` holds (item, other, weight) rows: what having `item` adds to the score of `other`. Every item needs a
     row with itself, which gives the score that it starts from. Both tables should be stored.
     """
-    entry_count = entries.count()
-    weight_count, items = weights.agg(F.count("*"), F.count_if(F.col("item") == F.col("other"))).first()
-    blocks, tiles = entry_count // _ENTRIES_PER_BLOCK + 1, items**2 // _CELLS_PER_MATRIX + 1
-    while blocks * tiles < cores(entries.sparkSession):
-        blocks, tiles = (2 * blocks, tiles) if entry_count / blocks > weight_count / tiles else (blocks, 2 * tiles)
-    strips = _strip_reader()
-    # Far below any real score, but finite: zero times infinity is no number.
-    barred = -1e30
-
-    def score(block: pa.Table, tile: pa.Table) -> pa.Table:
-        baskets, held = (block[name].combine_chunks().dictionary_encode() for name in ("basket", "item"))
-        offered = tile["other"].combine_chunks().dictionary_encode()
-        target, weight = offered.indices.to_numpy(), tile["weight"].to_numpy()
-        is_own = pc.equal(tile["item"], tile["other"]).to_numpy()
-        start = np.bincount(target[is_own], weight[is_own], len(offered.dictionary))
-        # A spare last row takes the weights of the items that no basket of this block holds.
-        matrix = np.zeros((len(held.dictionary) + 1, len(start)))
-        source = pc.index_in(tile["item"], held.dictionary).fill_null(-1).to_numpy()
-        matrix[source, target] = np.where(is_own, barred, weight)
-
-        kept = min(size, len(start))
-        picks, scores = np.zeros((len(baskets.dictionary), kept), int), np.zeros((len(baskets.dictionary), kept))
-        for rows, strip in strips(baskets, held):
-            all_scores = strip @ matrix[:-1] + start
-            picks[rows] = np.argpartition(-all_scores, kept - 1)[:, :kept]
-            scores[rows] = np.take_along_axis(all_scores, picks[rows], axis=1)
-        row, place = np.nonzero(scores > barred / 2)
-        basket, item = baskets.dictionary.take(row), offered.dictionary.take(picks[row, place])
-        return pa.table({"basket": basket, "item": item, "score": scores[row, place]})
-
-    by_block = entries.select("*", _one_of(blocks, "basket").alias("block"), _each_of(tiles).alias("tile"))
-    by_tile = weights.select("*", _each_of(blocks).alias("block"), _one_of(tiles, "other").alias("tile"))
-    numbering = F.col("tile") * blocks + F.col("block"), tiles * blocks
-    pieces = _by_piece(by_block, *numbering).cogroup(_by_piece(by_tile, *numbering))
-    types = dict(entries.dtypes)
-    best_of_tiles = pieces.applyInArrow(score, f"basket {types['basket']}, item {types['item']}, score double")
-    return first_per_group(best_of_tiles, ["basket"], [F.desc("score"), "item"], size)
-
+    return first_per_group(contenders(entries, weights, size), ["basket"], [F.desc("score"), "item"], size)
 
-def _by_piece(rows: DataFrame, piece: Column, pieces: int) -> GroupedData:
-    """One task for each numbered piece; hashing so few groups would leave some tasks with several and others idle."""
-    return rows.withColumn("piece", piece).repartitionById(pieces, "piece").groupBy("piece")
 
+def contenders(entries: DataFrame, weights: DataFrame, size: int) -> DataFrame:
+    """The scored items among which each basket's `best_new_items` must be.
 
-def _one_of(count: int, name: str) -> Column:
-    return F.pmod(F.xxhash64(name), F.lit(count)).cast("int")
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
-def _strip_reader() -> Callable[[pa.DictionaryArray, pa.DictionaryArray], Iterator[tuple[slice, np.ndarray]]]:
-    """A function that yields a block's rows of X in dense strips of bounded size.
-
-    As a closure it travels with the task, so executors don't need this package.
+    They are those that its items have weights for, and the best starters: `size` of them, and one more for each that
+    the basket may hold already or may have lowered.
     """
-
-    def strips(baskets: pa.DictionaryArray, items: pa.DictionaryArray) -> Iterator[tuple[slice, np.ndarray]]:
-        by_row = np.argsort(baskets.indices)
-        row, column = baskets.indices.to_numpy()[by_row], items.indices.to_numpy()[by_row]
-        height, width = len(baskets.dictionary), len(items.dictionary)
-        step = _CELLS_PER_MATRIX // (width + 1) + 1
-        for top in range(0, height, step):
-            first, end = np.searchsorted(row, [top, top + step])
-            strip = np.zeros((min(step, height - top), width), np.float32)
-            strip[row[first:end] - top, column[first:end]] = 1
-            yield slice(top, top + step), strip
-
-    return strips
+    is_own = F.col("item") == F.col("other")
+    starts = weights.where(is_own).select("other", F.col("weight").alias("start"), (-F.col("weight")).alias("lag"))
+    ranked = History.of(starts.withColumn("all", F.isnull("other")), ["all"], ["lag", "other"])
+    starts = materialize(ranked.running_sum(place=F.lit(1)).rows.select("place", "other", "start"))
+    offers = materialize(lookup(weights, starts, ["other"]).drop("place").withColumn("is_held", is_own))
+    displaced = materialize(weights.where(is_own | (F.col("weight") < 0)).groupBy("item").count())
+    depths = materialize(lookup(entries, displaced, ["item"]).groupBy("basket").agg(F.sum("count").alias("depth")))
+    places = depths.select("basket", F.explode(F.sequence(F.lit(1), F.col("depth") + size)).alias("place"))
+    sample, from_starts = skew_sample(entries), lookup(places, starts, ["place"], "inner").drop("place")
+    if fits_broadcast(offers):
+        # With a basket's entries in one task, its offers add up before they are shuffled.
+        entries = entries.repartition(shuffle_partitions(entries.sparkSession), "basket")
+    return (
+        lookup(entries, offers, ["item"], "inner", sample)
+        .unionByName(from_starts, allowMissingColumns=True)
+        .groupBy("basket", F.col("other").alias("item"))
+        .agg((F.max("start") + F.zeroifnull(F.sum("weight"))).alias("score"), F.count_if("is_held").alias("held"))
+        .where("held = 0")
+        .drop("held")
+    )
