@@ -1,8 +1,9 @@
 """How money moves between accounts: net flows, quick pass-throughs and circles."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import HOUR, micros, period, shifted
@@ -10,7 +11,8 @@ from ledgerloom.functions.money import or_zero, total
 from ledgerloom.network.transfers import LARGE_TRANSFER, transfers
 from ledgerloom.operators.graph.cycles import three_cycles
 from ledgerloom.operators.history import History, totals_as_of
-from ledgerloom.operators.skew import skew_sample
+from ledgerloom.operators.ranking import first_per_group
+from ledgerloom.operators.skew import lookup, skew_sample
 from ledgerloom.schema import MONEY_TOTAL, RECEIVER, SENDER
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Inputs, Tables
@@ -71,48 +73,66 @@ def transfer_round_trips(
 ) -> DataFrame:
     """The triples of accounts through which a large sum came back to its sender `within` the given time.
 
-    Such a trip fits in two neighbouring periods of that length, so cycles are sought in each such frame
-    alone. A cycle's transfers are then swept in time order, never combined: the latest first leg is carried
-    to the second legs, and from those to the third. The same sweep backwards in time finds the earliest start.
+    Each transfer on a cycle's lightest edge is tried as the first, second and third of a trip. The best transfers
+    to go with it on the other two edges are found by sweeps in time order, so a busy edge is sorted once, however
+    many cycles it lies on.
     """
-    own_period = period("timestamp", within)
-    moves = materialize(
-        transfers(transactions)
-        .where(F.col("amount") >= min_amount)
-        .select(F.explode(F.array(own_period - 1, own_period)), SENDER, RECEIVER, F.unix_micros("timestamp"))
-        .toDF("frame", "src", "dst", "micros")
-        .distinct()
-    )
-    triple = ["account_a", "account_b", "account_c"]
-    rotations = F.stack(F.lit(3), *"abc", *"bca", *"cab").alias(*triple)
-    legs = F.array([F.struct(F.col(triple[n]).alias("src"), F.col(triple[n - 2]).alias("dst")) for n in range(3)])
-    time, legs_left = F.col("time"), F.col("legs_left")
-    forwards = F.lit(True), F.col("micros"), 2 - F.col("leg")
-    backwards = F.lit(False), -F.col("micros"), F.col("leg")
-    timeline = materialize(
-        three_cycles(moves.drop("micros").distinct(), "frame")
-        .select("frame", rotations)
-        .select("*", F.posexplode(legs).alias("leg", "ends"))
-        .select("frame", *triple, "leg", "ends.*")
-        .join(moves, ["frame", "src", "dst"])
-        .select(*triple, F.stack(F.lit(2), *forwards, *backwards).alias("forwards", "time", "legs_left"))
-    )
-    # Within one instant later legs sort first, so they don't see the earlier legs of that instant.
-    swept = (
-        History.of(timeline, [*triple, "forwards"], ["time", "legs_left"])
-        .running_max(left_at=F.when(legs_left == 2, time))
-        .running_max(relayed_from=F.when(legs_left == 1, F.col("left_at")))
-    )
-    return (
-        swept.rows.where((legs_left == 0) & (time - F.col("relayed_from") <= micros(within)))
-        .groupBy(triple)
-        .agg(
-            F.timestamp_micros(F.min(F.when(~F.col("forwards"), -time))).alias("first_started_at"),
-            F.timestamp_micros(F.max(F.when(F.col("forwards"), time))).alias("last_closed_at"),
-        )
+    large = transfers(transactions).where(F.col("amount") >= min_amount)
+    pivots, moves = _cycle_transfers(large.withColumnsRenamed({SENDER: "src", RECEIVER: "dst"}), within)
+    at, span, turn = F.col("at"), micros(within), F.col("turn")
+
+    def by_turn(*choices: Column | str) -> Column:
+        return F.element_at(F.array(*choices), turn)
+
+    # The pivot goes from a to b, `onward` from b to c and `homeward` from c to a.
+    onward, homeward = F.col("onward"), F.col("homeward")
+    trips = pivots.withColumn("turn", F.explode(F.lit([1, 2, 3])))
+    trips = _with_nearest(trips, moves, "onward", "bc", not_before=by_turn(at + 1, at + 1, at - span))
+    trips = _with_nearest(trips, moves, "homeward", "ca", not_after=by_turn(at + span, at - 1, at - 1))
+    trips = trips.where(F.when(turn == 2, onward - homeward <= span).otherwise(onward < homeward))
+    # A pivot in the middle has met its closest neighbours. Each can give way to one as far off as the other allows.
+    trips = _with_nearest(trips, moves, "earliest", "ca", not_before=onward - span)
+    trips = _with_nearest(trips, moves, "latest", "bc", not_after=homeward + span)
+    triple = {"account_a": by_turn(*"acb"), "account_b": by_turn(*"bac"), "account_c": by_turn(*"cba")}
+    return trips.groupBy(*(account.alias(name) for name, account in triple.items())).agg(
+        F.timestamp_micros(F.min(by_turn(at, "earliest", onward))).alias("first_started_at"),
+        F.timestamp_micros(F.max(by_turn(homeward, "latest", at))).alias("last_closed_at"),
     )
 
 
+def _cycle_transfers(moves: DataFrame, within: timedelta) -> tuple[DataFrame, DataFrame]:
+    """The cycles a, b, c with each time `at` which their lightest edge, a to b, is used; and all moves on any cycle.
+
+    A trip fits in two neighbouring periods of length `within`, so cycles are sought in each such frame alone.
+    """
+    own_period, edge = period("timestamp", within), ["frame", "src", "dst"]
+    frames = F.explode(F.array(own_period - 1, own_period)).alias("frame")
+    framed = materialize(moves.select(frames, "src", "dst", F.unix_micros("timestamp").alias("at")).distinct())
+    edges = materialize(framed.groupBy(edge).count())
+    rotations = F.stack(F.lit(3), *"abc", *"bca", *"cab").alias("src", "dst", "c")
+    legs = materialize(three_cycles(edges, "frame").select("frame", F.array(*"abc").alias("cycle"), rotations))
+    lightest = materialize(first_per_group(lookup(legs, edges, edge), ["frame", "cycle"], ["count", "src"]))
+    pivots = lookup(framed, lightest, edge, "inner").select("src", "dst", "c", "at").toDF("a", "b", "c", "at")
+    on_cycles = lookup(framed, legs.select(edge).distinct(), edge, "left_semi").drop("frame")
+    return pivots.distinct(), materialize(on_cycles.distinct())
+
+
+def _with_nearest(
+    trips: DataFrame,
+    moves: DataFrame,
+    name: str,
+    ends: Sequence[str],
+    not_before: Column | None = None,
+    not_after: Column | None = None,
+) -> DataFrame:
+    """Add the time of the first move `not_before` an instant, or the last `not_after` it, between two accounts."""
+    sign, limit = (1, not_after) if not_before is None else (-1, not_before)
+    probes = trips.select(*ends, sign * limit, F.struct("*")).toDF("src", "dst", "time", "trip")
+    events = probes.unionByName(moves.select("src", "dst", (sign * F.col("at")).alias("time")), True)
+    swept = History.of(events, ["src", "dst"], ["time"]).running_max(found=F.when(F.isnull("trip"), F.col("time")))
+    return materialize(swept.rows.where("trip IS NOT NULL").select("trip.*", (sign * F.col("found")).alias(name)))
+
+
 def run_counterparty_net_flows(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Net the transfers between each pair of accounts."""
     return counterparty_net_flows(Tables(spark, inputs).transactions)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.graph.edges import both_ways, contract, lot, named_groups, with_both_ends
-from ledgerloom.operators.skew import lookup
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.operators.skew import lookup, skew_sample
+from ledgerloom.sources.scratch import materialize, release, supersede
 
 
 def modular_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
@@ -23,13 +23,15 @@ def modular_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
     while True:
         edges = both_ways(links)
         paired = materialize(_pair_up(edges, nodes, ends, len(levels)))
-        groups = materialize(_move_to_best(edges, paired, ends, len(levels)))
-        links = materialize(contract(links, groups).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        nodes = materialize(groups.groupBy(F.col("group").alias("node")).agg(F.sum("degree").alias("degree")))
+        groups = _move_to_best(edges, paired, ends, len(levels))
+        links = supersede(links, contract(links, groups).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        nodes = supersede(nodes, groups.groupBy(F.col("group").alias("node")).agg(F.sum("degree").alias("degree")))
+        release(paired)
         previous, reached = reached, _modularity(links, nodes, ends)
         if reached > previous:
             levels.append(groups)
         if reached - previous < min_gain:
+            release(links, nodes)
             return named_groups(levels)
 
 
@@ -54,22 +56,22 @@ def _pair_up(edges: DataFrame, nodes: DataFrame, ends: int, level: int) -> DataF
 
 
 def _move_to_best(edges: DataFrame, groups: DataFrame, ends: int, level: int) -> DataFrame:
-    """Each node picks the best of its own group and its neighbours' groups."""
-    volumes = groups.groupBy("group").agg(F.sum("degree").alias("volume"))
-    ties = (
+    """Each node picks the best of its own group and its neighbours' groups. The result is stored."""
+    volumes = materialize(groups.groupBy("group").agg(F.sum("degree").alias("volume")))
+    ties = materialize(
         lookup(edges, groups.withColumnRenamed("node", "dst"), ["dst"], "inner")
         .select("src", "group", "weight")
         .union(groups.select("node", "group", F.lit(0)))
         .groupBy("src", "group")
         .agg(F.sum("weight").alias("weight"))
     )
+    options = lookup(ties, volumes, ["group"])
+    options = lookup(options, groups.toDF("src", "degree", "own"), ["src"], sample=skew_sample(ties))
     without_node = F.col("volume") - F.when(F.col("group") == F.col("own"), F.col("degree")).otherwise(0)
-    return (
-        ties.join(volumes, "group")
-        .join(groups.toDF("src", "degree", "own"), "src")
-        .groupBy(F.col("src").alias("node"), "degree")
-        .agg(_best_offer("group", without_node, ends, level)["target"].alias("group"))
-    )
+    best = _best_offer("group", without_node, ends, level)["target"].alias("group")
+    moved = materialize(options.groupBy(F.col("src").alias("node"), "degree").agg(best))
+    release(volumes, ties)
+    return moved
 
 
 def _modularity(links: DataFrame, nodes: DataFrame, ends: int) -> float:

@@ -1,55 +1,88 @@
 """Shortest distances from a set of nodes."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.graph.edges import both_ways, resident
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.operators.ranking import first_per_group
+from ledgerloom.operators.skew import lookup
+from ledgerloom.sources.scratch import materialize, release, supersede
 
 # Most networks are crossed in fewer passes than this; only deeper ones pay for shortcuts.
 _PASSES_WITHOUT_SHORTCUTS = 8
+_CHANGES_PER_MERGE = 16
 
 
 def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     """Each `node` that undirected links join to one of the distinct `origins`, with `hops` and `origin`.
 
-    Ties go to the smallest origin. In each pass the nodes whose answer improved offer it to their
-    neighbours. Along chains the offers also take shortcuts that double in length with every pass.
+    Ties go to the smallest origin. In each pass the nodes whose answer improved offer it to their neighbours, and
+    only the improvements are stored. Along chains the offers also take shortcuts that double in length with every pass.
     """
     edges = materialize(both_ways(links).withColumn("length", F.lit(1)))
-    best = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"), F.lit(True).alias("fresh"))
+    changes = [materialize(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))]
     shortcuts: list[DataFrame] = []
     with resident(edges) as follow:
         for passes in count(1):
-            fresh = best.where("fresh").withColumnRenamed("node", "src")
-            answers = best.withColumn("fresh", F.lit(False))
-            for offers in (follow(fresh), *(jumps.join(fresh, "src") for jumps in shortcuts)):
-                answers = answers.union(offers.select("dst", F.col("hops") + F.col("length"), "origin", "fresh"))
-            lowest = answers.groupBy("node").agg(F.min(F.struct("hops", "origin", "fresh")).alias("answer"))
-            best = materialize(lowest.select("node", "answer.*"))
-            if best.where("fresh").isEmpty():
-                return best.drop("fresh")
-            if passes >= _PASSES_WITHOUT_SHORTCUTS and not (shortcuts and shortcuts[-1].isEmpty()):
-                shortcuts.append(materialize(_doubled(shortcuts[-1] if shortcuts else _chain_steps(edges))))
-
-
-def _chain_steps(edges: DataFrame) -> DataFrame:
-    """Each edge as a jump: it leaves `src` by `via`, and can go `onward` if `dst` has just one other link."""
-    corridors = materialize(
-        edges.groupBy("dst").agg(F.min("src").alias("one"), F.max("src").alias("other"), F.count("*").alias("links"))
-        .where(F.col("links") == 2)
-    )
-    onward = F.when(F.col("src") == F.col("one"), F.col("other")).otherwise(F.col("one"))
-    return edges.join(corridors, "dst", "left").select(
-        "src", F.col("dst").alias("via"), "dst", onward.alias("onward"), "length"
+            fresh = changes[-1].withColumnRenamed("node", "src")
+            steps = (follow(fresh), *(jumps.join(fresh, "src") for jumps in shortcuts))
+            reached = (step.select("dst", F.col("hops") + F.col("length"), "origin") for step in steps)
+            offers = materialize(_lowest(reduce(DataFrame.union, reached).toDF("node", "hops", "origin")))
+            changes.append(supersede(offers, _improvements(offers, reduce(DataFrame.union, changes))))
+            is_settled = changes[-1].isEmpty()
+            if is_settled or len(changes) == _CHANGES_PER_MERGE:
+                *earlier, latest = changes
+                changes = [materialize(_lowest(reduce(DataFrame.union, earlier))), latest]
+                release(*earlier)
+            if is_settled:
+                break
+            if passes >= _PASSES_WITHOUT_SHORTCUTS and 2 ** len(shortcuts) < (shortcuts or [edges])[-1].count():
+                shortcuts.append(_doubled(shortcuts[-1]) if shortcuts else _two_steps(edges))
+    release(edges, changes[-1], *shortcuts)
+    return changes[0]
+
+
+def _lowest(answers: DataFrame) -> DataFrame:
+    answer = F.struct(*answers.columns[1:])
+    return answers.groupBy("node").agg(F.min(answer).alias("answer")).select("node", "answer.*")
+
+
+def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """The stored `offers` that beat all `known` answers. While they are few, the known ones are not shuffled."""
+    rivals = known.join(offers, "node", "left_semi").withColumn("is_offer", F.lit(False))
+    return _lowest(rivals.union(offers.withColumn("is_offer", F.lit(True)))).where("is_offer").drop("is_offer")
+
+
+def _two_steps(edges: DataFrame) -> DataFrame:
+    """The jumps over two links of the graph's chains. A jump leaves `src` by `via`, and can go `onward` from `dst`.
+
+    Every node picks its two best linked neighbours, which passes over its leaves, and mutual picks form the chains.
+    No node is on more than two of their links, so the joins that make longer jumps meet no hub.
+    """
+    degrees = materialize(edges.groupBy("dst").count())
+    picks = first_per_group(lookup(edges, degrees, ["dst"]), ["src"], [F.desc("count"), "dst"], 2)
+    mutual = picks.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).count()
+    ends = F.col("ends")
+    steps = supersede(
+        degrees,
+        both_ways(mutual.where("count = 2"))
+        .groupBy("dst")
+        .agg(F.collect_list("src").alias("ends"))
+        .select("*", F.posexplode(ends).alias("side", "src"))
+        .select("src", F.col("dst").alias("via"), "dst", F.get(ends, 1 - F.col("side")).alias("onward"))
+        .withColumn("length", F.lit(1)),
     )
+    jumps = _doubled(steps)
+    release(steps)
+    return jumps
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:
     """Each jump joined to the single one that continues it."""
     first = jumps.toDF("src", "via", "middle", "next", "first_length")
     second = jumps.toDF("middle", "next", "dst", "onward", "second_length")
-    length = F.col("first_length") + F.col("second_length")
-    return first.join(second, ["middle", "next"]).select("src", "via", "dst", "onward", length.alias("length"))
+    length = (F.col("first_length") + F.col("second_length")).alias("length")
+    return materialize(first.join(second, ["middle", "next"]).select("src", "via", "dst", "onward", length))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.graph.edges import resident
 from ledgerloom.operators.skew import lookup
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialize, supersede
 
 _PASSES_PER_TABLE = 5
 
@@ -33,11 +33,12 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     held = edges.sparkSession.range(1, numPartitions=1).select(F.lit(_POOL).alias("src"), F.lit(1.0).alias("mass"))
     with resident(materialize(from_nodes.union(from_pool))) as follow:
+        stored = edges
         for done in range(1, iterations + 1):
             passed = F.sum(F.col("mass") * F.col("share"))
             held = follow(held).groupBy("dst").agg(passed).toDF("src", "mass")
             if done % _PASSES_PER_TABLE == 0 or done == iterations:
-                held = materialize(held)
+                held = stored = supersede(stored, held)
 
     pooled = held.where(F.col("src") == _POOL).agg(F.sum("mass")).scalar()
     return nodes.join(held, "src", "left").select(
