@@ -18,6 +18,12 @@ _MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
 _SECOND = r":\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
+# What a text field begins with if it may have come from a number by way of a double, alone or nested.
+_RESPELLED = r'\n(?:-?\d++\.\d++(?:E-?\d++)?\n|0\n|"?-?Infinity|[\[{])'
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d.eE+-]++)'
+# Two noncharacters, which Unicode keeps for a program's own use.
+_MARK = "\ufdd0\ufdd1"
+
 
 def leading_object(payload: Column, names: Sequence[str]) -> Column:
     """The named keys, as texts, of the JSON object that the payload begins with; see `is_one_object`."""
@@ -25,6 +31,18 @@ def leading_object(payload: Column, names: Sequence[str]) -> Column:
     return F.from_json(payload, shape, _STRICT_JSON)
 
 
+def with_exact_numbers(payload: Column, leading: Column, names: Sequence[str], texts: Sequence[str]) -> Column:
+    """The payload's well-formed `leading_object`, with numbers in the fields `texts` spelled as they were sent.
+
+    The parser respells a number through a double, which can make two ids one. A message in which it may have done so
+    is read again with every number turned into a marked string, and the marks are then taken off.
+    """
+    fields = F.concat_ws("\n", F.lit(""), *(F.substring(leading[name], 1, 32) for name in texts), F.lit(""))
+    marked = F.to_json(leading_object(F.regexp_replace(payload, _NEXT_NUMBER, f'$1"{_MARK}$2"'), names))
+    exact = F.regexp_replace(marked, rf'\\"{_MARK}([\d.eE+-]++)\\"|(?<="){_MARK}', "$1")
+    return F.when(fields.rlike(_RESPELLED), leading_object(exact, names)).otherwise(leading)
+
+
 def is_one_object(payload: Column, leading: Column) -> Column:
     """Whether the payload's `leading_object` is well-formed and all there is; `from_json` ignores what follows.
 

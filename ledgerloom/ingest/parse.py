@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.barrier import once
 from ledgerloom.functions.clock import utc_date
-from ledgerloom.functions.wire import is_one_object, leading_object, read_instant, read_money
+from ledgerloom.functions.wire import is_one_object, leading_object, read_instant, read_money, with_exact_numbers
 from ledgerloom.schema import LANDED, MONEY_FIELDS, POSITION, SENDER, TRANSACTION
 from ledgerloom.sources.tables import Inputs, Tables
 
@@ -23,9 +23,16 @@ REQUIRED_FIELDS = {
 
 def with_field_texts(messages: DataFrame) -> DataFrame:
     """Add `texts`: the declared fields as they were sent, null when the payload isn't one JSON object."""
+    read = messages.withColumn("leading", leading_object(F.col("payload"), TRANSACTION.names))
+    return read.select(*messages.columns, _field_texts())
+
+
+@cache
+def _field_texts() -> Column:
     payload, leading = F.col("payload"), F.col("leading")
-    read = messages.withColumn("leading", leading_object(payload, TRANSACTION.names))
-    return read.select(*messages.columns, once(F.when(is_one_object(payload, leading), leading)).alias("texts"))
+    texts = [name for name in TRANSACTION.names if name not in ("timestamp", *MONEY_FIELDS)]
+    exact = with_exact_numbers(payload, leading, TRANSACTION.names, texts)
+    return once(F.when(is_one_object(payload, leading), exact)).alias("texts")
 
 
 @cache
