@@ -14,6 +14,7 @@ from ledgerloom.ingest.export import to_messages
 from ledgerloom.plans.daily import run_daily_insights
 from ledgerloom.session import open_session
 from ledgerloom.sources.scratch import clear_scratch
+from ledgerloom.streaming.publication import publish_live_fraud_state
 
 _Command = Callable[[Deployment, argparse.Namespace], None]
 
@@ -33,8 +34,13 @@ def _reset_landing(deployment: Deployment, arguments: argparse.Namespace) -> Non
     deployment.consumer().landing.reset(deployment.topic())
 
 
+def _publish(deployment: Deployment, arguments: argparse.Namespace) -> None:
+    """Store the consumer's current daily activity and fraud status as plain tables. The consumer may be running."""
+    publish_live_fraud_state(deployment.consumer().detection, deployment.results())
+
+
 def _daily(deployment: Deployment, arguments: argparse.Namespace) -> None:
-    """Check the lookup tables and rebuild the nine insight tables."""
+    """Check the input tables and rebuild the nine insight tables."""
     run_daily_insights(deployment.spark, deployment.inputs(), deployment.results()).show(truncate=False)
 
 
@@ -74,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     add("export", _export).add_argument("--keep-zeros", action="store_true", help="send zero money as 0, not null")
     add("consume", _consume).add_argument("--every", help='keep following the topic, with a batch every "10 seconds"')
     add("reset-landing", _reset_landing)
+    add("publish", _publish)
     add("daily", _daily)
     run = add("run", _run)
     run.add_argument("job", choices=jobs(), metavar="job", help="one of those that the command `jobs` lists")

@@ -16,7 +16,7 @@ from ledgerloom.sources.files import Folder
 from ledgerloom.sources.stores import FolderStore, JdbcStore, Store
 from ledgerloom.sources.tables import DECLARED, Tables
 from ledgerloom.sources.topics import KafkaTopic, ParquetTopic, TextTopic, Topic
-from ledgerloom.streaming.delivery import ChatService
+from ledgerloom.streaming.chat import ChatService, FolderTransport, HttpTransport
 
 _FILE_TOPICS = {"parquet": ParquetTopic, "text": TextTopic}
 
@@ -72,8 +72,7 @@ class Deployment:
         """The consumer, which delivers its alerts if a chat service is set."""
         folder, marks = self._folder("consumer"), self.settings["consumer"].get("initial_marks")
         initial_marks = Folder(self.spark, marks).read(ALERT_MARK) if marks else None
-        chat = ChatService(**self.settings["chat"]) if "chat" in self.settings else None
-        return Consumer(folder, initial_marks, self.limits(), chat)
+        return Consumer(folder, initial_marks, self.limits(), self._chat() if "chat" in self.settings else None)
 
     def results(self) -> Store:
         """Where result tables go: to a database if one is set, else to a folder."""
@@ -81,6 +80,11 @@ class Deployment:
             return self._database("results")
         return FolderStore(self._folder("results"))
 
+    def _chat(self) -> ChatService:
+        options = {key: value for key, value in self.settings["chat"].items() if key != "chat_id"}
+        transport = HttpTransport(**options) if "url" in options else FolderTransport(self._folder("chat"))
+        return ChatService(transport, self._required("chat", "chat_id"))
+
     def _database(self, section: str) -> JdbcStore:
         return JdbcStore(self.spark, self._required(section, "jdbc"))
 

@@ -48,11 +48,13 @@ def operational_rows(spark: SparkSession, inputs: Inputs | JdbcStore, table: str
 def run_export_json(
     spark: SparkSession, inputs: Inputs | JdbcStore, output: KafkaTopic | str | None = None
 ) -> DataFrame:
-    """Publish the operational table on a topic or in a folder of JSON lines, and report the messages."""
+    """Publish the operational table on a topic or in a folder of JSON lines, and report this run's messages."""
     messages = to_messages(operational_rows(spark, inputs))
     if isinstance(output, KafkaTopic):
         output.send(messages)
         return wire_report(messages)
     topic = TextTopic(folder_or_scratch(spark, output, "export"))
+    earlier = set(topic.folder.data_files())
     topic.send(messages)
-    return wire_report(topic.read())
+    written = [file.path for file in topic.folder.data_files() if file not in earlier]
+    return wire_report(spark.read.text(written).toDF("payload"))

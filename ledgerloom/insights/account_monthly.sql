@@ -2,7 +2,7 @@ WITH counted AS (
     SELECT *, count(*) OVER (PARTITION BY sender_account_id, date_trunc('month', timestamp), device_type) AS uses
     FROM landed_transactions
 )
-SELECT sender_account_id, year(timestamp)::INTEGER AS year, month(timestamp)::INTEGER AS month,
+SELECT sender_account_id, year(timestamp::DATE)::INTEGER AS year, month(timestamp)::INTEGER AS month,
        count(*) AS monthly_transactions,
        sum(amount)::DECIMAL(20, 2) AS monthly_volume,
        count(DISTINCT transaction_type) AS transaction_type_diversity,

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import utc_date
 from ledgerloom.functions.money import mean_of, or_zero, signed_amount, total
-from ledgerloom.insights.senders import sender_summaries
+from ledgerloom.insights.senders import as_tallies, sender_summaries
 from ledgerloom.operators.ranking import most_frequent
 from ledgerloom.schema import RECEIVER, SENDER
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.stores import Target, publish
 from ledgerloom.sources.tables import Inputs, Tables
 
@@ -23,9 +24,10 @@ def monthly_tallies(transactions: DataFrame) -> DataFrame:
     by_device = F.grouping("device_type") == 0
     kinds = ["device_type", "transaction_type"]
     return (
-        transactions.withColumns({"year": F.year(utc_date()), "month": F.month(utc_date())})
+        as_tallies(transactions)
+        .withColumns({"year": F.year("month_start"), "month": F.month("month_start")})
         .groupingSets([[*ACCOUNT_MONTH, kind] for kind in kinds], *ACCOUNT_MONTH, *kinds)
-        .agg(F.when(by_device, F.count("*")).alias("rows"), F.when(by_device, total()).alias("amount"))
+        .agg(F.when(by_device, F.sum("rows")).alias("rows"), F.when(by_device, total()).alias("amount"))
         .where(F.col("rows").isNotNull() | F.col("transaction_type").isNotNull())
     )
 
@@ -48,10 +50,10 @@ def account_monthly(transactions: DataFrame) -> DataFrame:
 
 def device_usage(transactions: DataFrame) -> DataFrame:
     """How much each account uses each kind of device. A missing device is a kind of its own."""
-    return transactions.groupBy(SENDER, "device_type").agg(
-        F.count("*").alias("transactions_count"),
+    return as_tallies(transactions).groupBy(SENDER, "device_type").agg(
+        F.sum("rows").alias("transactions_count"),
         total().alias("total_amount"),
-        F.max("timestamp").alias("last_used"),
+        F.max("latest").alias("last_used"),
     )
 
 
@@ -72,16 +74,20 @@ def time_based(transactions: DataFrame) -> DataFrame:
 
 def dormant_accounts(transactions: DataFrame, accounts: DataFrame, idle_days: int = 90) -> DataFrame:
     """The accounts that never sent, or not in the `idle_days` days up to the table's latest day."""
-    sent = transactions.groupBy(F.col(SENDER).alias("account_id")).agg(
-        F.max("timestamp").alias("last_sent_at"), total(signed_amount()).alias("balance")
-    )
-    received = transactions.groupBy(F.col(RECEIVER).alias("account_id")).agg(
-        F.max("timestamp").alias("last_received_at")
+    is_sender = F.col("is_sender")
+    parties = F.stack(F.lit(2), SENDER, F.lit(True), RECEIVER, F.lit(False)).alias("account_id", "is_sender")
+    activity = materialize(
+        transactions.select("*", parties)
+        .groupBy("account_id")
+        .agg(
+            F.max(F.when(is_sender, F.col("timestamp"))).alias("last_sent_at"),
+            total(F.when(is_sender, signed_amount())).alias("balance"),
+            F.max(F.when(~is_sender, F.col("timestamp"))).alias("last_received_at"),
+        )
     )
-    latest_day = transactions.agg(utc_date(F.max("timestamp"))).scalar()
+    latest_day = activity.agg(utc_date(F.max("last_sent_at"))).scalar()
     return (
-        accounts.join(sent, "account_id", "left")
-        .join(received, "account_id", "left")
+        accounts.join(activity, "account_id", "left")
         .select(
             "account_id",
             "customer_id",

@@ -10,9 +10,9 @@ from ledgerloom.functions.clock import utc_month
 from ledgerloom.functions.money import total
 from ledgerloom.insights.owners import owned, with_owner
 from ledgerloom.insights.senders import sender_summaries
-from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.operators.quantiles import exact_percentiles
 from ledgerloom.operators.ranking import first_overall, first_per_group
+from ledgerloom.operators.skew import lookup
 from ledgerloom.schema import SENDER
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.stores import Target, publish
@@ -60,19 +60,18 @@ def top_customers_by_segment_month(
         .agg(total().alias("total_amount"))
     )
     league = ["month_start", "customer_segment"]
-    leaders = first_per_group(totals, league, [F.desc("total_amount"), "customer_id"], size)
+    leaders = materialize(first_per_group(totals, league, [F.desc("total_amount"), "customer_id"], size))
 
     # An earlier rank can lie anywhere in a huge segment, so it is counted rather than sorted out: each
     # total is compared with those of at most `size` leaders.
     month_before = totals.select(
-        F.add_months("month_start", 1).alias("month_start"),
-        "customer_segment",
-        "customer_id",
+        F.struct(F.add_months("month_start", 1).alias("month_start"), "customer_segment").alias("league"),
         F.struct((-F.col("total_amount")).alias("deficit"), "customer_id").alias("standing"),
     )
-    sought = month_before.join(leaders, ["month_start", "customer_id"], "left_semi")
+    named = month_before.select("*", "league.month_start", "standing.customer_id")
+    sought = materialize(named.join(leaders, ["month_start", "customer_id"], "left_semi"))
     previous_ranks = (
-        join_null_safe(month_before.select(*league, F.col("standing").alias("rival")), sought, league)
+        lookup(month_before.toDF("league", "rival"), sought, ["league"], "inner")
         .where(F.col("rival") <= F.col("standing"))
         .groupBy("month_start", "customer_id")
         .agg(F.count("*").cast("int").alias("previous_rank"))

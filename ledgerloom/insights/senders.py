@@ -1,30 +1,45 @@
 """The per-sender figures that most customer reports start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.bands import TIME_BANDS, in_time_band
-from ledgerloom.functions.clock import utc_hour
+from ledgerloom.functions.clock import utc_hour, utc_month
 from ledgerloom.functions.money import total
 from ledgerloom.schema import SENDER
 
 
+def as_tallies(transactions: DataFrame) -> DataFrame:
+    """Each transaction as a tally of one row. `usage_tallies` are left as they are, and so can stand in for them."""
+    if "earliest" in transactions.columns:
+        return transactions
+    hour, instant = F.col("hours"), F.col("timestamp")
+    single = {"rows": F.lit(1), "earliest": instant, "latest": instant, "hours": utc_hour(), "month_start": utc_month()}
+    by_band = {band: F.when(in_time_band(hour, band), F.col("amount")) for band in TIME_BANDS}
+    return transactions.withColumns(single).withColumns(by_band)
+
+
+def usage_tallies(transactions: DataFrame) -> DataFrame:
+    """The figures of `sender_summaries` by month, device and type: all that the per-account reports need."""
+    return _added_up(as_tallies(transactions), [SENDER, "month_start", "device_type", "transaction_type"])
+
+
 def sender_summaries(transactions: DataFrame) -> DataFrame:
     """Per sender: `rows`, `amount`, `earliest`, `latest`, the sum of `hours`, and the amount in each time band.
 
-    Spark computes only the figures that a job goes on to use. A run of several jobs can cache this table, and
-    all of them then share one pass over the transactions.
+    Spark computes only the figures that a job goes on to use.
     """
-    hour = F.col("hour")
-    return (
-        transactions.withColumn("hour", utc_hour())
-        .groupBy(SENDER)
-        .agg(
-            F.count("*").alias("rows"),
-            total().alias("amount"),
-            F.min("timestamp").alias("earliest"),
-            F.max("timestamp").alias("latest"),
-            F.sum(hour).alias("hours"),
-            *(total(F.when(in_time_band(hour, band), F.col("amount"))).alias(band) for band in TIME_BANDS),
-        )
+    return _added_up(as_tallies(transactions), [SENDER])
+
+
+def _added_up(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return tallies.groupBy(*keys).agg(
+        F.sum("rows").alias("rows"),
+        total().alias("amount"),
+        F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest"),
+        F.sum("hours").alias("hours"),
+        *(total(band).alias(band) for band in TIME_BANDS),
     )

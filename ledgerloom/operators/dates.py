@@ -1,10 +1,27 @@
-"""Finding the dates that some rows touch, so that only those dates of another table need to be read."""
+"""Finding the dates that some rows touch, so that only those dates of another table need to be read.
 
-from datetime import date
+Dates are carried as Spark spells them. A valid message can fall just outside the years 1 to 9999 that Python knows.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def distinct_dates(rows: DataFrame, column: Column | str = "transaction_date") -> list[str]:
+    """The dates that occur in a column of `rows`. The calendar bounds their number."""
+    dates = rows.select(column).toDF("day").distinct().select(F.col("day").cast("string"))
+    return sorted(day for (day,) in dates.collect())
+
+
+def dates_between(rows: DataFrame, first: Column, last: Column) -> list[str]:
+    """The dates that lie from the `first` to the `last` date of any of `rows`."""
+    spans = rows.select(F.unix_date(first).alias("first"), F.unix_date(last).alias("last")).distinct()
+    return distinct_dates(spans.select(F.explode(F.sequence("first", "last"))), F.date_from_unix_date("col"))
 
 
-def distinct_dates(rows: DataFrame, column: Column | str = "transaction_date") -> list[date]:
-    """The dates that occur in a column of `rows`, ascending. The calendar bounds their number."""
-    return sorted(day for (day,) in rows.select(column).distinct().collect())
+def on_dates(dates: Sequence[str], column: str = "transaction_date") -> Column:
+    """Whether the column holds one of `dates`, as a filter by which folders and row groups are skipped."""
+    listed = ", ".join(f"DATE '{day}'" for day in dates)
+    return F.expr(f"{column} IN ({listed})") if dates else F.lit(False)

@@ -14,7 +14,8 @@ from ledgerloom.sources.files import Folder
 from ledgerloom.sources.scratch import folder_or_scratch
 from ledgerloom.sources.tables import Inputs, Tables
 from ledgerloom.sources.topics import Topic
-from ledgerloom.streaming.delivery import ChatService, LiveAlerts
+from ledgerloom.streaming.chat import ChatService
+from ledgerloom.streaming.delivery import LiveAlerts
 from ledgerloom.streaming.detection import FraudAlerts
 from ledgerloom.streaming.job import StreamJob
 from ledgerloom.streaming.landing import Landing
@@ -46,6 +47,9 @@ class Consumer(StreamJob):
     def writers(self, topic: Topic) -> list[DataStreamWriter]:
         return [*self.landing.writers(topic), *self.detection.writers(topic)]
 
+    def finish(self) -> None:
+        self.detection.finish()
+
     def result(self) -> DataFrame:
         """Per transaction date, what each of the four outputs holds."""
         detection = self.detection
@@ -72,7 +76,7 @@ def run_stream_consumer(
     """Stream the stored messages through the consumer, with a restart on the way, and report what it stored."""
     tables = Tables(spark, inputs)
     consumer = Consumer(folder_or_scratch(spark, output, "consumer"), tables.alert_marks, limits)
-    feed_in_order(consumer, tables.messages, min_batches=2)
+    feed_in_order(consumer, tables.messages, runs=2)
     return consumer.result().drop("counted_amount")
 
 

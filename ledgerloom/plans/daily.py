@@ -1,4 +1,4 @@
-"""The daily batch: check the lookup tables, then rebuild the nine insight tables."""
+"""The daily batch: check the input tables, then rebuild the nine insight tables."""
 
 import logging
 from collections.abc import Callable
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import total
 from ledgerloom.insights import accounts, balances, customers, products, rankings, traffic
-from ledgerloom.insights.senders import sender_summaries
+from ledgerloom.insights.senders import usage_tallies
 from ledgerloom.schema import MONEY_TOTAL
 from ledgerloom.sources.scratch import cached
 from ledgerloom.sources.stores import Store, Target, open_store
@@ -31,10 +31,13 @@ class Insight:
     job: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     control: str | None = "total_amount"
+    from_tallies: bool = False
+    """Whether `usage_tallies` can stand in for the transactions."""
 
-    def rebuild(self, tables: Tables, store: Store) -> DataFrame:
+    def rebuild(self, tables: Tables, tallies: DataFrame, store: Store) -> DataFrame:
         """Replace the table and return it as stored."""
-        return store.replace(self.table, self.job(*map(tables.read, self.inputs)))
+        transactions, *lookups = map(tables.read, self.inputs)
+        return store.replace(self.table, self.job(tallies if self.from_tallies else transactions, *lookups))
 
 
 _LANDED = ("landed_transactions",)
@@ -42,15 +45,15 @@ _WITH_ACCOUNTS = (*_LANDED, "bank_accounts")
 _WITH_CUSTOMERS = (*_WITH_ACCOUNTS, "bank_customers")
 
 INSIGHTS = (
-    Insight(rankings.TOP_CUSTOMERS_TABLE, rankings.top_customers, _WITH_CUSTOMERS),
+    Insight(rankings.TOP_CUSTOMERS_TABLE, rankings.top_customers, _WITH_CUSTOMERS, from_tallies=True),
     Insight(customers.SEGMENTS_TABLE, customers.customer_segments, _WITH_CUSTOMERS),
-    Insight(customers.ACTIVITY_TABLE, customers.customer_activity, _WITH_CUSTOMERS),
+    Insight(customers.ACTIVITY_TABLE, customers.customer_activity, _WITH_CUSTOMERS, from_tallies=True),
     Insight(balances.BALANCE_TABLE, balances.account_balance, _WITH_ACCOUNTS, "current_balance"),
-    Insight(accounts.MONTHLY_TABLE, accounts.account_monthly, _LANDED, "monthly_volume"),
-    Insight(accounts.DEVICE_TABLE, accounts.device_usage, _LANDED),
+    Insight(accounts.MONTHLY_TABLE, accounts.account_monthly, _LANDED, "monthly_volume", from_tallies=True),
+    Insight(accounts.DEVICE_TABLE, accounts.device_usage, _LANDED, from_tallies=True),
     Insight(products.PRODUCT_TABLE, products.product_location, _LANDED),
     Insight(traffic.FLOW_TABLE, traffic.transaction_flow, _LANDED),
-    Insight(accounts.TIME_OF_DAY_TABLE, accounts.time_based, _LANDED, None),
+    Insight(accounts.TIME_OF_DAY_TABLE, accounts.time_based, _LANDED, None, from_tallies=True),
 )
 
 
@@ -75,10 +78,12 @@ def check_lookups(tables: Tables) -> dict[str, int]:
 def rebuild_insights(tables: Tables, store: Store) -> list[DataFrame]:
     """Replace the tables of `INSIGHTS` in order. A step that fails twice ends the run.
 
-    Three of them are built from the per-sender summaries alone, and share one pass over the transactions.
+    Nothing is written unless the landed table has its columns, or no files yet. Five of the tables share one pass
+    over it.
     """
-    with cached(sender_summaries(tables.transactions)):
-        return [_with_one_retry(insight.table, partial(insight.rebuild, tables, store)) for insight in INSIGHTS]
+    landed = _with_one_retry(*_LANDED, partial(tables.checked, *_LANDED, may_be_empty=True))
+    with cached(usage_tallies(landed)) as tallies:
+        return [_with_one_retry(each.table, partial(each.rebuild, tables, tallies, store)) for each in INSIGHTS]
 
 
 def run_table_row_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -2,23 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.ingest.export import to_messages
+from ledgerloom.ingest.export import operational_rows, to_messages
 from ledgerloom.insights.rankings import TOP_CUSTOMERS_TABLE
 from ledgerloom.plans.daily import LOOKUP_TABLES, check_lookups, rebuild_insights
 from ledgerloom.sources.scratch import folder_or_scratch
-from ledgerloom.sources.stores import FolderStore, Store
+from ledgerloom.sources.stores import FolderStore, JdbcStore, Store
 from ledgerloom.sources.tables import Inputs, Tables
 from ledgerloom.sources.topics import TextTopic
 from ledgerloom.streaming.landing import Landing
 
 
 def run_source_to_insights(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, store: Store | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    store: Store | None = None,
+    source: JdbcStore | None = None,
 ) -> DataFrame:
     """Export the operational table, land the messages, rebuild the insights and return the top customers.
 
     A run on the same `output` resumes: a finished export is kept, and landing goes on from its checkpoint.
-    The insight tables go to `store`, or else to a folder under `output`.
+    The insight tables go to `store`, or else to a folder under `output`. The operational table comes from the
+    database `source`, or else from among the inputs.
     """
     tables = Tables(spark, inputs)
     check_lookups(tables)
@@ -26,7 +31,7 @@ def run_source_to_insights(
 
     topic = TextTopic(folder.latest("export") or folder.claim_next("export"))
     if not topic.folder.is_complete():
-        topic.folder.write(to_messages(tables.source).write, "text")
+        topic.folder.write(topic.writer(to_messages(operational_rows(spark, source or inputs))), "text")
 
     landing = Landing(folder / "landing")
     landing.run(topic)

@@ -23,12 +23,16 @@ _GRACE_BATCHES = 100
 
 
 class BatchTable:
-    """What the three kinds of table below have in common."""
+    """What the three kinds of table below have in common.
 
-    def __init__(self, folder: Folder, schema: StructType | str):
+    With `by_date`, the name of a date column, a batch has a folder per date, and a filter on it opens no others.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType | str, by_date: str | None = None):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._stored = self.schema
+        self._by_date = by_date
         self._made: dict[int, OwnFolder] = {}
 
     def has(self, batch: int) -> bool:
@@ -47,14 +51,19 @@ class BatchTable:
         if not batches:
             return no_rows(self.folder.spark, self._stored)
         paths = [(self.folder / f"batch={batch}").path for batch in batches]
-        return self.folder.spark.read.schema(self._stored).parquet(*paths)
+        reader = self.folder.spark.read.schema(self._stored)
+        if self._by_date:
+            return reader.option("basePath", self.folder.path).parquet(*paths).select(self._stored.names)
+        return reader.parquet(*paths)
 
     def _write(self, rows: DataFrame, batch: int) -> None:
         if self.has(batch):
             return
         if made := self.folder.claim(f"batch={batch}"):
             self._made[batch] = made
-        (self.folder / f"batch={batch}").write(rows.to(self._stored).write)
+        rows, day = rows.to(self._stored), self._by_date
+        writer = rows.hint("rebalance", day).write.partitionBy(day) if day else rows.write
+        (self.folder / f"batch={batch}").write(writer)
 
     def _remove_superseded(self, batch: int) -> None:
         """Remove the folders that this object made and no recent batch needs."""
@@ -64,21 +73,62 @@ class BatchTable:
             self._made.pop(superseded).remove()
 
 
-class AppendTable(BatchTable):
+class _FoldedTable(BatchTable):
+    """A table made of all its batches, whose rows carry their number as `_batch`.
+
+    So that readers never open many folders, every 16th batch takes in the 15 before it, every 256th the 255 before
+    it, and so on.
+    """
+
+    _FOLD = 16
+
+    def __init__(self, folder: Folder, schema: StructType | str, by_date: str | None = None):
+        super().__init__(folder, schema, by_date)
+        self._stored = StructType([*self.schema]).add("_batch", "long")
+
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that a recent batch wrote; none if it hasn't been written."""
+        stored = self._read([batch] if self.has(batch) else [])
+        return stored.where(F.col("_batch") == batch).select(self.schema.names)
+
+    def _add(self, rows: DataFrame, batch: int) -> None:
+        rows = rows.withColumn("_batch", F.lit(batch))
+        if (first := self._first_within(batch)) < batch:
+            absorbed = [earlier for earlier in self._needed(self.batches(batch)) if earlier >= first]
+            rows = self._merged(rows.to(self._stored).unionByName(self._read(absorbed)))
+        self._write(rows, batch)
+        self._remove_superseded(batch)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """The rows of several batches, as they go into one folder."""
+        return rows.hint("rebalance")
+
+    def _first_within(self, batch: int) -> int:
+        """The earliest batch whose rows are in this batch's folder."""
+        span = 1
+        while batch > SEED and (batch + 1) % (span * self._FOLD) == 0:
+            span *= self._FOLD
+        return batch + 1 - span
+
+    def _needed(self, batches: Sequence[int]) -> Sequence[int]:
+        needed: list[int] = []
+        for batch in reversed(batches):
+            if not needed or batch < self._first_within(needed[-1]):
+                needed.append(batch)
+        return needed
+
+
+class AppendTable(_FoldedTable):
     """A table to which each batch adds rows."""
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add the batch's rows, and return them as stored."""
-        self._write(rows, batch)
-        return self._read([batch])
+        self._add(rows, batch)
+        return self.changes(batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before a batch."""
-        return self._read(self.batches(before))
-
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch added."""
-        return self._read([batch] if self.has(batch) else [])
+        return self._read(self._needed(self.batches(before))).select(self.schema.names)
 
 
 class SnapshotTable(BatchTable):
@@ -97,29 +147,20 @@ class SnapshotTable(BatchTable):
         return batches[-1:]
 
 
-class KeyedTable(BatchTable):
+class KeyedTable(_FoldedTable):
     """A table in which each batch inserts, replaces or deletes rows by key.
 
-    A batch writes only its changes, and readers take each key's latest row. So that they never open many
-    folders, every 16th batch takes in the 15 before it, every 256th the 255 before it, and so on.
+    A batch writes only its changes, and readers take each key's latest row.
     """
 
-    _FOLD = 16
-
-    def __init__(self, folder: Folder, schema: StructType | str, keys: Sequence[str]):
-        super().__init__(folder, schema)
+    def __init__(self, folder: Folder, schema: StructType | str, keys: Sequence[str], by_date: str | None = None):
+        super().__init__(folder, schema, by_date)
         self.keys = list(keys)
-        self._stored = StructType([*self.schema]).add("_batch", "long").add("_deleted", "boolean")
+        self._stored.add("_deleted", "boolean")
 
     def upsert(self, rows: DataFrame, batch: int, delete_if: Column | None = None) -> None:
         """Apply one row per key: as a deletion where `delete_if` holds, else as the key's new row."""
-        deleted = F.lit(False) if delete_if is None else delete_if
-        changes = rows.withColumns({"_batch": F.lit(batch), "_deleted": deleted}).to(self._stored)
-        if (first := self._first_within(batch)) < batch:
-            absorbed = [earlier for earlier in self._needed(self.batches(batch)) if earlier >= first]
-            changes = self._latest(changes.unionByName(self._read(absorbed)))
-        self._write(changes, batch)
-        self._remove_superseded(batch)
+        self._add(rows.withColumn("_deleted", F.lit(False) if delete_if is None else delete_if), batch)
 
     def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table now, or as it stood before a batch.
@@ -129,7 +170,7 @@ class KeyedTable(BatchTable):
         """
         batches = self._needed(self.batches(before))
         versions = narrow(self._read(batches)) if narrow and batches else self._read(batches)
-        latest = self._latest(versions) if len(batches) > 1 else versions
+        latest = self._merged(versions) if len(batches) > 1 else versions
         return latest.where(~F.col("_deleted")).select(self.schema.names)
 
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
@@ -137,23 +178,6 @@ class KeyedTable(BatchTable):
         keys = [key for key in self.keys if key in rows.columns]
         return self.read(before, lambda stored: join_null_safe(stored, rows.select(keys), keys, "left_semi"))
 
-    def changes(self, batch: int) -> DataFrame:
-        """The rows that one batch inserted, replaced or deleted."""
-        return self._read([batch]).where(F.col("_batch") == batch).select(self.schema.names)
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return first_per_group(versions, self.keys, [F.desc("_batch")]).drop("rank")
-
-    def _first_within(self, batch: int) -> int:
-        """The earliest batch whose changes are in this batch's folder."""
-        span = 1
-        while batch > SEED and (batch + 1) % (span * self._FOLD) == 0:
-            span *= self._FOLD
-        return batch + 1 - span
-
-    def _needed(self, batches: Sequence[int]) -> Sequence[int]:
-        needed: list[int] = []
-        for batch in reversed(batches):
-            if not needed or batch < self._first_within(needed[-1]):
-                needed.append(batch)
-        return needed
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """Each key's latest row."""
+        return first_per_group(rows, self.keys, [F.desc("_batch")]).drop("rank")

@@ -1,5 +1,6 @@
 """Small file operations on whatever file system Spark itself can reach."""
 
+import time
 from dataclasses import dataclass
 from itertools import count
 
@@ -20,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def create(self) -> "Folder":
         """Make the folder unless it is there."""
         system, path = self._resolve()
@@ -45,6 +51,22 @@ class Folder:
         """Whether a `write` to this folder ran to its end."""
         return self.holds(_COMPLETE)
 
+    def data_files(self) -> list["Folder"]:
+        """The files that Spark's writers have put right in this folder, in the order of their names."""
+        system, pattern = (self / "part-*")._resolve()
+        return [self / name for name in sorted(found.getPath().getName() for found in system.globStatus(pattern) or [])]
+
+    def touch(self) -> None:
+        """Make now the time of the last change."""
+        system, path = self._resolve()
+        system.setTimes(path, time.time_ns() // 1_000_000, -1)
+
+    def move_to(self, target: "Folder") -> None:
+        """Give this folder or file a path that is still free."""
+        system, path = self._resolve()
+        if target.exists() or not system.rename(path, target._resolve()[1]):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def numbered(self, label: str, holding: str = _COMPLETE) -> list[int]:
         """The numbers of the subfolders `label=<number>` that hold the given file, ascending."""
         system, pattern = (self / f"{label}=*" / holding)._resolve()

@@ -27,19 +27,44 @@ Target = Store | str | None
 
 
 class FolderStore:
-    """One Parquet table per subfolder."""
+    """One Parquet table per subfolder.
+
+    A table's successor is written beside it and takes its place only when complete, so a failed refresh changes
+    nothing. A predecessor that an earlier run wrote is kept under `_retired`, for the operator to remove.
+    """
 
     def __init__(self, folder: Folder):
         self._folder = folder
+        self._written: set[str] = set()
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        table = self._folder / name
-        table.write(rows.write)
+        table, draft = self._folder / name, (self._folder / "_drafts" / name).claim_next("version")
+        try:
+            draft.write(rows.write)
+        except Exception:
+            draft.remove()
+            raise
+        if table.exists():
+            self._swap(name, draft)
+        else:
+            draft.move_to(table)
+        self._written.add(name)
         return table.read(rows.schema)
 
     def read(self, name: str) -> DataFrame:
         return self._folder.spark.read.parquet((self._folder / name).path)
 
+    def _swap(self, name: str, draft: Folder) -> None:
+        table, shelf = self._folder / name, (self._folder / "_retired" / name).claim_next("version")
+        table.move_to(shelf / name)
+        try:
+            draft.move_to(table)
+        except Exception:
+            (shelf / name).move_to(table)
+            raise
+        if name in self._written:
+            shelf.remove()
+
 
 class JdbcStore:
     """Tables in a database. `options` are Spark's JDBC options, such as url, user and password.

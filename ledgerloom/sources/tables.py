@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schema
+from ledgerloom.operators.joins import planned_bytes
 from ledgerloom.sources.files import Folder
 
 DECLARED = {
@@ -51,8 +52,10 @@ class Tables:
             self._opened[name] = self._spark.read.schema(DECLARED[name]).parquet(self.path(name))
         return self._opened[name]
 
-    def checked(self, name: str) -> DataFrame:
+    def checked(self, name: str, may_be_empty: bool = False) -> DataFrame:
         """The named table, after making sure that its files are Parquet and have the declared columns."""
+        if may_be_empty and not planned_bytes(self.read(name)):
+            return self.read(name)
         missing = set(DECLARED[name].names) - set(self._spark.read.parquet(self.path(name)).columns)
         if missing:
             raise ValueError(f"{name} lacks the columns {sorted(missing)}")

@@ -4,18 +4,21 @@ Each is read as a stream of messages: a `payload` with its position and arrival
 """
 
 import json
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from ledgerloom.schema import MESSAGE, POSITION
+from ledgerloom.schema import ARRIVAL_ORDER, MESSAGE, POSITION
 from ledgerloom.sources.files import Folder
 
+_LINES_PER_FILE = 100_000
+
 
 class Topic(Protocol):
     """A source of messages that can also be written to."""
@@ -77,6 +80,7 @@ class _FileTopic(ABC):
 
     folder: Folder
     bytes_per_trigger: int | None = None
+    files_per_trigger: int | None = None
 
     def read(self) -> DataFrame:
         """All messages so far, as a table."""
@@ -86,6 +90,8 @@ class _FileTopic(ABC):
         reader, path = self.folder.spark.readStream, self.folder.create().path
         if self.bytes_per_trigger:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_trigger)
+        if self.files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
         # A stream can't be opened on a single file, but it can on a pattern that matches just that file.
         messages = self._load(reader, f"{path[:-1]}[{path[-1]}]" if self.folder.is_file() else path)
         last = json.loads(after or "null")
@@ -108,6 +114,20 @@ class ParquetTopic(_FileTopic):
     def send(self, messages: DataFrame) -> None:
         messages.select(MESSAGE.names).write.parquet(self.folder.path, mode="append")
 
+    def send_in_order(self, messages: DataFrame, files: int) -> None:
+        """Append messages so that a reader meets them in arrival order, however many files it takes at a time.
+
+        Each file holds one stretch of that order. They are written out of sight and moved in, oldest first.
+        """
+        unseen = (self.folder / "_unsent").claim_next("write")
+        unseen.write(messages.select(MESSAGE.names).repartitionByRange(files, *ARRIVAL_ORDER).write)
+        for file in unseen.data_files():
+            # Files are taken by their time of change, which counts in milliseconds.
+            time.sleep(0.001)
+            file.touch()
+            file.move_to(self.folder / file.name)
+        unseen.remove()
+
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         return reader.schema(MESSAGE).parquet(path)
 
@@ -115,19 +135,25 @@ class ParquetTopic(_FileTopic):
 class TextTopic(_FileTopic):
     """A folder of text files with one payload per line.
 
-    A file's lines all arrive when it is written. They have no offsets, so hashes put them in a repeatable order.
+    Each file is a partition, whose lines all arrive when it is written and have their numbers as offsets. To number
+    them a task reads the whole file, so a file must fit its memory; those written here have at most 100,000 lines.
     """
 
     def send(self, messages: DataFrame) -> None:
-        messages.select("payload").write.mode("append").text(self.folder.path)
+        self.writer(messages).mode("append").text(self.folder.path)
+
+    def writer(self, messages: DataFrame) -> DataFrameWriter:
+        """What writes messages as this topic's files."""
+        return messages.select("payload").write.option("maxRecordsPerFile", _LINES_PER_FILE)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-        return reader.text(path).select(
+        lines = F.regexp_extract_all("value", F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"))
+        messages = reader.text(path, wholetext=True).select(
             F.xxhash64("_metadata.file_name").alias("topic_partition"),
-            F.xxhash64("value").alias("topic_offset"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.col("value").alias("payload"),
+            F.posexplode(lines).alias("topic_offset", "payload"),
         )
+        return messages.select(MESSAGE.names)
 
 
 def _arrival() -> Column:

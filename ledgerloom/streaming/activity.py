@@ -9,17 +9,17 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.fraud.daily import DAILY_AMOUNT, DAILY_COUNT, daily_activity_flags, with_fraud_flag
 from ledgerloom.fraud.limits import DEFAULT_LIMITS, FraudLimits
-from ledgerloom.functions.barrier import once
-from ledgerloom.functions.clock import DAY, HOUR, SECOND, micros, micros_between, period_start
+from ledgerloom.functions.clock import DAY, HOUR, micros, micros_between, period_start
 from ledgerloom.functions.money import or_zero, total
 from ledgerloom.ingest.parse import valid_transactions
+from ledgerloom.operators.dates import distinct_dates, on_dates
 from ledgerloom.schema import ACCOUNT_DAY, ARRIVAL_ORDER, LANDED, MESSAGE
 from ledgerloom.sources.batch_tables import AppendTable, KeyedTable
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.scratch import folder_or_scratch
 from ledgerloom.sources.tables import Inputs, Tables
 from ledgerloom.sources.topics import Topic
-from ledgerloom.streaming.job import StreamJob, read_once
+from ledgerloom.streaming.job import StreamJob
 from ledgerloom.streaming.replay import replay
 
 _TOTALS = f"sender_account_id string, transaction_date date, {DAILY_COUNT} long, {DAILY_AMOUNT} decimal(20,2)"
@@ -47,42 +47,20 @@ class DailyActivity(StreamJob):
 class ClosingDailyActivity(StreamJob):
     """Daily totals that close `open_for` after their day ends; later messages go to a side table.
 
-    A message is late by its own arrival time, so batch boundaries play no part. A watermark releases a
-    day's state once it is closed and `partition_lag`, the most by which the reading of one topic partition
-    may trail another's, has passed as well.
+    A message is late by its own arrival time, so neither batch boundaries nor a partition that is read days behind
+    the others play a part. Nothing is held between batches: each adds its messages to the stored rows of their dates
+    and reads no others, so a closed day is never loaded again.
     """
 
-    needs_arrival_order = True
-
-    def __init__(
-        self,
-        folder: Folder,
-        limits: FraudLimits = DEFAULT_LIMITS,
-        open_for: timedelta = 48 * HOUR,
-        partition_lag: timedelta = DAY,
-    ):
+    def __init__(self, folder: Folder, limits: FraudLimits = DEFAULT_LIMITS, open_for: timedelta = 48 * HOUR):
         super().__init__(folder)
         self.limits = limits
         self._open_for = open_for
-        self._release_after = open_for + partition_lag
-        self.on_time = KeyedTable(folder / "activity", f"{_TOTALS}, opened timestamp", [*ACCOUNT_DAY, "opened"])
+        self.on_time = KeyedTable(folder / "activity", _TOTALS, ACCOUNT_DAY, by_date="transaction_date")
         self.late = AppendTable(folder / "late", StructType([*(MESSAGE[name] for name in ARRIVAL_ORDER), *LANDED]))
 
     def writers(self, topic: Topic) -> list[DataStreamWriter]:
-        is_late = micros_between(period_start("timestamp", DAY), "arrived_at") >= micros(DAY + self._open_for)
-        rows = read_once(valid_transactions(topic.stream(), keep=ARRIVAL_ORDER)).withColumn("is_late", once(is_late))
-        # A message dated in the future must not push the watermark, so it is tallied under the day on which
-        # it arrived. `result` adds such tallies to their own date.
-        totals = (
-            rows.where(~F.col("is_late"))
-            .withColumn("clock", F.least("timestamp", "arrived_at"))
-            .withWatermark("clock", f"{self._release_after // SECOND} seconds")
-            .groupBy(*ACCOUNT_DAY, F.window("clock", "1 day"))
-            .agg(F.count("*").alias(DAILY_COUNT), total().alias(DAILY_AMOUNT))
-            .select(*ACCOUNT_DAY, DAILY_COUNT, DAILY_AMOUNT, F.col("window.start").alias("opened"))
-        )
-        with_late = totals.unionByName(rows.where("is_late"), allowMissingColumns=True)
-        return [self._per_cached_batch(with_late, self._store)]
+        return [self._per_cached_batch(valid_transactions(topic.stream(), keep=ARRIVAL_ORDER), self._store)]
 
     def result(self) -> DataFrame:
         days = (
@@ -101,10 +79,21 @@ class ClosingDailyActivity(StreamJob):
         )
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        self.on_time.upsert(batch.where(F.col("opened").isNotNull()), batch_id)
-        self.late.append(batch.where(F.col("opened").isNull()), batch_id)
+        is_late = micros_between(period_start("timestamp", DAY), "arrived_at") >= micros(DAY + self._open_for)
+        on_time = batch.where(~is_late)
+
+        def touched(stored: DataFrame) -> DataFrame:
+            open_days = stored.where(on_dates(distinct_dates(on_time)))
+            return open_days.join(on_time.select(ACCOUNT_DAY).distinct(), ACCOUNT_DAY, "left_semi")
+
+        totals = (
+            self.on_time.read(batch_id, touched)
+            .union(on_time.select(*ACCOUNT_DAY, F.lit(1), "amount"))
+            .groupBy(ACCOUNT_DAY)
+            .agg(F.sum(DAILY_COUNT).alias(DAILY_COUNT), total(DAILY_AMOUNT).alias(DAILY_AMOUNT))
+        )
+        self.on_time.upsert(totals, batch_id)
+        self.late.append(batch.where(is_late), batch_id)
 
 
 def run_stream_daily_activity(

@@ -1,76 +1,27 @@
 """Sending alerts to a chat service as they are raised, on the wall clock."""
 
-import json
-import time
-import urllib.request
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
-from http.client import HTTPException
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.fraud.limits import DEFAULT_LIMITS, FraudLimits
-from ledgerloom.operators.ranking import first_per_group
 from ledgerloom.schema import ACCOUNT_DAY
-from ledgerloom.sources.batch_tables import AppendTable
+from ledgerloom.sources.batch_tables import KeyedTable
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.scratch import folder_or_scratch
 from ledgerloom.sources.tables import Inputs, Tables
+from ledgerloom.sources.topics import Topic
+from ledgerloom.streaming.chat import QUEUED, SENT, ChatService, FolderTransport
 from ledgerloom.streaming.detection import ALERT, FraudAlerts
 from ledgerloom.streaming.replay import replay
 
-SENT, FAILED, QUEUED = "sent", "failed", "queued"
-
-
-def post_json(url: str, body: dict[str, str], key: str) -> None:
-    """POST `body`, with a key by which the service can drop a repeated request."""
-    headers = {"Content-Type": "application/json", "Idempotency-Key": key}
-    urllib.request.urlopen(urllib.request.Request(url, json.dumps(body).encode(), headers), timeout=10).close()
-
-
-@dataclass(frozen=True)
-class ChatService:
-    """An endpoint that takes `{"chat_id": ..., "text": ...}`. The URL may hold a token and is never stored.
-
-    `connections` tasks post side by side, each waiting `pause_seconds` after a message.
-    """
-
-    url: str = field(repr=False)
-    chat_id: str
-    connections: int = 4
-    pause_seconds: float = 0.0
-    post: Callable[[str, dict[str, str], str], None] = post_json
-
-    def send(self, alerts: DataFrame) -> DataFrame:
-        """Add each alert's `status`. Computing the result posts the alerts, from the executors."""
-
-        def attempt(text: str, key: str) -> str:
-            try:
-                self.post(self.url, {"chat_id": self.chat_id, "text": text}, key)
-            except (OSError, HTTPException):
-                return FAILED
-            finally:
-                time.sleep(self.pause_seconds)
-            return SENT
-
-        @F.pandas_udf("string")
-        def attempt_all(chunks: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-            for texts, keys in chunks:
-                yield pd.Series(map(attempt, texts, keys), dtype=object)
-
-        key = F.sha2(F.to_json(F.struct(ACCOUNT_DAY)), 256)
-        status = attempt_all.asNondeterministic()("message", key)
-        return alerts.repartition(self.connections, *ACCOUNT_DAY).withColumn("status", status)
-
 
 class LiveAlerts(FraudAlerts):
-    """Times detections and the cooldown by the wall clock, and delivers each batch's alerts.
+    """Times detections and the cooldown by the wall clock, and delivers every alert at least once.
 
-    The clock is the batch's start time, which Spark keeps in the checkpoint, so a repeated batch raises
-    the same alerts. They are stored before they are sent, and a failed one is tried again with the next
-    batches: delivery is at least once. Without a `chat` service they stay `queued` for another sender.
+    The clock is the batch's start time, which Spark keeps in the checkpoint, so a repeated batch raises the same
+    alerts. They are stored before they are sent. All that are not `sent` yet are tried when a run starts, after each
+    batch and when it ends; none is ever given up. Without a `chat` service they stay `queued` for a run that has one.
     """
 
     def __init__(
@@ -79,34 +30,49 @@ class LiveAlerts(FraudAlerts):
         initial_marks: DataFrame | None = None,
         limits: FraudLimits = DEFAULT_LIMITS,
         chat: ChatService | None = None,
-        max_attempts: int = 5,
     ):
         super().__init__(folder, initial_marks, limits)
         self._chat = chat
-        self._max_attempts = max_attempts
-        self.deliveries = AppendTable(folder / "deliveries", f"{ALERT}, status string, attempts int")
+        self.deliveries = KeyedTable(folder / "deliveries", f"{ALERT}, status string, attempts int", ACCOUNT_DAY)
+
+    def writers(self, topic: Topic) -> list[DataStreamWriter]:
+        self._drain(self.alerts.read().join(self.deliveries.read(), ACCOUNT_DAY, "left_anti"))
+        return super().writers(topic)
+
+    def finish(self) -> None:
+        self._drain()
 
     def result(self) -> DataFrame:
-        return first_per_group(self.deliveries.read(), ACCOUNT_DAY, [F.desc("attempts")]).drop("rank")
+        return self.deliveries.read()
 
     def _clock(self) -> Column:
         return F.current_timestamp()
 
     def _detect(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Also deliver the batch's alerts and the ones that failed before, and return the receipts."""
-        due = super()._detect(batch, batch_id).withColumns({"status": F.lit(QUEUED), "attempts": F.lit(0)})
-        if self._chat:
-            retries = self.deliveries.read_batch(batch_id - 1).where(
-                (F.col("status") == FAILED) & (F.col("attempts") < self._max_attempts)
-            )
-            due = self._chat.send(due.unionByName(retries).withColumn("attempts", F.col("attempts") + 1))
-        return self.deliveries.append(due, batch_id)
+        """Also deliver the batch's alerts."""
+        alerts = super()._detect(batch, batch_id)
+        self._drain(alerts)
+        return alerts
+
+    def _drain(self, alerts: DataFrame | None = None) -> None:
+        """Try the new `alerts` and all that still wait. The last drain's receipts list those, so no older are read."""
+        last = max(self.deliveries.batches(), default=-1)
+        receipts = self.deliveries.changes(last)
+        due = receipts.where(F.col("status") != SENT)
+        if alerts is not None:
+            fresh = alerts.join(receipts, ACCOUNT_DAY, "left_anti")
+            due = due.unionByName(fresh.withColumns({"status": F.lit(QUEUED), "attempts": F.lit(0)}))
+        if not due.isEmpty():
+            self.deliveries.upsert(self._chat.send(due) if self._chat else due, last + 1)
 
 
 def run_live_alert_delivery(
     spark: SparkSession, inputs: Inputs, output: str | None = None, chat: ChatService | None = None
 ) -> DataFrame:
-    """Stream the stored messages, alert on the wall clock, and return each alert with its delivery status."""
-    tables = Tables(spark, inputs)
-    job = LiveAlerts(folder_or_scratch(spark, output, "delivery"), tables.alert_marks, chat=chat)
-    return replay(job, tables)
+    """Stream the stored messages, alert on the wall clock, and return each alert with its delivery status.
+
+    Unless a `chat` service is given, the alerts are sent through the folder `outbox` under `output`.
+    """
+    tables, folder = Tables(spark, inputs), folder_or_scratch(spark, output, "delivery")
+    chat = chat or ChatService(FolderTransport(folder / "outbox"))
+    return replay(LiveAlerts(folder, tables.alert_marks, chat=chat), tables)

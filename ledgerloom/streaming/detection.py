@@ -11,7 +11,7 @@ from ledgerloom.fraud.limits import DEFAULT_LIMITS, FraudLimits
 from ledgerloom.functions.barrier import once
 from ledgerloom.functions.clock import shifted
 from ledgerloom.ingest.parse import is_valid, parse_messages
-from ledgerloom.operators.dates import distinct_dates
+from ledgerloom.operators.dates import distinct_dates, on_dates
 from ledgerloom.schema import ACCOUNT_DAY, ALERT_MARK, ARRIVAL_ORDER, SENDER
 from ledgerloom.sources.batch_tables import SEED, AppendTable, KeyedTable, SnapshotTable
 from ledgerloom.sources.files import Folder
@@ -84,8 +84,7 @@ class FraudStatus(DailyActivity):
         doubtful = days.where(F.col("earlier_count") >= 2)
 
         def among_doubtful(stored: DataFrame) -> DataFrame:
-            on_their_dates = stored.where(F.col("transaction_date").isin(distinct_dates(doubtful)))
-            return on_their_dates.join(doubtful, ACCOUNT_DAY, "left_semi")
+            return stored.where(on_dates(distinct_dates(doubtful))).join(doubtful, ACCOUNT_DAY, "left_semi")
 
         return days.join(self.status.read(batch_id, among_doubtful), ACCOUNT_DAY, "left_anti")
 

@@ -36,6 +36,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def finish(self) -> None:
+        """What is left to do once the queries have stopped without an error."""
+
     def run(self, topic: Topic, every: str | None = None) -> list[StreamingQuery]:
         """Work off what is on the topic now, or with `every` (such as "10 seconds") keep following it.
 
@@ -57,6 +60,7 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+        self.finish()
         return queries
 
     def _per_batch(self, rows: DataFrame, handle: BatchHandler) -> DataStreamWriter:

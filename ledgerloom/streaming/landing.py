@@ -77,7 +77,7 @@ class DeduplicatedLanding(StreamJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.table = AppendTable(folder / "data", LANDED)
+        self.table = AppendTable(folder / "data", LANDED, by_date="transaction_date")
 
     def writers(self, topic: Topic) -> list[DataStreamWriter]:
         rows = read_once(valid_transactions(topic.stream(), keep=ARRIVAL_ORDER))

@@ -1,6 +1,7 @@
 """Running a streaming job over stored messages, in micro-batches of bounded size."""
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.joins import planned_bytes
 from ledgerloom.schema import POSITION
 from ledgerloom.session import cores, replay_batch_bytes
-from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.topics import ParquetTopic
 from ledgerloom.streaming.job import StreamJob
@@ -28,43 +28,44 @@ def replay(job: StreamJob, tables: Tables) -> DataFrame:
     return job.result()
 
 
-def feed_in_order(job: StreamJob, messages: DataFrame, min_batches: int = 1) -> ParquetTopic:
-    """Put `messages` on a topic of the job's own, one stretch of arrival time after another, and return the topic.
+def feed_in_order(job: StreamJob, messages: DataFrame, runs: int = 1) -> ParquetTopic:
+    """Put `messages` on a topic of the job's own, have the job work them off in arrival order, and return the topic.
 
-    The job works off each stretch and stops; for the next it restarts from its checkpoint. Messages that an
-    earlier call has put on the topic are not sent again.
+    The messages are written once, and one query takes them batch by batch. With several `runs` the job stops after
+    each share of them and restarts from its checkpoint. What an earlier call has put on the topic is not sent again.
     """
-    topic = ParquetTopic(job.folder / "topic")
+    spark, topic = job.folder.spark, ParquetTopic(job.folder / "topic")
+    batches = math.ceil(planned_bytes(messages) / replay_batch_bytes(spark) / runs)
     if topic.folder.exists():
-        messages = _fill_up(topic, messages)
-    batches = math.ceil(planned_bytes(messages) / replay_batch_bytes(job.folder.spark))
-    for stretch in _arrival_stretches(messages, max(batches, min_batches)):
-        topic.send(_on_all_cores(stretch))
-        job.run(topic)
+        messages = _unsent(topic, messages)
+    for share in _by_arrival(messages, runs):
+        if batches > 1:
+            topic.send_in_order(share, files=batches * cores(spark))
+            job.run(replace(topic, files_per_trigger=cores(spark)))
+        else:
+            topic.send(_on_all_cores(share))
+            job.run(topic)
     return topic
 
 
-def _fill_up(topic: ParquetTopic, messages: DataFrame) -> DataFrame:
-    """Send what an interrupted write left out before the topic's newest message, and return what comes after it."""
+def _unsent(topic: ParquetTopic, messages: DataFrame) -> DataFrame:
+    """What comes after the topic's newest message, and what an interrupted write left out before it."""
     sent, arrival = topic.read(), F.unix_micros("arrived_at")
     is_due = (arrival <= sent.agg(F.max(arrival)).first()[0]).eqNullSafe(True)
-    if not messages.where(is_due).isEmpty():
-        topic.send(messages.where(is_due).join(sent, POSITION, "left_anti"))
-    return messages.where(~is_due)
+    if messages.where(is_due).isEmpty():
+        return messages
+    return messages.where(~is_due).unionByName(messages.where(is_due).join(sent, POSITION, "left_anti"))
 
 
-def _arrival_stretches(messages: DataFrame, count: int) -> list[DataFrame]:
+def _by_arrival(messages: DataFrame, count: int) -> list[DataFrame]:
     """All messages in up to `count` consecutive stretches of arrival time, of about equal size."""
     if count < 2:
         return [messages]
     second = F.unix_seconds("arrived_at")
     quantiles = messages.agg(F.percentile_approx(second, [index / count for index in range(1, count)])).first()[0]
     cuts = sorted(set(quantiles or [0]))
-    numbered = messages.withColumn("stretch", F.size(F.filter(F.lit(cuts), lambda cut: cut < second)))
-    if len(cuts) > 1:
-        # Sorted into folders in one pass, so that each stretch doesn't scan all the messages again.
-        numbered = materialize(numbered, partition_by=["stretch"])
-    return [numbered.where(F.col("stretch") == index) for index in range(len(cuts) + 1)]
+    stretch = F.size(F.filter(F.lit(cuts), lambda cut: cut < second))
+    return [messages.where(stretch == index) for index in range(len(cuts) + 1)]
 
 
 def _on_all_cores(messages: DataFrame) -> DataFrame:

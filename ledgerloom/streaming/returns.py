@@ -10,10 +10,12 @@ from pyspark.sql.types import StructType
 from ledgerloom.functions.clock import DAY, micros, micros_between, period, shifted, utc_date
 from ledgerloom.ingest.parse import valid_transactions
 from ledgerloom.network.transfers import transfers
+from ledgerloom.operators.dates import dates_between, on_dates
+from ledgerloom.operators.skew import lookup
 from ledgerloom.schema import LANDED, RECEIVER, SENDER
 from ledgerloom.sources.batch_tables import AppendTable, KeyedTable
 from ledgerloom.sources.files import Folder
-from ledgerloom.sources.scratch import folder_or_scratch
+from ledgerloom.sources.scratch import folder_or_scratch, materialize, release
 from ledgerloom.sources.tables import Inputs, Tables
 from ledgerloom.sources.topics import Topic
 from ledgerloom.streaming.job import StreamJob
@@ -49,7 +51,7 @@ def matching_returns(sent: DataFrame, returned: DataFrame, within: timedelta) ->
         own_period.alias("period"),
     )
     in_time = micros_between("sent_at", "returned_at").between(1, micros(within))
-    return outward.join(homeward, [SENDER, RECEIVER, "amount", "period"]).where(in_time).drop("period")
+    return lookup(outward, homeward, [SENDER, RECEIVER, "amount", "period"], "inner").where(in_time).drop("period")
 
 
 class ReturnedTransfers(StreamJob):
@@ -62,7 +64,8 @@ class ReturnedTransfers(StreamJob):
     def __init__(self, folder: Folder, within: timedelta = DAY):
         super().__init__(folder)
         self._within = within
-        self._seen = KeyedTable(folder / "transfers", StructType([LANDED[name] for name in _TRANSFER]), _TRANSFER)
+        columns = StructType([LANDED[name] for name in _TRANSFER])
+        self._seen = KeyedTable(folder / "transfers", columns, _TRANSFER, by_date="transaction_date")
         self.matches = AppendTable(folder / "matches", _MATCH)
 
     def writers(self, topic: Topic) -> list[DataStreamWriter]:
@@ -73,18 +76,17 @@ class ReturnedTransfers(StreamJob):
         return self.matches.read()
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._seen.read(batch_id, lambda stored: self._related(stored, batch))
+        known = materialize(self._seen.read(batch_id, lambda stored: self._related(stored, batch)))
         self._seen.upsert(batch.distinct().join(known, _TRANSFER, "left_anti"), batch_id)
         fresh = self._seen.changes(batch_id)
         of_fresh = matching_returns(fresh, fresh.union(known), self._within)
         self.matches.append(of_fresh.union(matching_returns(known, fresh, self._within)), batch_id)
+        release(known)
 
     def _related(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         """The stored transfers near the batch in time that share accounts and amount with one of its own."""
-        first_day, last_day = batch.agg(
-            utc_date(shifted(F.min("timestamp"), -self._within)), utc_date(shifted(F.max("timestamp"), self._within))
-        ).first()
-        near = stored.where(F.col("transaction_date").between(first_day, last_day)).select("*", _exchange())
+        first_day, last_day = (utc_date(shifted("timestamp", reach)) for reach in (-self._within, self._within))
+        near = stored.where(on_dates(dates_between(batch, first_day, last_day))).select("*", _exchange())
         return near.join(batch.select(_exchange()).distinct(), "exchange", "left_semi").drop("exchange")
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerloom.functions.clock import MINUTE, micros, micros_between, period, shifted, utc_date
+from ledgerloom.functions.clock import DAY, MINUTE, micros, micros_between, period, shifted, utc_date
 from ledgerloom.functions.money import total
 from ledgerloom.ingest.parse import valid_transactions
-from ledgerloom.schema import ACCOUNT_DAY, SENDER
+from ledgerloom.operators.dates import dates_between, on_dates
+from ledgerloom.schema import SENDER
 from ledgerloom.sources.batch_tables import KeyedTable
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.scratch import folder_or_scratch
@@ -20,7 +21,7 @@ from ledgerloom.streaming.replay import replay
 
 _SESSION = (
     "sender_account_id string, session_start timestamp, session_end timestamp, "
-    "transaction_count long, total_amount decimal(20,2), open_until date"
+    "transaction_count long, total_amount decimal(20,2), filed_under date"
 )
 
 
@@ -35,14 +36,14 @@ class AccountSessions(StreamJob):
     def __init__(self, folder: Folder, gap: timedelta = 30 * MINUTE):
         super().__init__(folder)
         self._gap = gap
-        self.table = KeyedTable(folder / "sessions", _SESSION, [SENDER, "session_start"])
+        self.table = KeyedTable(folder / "sessions", _SESSION, [SENDER, "session_start"], by_date="filed_under")
 
     def writers(self, topic: Topic) -> list[DataStreamWriter]:
-        rows = valid_transactions(topic.stream()).select(*ACCOUNT_DAY, "timestamp", "amount")
+        rows = valid_transactions(topic.stream()).select(SENDER, "timestamp", "amount")
         return [self._per_cached_batch(rows, self._merge)]
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("open_until")
+        return self.table.read().drop("filed_under")
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         pieces = batch.groupBy(SENDER, period("timestamp", self._gap).alias("period")).agg(
@@ -60,6 +61,7 @@ class AccountSessions(StreamJob):
         # which deletes it unless that start is still in use.
         goes_to = F.stack(F.lit(2), "joins", F.lit(True), F.when(~is_new, F.col("session_start")), F.lit(False))
         is_part, moves = F.col("is_part"), F.col("joins") != F.col("session_start")
+        is_brief = micros_between("session_start", "session_end") <= micros(DAY)
         changed = (
             pieces.unionByName(reached, allowMissingColumns=True)
             .withColumn("opens", F.when(~continues, F.col("session_start")))
@@ -74,15 +76,20 @@ class AccountSessions(StreamJob):
                 F.bool_or("changes").alias("changes"),
             )
             .where("changes")
-            .withColumn("open_until", utc_date(shifted("session_end", self._gap)))
+            .withColumn("filed_under", F.when(is_brief, utc_date("session_start")))
         )
         self.table.upsert(changed, batch_id, delete_if=F.col("transaction_count").isNull())
 
     def _within_reach(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        """The sessions that end late enough to touch one of their account's new messages. Older files stay unread."""
-        first_day = batch.agg(F.min("transaction_date")).first()[0]
+        """The sessions that may touch one of their account's new messages.
+
+        A session is filed under the date of its start, or under none once it is longer than a day. So a message,
+        however late, opens only the dates next to its own and those few long sessions.
+        """
+        first_day, last_day = (utc_date(shifted("timestamp", reach)) for reach in (-DAY - self._gap, self._gap))
+        is_near = on_dates(dates_between(batch, first_day, last_day), "filed_under")
         reach = batch.groupBy(SENDER).agg(shifted(F.min("timestamp"), -self._gap).alias("reach"))
-        recent = stored.where(F.col("open_until") >= first_day)
+        recent = stored.where(is_near | F.isnull("filed_under"))
         return recent.join(reach, SENDER).where(F.col("session_end") >= F.col("reach")).drop("reach")
 
 

@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -56,7 +55,7 @@ class DatedTable:
         """Add `rows` to their dates."""
         self._writer(rows).parquet(self.folder.path, mode="append")
 
-    def replace_dates(self, rows: DataFrame, dates: Sequence[date]) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Sequence[str]) -> None:
         """Make `rows`, which may be read from this table, the whole content of `dates`.
 
         Folders are swapped one by one, so the rows are staged first. If the swap is interrupted,
@@ -64,7 +63,7 @@ class DatedTable:
         """
         staged = self._staging.claim_next("change")
         staged.write(rows.select(LANDED.names).write)
-        staged.write_note(_DATES_NOTE, json.dumps([day.isoformat() for day in dates]))
+        staged.write_note(_DATES_NOTE, json.dumps(list(dates)))
         self.finish_pending()
         staged.remove()
 
@@ -76,8 +75,7 @@ class DatedTable:
                 continue
             rows = staged.read(LANDED)
             self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite")
-            filled = {day.isoformat() for day in distinct_dates(rows)}
-            for emptied in set(json.loads(staged.read_note(_DATES_NOTE))) - filled:
+            for emptied in set(json.loads(staged.read_note(_DATES_NOTE))).difference(distinct_dates(rows)):
                 (self.folder / f"{_DAY}={emptied}").write(no_rows(self.folder.spark, TRANSACTION).write)
             staged.write_note(_DONE_NOTE)
 

@@ -1,7 +1,6 @@
 """Stored insight tables that new messages update in place of a full rebuild."""
 
 from abc import ABC, abstractmethod
-from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from ledgerloom.functions.money import total
 from ledgerloom.ingest.parse import valid_transactions
 from ledgerloom.insights.accounts import ACCOUNT_MONTH, monthly_tallies, summarize_months
 from ledgerloom.insights.balances import balance_report, bookings
-from ledgerloom.operators.dates import distinct_dates
+from ledgerloom.operators.dates import dates_between, distinct_dates, on_dates
 from ledgerloom.operators.levels import chained, level_summaries
 from ledgerloom.operators.skew import lookup, skew_sample
 from ledgerloom.schema import LANDED, MESSAGE, POSITION, SENDER
@@ -21,11 +20,11 @@ from ledgerloom.sources.files import Folder
 from ledgerloom.sources.scratch import folder_or_scratch, materialize
 from ledgerloom.sources.tables import Inputs, Tables
 
-_FIELDS = [SENDER, "timestamp", "transaction_type", "amount", "device_type"]
+_FIELDS = [SENDER, "timestamp", "transaction_type", "amount", "device_type", "transaction_date"]
 _JOURNAL = StructType([*(MESSAGE[name] for name in POSITION), *(LANDED[name] for name in _FIELDS)])
 
 _MONTH = "sender_account_id string, year int, month int"
-_TALLY = f"{_MONTH}, device_type string, transaction_type string, rows long, amount decimal(20,2)"
+_TALLY = f"{_MONTH}, device_type string, transaction_type string, rows long, amount decimal(20,2), first_day date"
 _MONTHLY = (
     f"{_MONTH}, monthly_transactions long, monthly_volume decimal(20,2), transaction_type_diversity long, "
     "primary_device string, device_usage_count long, refreshed boolean"
@@ -65,7 +64,7 @@ class IncrementalInsight(ABC):
         latest = max(self._journal.batches(), default=SEED) + 1
         self._journal.append(fresh, latest)
         for batch in range(max(self.summary.batches()) + 1, latest + 1):
-            touched = self._refresh(self._journal.read_batch(batch), batch)
+            touched = self._refresh(self._journal.changes(batch), batch)
             self.summary.upsert(touched.withColumn("refreshed", F.lit(True)), batch)
         return self.summary.read()
 
@@ -83,22 +82,25 @@ class IncrementalMonthly(IncrementalInsight):
 
     def __init__(self, folder: Folder, landed: DataFrame):
         super().__init__(folder, landed, KeyedTable(folder / "summary", _MONTHLY, ACCOUNT_MONTH))
-        self._tallies = AppendTable(folder / "tallies", _TALLY)
+        self._tallies = AppendTable(folder / "tallies", _TALLY, by_date="first_day")
 
     def _seed(self) -> DataFrame:
-        return summarize_months(self._tallies.append(monthly_tallies(self._landed), SEED))
+        return summarize_months(self._store_tallies(self._landed, SEED))
 
     def _refresh(self, added: DataFrame, batch: int) -> DataFrame:
-        touched = self._tallies.append(monthly_tallies(added), batch).select(ACCOUNT_MONTH)
-        first_day = F.make_date("year", "month", F.lit(1))
+        touched = self._store_tallies(added, batch)
         return summarize_months(
             self._tallies.read(before=batch + 1)
-            .where(first_day.isin(distinct_dates(touched, first_day)))
-            .join(touched.distinct(), ACCOUNT_MONTH, "left_semi")
+            .where(on_dates(distinct_dates(touched, "first_day"), "first_day"))
+            .join(touched.select(ACCOUNT_MONTH).distinct(), ACCOUNT_MONTH, "left_semi")
             .groupBy(*ACCOUNT_MONTH, "device_type", "transaction_type")
             .agg(F.sum("rows").alias("rows"), total().alias("amount"))
         )
 
+    def _store_tallies(self, rows: DataFrame, batch: int) -> DataFrame:
+        tallies = monthly_tallies(rows).withColumn("first_day", F.make_date("year", "month", F.lit(1)))
+        return self._tallies.append(tallies, batch)
+
 
 class IncrementalBalance(IncrementalInsight):
     """`account_balance`. Its parts describe each account-month's balances as if the month had begun at zero.
@@ -120,18 +122,13 @@ class IncrementalBalance(IncrementalInsight):
         # Unlike the account, this key is never null. A collision only has one more month summarised again.
         part = F.xxhash64(*self._months.keys).alias("part")
         touched = materialize(self._bookings(added).select(*self._months.keys, part).distinct())
-        recent = self._rows_in(distinct_dates(touched, "month"), batch)
+        known = self._landed.union(self._journal.read(before=batch + 1).select(_FIELDS))
+        recent = known.where(on_dates(dates_between(touched, F.col("month"), F.last_day("month"))))
         changes, sample = (self._bookings(rows).select("*", part) for rows in (recent, skew_sample(recent)))
         self._store_months(lookup(changes, touched.select("part"), ["part"], "left_semi", sample), recent, batch)
         all_their_months = self._months.matching(touched.select(self.summary.keys), before=batch + 1)
         return balance_report(chained(all_their_months, self.summary.keys))
 
-    def _rows_in(self, months: list[date], batch: int) -> DataFrame:
-        """The landed rows and those journalled up to `batch` that lie in the ascending `months`."""
-        known = self._landed.union(self._journal.read(before=batch + 1).select(_FIELDS))
-        since = datetime.combine(months[0], time(), UTC) if months else None
-        return known.where((F.col("timestamp") >= since) & utc_month().isin(months))
-
     def _bookings(self, rows: DataFrame) -> DataFrame:
         return bookings(rows, self._accounts).withColumn("month", utc_month())
 

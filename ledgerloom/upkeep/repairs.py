@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.clock import utc_date
 from ledgerloom.functions.money import nonzero, total
 from ledgerloom.ingest.parse import REQUIRED_FIELDS, valid_transactions
-from ledgerloom.operators.dates import distinct_dates
+from ledgerloom.operators.bloom import possibly_among
+from ledgerloom.operators.dates import distinct_dates, on_dates
 from ledgerloom.operators.ranking import first_per_group
 from ledgerloom.operators.skew import lookup
 from ledgerloom.schema import ARRIVAL_ORDER, LANDED, MONEY_FIELDS, SENDER, TRANSACTION
@@ -29,11 +30,13 @@ def _fingerprint() -> dict[str, Column]:
 def reconcile_source_landed(source: DataFrame, landed: DataFrame) -> DataFrame:
     """The operational rows that did not land exactly once and unchanged, each with its `status`.
 
-    Rows are compared by fingerprint, so long free texts never cross the shuffle.
+    Rows are compared by fingerprint, so long free texts never cross the shuffle. Nor does the history that the
+    source has dropped, which a Bloom filter of its ids holds back whatever the dates.
     """
     fingerprint = _fingerprint()
     copies = (
-        landed.withColumns(fingerprint)
+        possibly_among(landed, source, _ID)
+        .withColumns(fingerprint)
         .groupBy(_ID)
         .agg(
             F.count("*").alias("landed_rows"),
@@ -68,7 +71,7 @@ def merge_source_corrections(table: DatedTable, source: DataFrame) -> None:
     corrections = usable.withColumn("transaction_date", utc_date())
     landed, ids = table.read(), usable.select(_ID)
     dates = distinct_dates(lookup(landed, ids, [_ID], "left_semi").unionByName(corrections))
-    unchanged = lookup(landed.where(F.col("transaction_date").isin(dates)), ids, [_ID], "left_anti")
+    unchanged = lookup(landed.where(on_dates(dates)), ids, [_ID], "left_anti")
     table.replace_dates(unchanged.unionByName(corrections), dates)
 
 
@@ -77,7 +80,7 @@ def backfill_from_messages(table: DatedTable, messages: DataFrame) -> DataFrame:
     firsts = first_per_group(valid_transactions(messages, keep=ARRIVAL_ORDER), [_ID], ARRIVAL_ORDER)
     absent = materialize(firsts.join(table.read().select(_ID).distinct(), _ID, "left_anti").select(LANDED.names))
     table.append(absent)
-    return table.read().where(F.col("transaction_date").isin(distinct_dates(absent))).join(absent, _ID, "left_semi")
+    return table.read().where(on_dates(distinct_dates(absent))).join(absent, _ID, "left_semi")
 
 
 def compact_landed_by_date(landed: DataFrame, parent: Folder, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
