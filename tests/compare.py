@@ -58,11 +58,22 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
 
 
+def _in_ticks(table: pa.Table) -> pa.Table:
+    """Dates and times as numbers, since some lie outside Python's years."""
+    kinds = [f"int{kind.bit_width}" if pa.types.is_temporal(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, kinds, strict=True)))
+
+
 def assert_matches_statement(actual: DataFrame, name: str, folder: str) -> None:
     """The same columns, types and rows as the named statement gives over the tables in `folder`."""
-    found, wanted = actual.toArrow(), ask(folder, statement(name))
+    assert_matches_sql(actual, statement(name), folder)
+
+
+def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
+    """`assert_matches_statement` for any SQL."""
+    found, wanted = actual.toArrow(), ask(folder, sql)
     assert _columns(found) == _columns(wanted), f"found {_columns(found)}, expected {_columns(wanted)}"
-    assert_rows(found, rows_of(wanted))
+    assert_rows(_in_ticks(found), rows_of(_in_ticks(wanted)))
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -2,18 +2,25 @@
 
 import math
 import os
+import sys
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.session import open_session
-from ledgerloom.sources.files import Folder
+from ledgerloom.sources.files import Folder, OwnFolder
 from ledgerloom.sources.scratch import clear_scratch
 from tests.made_up import MESSAGE_FILES, awkward_tables, write_tables
 
 # These only make many short queries on a local disk finish sooner.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+_QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+    + " -Djdk.lang.Process.launchMechanism=vfork" * (sys.platform == "linux")
+)
 _QUICK_SPARK = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
@@ -77,6 +84,20 @@ def far_from_utc(configure):
     configure({"spark.sql.session.timeZone": "Pacific/Chatham"})
 
 
+@pytest.fixture
+def stored_sizes(spark, monkeypatch):
+    """The number of rows of each scratch table that is written from now on."""
+    sizes, read = [], OwnFolder.read
+
+    def read_and_count(folder, schema):
+        table = read(folder, schema)
+        sizes.append(sum(pq.read_metadata(urlparse(path).path).num_rows for path in table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(OwnFolder, "read", read_and_count)
+    return sizes
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))

@@ -106,6 +106,8 @@ _JUNK = [
     '{"transaction_id": "x", "timestamp": "2024-03-30T10:00:00Z", "sender_account_id": "A", "amount": 1,'
     '\n "transaction_fee": "waived", "tag": 1}',
 ]
+# Common stand-ins for "no date". With their offsets they fall in the years 0 and 10000.
+_ENDS_OF_TIME = ["0001-01-01T00:00:00", "0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59", "9999-12-31T23:59:59-01:00"]
 
 
 def _awkward_rows(draw: random.Random, count: int, days: Sequence[int], prefix: str) -> list[dict]:
@@ -157,6 +159,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     delays = [*_EDGES, *[timedelta(0)] * 9, timedelta(hours=-30)]
     arrivals = [(max(row["timestamp"] + draw.choice(delays), at(days=28)), row) for row in streamed]
     arrivals += [(at(days=draw.randrange(28, 36)), junk) for junk in _JUNK]
+    for day, (sender, receiver) in ((28, ("hot", "A")), (36, ("A", "hot"))):
+        payloads = (payload_of(transfer(sender, receiver, transaction_id=f"{day} {end}")) for end in _ENDS_OF_TIME)
+        dated = (text.replace("2024-03-01T00:00:00", end) for text, end in zip(payloads, _ENDS_OF_TIME, strict=True))
+        arrivals += [(at(days=day), text) for text in dated]
     arrivals.sort(key=lambda arrival: arrival[0])
     offsets, messages = [0, 0, 0], []
     for arrived, content in arrivals:
@@ -166,6 +172,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
 
     incomes = [None, *map(money, [-1, 19_999.99, 20_000, 69_999.99, 70_000])]
     listed = [*_SENDERS[:-4], "hot", "idle", "ancient"]
+    for payee, days in (("EX1", (-170, -142, -111, -79, -49, -21)), ("EX2", (-61, -30, -1, -1))):
+        history += [transaction(at(days=day), 900, "AC1", receiver_account_id=payee) for day in days]
     ids = sorted({row["transaction_id"] for row in history + streamed})
     return {
         "landed_transactions": draw.sample(history, len(history)),

@@ -14,6 +14,7 @@ from ledgerloom.insights.accounts import TIME_OF_DAY_TABLE
 from ledgerloom.insights.rankings import TOP_CUSTOMERS_TABLE
 from ledgerloom.plans.consumer import Consumer
 from ledgerloom.sources.stores import FolderStore
+from ledgerloom.streaming.publication import ACTIVITY_TABLE
 from tests.compare import assert_matches_statement, assert_rows, rows_of
 
 
@@ -33,7 +34,7 @@ def settings(spark, tmp_path, awkward_bank):
 
 
 def test_export_consume_and_daily_make_a_pipeline(spark, capsys, folder, settings, awkward_bank):
-    for command in ("export", "consume", "daily"):
+    for command in ("export", "consume", "publish", "daily"):
         main([command, settings])
     results = FolderStore(folder / "results")
     assert_matches_statement(results.read(TOP_CUSTOMERS_TABLE), "source_to_insights", awkward_bank)
@@ -42,6 +43,7 @@ def test_export_consume_and_daily_make_a_pipeline(spark, capsys, folder, setting
     main(["run", settings, "daily_activity_flags"])
     flags = results.read("daily_activity_flags")
     assert_rows(Consumer(folder / "consumer").detection.activity.read(), rows_of(flags))
+    assert_rows(results.read(ACTIVITY_TABLE), rows_of(flags))
     assert flags.where("is_fraud").isEmpty()
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from ledgerloom.insights.accounts import TIME_OF_DAY_TABLE
+from ledgerloom.insights.accounts import DEVICE_TABLE, MONTHLY_TABLE, TIME_OF_DAY_TABLE
 from ledgerloom.insights.customers import ACTIVITY_TABLE
 from ledgerloom.insights.rankings import TOP_CUSTOMERS_TABLE
 from ledgerloom.plans.daily import INSIGHTS, run_daily_insights, run_table_row_counts
@@ -46,7 +46,7 @@ def test_a_second_failure_skips_the_later_steps(spark, awkward_bank):
 def test_the_per_sender_tables_share_one_pass(spark, awkward_bank):
     store = FlakyStore()
     run_daily_insights(spark, awkward_bank, store)
-    assert store.cache_users == [TOP_CUSTOMERS_TABLE, ACTIVITY_TABLE, TIME_OF_DAY_TABLE]
+    assert store.cache_users == [TOP_CUSTOMERS_TABLE, ACTIVITY_TABLE, MONTHLY_TABLE, DEVICE_TABLE, TIME_OF_DAY_TABLE]
 
 
 @pytest.mark.parametrize(("stand_in", "error"), [("absent", AnalysisException), ("alert_marks", ValueError)])
@@ -60,6 +60,16 @@ def test_nothing_is_written_unless_the_lookup_tables_load(spark, awkward_bank, s
     assert store.attempts == []
 
 
+def test_nothing_is_written_from_a_wrong_landed_table_but_an_empty_folder_will_do(spark, tmp_path, awkward_bank):
+    path_of, store = Tables(spark, awkward_bank).path, FlakyStore()
+    inputs = {name: path_of(name) for name in DECLARED}
+    with pytest.raises(ValueError, match="landed_transactions lacks"):
+        run_daily_insights(spark, inputs | {"landed_transactions": path_of("alert_marks")}, store)
+    assert store.attempts == []
+    run_daily_insights(spark, inputs | {"landed_transactions": str(tmp_path)}, store)
+    assert store.attempts == TABLES
+
+
 def test_running_the_whole_flow_again_lands_nothing_twice(spark, folder, awkward_bank):
     with pytest.raises(OSError, match="made-up outage"):
         run_source_to_insights(spark, awkward_bank, folder.path, FlakyStore(TABLES[0], TABLES[0]))

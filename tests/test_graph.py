@@ -5,14 +5,17 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.network.structure import run_transfer_communities
+from ledgerloom.operators.graph import edges as graph_edges
 from ledgerloom.operators.graph.communities import modular_communities
 from ledgerloom.operators.graph.components import connected_components
 from ledgerloom.operators.graph.distances import nearest_origins
 from ledgerloom.statements import statement
 from tests.compare import ask, assert_rows, rows_of
 from tests.made_up import frame
+from tests.test_operators import largest_share
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +74,26 @@ def test_distances(spark, links):
     assert_rows(found, [(node, *answer) for node, answer in walk(links, origins).items()])
 
 
+def test_a_chain_with_leaves_is_crossed_by_shortcuts_and_only_changes_are_stored(spark, stored_sizes):
+    chain = [f"chain {number}" for number in range(120)]
+    links = [*pairwise(chain), *((node, f"leaf of {node}") for node in chain)]
+    links += [(chain[0], f"neighbour {number}") for number in range(2000)]
+    found = nearest_origins(edges(spark, links), frame(spark, "node string", [(chain[0],)]))
+    assert_rows(found, [(node, *answer) for node, answer in walk(links, chain[:1]).items()])
+    assert len(stored_sizes) < 50 and sum(size > 2000 for size in stored_sizes) <= 6
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_no_task_gets_the_whole_group_of_a_hub(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    shares, store = [], graph_edges.materialize
+    monkeypatch.setattr(graph_edges, "materialize", lambda rows: shares.append(largest_share(rows)) or store(rows))
+    leaves = spark.range(4000, numPartitions=24).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("group"))
+    named = graph_edges.named_groups([store(leaves), store(frame(spark, "node long, group long", [(0, 7)]))])
+    assert_rows(named.select("group", "size").distinct(), [(0, 4000)])
+    assert shares[0] < 0.5 and largest_share(named) < 0.5
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_loosely_joined_cliques_are_communities(spark):
     cliques = [[f"{letter}{number}" for number in range(7)] for letter in "abcd"]

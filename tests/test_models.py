@@ -13,7 +13,7 @@ from ledgerloom.models.anomalies import account_day_anomaly_scores, run_account_
 from ledgerloom.models.classifier import LogisticModel
 from ledgerloom.models.clusters import customer_behavior_clusters, run_customer_behavior_clusters
 from ledgerloom.models.forecast import hourly_flow_forecast, run_hourly_flow_forecast
-from ledgerloom.models.fraud_features import fraud_features
+from ledgerloom.models.fraud_features import fraud_features, sender_pasts, with_past_before_its_day
 from ledgerloom.models.fraud_scores import (
     HISTORY_CUTOFF,
     STREAM_CUTOFF,
@@ -22,6 +22,7 @@ from ledgerloom.models.fraud_scores import (
     run_fraud_score_model,
     run_stream_fraud_scoring,
 )
+from ledgerloom.models.habits import habit_uses, with_habits
 from ledgerloom.models.lapses import customer_lapse_model, run_customer_lapse_model
 from ledgerloom.models.recommendations import run_product_recommendations
 from ledgerloom.schema import ACCOUNT, POSITION, SENDER
@@ -29,7 +30,7 @@ from ledgerloom.sources.tables import Tables
 from ledgerloom.statements import statement
 from ledgerloom.streaming.replay import feed_in_order, replay
 from tests.compare import ask, assert_matches_statement, assert_rows, rows_of
-from tests.made_up import at, frame, landed, transaction
+from tests.made_up import at, frame, landed, transaction, transfer
 
 
 def table(rows: DataFrame) -> pd.DataFrame:
@@ -71,6 +72,26 @@ def test_later_rows_and_later_verdicts_change_no_fraud_score(spark, awkward_bank
     assert np.allclose(both.fraud_score_x, both.fraud_score_y, atol=1e-6)
 
 
+def test_copied_rows_change_no_fraud_score(spark, awkward_bank):
+    tables = Tables(spark, awkward_bank)
+    once, twice = (
+        table(fraud_score_model(rows, tables.verdicts, HISTORY_CUTOFF)[1]).sort_values("transaction_id").fraud_score
+        for rows in (tables.transactions, tables.transactions.union(tables.transactions))
+    )
+    assert np.allclose(once, twice, atol=1e-6)
+
+
+def test_an_account_with_thousands_of_receivers_still_sees_new_ones(spark):
+    def paid(receivers: range, day: int) -> DataFrame:
+        return with_habits(landed(spark, [transfer("A", str(number), at(days=day)) for number in receivers]))
+
+    later = paid(range(2950, 3050), 1)
+    rows = paid(range(3000), 0).union(later)
+    described = with_past_before_its_day(later, sender_pasts(rows), habit_uses(rows), rows.limit(0))
+    new = described.withColumns(fraud_features()).where("new_receiver > 0").select("receiver")
+    assert_rows(new, [(str(number),) for number in range(3000, 3050)])
+
+
 def test_with_one_kind_of_verdict_all_scores_are_equal(spark, awkward_bank):
     tables = Tables(spark, awkward_bank)
     _, scores = fraud_score_model(tables.transactions, tables.verdicts.where("confirmed_fraud"), HISTORY_CUTOFF)
@@ -86,7 +107,7 @@ def test_stream_scores_do_not_depend_on_batches_or_restarts(spark, folder, awkwa
     with pytest.raises(RuntimeError, match="train"):
         replay(job, tables)
     job.train(tables.transactions, tables.verdicts, STREAM_CUTOFF)
-    feed_in_order(FraudScoring(folder), tables.messages, min_batches=3)
+    feed_in_order(FraudScoring(folder), tables.messages, runs=3)
     both = table(job.result()).merge(table(run_stream_fraud_scoring(spark, awkward_bank)), on=POSITION, how="outer")
     assert len(both) == len(ask(awkward_bank, statement("valid_messages")))
     assert np.allclose(both.fraud_score_x, both.fraud_score_y, atol=1e-6)
@@ -146,6 +167,25 @@ def test_lapse_probabilities_are_sharp_and_calibrated(spark, large_bank):
     assert customers.lapse_probability.mean() == pytest.approx(customers.lapsed.mean(), abs=0.05)
 
 
+def test_lapses_of_long_ago_are_learned_from(spark):
+    def chance(old_days: tuple[int, ...]) -> float:
+        rows = [transaction(at(days=day), sender="old") for day in old_days] + [transaction(at(days=-1))]
+        accounts = frame(spark, ACCOUNT, [("old", 1), ("A", 2)])
+        return customer_lapse_model(landed(spark, rows), accounts, at().date()).first().lapse_probability
+
+    assert chance(()) == 0.5 < chance((-700,))
+
+
+def test_all_history_reaches_the_forecast(spark):
+    def forecast(days: list[int]) -> float:
+        rows = landed(spark, [transaction(at(days=-day)) for day in days])
+        return hourly_flow_forecast(rows, at()).agg(F.sum("forecast_count")).first()[0]
+
+    steady, surge = list(range(1, 701)), list(range(1, 15)) * 9
+    assert forecast(steady) == pytest.approx(7) and forecast(steady[:7]) == pytest.approx(7)
+    assert forecast([*steady, *surge, *list(range(600, 660)) * 9, 700_000]) > forecast([*steady, *surge]) + 1
+
+
 def test_the_forecast_beats_last_week(spark, large_bank):
     forecast = run_hourly_flow_forecast(spark, large_bank)
     assert_matches_statement(forecast.drop("forecast_count"), "forecast_week_counts", large_bank)

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.baskets import best_new_items, shared_baskets
+from ledgerloom.operators.baskets import best_new_items, contenders, shared_baskets
+from ledgerloom.operators.bloom import possibly_among
 from ledgerloom.operators.history import History, with_previous
 from ledgerloom.operators.levels import level_summaries
 from ledgerloom.operators.quantiles import exact_percentiles
 from ledgerloom.operators.skew import HotKeys, lookup
 from ledgerloom.session import shuffle_partitions
+from ledgerloom.sources.scratch import materialize
 from tests.compare import assert_rows, rows_of
 from tests.made_up import frame
 
@@ -120,10 +122,10 @@ def entries_of(spark, shopping) -> DataFrame:
     return frame(spark, "basket string, item string", [(name, item) for name in shopping for item in shopping[name]])
 
 
-@pytest.mark.parametrize("tile_items", [7, 2_000])
-def test_shared_baskets(spark, shopping, tile_items):
+@pytest.mark.parametrize("block_items", [7, 2_000])
+def test_shared_baskets(spark, shopping, block_items):
     pairs = Counter(pair for items in shopping.values() for pair in permutations(items, 2))
-    assert_rows(shared_baskets(entries_of(spark, shopping), tile_items), [(*pair, n) for pair, n in pairs.items()])
+    assert_rows(shared_baskets(entries_of(spark, shopping), block_items), [(*pair, n) for pair, n in pairs.items()])
 
 
 def test_best_new_items(spark, shopping):
@@ -142,3 +144,18 @@ def test_best_new_items_with_fewer_baskets_and_items_than_tasks(spark):
     model = frame(spark, "item string, other string, weight double", [("x", "x", 1.0), ("y", "y", 2.0)])
     best = best_new_items(entries_of(spark, {"A": ["x"], "B": ["x", "y"]}), model, 5)
     assert_rows(best, [("A", "y", 2.0, 1)])
+
+
+def test_a_large_sparse_catalogue_costs_only_its_pairs(spark):
+    basket, item = F.floor(F.col("id") / 2), F.ceil(F.col("id") / 2)
+    entries = materialize(spark.range(100_000).select(basket.alias("basket"), item.alias("item")))
+    pairs = materialize(shared_baskets(entries))
+    starts = entries.select("item", F.col("item").alias("other"), 1 / (F.col("item") + 2)).distinct()
+    assert pairs.count() == 100_000
+    assert contenders(entries, materialize(pairs.union(starts).toDF("item", "other", "weight")), 5).count() <= 9 * 50_000
+
+
+def test_the_bloom_filter_keeps_every_match_and_few_others(spark):
+    rows = spark.range(20_000).select("id", F.col("id").cast("string").alias("key"))
+    kept = possibly_among(rows, rows.where("id < 2000"), "key")
+    assert kept.where("id < 2000").count() == 2000 and kept.count() < 2400

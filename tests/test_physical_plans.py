@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.fraud.daily import fraud_first_crossing
 from ledgerloom.ingest.parse import valid_transactions
+from ledgerloom.insights import accounts
 from ledgerloom.insights.dashboards import enriched_transactions
 from ledgerloom.insights.products import product_location
-from ledgerloom.insights.rankings import top_customers
+from ledgerloom.insights.rankings import top_customers, top_customers_by_segment_month
 from ledgerloom.network.transfers import transfers
 from ledgerloom.plans.daily import INSIGHTS
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Tables
 from ledgerloom.upkeep.dated_table import DatedTable
 from tests.compare import plan_of
@@ -56,10 +58,23 @@ def test_lookup_tables_are_broadcast_only_while_they_are_small(configure, tables
 
 def test_a_message_is_parsed_once(tables):
     plan = plan_of(transfers(valid_transactions(tables.messages)))
-    assert plan.count("from_json(") == 1
+    before_any_condition = [step.partition("CASE WHEN")[0] for step in plan.split("\n\n")]
+    assert "".join(before_any_condition).count("from_json(") == 1
 
 
 def test_a_date_range_opens_only_its_folders(spark, folder):
     table = DatedTable.copy_of(landed(spark, [transaction(at(days=day)) for day in range(3)]), folder)
     plan = plan_of(table.read().where(F.col("transaction_date") > at().date()))
     assert re.search(r"PartitionFilters: \[.*transaction_date#\d+ > 2024-03-01", plan)
+
+
+def test_dormant_accounts_scan_the_landed_table_once(monkeypatch, tables):
+    plans = []
+    monkeypatch.setattr(accounts, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    plans.append(plan_of(accounts.dormant_accounts(tables.transactions, tables.accounts)))
+    assert "".join(plans).count("sender_account_id:string") == 1
+
+
+def test_earlier_ranks_are_counted_without_shuffling_a_segment(tables):
+    plan = plan_of(top_customers_by_segment_month(tables.transactions, tables.accounts, tables.customers))
+    assert "hashpartitioning(league" not in plan and "BroadcastHashJoin Inner" in plan

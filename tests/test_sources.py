@@ -1,5 +1,6 @@
 """Tables, stores, topics and scratch space."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.ingest.export import operational_rows, run_export_json, to_messages
 from ledgerloom.insights.accounts import run_time_based
+from ledgerloom.plans.daily import LOOKUP_TABLES
+from ledgerloom.plans.end_to_end import run_source_to_insights
 from ledgerloom.schema import MESSAGE
 from ledgerloom.sources.batch_tables import SEED, AppendTable, KeyedTable, SnapshotTable
 from ledgerloom.sources.files import Folder
-from ledgerloom.sources.scratch import clear_scratch, materialize, scratch_root
+from ledgerloom.sources.scratch import clear_scratch, materialize, scratch_root, supersede
 from ledgerloom.sources.stores import FolderStore, JdbcStore
 from ledgerloom.sources.tables import Tables
 from ledgerloom.sources.topics import KafkaTopic, from_kafka_records
@@ -34,6 +37,37 @@ def test_a_folder_table_is_replaced_in_full(spark, folder):
     assert_rows(store.read("pairs"), [("new", 3)])
 
 
+def test_a_failed_refresh_leaves_the_last_good_table(spark, monkeypatch, folder):
+    store, move_to = FolderStore(folder), Folder.move_to
+    store.replace("pairs", frame(spark, PAIR, [("good", 1)]))
+    with pytest.raises(Exception, match="made-up failure"):
+        store.replace("pairs", spark.range(1).select(F.raise_error("made-up failure").cast("long").alias("value")))
+    assert_rows(store.read("pairs"), [("good", 1)])
+
+    def move_anything_but_drafts(source, target):
+        if "_drafts" in source.path:
+            raise OSError("made-up failure")
+        move_to(source, target)
+
+    monkeypatch.setattr(Folder, "move_to", move_anything_but_drafts)
+    with pytest.raises(OSError, match="made-up failure"):
+        store.replace("pairs", frame(spark, PAIR, [("new", 2)]))
+    assert_rows(store.read("pairs"), [("good", 1)])
+
+
+def test_a_table_of_an_earlier_run_is_retired_and_not_removed(spark, folder):
+    for value in (1, 2):
+        FolderStore(folder).replace("pairs", frame(spark, PAIR, [("key", value)]))
+    assert_rows(spark.read.parquet(f"{folder.path}/_retired/pairs/version=1/pairs"), [("key", 1)])
+
+
+def test_the_whole_flow_starts_from_a_database(spark, awkward_bank, database):
+    source = Tables(spark, awkward_bank).source.dropna(subset="sender_account_id").fillna("")
+    database.replace("transactions", source)
+    inputs = {name: Tables(spark, awkward_bank).path(name) for name in LOOKUP_TABLES}
+    assert_matches_statement(run_source_to_insights(spark, inputs, source=database), "source_to_insights", awkward_bank)
+
+
 def test_a_database_table_is_replaced_in_full(spark, awkward_bank, database):
     run_time_based(spark, awkward_bank, database)
     assert_matches_statement(run_time_based(spark, awkward_bank, database), "time_based", awkward_bank)
@@ -81,6 +115,24 @@ def test_a_batch_counts_once_and_only_when_written_in_full(spark, folder):
     assert_rows(table.read(before=1), [("first", 0)])
 
 
+@pytest.mark.parametrize("by_date", [None, "day"])
+def test_an_append_table_keeps_every_row_once_and_opens_few_folders(spark, folder, by_date):
+    columns, batches = "day date, value long", [SEED, 0, 7, 15, 16, 31, 255, 256]
+    table, rows = AppendTable(folder, columns, by_date), [(at(days=batch % 2).date(), batch) for batch in batches]
+    for row, batch in zip(rows, batches, strict=True):
+        assert_rows(table.append(frame(spark, columns, [row]), batch), [row])
+    assert_rows(table.read(), rows)
+    opened = {re.search("batch=-?[0-9]+", path)[0] for path in table.read().inputFiles()}
+    assert opened == {f"batch={SEED}", "batch=255", "batch=256"}
+
+
+def test_a_superseded_scratch_table_is_freed(spark):
+    first = materialize(spark.range(3))
+    (path, *_) = first.inputFiles()
+    assert supersede(first, first.where("id > 0")).count() == 2
+    assert not Folder(spark, path).exists()
+
+
 def test_a_keyed_table_follows_its_changes_and_opens_few_folders(spark, folder):
     table, expected = KeyedTable(folder, PAIR, ["key"]), {}
     for batch in [SEED, 0, 1, 2, 14, 15, 16, 17, 31, 40, 255, 256]:

@@ -2,32 +2,41 @@
 
 import io
 import json
+import shutil
 from datetime import UTC, datetime
 from pathlib import Path
 from urllib.error import URLError
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerloom.catalog import jobs
 from ledgerloom.fraud.daily import DAILY_COUNT
 from ledgerloom.fraud.limits import FraudLimits
+from ledgerloom.functions.clock import DAY
+from ledgerloom.operators.joins import planned_bytes
 from ledgerloom.plans.consumer import Consumer
 from ledgerloom.schema import ACCOUNT, ALERT_MARK, CUSTOMER, MESSAGE, SENDER
 from ledgerloom.session import cores
 from ledgerloom.sources.files import Folder
-from ledgerloom.sources.topics import ParquetTopic
+from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.stores import FolderStore
+from ledgerloom.sources.topics import ParquetTopic, TextTopic
 from ledgerloom.statements import statement
 from ledgerloom.streaming.activity import ClosingDailyActivity, DailyActivity
+from ledgerloom.streaming.chat import ChatService, FolderTransport, HttpTransport, post_json
 from ledgerloom.streaming.dashboards import TopCustomers
-from ledgerloom.streaming.delivery import ChatService, LiveAlerts, post_json, run_live_alert_delivery
+from ledgerloom.streaming.delivery import LiveAlerts, run_live_alert_delivery
 from ledgerloom.streaming.detection import FraudAlerts, FraudStatus, run_stream_fraud_status
 from ledgerloom.streaming.landing import DeduplicatedLanding, Landing
+from ledgerloom.streaming.publication import ACTIVITY_TABLE, publish_live_fraud_state
 from ledgerloom.streaming.replay import feed_in_order
+from ledgerloom.streaming.returns import ReturnedTransfers
 from ledgerloom.streaming.sessions import AccountSessions
 from ledgerloom.streaming.velocity import SlidingVelocity
-from tests.compare import ask, assert_matches_statement, assert_rows, rows_of
-from tests.made_up import at, frame, landed, message, transaction
+from tests.compare import ask, assert_matches_sql, assert_matches_statement, assert_rows, rows_of
+from tests.made_up import at, frame, landed, message, payload_of, transaction, transfer
 
 
 @pytest.fixture(autouse=True)
@@ -70,6 +79,7 @@ def crash_after_writing(monkeypatch, ending):
         ("stream_account_sessions", "sessions"),
         ("stream_returned_transfers", "transfers"),
         ("stream_top_customers", "totals"),
+        ("stream_daily_activity_closing", "activity"),
     ],
 )
 def test_a_crash_in_mid_batch_loses_and_doubles_nothing(spark, monkeypatch, in_batches, folder, name, table):
@@ -79,6 +89,65 @@ def test_a_crash_in_mid_batch_loses_and_doubles_nothing(spark, monkeypatch, in_b
     assert_matches_statement(jobs()[name](spark, in_batches, folder.path), name, in_batches)
 
 
+@pytest.mark.parametrize("name", ["stream_heavy_receivers", "stream_segment_hourly_totals", "stream_quarantine_rejects"])
+def test_a_stop_and_a_restart_lose_and_double_nothing(spark, tmp_path, awkward_bank, name):
+    bank, output = str(tmp_path / "bank"), str(tmp_path / "job")
+    shutil.copytree(awkward_bank, bank, ignore=shutil.ignore_patterns("part-2.*"))
+    halfway = jobs()[name](spark, bank, output).toArrow()
+    shutil.copy(f"{awkward_bank}/txn_messages.parquet/part-2.parquet", f"{bank}/txn_messages.parquet")
+    resumed, at_once = jobs()[name](spark, bank, output), jobs()[name](spark, awkward_bank)
+    assert resumed.exceptAll(at_once).union(at_once.exceptAll(resumed)).isEmpty()
+    assert not resumed.exceptAll(spark.createDataFrame(halfway, resumed.schema)).isEmpty()
+
+
+def test_a_replay_writes_each_message_once_and_one_query_takes_them_in_order(spark, configure, monkeypatch, folder):
+    messages = materialize(frame(spark, MESSAGE, [message(-hour, transaction(at(hour))) for hour in range(72)]))
+    configure({"spark.ledgerloom.replayBatchBytes": planned_bytes(messages) // 3 + 1})
+    job, runs = ClosingDailyActivity(folder, open_for=-DAY), []
+    monkeypatch.setattr(job, "finish", lambda: runs.append(1))
+    assert feed_in_order(job, messages).read().count() == 72
+    batches = [sorted(rows_of(job.late.changes(batch).select("arrived_at"))) for batch in job.late.batches()]
+    assert len(runs) == 1 < len(batches)
+    assert sum(batches, []) == [(at(hour),) for hour in range(72)]
+
+
+def test_the_lines_of_a_text_topic_keep_their_order(folder):
+    lines = [payload_of(transaction(amount=2**power)) for power in range(12)]
+    (folder / "lines").write_note("messages.txt", "\r\n".join([*lines[:6], "", *lines[6:]]) + "\n")
+    topic, job = TextTopic(folder / "lines"), FraudStatus(folder / "job")
+    job.run(topic)
+    assert_rows(topic.read().select("topic_offset", "payload"), enumerate([*lines[:6], "", *lines[6:]]))
+    assert_rows(job.result().select("daily_count", "daily_amount"), [(2, 3)])
+
+
+def test_a_publication_shows_only_finished_batches(spark, monkeypatch, folder, topic):
+    job, store = FraudStatus(folder / "job"), FolderStore(folder / "published")
+    send(topic, transaction(at(1)), transaction(at(2)))
+    job.run(topic)
+    send(topic, transaction(at(3), 20_000, "B"))
+    crash_after_writing(monkeypatch, "activity/batch=1")
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        job.run(topic)
+    for _ in range(2):
+        published = publish_live_fraud_state(FraudStatus(folder / "job"), store)
+        assert_rows(published, [("A", at().date(), 2, 2, True, 2, 2, at(2))])
+    assert pq.read_table(f"{folder.path}/published/{ACTIVITY_TABLE}").num_rows == 1
+
+
+@pytest.mark.parametrize(("kind", "table"), [(AccountSessions, "sessions"), (ReturnedTransfers, "transfers")])
+def test_a_late_message_opens_only_the_days_next_to_it(folder, topic, kind, table):
+    job = kind(folder / "job")
+    send(topic, *(transfer("A", "B", at(days=day)) for day in (0, 10, 20)))
+    job.run(topic)
+    (far_off,) = Path(folder.path).glob(f"job/{table}/batch=0/*=2024-03-11/*.parquet")
+    intact = far_off.read_bytes()
+    far_off.write_bytes(b"made-up damage")
+    send(topic, transfer("B", "A", at(0.1)), transfer("A", "B", at(0.1, days=20)))
+    job.run(topic)
+    far_off.write_bytes(intact)
+    assert job.result().count() == (4 if kind is AccountSessions else 1)
+
+
 def test_intake_is_limited_and_readers_see_only_committed_rows(spark, folder, topic):
     for hour in range(3):
         send(topic, transaction(at(hour)), "made-up junk")
@@ -138,7 +207,7 @@ def test_a_day_that_falls_back_under_the_limit_is_not_detected_again(folder, top
 def test_other_count_limits_give_the_same_detections_in_any_batches(spark, in_batches, count):
     detections = run_stream_fraud_status(spark, in_batches, limits=FraudLimits(count=count))
     with_that_limit = statement("stream_fraud_status").replace("daily_count > 1 ", f"daily_count > {count} ")
-    assert_rows(detections, rows_of(ask(in_batches, with_that_limit)))
+    assert_matches_sql(detections, with_that_limit, in_batches)
 
 
 def test_a_batch_without_valid_messages_only_lets_marks_expire(spark, folder, topic):
@@ -156,13 +225,21 @@ def test_closed_days_release_their_state_and_a_future_date_closes_none(folder, t
     send(topic, transaction(at(days=9)))
     job = ClosingDailyActivity(folder / "job")
     (query,) = job.run(ParquetTopic(topic.folder, bytes_per_trigger=1))
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert not query.lastProgress.stateOperators
     assert_rows(
         job.result().select("transaction_date", DAILY_COUNT, "late_count"),
         [(at().date(), 2, 1), (at(days=9).date(), 1, 0), (at(days=400).date(), 1, 0)],
     )
 
 
+def test_a_partition_that_trails_by_days_loses_no_message(folder, topic):
+    for day in (0, 5, 6, 0):
+        send(topic, transaction(at(days=day)))
+    job = ClosingDailyActivity(folder / "job")
+    job.run(ParquetTopic(topic.folder, bytes_per_trigger=1))
+    assert_rows(job.result().select(DAILY_COUNT, "late_count"), [(2, 0), (1, 0), (1, 0)])
+
+
 def test_a_late_message_joins_two_sessions(folder, topic):
     job = AccountSessions(folder / "job")
     send(topic, transaction(at(23.5)), transaction(at(24.5)), transaction(at(25, microseconds=1)))
@@ -217,16 +294,18 @@ def test_alerts_are_delivered_on_the_wall_clock_and_retried(folder, topic):
             raise URLError("made-up outage")
         (outbox / key).write_text(json.dumps(body))
 
-    job = LiveAlerts(folder / "job", chat=ChatService("https://chat.invalid/made-up-token", "desk", post=post))
+    job = LiveAlerts(folder / "job", chat=ChatService(HttpTransport("https://chat.invalid/made-up-token", post=post)))
     began = datetime.now(UTC)
     send(topic, transaction(at(), 20_000))
     job.run(topic)
-    assert_rows(job.result().select("status", "attempts"), [("failed", 1)])
+    assert_rows(job.result().select("status", "attempts"), [("failed", 2)])
 
     outbox.mkdir()
+    job.run(topic)
+    assert_rows(job.result().select("status", "attempts"), [("sent", 3)])
     send(topic, transaction(at(days=9), 20_000), transaction(at(days=9), 20_000, "B"))
     job.run(topic)
-    assert_rows(job.result().select(SENDER, "status", "attempts"), [("A", "sent", 2), ("B", "sent", 1)])
+    assert_rows(job.result().select(SENDER, "status", "attempts"), [("A", "sent", 3), ("B", "sent", 1)])
     posted = [json.loads(path.read_text()) for path in outbox.iterdir()]
     assert_rows(job.result().select("message"), [(body["text"],) for body in posted])
     assert all(began <= alerted_at <= datetime.now(UTC) for (alerted_at,) in rows_of(job.result().select("alerted_at")))
@@ -241,7 +320,30 @@ def test_the_chat_request(monkeypatch):
     assert json.loads(request.data) == {"chat_id": "desk", "text": "🚨 a & b\n"}
 
 
-def test_without_a_chat_service_each_flagged_account_has_one_alert_queued(spark, awkward_bank):
-    flagged = f"SELECT DISTINCT sender_account_id, 'queued' FROM ({statement('stream_fraud_status')})"
-    queued = run_live_alert_delivery(spark, awkward_bank).select(SENDER, "status")
-    assert_rows(queued, rows_of(ask(awkward_bank, flagged)))
+def test_each_flagged_account_has_one_alert_sent_through_the_outbox(spark, folder, awkward_bank):
+    flagged = f"SELECT DISTINCT sender_account_id, 'sent' FROM ({statement('stream_fraud_status')})"
+    receipts = run_live_alert_delivery(spark, awkward_bank, folder.path)
+    assert_rows(receipts.select(SENDER, "status"), rows_of(ask(awkward_bank, flagged)))
+    assert_rows(spark.read.json(f"{folder.path}/outbox").select("text"), rows_of(receipts.select("message")))
+
+
+def test_queued_alerts_go_out_after_a_restart_without_new_messages(spark, folder, topic):
+    send(topic, transaction(at(), 20_000))
+    without_chat = LiveAlerts(folder / "job")
+    without_chat.run(topic)
+    assert_rows(without_chat.result().select("status", "attempts"), [("queued", 0)])
+    job = LiveAlerts(folder / "job", chat=ChatService(FolderTransport(folder / "outbox"), "desk"))
+    for _ in range(2):
+        job.run(topic)
+    assert_rows(job.result().select("status", "attempts"), [("sent", 1)])
+    assert_rows(spark.read.json(f"{folder.path}/outbox").select("chat_id"), [("desk",)])
+
+
+def test_an_outage_leaves_the_rest_queued(spark):
+    def post(url, body, key):
+        raise URLError("made-up outage")
+
+    alerts = [(f"A{number}", at().date(), "text", 0) for number in range(5)]
+    chat = ChatService(HttpTransport("https://chat.invalid/made-up-token", connections=1, patience=2, post=post))
+    receipts = chat.send(frame(spark, f"{SENDER} string, transaction_date date, message string, attempts int", alerts))
+    assert_rows(receipts.select("status", "attempts"), [("failed", 1)] * 2 + [("queued", 0)] * 3)

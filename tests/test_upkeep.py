@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.catalog import jobs
-from ledgerloom.schema import MESSAGE, SENDER, TRANSACTION
+from ledgerloom.schema import ACCOUNT, MESSAGE, SENDER, TRANSACTION
 from ledgerloom.sources.tables import DECLARED, Tables
 from ledgerloom.upkeep.dated_table import DatedTable
-from ledgerloom.upkeep.incremental import IncrementalMonthly
+from ledgerloom.upkeep.incremental import IncrementalBalance, IncrementalMonthly
 from ledgerloom.upkeep.repairs import backfill_from_messages, compact_landed_by_date, merge_source_corrections
 from tests.compare import assert_matches_statement, assert_rows
 from tests.made_up import at, frame, landed, message, transaction
@@ -95,3 +95,13 @@ def test_an_update_writes_only_the_rows_it_touches(spark, folder):
     monthly = IncrementalMonthly(folder, landed(spark, [transaction(), transaction(at(-1)), transaction(sender="B")]))
     monthly.apply(frame(spark, MESSAGE, [message(0, transaction(at(1)))]))
     assert_rows(monthly.summary.changes(0).select(SENDER, "month", "monthly_transactions"), [("A", 3, 2)])
+
+
+def test_a_balance_update_opens_only_the_dates_of_its_months(spark, folder):
+    stored = DatedTable.create(landed(spark, [transaction(at(days=day)) for day in (0, 40)]), folder / "landed")
+    balances = IncrementalBalance(folder / "job", stored.read(), frame(spark, ACCOUNT, [("A", 1)]))
+    balances.build()
+    (later,) = files_of(stored.folder, "transaction_date=2024-04-10")
+    later.write_bytes(b"made-up damage")
+    updated = balances.apply(frame(spark, MESSAGE, [message(0, transaction(at(1)))]))
+    assert_rows(updated.select("current_balance"), [(-3,)])

@@ -147,3 +147,23 @@ def test_by_default_a_zero_fee_is_lost_and_a_zero_amount_never_lands(spark):
 def test_a_local_time_that_daylight_saving_skips_is_still_written(spark):
     rows = landed(spark, [transaction(datetime(2024, 9, 29, 3, tzinfo=UTC))])
     assert json.loads(to_messages(rows).first().payload)["timestamp"] == "2024-09-29T03:00:00"
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    numbers = ["12345678.5", "1e400", "-1E-400", "1.10", "-0", "7", "20240301000000000001.0", "20240301000000000002.0"]
+    nested = ['[1.10,"2.50",true]', '{"a1":{"b":-2e3}}']
+    assert parsed(spark, [payload(transaction_id=raw) for raw in numbers + nested], "transaction_id") == numbers + nested
+
+
+def test_a_respelled_number_changes_no_other_field(spark):
+    text = 'say "1.50", 2e3 \\ [-1] é\U0001f600\n'
+    fields = {"transaction_message": json.dumps(text), "location": '"1.50"', "amount": "1.005", "subtype": "false"}
+    messages = frame(spark, MESSAGE, [message(0, payload(transaction_id=raw, **fields)) for raw in ("1.0", '"t"')])
+    one, other = rows_of(valid_transactions(messages).drop("transaction_id"))
+    assert one == other and text in one
+
+
+def test_a_second_export_reports_only_its_own_messages(spark, tmp_path, awkward_bank):
+    rows = Tables(spark, awkward_bank).source.count()
+    assert [run_export_json(spark, awkward_bank, str(tmp_path)).count() for _ in range(2)] == [rows, rows]
+    assert spark.read.text(str(tmp_path)).count() == 2 * rows
