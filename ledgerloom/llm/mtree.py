@@ -51,41 +51,67 @@ class MTree:
         return cls(page, child, ids[member], vectors[member], parent_distance, covering_radius)
 
 
+@dataclass(frozen=True)
+class Hits:
+    """A block of queries, and the best vectors that each has met so far in any tree."""
+
+    query_ids: np.ndarray
+    queries: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def none(cls, query_ids: np.ndarray, queries: np.ndarray, k: int) -> "Hits":
+        """Room for k hits per query."""
+        return cls(query_ids, queries, np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE))
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Score the vectors exactly for some of the queries. A query passes over its own id."""
+        scores = self.queries[queries] @ vectors.T
+        ids = np.broadcast_to(ids, scores.shape)
+        scores[ids == self.query_ids[queries, None]] = _NO_SCORE
+        ids, scores = np.hstack((self.ids[queries], ids)), np.hstack((self.scores[queries], scores))
+        best = np.lexsort((ids, -scores))[:, : self.ids.shape[1]]
+        self.ids[queries], self.scores[queries] = (np.take_along_axis(each, best, 1) for each in (ids, scores))
+
+    def found(self) -> np.ndarray:
+        """A row of query id, vector id and score for each hit, every query's best first."""
+        filled = self.scores != _NO_SCORE
+        return np.column_stack((np.repeat(self.query_ids, filled.sum(1)), self.ids[filled], self.scores[filled]))
+
+
 class BestFirstSearch:
-    """The searches of a block of queries in one tree.
+    """The searches of a block of queries in one tree. Their earlier `hits` prune it from the start.
 
     Each query has its own queue of pages, ordered by how near a vector in them could be. In a wave every query takes
     its best pages, and all that chose the same page read it together. Waves grow by half, so a query reads at most
     about that many more pages than it would alone.
     """
 
-    def __init__(self, tree: MTree, query_ids: np.ndarray, queries: np.ndarray, k: int):
-        self._tree, self._query_ids, self._queries = tree, query_ids, queries
+    def __init__(self, tree: MTree, hits: Hits):
+        self._tree, self._hits = tree, hits
         self._points, reach = _lifted(tree.vector)
-        self._query_points = np.pad(queries.astype(float), ((0, 0), (0, 1)))
+        self._query_points = np.pad(hits.queries.astype(float), ((0, 0), (0, 1)))
         norms = np.linalg.norm(self._query_points, axis=1)
         if norms.max() * reach >= 2.0**63:
             raise OverflowError("the vectors are too long for 64-bit inner products")
         self._squares, self._margins = norms**2 + reach**2, _MARGIN * (norms + reach)
         self._first_entries = np.searchsorted(tree.page, np.arange(tree.page[-1] + 2))
-        self._queued = np.full((len(queries), tree.page[-1] + 1), np.inf)
+        self._queued = np.full((len(norms), tree.page[-1] + 1), np.inf)
         self._queued[:, 0] = 0
         self._to_router = np.zeros_like(self._queued)
-        self._radii = np.full(len(queries), np.finfo(float).max)
-        self._ids, self._scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
-        self.distances_computed = 0
+        self._radii = self._radii_of(slice(None))
+        self._distances_computed = 0
 
-    def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query id, vector id and score of each query's best k, without vectors of its own id."""
+    def run(self) -> int:
+        """Add the tree's best to the hits, and return how many distances that took."""
         width = 1.0
         while True:
             self._queued[self._queued > self._radii[:, None]] = np.inf
-            taken = min(int(width), self._queued.shape[1])
-            best = self._queued.argpartition(taken - 1)[:, :taken]
+            best = self._queued.argpartition(int(width) - 1)[:, : int(width)]
             queries, places = np.nonzero(np.isfinite(np.take_along_axis(self._queued, best, 1)))
             if not len(queries):
-                found = self._scores != _NO_SCORE
-                return np.repeat(self._query_ids, found.sum(1)), self._ids[found], self._scores[found]
+                return self._distances_computed
             pages = best[queries, places]
             self._queued[queries, pages] = np.inf
             order = pages.argsort()
@@ -103,22 +129,19 @@ class BestFirstSearch:
         if not len(entries):
             return
         distances = _distances(self._query_points[queries], self._points[entries])
-        self.distances_computed += distances.size
+        self._distances_computed += distances.size
         if tree.child[entries[0]] != NO_PAGE:
             children = np.ix_(queries, tree.child[entries])
             self._to_router[children], self._queued[children] = distances, distances - tree.covering_radius[entries]
         elif (within := distances <= self._radii[queries, None]).any():
-            self._offer(queries[within.any(1)], entries[within.any(0)])
-
-    def _offer(self, queries: np.ndarray, entries: np.ndarray) -> None:
-        scores = self._queries[queries] @ self._tree.vector[entries].T
-        ids = np.broadcast_to(self._tree.vec_id[entries], scores.shape)
-        scores[ids == self._query_ids[queries, None]] = _NO_SCORE
-        ids, scores = np.hstack((self._ids[queries], ids)), np.hstack((self._scores[queries], scores))
-        best = np.lexsort((ids, -scores))[:, : self._ids.shape[1]]
-        self._ids[queries], self._scores[queries] = (np.take_along_axis(each, best, 1) for each in (ids, scores))
-        squares = self._squares[queries] - 2.0 * self._scores[queries, -1]
-        self._radii[queries] = np.sqrt(squares.clip(0)) + self._margins[queries]
+            queries, entries = queries[within.any(1)], entries[within.any(0)]
+            self._hits.offer(queries, tree.vec_id[entries], tree.vector[entries])
+            self._radii[queries] = self._radii_of(queries)
+
+    def _radii_of(self, queries: np.ndarray | slice) -> np.ndarray:
+        """The distance within which a vector must lie to match each query's k-th best score."""
+        squares = self._squares[queries] - 2.0 * self._hits.scores[queries, -1]
+        return np.sqrt(squares.clip(0)) + self._margins[queries]
 
 
 def _lifted(vectors: np.ndarray) -> tuple[np.ndarray, float]:

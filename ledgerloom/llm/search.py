@@ -1,7 +1,8 @@
 """Exact top-k search by inner product in a forest of M-trees.
 
 The vectors are dealt by id into trees of bounded size, so that no cluster or crowd of copies burdens one task. The
-forest is a stored table of page entries. Each block of queries searches each tree, and the best of all are merged.
+forest is a stored table of page entries. A task takes a grove of trees and a block of queries, each as large as its
+memory allows, since that decides how often either side is copied. The best of all groves are then merged.
 """
 
 import math
@@ -10,12 +11,12 @@ from dataclasses import dataclass, fields
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import as_matrix, matrix_rows
-from ledgerloom.llm.mtree import BestFirstSearch, MTree
-from ledgerloom.session import shuffle_partitions
+from ledgerloom.llm.mtree import BestFirstSearch, Hits, MTree
+from ledgerloom.session import cores
 from ledgerloom.sources.scratch import materialize, supersede
 
 _ENTRY = (
@@ -23,6 +24,9 @@ _ENTRY = (
 )
 _HIT = "query_id long, vec_id long, score long"
 
+_TREES_PER_TASK = 8
+_QUERIES_AT_ONCE = 2048
+
 
 def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """`vec_id` and `vector`, each component x of `embedding` as floor(scale * x).
@@ -49,11 +53,10 @@ class Forest:
         repeats = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(max_k))))
         rows = materialize(vectors.groupBy("vec_id", "vector").count().withColumn("count", repeats).drop("count"))
         trees = rows.count() // tree_size + 1
-        dealt = _placed(rows.withColumn("tree", _dealt(trees)), "tree")
-        entries = dealt.groupBy("tree").applyInArrow(lambda tree: _load_tree(tree, page_size), _ENTRY)
+        entries = _by_task(rows, _dealt(trees), trees).applyInArrow(lambda tree: _load_tree(tree, page_size), _ENTRY)
         return cls(supersede(rows, entries), trees, max_k)
 
-    def top_k(self, queries: DataFrame, k: int, block_size: int = 2048) -> DataFrame:
+    def top_k(self, queries: DataFrame, k: int, block_size: int = 131_072) -> DataFrame:
         """`query_id`, `rank`, `vec_id` and `score` of each query's k highest inner products, ties to the smaller id.
 
         A query doesn't find rows of its own id, and gets fewer results if there are no more. Shorter vectors count
@@ -64,10 +67,12 @@ class Forest:
             raise ValueError(f"k must be from 1 to {self.max_k}")
         asked = materialize(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")))
         blocks = asked.count() // block_size + 1
-        entries = self.entries.withColumn("block", _each(blocks))
-        asked = asked.withColumn("block", _dealt(blocks)).withColumn("tree", _each(self.trees))
-        entries, asked = (_placed(side, "tree", "block").groupBy("tree", "block") for side in (entries, asked))
-        found = entries.cogroup(asked).applyInArrow(lambda tree, block: _search_tree(tree, block, k), _HIT)
+        groves = max(self.trees // _TREES_PER_TASK + 1, min(self.trees, cores(asked.sparkSession)))
+        entries = self.entries.withColumn("grove", F.col("tree") % groves).withColumn("block", _each(blocks))
+        asked = asked.withColumn("block", _dealt(blocks)).withColumn("grove", _each(groves))
+        task = F.col("grove") * blocks + F.col("block"), groves * blocks
+        pieces = _by_task(entries, *task).cogroup(_by_task(asked, *task))
+        found = pieces.applyInArrow(lambda grove, block: _search_grove(grove, block, k), _HIT)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -80,9 +85,9 @@ def _each(groups: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(groups - 1).cast("long")))
 
 
-def _placed(rows: DataFrame, *keys: str) -> DataFrame:
-    """Groups are few bytes but much work, so their partitions must not be merged for being small."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+def _by_task(rows: DataFrame, number: Column, count: int) -> GroupedData:
+    """A task for each numbered group. They are few bytes but much work, so none may be merged for being small."""
+    return rows.withColumn("task", number.cast("int")).repartitionById(count, "task").groupBy("task")
 
 
 def _width(*tables: pa.Table) -> int:
@@ -92,15 +97,25 @@ def _width(*tables: pa.Table) -> int:
 def _load_tree(rows: pa.Table, page_size: int) -> pa.Table:
     rows = rows.sort_by("vec_id")
     tree = MTree.bulk_load(rows["vec_id"].to_numpy(), as_matrix(rows["vector"], _width(rows)), page_size)
-    number = np.full(len(tree.page), rows["tree"][0].as_py())
+    number = np.full(len(tree.page), rows["task"][0].as_py())
     return pa.table({"tree": number, **vars(tree), "vector": matrix_rows(tree.vector)})
 
 
-def _search_tree(entries: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    found = np.empty((3, 0), np.int64)
+def _stored_tree(entries: pa.Table, width: int) -> MTree:
+    entries = entries.sort_by("page")
+    columns = {field.name: entries[field.name].to_numpy() for field in fields(MTree) if field.name != "vector"}
+    return MTree(vector=as_matrix(entries["vector"], width), **columns)
+
+
+def _search_grove(entries: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    found = [np.empty((0, 3), np.int64)]
     if len(entries) and len(queries):
-        entries, width = entries.sort_by("page"), _width(entries, queries)
-        columns = {field.name: entries[field.name].to_numpy() for field in fields(MTree) if field.name != "vector"}
-        tree = MTree(vector=as_matrix(entries["vector"], width), **columns)
-        found = BestFirstSearch(tree, queries["vec_id"].to_numpy(), as_matrix(queries["vector"], width), k).run()
-    return pa.table(list(found), ["query_id", "vec_id", "score"])
+        width, numbers = _width(entries, queries), entries["tree"].unique()
+        trees = [_stored_tree(entries.filter(pc.field("tree") == number), width) for number in numbers]
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            some = queries.slice(first, _QUERIES_AT_ONCE)
+            hits = Hits.none(some["vec_id"].to_numpy(), as_matrix(some["vector"], width), k)
+            for tree in trees:
+                BestFirstSearch(tree, hits).run()
+            found.append(hits.found())
+    return pa.table(list(np.concatenate(found).T), ["query_id", "vec_id", "score"])

@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from ledgerloom.llm.mtree import BestFirstSearch, MTree
+from ledgerloom.llm.mtree import BestFirstSearch, Hits, MTree
 from ledgerloom.llm.reports import neighbour_report
 from ledgerloom.llm.search import Forest, quantized
 from ledgerloom.statements import statement
@@ -40,21 +40,21 @@ SHAPES = {
 
 
 @pytest.mark.parametrize("shape", SHAPES)
-def test_one_tree(shape):
+def test_one_tree_after_another(shape):
     vectors = SHAPES[shape](np.random.default_rng(1))
     ids = np.arange(len(vectors))[::-1]
-    found = BestFirstSearch(MTree.bulk_load(ids, vectors, 8), ids[::30], vectors[::30], 5).run()
+    hits = Hits.none(ids[::30], vectors[::30], 5)
+    for first in (0, 1):
+        BestFirstSearch(MTree.bulk_load(ids[first::2], vectors[first::2], 8), hits).run()
     rows = list(zip(ids.tolist(), vectors.tolist(), strict=True))
-    assert list(zip(*found, strict=True)) == [(query, *hit) for query, _, *hit in brute_force(rows, rows[::30], 5)]
+    assert hits.found().tolist() == [[query, *hit] for query, _, *hit in brute_force(rows, rows[::30], 5)]
 
 
 def test_clusters_spare_most_distances():
     vectors, ids = clustered(np.random.default_rng(1)), np.arange(2000)
     tree = MTree.bulk_load(ids, vectors, 32)
-    search = BestFirstSearch(tree, ids[::20], vectors[::20], 5)
-    search.run()
     assert np.bincount(tree.page).max() <= 32
-    assert search.distances_computed < 0.15 * 100 * 2000
+    assert BestFirstSearch(tree, Hits.none(ids[::20], vectors[::20], 5)).run() < 0.15 * 100 * 2000
 
 
 def test_odd_rows_in_several_trees_and_blocks(spark):
