@@ -4,6 +4,9 @@ Emails, addresses, cards and phones that pass their checks are the seeds. The wo
 patterns and the identifier-like tokens that fill them form a graph. A pattern's confidence is the share of its distinct
 fillers that are personal data. Confident patterns vouch for their other fillers, which in turn support more patterns.
 A token that was found in one context is then marked wherever it stands.
+
+Where most identifier-like tokens are seeds, even "the _" would look confident. So a pattern must also be specific:
+far commoner at an identifier than at the words next to it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +18,7 @@ from ledgerloom.llm.spans import replaced
 from ledgerloom.sources.scratch import materialize, release, supersede
 
 _TOKEN = r"\p{L}+|\p{N}+|\S"
+_NEARBY_PER_FILLER = 2
 
 
 def find_personal_data(docs: DataFrame, **options) -> DataFrame:
@@ -44,18 +48,27 @@ def redact(docs: DataFrame, **options) -> DataFrame:
     return unpacked(rows)
 
 
-def bootstrap(edges: DataFrame, min_confidence: float = 0.75, min_support: int = 3, generations: int = 3) -> DataFrame:
+def bootstrap(
+    edges: DataFrame, nearby: DataFrame, min_confidence: float = 0.75, min_support: int = 3, generations: int = 3
+) -> DataFrame:
     """The instances that confident patterns lead to, each with its `confidence` and a count of its `uses`.
 
-    `edges` is stored and has a row per `pattern` and `instance`, with its `uses` and whether it `is_seed`. A pattern
-    needs `min_support` known fillers. Errors compound with each step away from the seeds, so `generations` limits
-    the steps.
+    `edges` is stored and has a row per `pattern` and `instance`, with its `uses` and whether it `is_seed`. `nearby`
+    has the patterns of the dozen or so tokens around each instance. A pattern needs `min_support` known fillers.
+    Errors compound with each step away from the seeds, so `generations` limits the steps.
     """
     patterns = materialize(
         edges.groupBy("pattern")
         .agg(F.count_if("is_seed").alias("seeds"), F.count("*").alias("fillers"))
         .where((F.col("fillers") >= min_support) & (F.col("seeds") < F.col("fillers")))
     )
+    commonplace = (
+        join_evenly(nearby, patterns, "pattern", "fillers")
+        .groupBy("pattern", "fillers")
+        .agg(F.count_distinct("instance").alias("elsewhere"))
+        .where(F.col("elsewhere") > _NEARBY_PER_FILLER * F.col("fillers"))
+    )
+    patterns = supersede(patterns, patterns.join(commonplace, "pattern", "left_anti"))
     unknown = materialize(join_evenly(edges.where(~F.col("is_seed")), patterns, "pattern", "fillers"))
     # Decimal sums are the same in any order, so a pattern on the threshold falls on the same side in every run.
     found = materialize(unknown.select("instance", F.lit(0).cast("decimal(9,8)").alias("confidence"), "uses").limit(0))
@@ -84,7 +97,8 @@ def _with_spans(docs: DataFrame, options: dict) -> DataFrame:
     stored = materialize(
         searched.select(document_key().alias("key"), whole_text().alias("text"))
         .select("key", F.inline(mentions(F.col("text"))))
-        .select("key", "start", "end", "kind", F.xxhash64("value").alias("instance"), _patterns().alias("patterns"))
+        .withColumns({side: F.regexp_extract_all(F.lower(side), F.lit(_TOKEN), 0) for side in ("before", "after")})
+        .select("key", "start", "end", "kind", F.xxhash64("value").alias("instance"), *_contexts())
     )
     is_seed = F.col("kind") != LEARNED
     edges = materialize(
@@ -92,7 +106,7 @@ def _with_spans(docs: DataFrame, options: dict) -> DataFrame:
         .groupBy("pattern", "instance")
         .agg(F.max(is_seed).alias("is_seed"), F.count("*").alias("uses"))
     )
-    found = bootstrap(edges, **options)
+    found = bootstrap(edges, stored.select(F.explode("nearby").alias("pattern"), "instance"), **options)
     learned = join_evenly(stored.where(~is_seed), found, "instance", "uses").select(stored.columns)
     spans = materialize(
         stored.where(is_seed)
@@ -105,12 +119,20 @@ def _with_spans(docs: DataFrame, options: dict) -> DataFrame:
     return marked.withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def _patterns() -> Column:
-    """Hashes of a mention's contexts: the last token before it, the last two, the next two, and one on either side."""
-    before, after = (F.regexp_extract_all(F.lower(side), F.lit(_TOKEN), 0) for side in ("before", "after"))
-    last_but_one, last, following, next_but_one = (
-        F.try_element_at(side, F.lit(place)) for side, place in ((before, -2), (before, -1), (after, 1), (after, 2))
-    )
+def _contexts() -> tuple[Column, Column]:
+    """From the tokens `before` and `after` a mention, its own `patterns` and those of the tokens `nearby`."""
+
+    def of_each_token(side: str) -> Column:
+        return F.flatten(F.transform(side, lambda _, at: _patterns(*(F.get(side, at + by) for by in (-2, -1, 1, 2)))))
+
+    around = (("before", -2), ("before", -1), ("after", 1), ("after", 2))
+    own = _patterns(*(F.try_element_at(side, F.lit(place)) for side, place in around))
+    nearby = F.array_union(of_each_token("before"), of_each_token("after"))
+    return own.alias("patterns"), nearby.alias("nearby")
+
+
+def _patterns(last_but_one: Column, last: Column, following: Column, next_but_one: Column) -> Column:
+    """Hashes of the contexts of a slot: the last token before it, the last two, the next two, and one on each side."""
     slot, space = F.lit(" _ "), F.lit(" ")
     contexts = F.array(
         F.concat(last, slot),
@@ -118,4 +140,4 @@ def _patterns() -> Column:
         F.concat(slot, following, space, next_but_one),
         F.concat(last, slot, following),
     )
-    return F.transform(F.array_compact(contexts), lambda context: F.xxhash64(context))
+    return F.transform(F.filter(contexts, F.isnotnull), lambda context: F.xxhash64(context))

@@ -9,7 +9,7 @@ import pytest
 from ledgerloom.llm.personal_data import redact
 from ledgerloom.llm.reports import personal_data_report
 from tests.compare import assert_rows, rows_of
-from tests.llm.made_up import documents, odd_documents, write_corpus
+from tests.llm.made_up import documents, odd_documents, prose, write_corpus
 
 
 def digits(match: str) -> list[int]:
@@ -83,3 +83,11 @@ def test_copies_and_unspecific_contexts_teach_nothing(spark):
     unspecific = [f"See 10.0.0.{number}" for number in range(9)] + [f"See part-0000{number}" for number in range(9)]
     found = redacted(spark, ["Ticket AB-123456", *unspecific, *["Ticket kim@mail.example"] * 99])
     assert not any("<IDENTIFIER>" in text for text in found)
+
+
+def test_common_words_are_no_patterns_however_many_seeds_follow_them(spark):
+    draw = random.Random(2)
+    planted = [f"10.0.{number}.1" for number in range(250)] + [f"part-0000{number}" for number in range(25)]
+    cued = [f"Reach me: {value}" for value in [*planted[:9], "kim_00417"]]
+    found = redacted(spark, [f"{prose(draw, 15)} {value} {prose(draw, 15)}" for value in [*planted, *cued]])
+    assert ["<IDENTIFIER>" in text for text in found] == [False] * (len(found) - 1) + [True]
