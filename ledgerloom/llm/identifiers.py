@@ -61,7 +61,7 @@ def may_have_mentions(text: Column) -> Column:
 
 
 def mentions(text: Column) -> Column:
-    """The `matches` of the four seed kinds that pass their checks, and of kind `LEARNED` the candidates between them."""
+    """The `matches` of the seed kinds that pass their checks, and of kind `LEARNED` the candidates between them."""
 
     def seeds(kind: str) -> Column:
         pattern, is_valid = _SEEDS[kind]

@@ -77,14 +77,15 @@ def fit_quality(
     sample = rows.join(drawn, "lot", "semi").dropDuplicates(["lot"]).toArrow().sort_by("lot")
     model = QualityModel()
     if len(sample):
-        good = as_matrix(sample["features"], len(sample["features"][0]))
-        norm = Norm.of(good)
+        raw = as_matrix(sample["features"], len(sample["features"][0]))
+        norm = Norm.of(raw)
+        good = norm.departures(raw)
         averages = (
             _without_repeats(rows)
             .withColumn("block", F.pmod("lot", rows.count() // block_size + 1))
             .repartition(shuffle_partitions(spark), "block")
             .groupBy("block")
-            .applyInArrow(lambda block: _fit_block(block, norm.departures(good), norm, prior), "place long, value double")
+            .applyInArrow(lambda block: _fit_block(block, good, norm, prior), "place long, value double")
             .groupBy("place")
             .agg(F.avg(F.col("value").cast("decimal(18,9)")).cast("double"))
         )

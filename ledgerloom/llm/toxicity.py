@@ -116,7 +116,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> Data
     """`doc_id`, `toxic` and `text`. Texts with the same full sketch are taken for copies."""
     verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = materialize(verdicts.join(docs.select("doc_id").distinct(), "doc_id", "semi"))
-    toxic, clean = (known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id")).limit(per_class) for kind in (1, 0))
+    toxic, clean = (known.where(known.toxic == kind).orderBy(F.xxhash64("doc_id")).limit(per_class) for kind in (1, 0))
     drawn = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(toxic.union(clean)), "doc_id")
     sketch = per_batch(docs.sparkSession, _sketches, F.col("text"), "array<long>")
     sample = materialize(
@@ -161,7 +161,8 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> pa.Table:
 def _fit(examples: pa.Table, changes: pa.Table, evidence: np.ndarray, pairing: float) -> np.ndarray:
     """The cues' weights and then the bias. The less evidence there is for a cue, the more its weight costs."""
     size, toxic = len(evidence), examples["toxic"].to_numpy()
-    found, lost, gained = (_Occurrences.of(cues, size) for cues in (examples["cues"], changes["lost"], changes["gained"]))
+    found = _Occurrences.of(examples["cues"], size)
+    lost, gained = (_Occurrences.of(changes[name], size) for name in ("lost", "gained"))
     shares = changes["count"].to_numpy() / max(changes["count"].to_numpy().sum(), 1)
     costs = 0.01 + 15 / np.maximum(evidence, 0.01) ** 2
 

@@ -32,7 +32,8 @@ def odd_corpus(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_corpus(spark, tmp_path_factory):
     schemas = {"documents": DOCUMENT, "labels": LABEL, "embeddings": EMBEDDING}
-    return write_corpus(tmp_path_factory.mktemp("bare"), **{name: frame(spark, ddl, []) for name, ddl in schemas.items()})
+    tables = {name: frame(spark, columns, []) for name, columns in schemas.items()}
+    return write_corpus(tmp_path_factory.mktemp("bare"), **tables)
 
 
 @pytest.fixture(scope="session")

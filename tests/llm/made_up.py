@@ -47,7 +47,8 @@ def odd_documents() -> list[tuple]:
     draw = random.Random(1)
     texts = [prose(draw, draw.randint(1, 120)) for _ in range(40)]
     texts += [None, "", " \t\n", "x", "ÉCOLE école 中文 \U0001f600 \x00﻿", texts[0], texts[0].upper()]
-    texts += [prose(draw, 30_000) + " kim@mail.example", "a" * 100_001, "7" * 50_000, "<|endoftext|> it's +1 555 010 0199"]
+    texts += [prose(draw, 30_000) + " kim@mail.example", "a" * 100_001, "7" * 50_000]
+    texts.append("<|endoftext|> it's +1 555 010 0199")
     rows = [document(number, text, draw.choice(["web", "web", "books", "", None])) for number, text in enumerate(texts)]
     return [*rows, rows[1], rows[1], document(2, "another text, same id"), document(None, "no id"), (None,) * 5]
 

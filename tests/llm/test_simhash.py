@@ -50,9 +50,8 @@ def crowd(size: int) -> np.ndarray:
 def test_bit_sliced_comparison(radius):
     prints = np.append(crowd(300), [np.uint64(5)] * 2)
     ends = np.repeat([1, 64, 129, len(prints)], [1, 63, 65, len(prints) - 129])
-    expected = [
-        (i, j) for i in range(len(prints)) for j in range(i + 1, ends[i]) if (prints[i] ^ prints[j]).bit_count() <= radius
-    ]
+    compared = ((i, j) for i in range(len(prints)) for j in range(i + 1, ends[i]))
+    expected = [(i, j) for i, j in compared if (prints[i] ^ prints[j]).bit_count() <= radius]
     assert list(zip(*close_pairs(prints, ends, radius), strict=True)) == expected
 
 
@@ -81,6 +80,6 @@ def test_edits_one_after_another_form_chains(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_exactly_one_row_of_each_group_stays(spark):
-    kept = [document(1, "one text"), document(1, "same id"), document(2, None), document(None, "alone"), document(9, "b")]
+    kept = [document(*row) for row in [(1, "one text"), (1, "same id"), (2, None), (None, "alone"), (9, "b")]]
     dropped = [*[kept[0]] * 50, document(5, "ONE\ttext"), document(3, " "), document(None, "b"), kept[3]]
     assert_rows(drop_near_duplicates(frame(spark, DOCUMENT, dropped + kept)), kept)
