@@ -18,6 +18,17 @@ def _owners(accounts: DataFrame) -> DataFrame:
     return accounts.select(F.col("account_id").alias(SENDER), "customer_id")
 
 
+def _details(customers: DataFrame) -> DataFrame:
+    return customers.select(
+        F.col("id").alias("customer_id"), "full_name", "customer_segment", income_band().alias("income_category")
+    )
+
+
+def _owner_details(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """One owner, or the lack of one, can stand behind a large share of all accounts."""
+    return lookup(_owners(accounts), _details(customers), ["customer_id"])
+
+
 def with_owner(per_sender: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the sender's `customer_id`, null for an unknown or ownerless account."""
     return per_sender.join(_owners(accounts), SENDER, "left")
@@ -30,16 +41,12 @@ def owned(per_sender: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def with_details(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
     """Add `full_name`, `customer_segment` and `income_category`. An unlisted customer keeps its id."""
-    details = customers.select(
-        F.col("id").alias("customer_id"), "full_name", "customer_segment", income_band().alias("income_category")
-    )
-    return per_customer.join(details, "customer_id", "left").fillna({"income_category": UNKNOWN_INCOME})
+    return per_customer.join(_details(customers), "customer_id", "left").fillna({"income_category": UNKNOWN_INCOME})
 
 
 def with_segment(per_sender: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the `customer_segment` of the sender's owner, null when no customer is found."""
-    segments = with_details(_owners(accounts), customers).select(SENDER, "customer_segment")
-    return per_sender.join(segments, SENDER, "left")
+    return per_sender.join(_owner_details(accounts, customers).select(SENDER, "customer_segment"), SENDER, "left")
 
 
 def rows_with_owner(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -51,7 +58,7 @@ def rows_with_customer(transactions: DataFrame, accounts: DataFrame, customers:
     """`with_owner` and `with_details` for single transactions, which are shuffled once at most."""
     if fits_broadcast(customers):
         return with_details(rows_with_owner(transactions, accounts), F.broadcast(customers))
-    by_account = with_details(_owners(accounts), customers)
+    by_account = _owner_details(accounts, customers)
     return lookup(transactions, by_account, [SENDER]).fillna({"income_category": UNKNOWN_INCOME})
 
 

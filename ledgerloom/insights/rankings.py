@@ -12,7 +12,7 @@ from ledgerloom.insights.owners import owned, with_owner
 from ledgerloom.insights.senders import sender_summaries
 from ledgerloom.operators.quantiles import exact_percentiles
 from ledgerloom.operators.ranking import first_overall, first_per_group
-from ledgerloom.operators.skew import lookup
+from ledgerloom.operators.skew import lookup, skew_sample
 from ledgerloom.schema import SENDER
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.stores import Target, publish
@@ -53,9 +53,9 @@ def top_customers_by_segment_month(
 ) -> DataFrame:
     """The largest listed customers of each segment and month, with their rank in the month before."""
     per_sender = transactions.groupBy(SENDER, utc_month().alias("month_start")).agg(total().alias("amount"))
+    listed = customers.withColumnRenamed("id", "customer_id")
     totals = materialize(
-        owned(per_sender, accounts)
-        .join(customers.withColumnRenamed("id", "customer_id"), "customer_id")
+        lookup(owned(per_sender, accounts), listed, ["customer_id"], "inner", skew_sample(accounts))
         .groupBy("month_start", "customer_segment", "customer_id", "full_name")
         .agg(total().alias("total_amount"))
     )

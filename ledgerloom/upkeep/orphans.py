@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.insights.senders import sender_summaries
+from ledgerloom.operators.skew import lookup, skew_sample
 from ledgerloom.schema import SENDER
 from ledgerloom.sources.tables import Inputs, Tables
 
@@ -15,19 +16,16 @@ def orphan_senders(transactions: DataFrame, accounts: DataFrame, customers: Data
         .when(F.col("customer_id").isNull(), "no_owner")
         .otherwise("unlisted_customer")
     )
-    return (
-        sender_summaries(transactions)
-        .join(accounts, F.col(SENDER) == F.col("account_id"), "left")
-        .join(customers, F.col("customer_id") == F.col("id"), "left_anti")
-        .select(
-            SENDER,
-            problem.alias("problem"),
-            "customer_id",
-            F.col("rows").alias("transaction_count"),
-            F.col("amount").alias("total_amount"),
-            F.col("earliest").alias("first_seen"),
-            F.col("latest").alias("last_seen"),
-        )
+    senders = sender_summaries(transactions).join(accounts, F.col(SENDER) == F.col("account_id"), "left")
+    listed = customers.select(F.col("id").alias("customer_id"))
+    return lookup(senders, listed, ["customer_id"], "left_anti", skew_sample(accounts)).select(
+        SENDER,
+        problem.alias("problem"),
+        "customer_id",
+        F.col("rows").alias("transaction_count"),
+        F.col("amount").alias("total_amount"),
+        F.col("earliest").alias("first_seen"),
+        F.col("latest").alias("last_seen"),
     )
 
 
