@@ -75,7 +75,7 @@ def _blend(past: DataFrame) -> Column:
     products = (F.col(one).cast("double") * F.col(other) for one in signals for other in (*signals, "actual_count"))
     sums = past.where(F.col("weeks_known") >= _RECENT_WEEKS).agg(*(F.zeroifnull(F.sum(each)) for each in products))
     moments = np.reshape(sums.first(), (len(signals), -1))
-    correction = np.linalg.lstsq(moments[:, :-1] + _RIDGE * np.eye(len(signals)), moments @ np.append(-prior, 1))[0]
+    correction = np.linalg.pinv(moments[:, :-1] + _RIDGE * np.eye(len(signals))) @ (moments @ np.append(-prior, 1))
     return sum(F.col(name) * float(weight) for name, weight in zip(signals, prior + correction, strict=True))
 
 

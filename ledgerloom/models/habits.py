@@ -36,7 +36,7 @@ def habit_uses(rows: DataFrame, habits: Sequence[str] = HABITS) -> DataFrame:
 
 
 def with_first_uses(rows: DataFrame, uses: DataFrame, sample: DataFrame) -> DataFrame:
-    """Add each `<habit>_since` from stored `habit_uses`, null for a value that they lack. `sample` stands for `rows`."""
+    """Add each `<habit>_since` from stored `habit_uses`, null for a new value. `sample` stands for `rows`."""
     for habit in HABITS:
         since = uses.where(F.col("habit") == habit).select(SENDER, "value", "first_day")
         rows = lookup(rows, since.toDF(SENDER, habit, f"{habit}_since"), [SENDER, habit], sample=sample)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.skew import SHARD, HotKeys, lookup, skew_sample
 from ledgerloom.session import SHARED_CODE, shuffle_partitions, with_defaults
-from ledgerloom.sources.scratch import cached, materialize, release
+from ledgerloom.sources.scratch import cached, materialize, release, supersede
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -48,9 +48,9 @@ def named_groups(levels: list[DataFrame]) -> DataFrame:
     """
     members = levels[-1]
     for level in reversed(levels[:-1]):
-        above, tops = members, members.select("node", "group").toDF("group", "top")
-        members = materialize(lookup(level, tops, ["group"]).withColumn("group", F.coalesce("top", "group")).drop("top"))
-        release(above, level)
+        followed = lookup(level, members.select("node", "group").toDF("group", "top"), ["group"])
+        members = supersede(members, followed.withColumn("group", F.coalesce("top", "group")).drop("top"))
+        release(level)
     members = members.withColumnRenamed("group", "top")
     names = materialize(members.groupBy("top").agg(F.min("node").alias("group"), F.count("*").alias("size")))
     return lookup(members, names, ["top"]).drop("top")

@@ -152,7 +152,8 @@ def test_a_large_sparse_catalogue_costs_only_its_pairs(spark):
     pairs = materialize(shared_baskets(entries))
     starts = entries.select("item", F.col("item").alias("other"), 1 / (F.col("item") + 2)).distinct()
     assert pairs.count() == 100_000
-    assert contenders(entries, materialize(pairs.union(starts).toDF("item", "other", "weight")), 5).count() <= 9 * 50_000
+    weights = materialize(pairs.union(starts).toDF("item", "other", "weight"))
+    assert contenders(entries, weights, 5).count() <= 9 * 50_000
 
 
 def test_the_bloom_filter_keeps_every_match_and_few_others(spark):

@@ -89,7 +89,9 @@ def test_a_crash_in_mid_batch_loses_and_doubles_nothing(spark, monkeypatch, in_b
     assert_matches_statement(jobs()[name](spark, in_batches, folder.path), name, in_batches)
 
 
-@pytest.mark.parametrize("name", ["stream_heavy_receivers", "stream_segment_hourly_totals", "stream_quarantine_rejects"])
+@pytest.mark.parametrize(
+    "name", ["stream_heavy_receivers", "stream_segment_hourly_totals", "stream_quarantine_rejects"]
+)
 def test_a_stop_and_a_restart_lose_and_double_nothing(spark, tmp_path, awkward_bank, name):
     bank, output = str(tmp_path / "bank"), str(tmp_path / "job")
     shutil.copytree(awkward_bank, bank, ignore=shutil.ignore_patterns("part-2.*"))

@@ -152,7 +152,8 @@ def test_a_local_time_that_daylight_saving_skips_is_still_written(spark):
 def test_numbers_in_text_fields_keep_their_spelling(spark):
     numbers = ["12345678.5", "1e400", "-1E-400", "1.10", "-0", "7", "20240301000000000001.0", "20240301000000000002.0"]
     nested = ['[1.10,"2.50",true]', '{"a1":{"b":-2e3}}']
-    assert parsed(spark, [payload(transaction_id=raw) for raw in numbers + nested], "transaction_id") == numbers + nested
+    payloads = [payload(transaction_id=raw) for raw in numbers + nested]
+    assert parsed(spark, payloads, "transaction_id") == numbers + nested
 
 
 def test_a_respelled_number_changes_no_other_field(spark):

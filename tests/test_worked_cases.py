@@ -99,10 +99,11 @@ def test_rapid_location_changes(spark):
 
 
 def test_value_scores(spark):
-    rows = [transaction(at(3), 9, "A"), transaction(at(1), 4, "B"), transaction(at(2), 5, "B"), transaction(at(1), -1, "C")]
+    rows = [transaction(at(3), 9, "A"), transaction(at(1), 4, "B"), transaction(at(2), 5, "B")]
+    rows += [transaction(at(1), -1, "C"), transaction(at(9), 99, "D")]
     accounts = frame(spark, ACCOUNT, [("A", 1), ("B", 2), ("C", 3), ("idle", 4), ("D", None)])
     assert_rows(
-        customer_value_scores(landed(spark, [*rows, transaction(at(9), 99, "D")]), accounts),
+        customer_value_scores(landed(spark, rows), accounts),
         [(1, at(3), 1, 9, 4, 1, 2), (2, at(2), 2, 9, 2, 4, 2), (3, at(1), 1, -1, 1, 1, 1)],
     )
 
@@ -112,7 +113,8 @@ def test_reconciliation(spark):
         return transaction(amount=amount, transaction_id=name, **fields)
 
     source = [row("agrees", transaction_fee=money(0)), row("zero", 0), row("lost"), row("twice"), row("moved")]
-    copies = [row("agrees"), row("twice"), row("twice"), row("moved"), row("moved", timestamp=at(days=-400)), row("old")]
+    copies = [row("agrees"), row("twice"), row("twice"), row("moved"), row("old")]
+    copies.append(row("moved", timestamp=at(days=-400)))
     assert_rows(
         reconcile_source_landed(frame(spark, TRANSACTION, source), landed(spark, copies)),
         [
