@@ -25,8 +25,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A special string in a text is its token. Null and empty texts give no ids; repeated rows are each encoded.
     """
-    encoder = Encoder(vocabulary, compile_splitter(vocabulary.specials))
-    return docs.withColumn("token_ids", per_batch(docs.sparkSession, encoder.encode, whole_text(), "array<int>"))
+    ids = per_batch(docs.sparkSession, encoder_for(vocabulary).encode, whole_text(), "array<int>")
+    return docs.withColumn("token_ids", ids)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -38,6 +38,11 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", text)
 
 
+def encoder_for(vocabulary: Vocabulary) -> "Encoder":
+    """An encoder that tasks can be sent."""
+    return Encoder(vocabulary, compile_splitter(vocabulary.specials))
+
+
 class Encoder:
     """Turns batches of texts into token ids."""
 

@@ -3,15 +3,17 @@
 A report has digests in the place of bulky results, so two runs can be compared row by row.
 """
 
+from functools import partial
 from hashlib import sha256
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import offsets_of, per_batch
-from ledgerloom.llm.bpe import decode, encode
+from ledgerloom.llm.batches import flat_bytes, per_batch
+from ledgerloom.llm.bpe import Decoder, Encoder, encoder_for
 from ledgerloom.llm.columns import whole_text, word_count
 from ledgerloom.llm.corpus import Corpus, held_out
 from ledgerloom.llm.identifiers import LEARNED, SEED_KINDS
@@ -82,14 +84,11 @@ def mix_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoding_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of every document's token ids, and of the text that they decode to."""
+    """Digests of every document's token ids and of the text that they decode to. Neither leaves its task."""
     vocabulary = load_vocabulary()
-    return decode(encode(Corpus(spark, folder).documents, vocabulary), vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        per_batch(spark, _id_digests, F.col("token_ids"), "string").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    round_trip = partial(_round_trip_digests, encoder=encoder_for(vocabulary), decoder=Decoder(vocabulary))
+    digests = per_batch(spark, round_trip, whole_text(), "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return Corpus(spark, folder).documents.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
 
 
 def neighbour_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,6 +140,11 @@ def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def _id_digests(lists: pa.Array) -> pa.Array:
-    ids, offsets = lists.flatten().to_numpy().astype("<u4"), offsets_of(lists.value_lengths().to_numpy())
-    return pa.array([sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())
+def _round_trip_digests(texts: pa.Array, encoder: Encoder, decoder: Decoder) -> pa.Array:
+    def digests(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        return pa.array([sha256(values[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())
+
+    ids = encoder.encode(texts)
+    of_ids = digests(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+    columns = ids.value_lengths().cast(pa.int64()), of_ids, digests(*flat_bytes(decoder.decode(ids)))
+    return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])

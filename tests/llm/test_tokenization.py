@@ -78,7 +78,7 @@ def test_odd_rows(spark, odd_corpus, library):
         digests.append((doc_id, len(ids), sha256(packed).hexdigest(), sha256(raw).hexdigest()))
         counts.append((doc_id, len(raw), len(ids), len(ids) > 1024))
     report = encoding_report(spark, odd_corpus)
-    assert "Exchange" not in plan_of(report) and plan_of(report).count("makeValid") == 1
+    assert "Exchange" not in plan_of(report) and plan_of(report).count(") ArrowEvalPython") == 1
     assert_rows(report, digests)
     assert_rows(token_count_report(spark, odd_corpus), counts)
 
