@@ -12,6 +12,7 @@ from ledgerloom.operators.graph import edges as graph_edges
 from ledgerloom.operators.graph.communities import modular_communities
 from ledgerloom.operators.graph.components import connected_components
 from ledgerloom.operators.graph.distances import nearest_origins
+from ledgerloom.sources.scratch import materialize, supersede
 from ledgerloom.statements import statement
 from tests.compare import ask, assert_rows, rows_of
 from tests.made_up import frame
@@ -86,10 +87,15 @@ def test_a_chain_with_leaves_is_crossed_by_shortcuts_and_only_changes_are_stored
 @pytest.mark.usefixtures("as_if_large")
 def test_no_task_gets_the_whole_group_of_a_hub(spark, configure, monkeypatch):
     configure({"spark.sql.adaptive.enabled": "false"})
-    shares, store = [], graph_edges.materialize
-    monkeypatch.setattr(graph_edges, "materialize", lambda rows: shares.append(largest_share(rows)) or store(rows))
+    shares = []
+
+    def measure_and_supersede(table, rows):
+        shares.append(largest_share(rows))
+        return supersede(table, rows)
+
+    monkeypatch.setattr(graph_edges, "supersede", measure_and_supersede)
     leaves = spark.range(4000, numPartitions=24).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("group"))
-    named = graph_edges.named_groups([store(leaves), store(frame(spark, "node long, group long", [(0, 7)]))])
+    named = graph_edges.named_groups([materialize(leaves), materialize(frame(spark, leaves.schema, [(0, 7)]))])
     assert_rows(named.select("group", "size").distinct(), [(0, 4000)])
     assert shares[0] < 0.5 and largest_share(named) < 0.5
 
