@@ -68,10 +68,11 @@ def plan_mixes(
     than `max_repeats` times its size; the excess goes to the others. What is taken of a source misses its target
     by at most half a document.
 
-    A null source is a source. Null and empty texts have size 0 and are taken by their lots like any other, but a
-    source of size 0 gives nothing. Rows with the same id and text draw the same lot and count as one large document.
+    A null source is a source. Null and empty texts have size 0, as have null and negative values of `size`, and are
+    taken by their lots like any other. A source of size 0 is given its weight, but all of its share is excess. Rows
+    with the same id and text draw the same lot and count as one large document.
     """
-    size = word_count(whole_text()) if size is None else size
+    size = word_count(whole_text()) if size is None else F.greatest(size, F.lit(0))
     lots = materialize(docs.select(_origin().alias("origin"), _lot(seed).alias("lot"), size.alias("size")))
     shift = _LOT_BITS - _BUCKET_BITS
     coarse = materialize(_histogram(lots, shift))
@@ -98,10 +99,10 @@ def _lot(seed: int) -> Column:
 
 
 def _histogram(lots: DataFrame, shift: int) -> DataFrame:
-    return (
-        lots.where("size > 0")
-        .groupBy("origin", F.shiftright("lot", shift).alias("bucket"))
-        .agg(F.sum("size").alias("size"), F.min("lot").alias("first_lot"), F.max("lot").alias("last_lot"))
+    """Sizes by source and bucket. Documents of size 0 bound no bucket, but their source is listed all the same."""
+    lot = F.when(F.col("size") > 0, F.col("lot"))
+    return lots.groupBy("origin", F.shiftright("lot", shift).alias("bucket")).agg(
+        F.sum("size").alias("size"), F.min(lot).alias("first_lot"), F.max(lot).alias("last_lot")
     )
 
 
@@ -116,6 +117,7 @@ def _targets(histogram: DataFrame, weight: Column, budgets: Sequence[float], max
         .agg(F.sum("size").alias("source_size"))
         .withColumn("source", F.col("origin.source"))
         .withColumn("weight", weight)
+        .where("source_size > 0")
         .withColumn("budget", F.explode(F.lit(sorted(set(map(float, budgets))))))
     )
     everyone = Window.partitionBy("budget")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.mixing import named_weights, plan_mixes
-from ledgerloom.llm.reports import mix_report
+from ledgerloom.llm.reports import mix_report, source_mix
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.made_up import DOCUMENT, document, odd_documents
 from tests.made_up import frame
@@ -37,6 +37,14 @@ def test_odd_rows_get_their_sizes_and_targets(spark, odd_corpus, as_if_large):
     assert all(taken in (0, size, 2 * size, 3 * size) for size, taken in rows_of(report.select(["size", "taken"])))
 
 
+def test_a_source_without_words_keeps_its_turn_in_the_weights(spark):
+    wordless = [document(0, " ", "a"), document(1, None, "a")]
+    others = [document(number, "one two", "bc"[number % 2]) for number in range(2, 62)]
+    docs = frame(spark, DOCUMENT, wordless + others)
+    taken = source_mix(docs).with_copies(docs).groupBy("source", "target").sum("copies")
+    assert_rows(taken, [("a", 0.0, 0), ("b", 80.0, 40), ("c", 40.0, 20)])
+
+
 def test_budgets_are_met_to_half_a_document_and_nest(spark):
     draw, weights = random.Random(2), {"hot": 1, "mid": 1, None: 0.5, "rare": 9, "unwanted": 0, "blank": 4}
     sources = ["hot"] * 9000 + ["mid"] * 2000 + [None] * 900 + ["rare"] * 9 + ["unwanted"] * 9
