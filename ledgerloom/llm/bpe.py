@@ -3,6 +3,9 @@
 The symbols of a batch's distinct words lie in one flat array. Each pass finds every word's pair of lowest rank, by
 binary search over the sorted pair keys, and merges it wherever it stands in that word. Finished words leave the
 array. Nothing is shuffled, and a task's memory follows the batch, not the partition.
+
+A word takes one pass for each rank that it uses, so a very long one would take thousands. Words are therefore first
+cut wherever two bytes meet that no merge joins. That changes no token, and the parts are merged side by side.
 """
 
 import numpy as np
@@ -54,6 +57,9 @@ class Encoder:
         keys = np.append(_pair_keys(left, right), np.iinfo(np.int64).max)
         self._ranks = np.argsort(keys).astype(np.int32)
         self._keys = keys[self._ranks]
+        spelled, starts = flat_bytes(pa.array(vocabulary.spellings))
+        self._never_joined = np.ones((256, 256), bool)
+        self._never_joined[spelled[starts[left + 1] - 1], spelled[starts[right]]] = False
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
@@ -63,7 +69,8 @@ class Encoder:
         for spelling, token in self._specials.items():
             if (word := words.spellings.index(spelling).as_py()) >= 0:
                 symbols[offsets[word] : offsets[word + 1]] = [_GONE] * (len(spelling) - 1) + [token]
-        tokens = self._merge(symbols, offsets[1:] - 1)
+        cuts = np.flatnonzero(self._never_joined[data[:-1], data[1:]])
+        tokens = self._merge(symbols, np.append(offsets[1:] - 1, cuts))
         kept = tokens != _GONE
         return lists_of(*words.expand(lists_of(tokens[kept], offsets_of(kept)[offsets])))
 

@@ -4,6 +4,7 @@ import os
 import random
 import struct
 from hashlib import sha256
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -57,6 +58,14 @@ def test_long_words_across_chunks_sections_and_a_full_table(agrees, monkeypatch)
     agrees([letters, "x" + "a" * 5001, "-" * 3000, " " * 999 + "x", "ab" * 2000, "中文" * 500, "1234567" * 300])
 
 
+def test_a_long_word_is_merged_in_parts(monkeypatch, vocabulary, splitter, library):
+    word, passes, rank = "".join(random.Random(2).choices(ascii_lowercase, k=100_000)), [], Encoder._rank
+    monkeypatch.setattr(Encoder, "_rank", lambda *arguments: passes.append(1) or rank(*arguments))
+    ids = Encoder(vocabulary, splitter).encode(pa.array([word]))
+    assert ids.to_pylist() == [library.encode(word, add_special_tokens=False).ids]
+    assert len(passes) < 200
+
+
 def test_every_token_and_many_pairs_of_them(agrees, vocabulary):
     tokens = [spelling.decode(errors="ignore") for spelling in vocabulary.spellings]
     pairs = zip(tokens[::5], random.Random(1).sample(tokens, len(tokens)), strict=False)
