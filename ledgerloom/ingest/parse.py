@@ -24,7 +24,8 @@ REQUIRED_FIELDS = {
 def with_field_texts(messages: DataFrame) -> DataFrame:
     """Add `texts`: the declared fields as they were sent, null when the payload isn't one JSON object."""
     read = messages.withColumn("leading", leading_object(F.col("payload"), TRANSACTION.names))
-    return read.select(*messages.columns, _field_texts())
+    # A projection of its own is compiled; as the argument of `once` the expression would be interpreted.
+    return read.withColumn("texts", _field_texts()).select(*messages.columns, once(F.col("texts")).alias("texts"))
 
 
 @cache
@@ -32,7 +33,7 @@ def _field_texts() -> Column:
     payload, leading = F.col("payload"), F.col("leading")
     texts = [name for name in TRANSACTION.names if name not in ("timestamp", *MONEY_FIELDS)]
     exact = with_exact_numbers(payload, leading, TRANSACTION.names, texts)
-    return once(F.when(is_one_object(payload, leading), exact)).alias("texts")
+    return F.when(is_one_object(payload, leading), exact)
 
 
 @cache
