@@ -22,10 +22,11 @@ def running_balances(transactions: DataFrame) -> DataFrame:
     return history.rows
 
 
-def bookings(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+def bookings(transactions: DataFrame, accounts: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """Each row as a `change` to the balance of an `account_id`. All senders that the bank doesn't list share null."""
     listed = accounts.select("account_id", F.col("account_id").alias(SENDER))
-    return lookup(transactions, listed, [SENDER]).select("account_id", "timestamp", signed_amount().alias("change"))
+    booked = lookup(transactions, listed, [SENDER], sample=sample)
+    return booked.select("account_id", "timestamp", signed_amount().alias("change"))
 
 
 def balance_report(summaries: DataFrame) -> DataFrame:
@@ -41,10 +42,14 @@ def balance_report(summaries: DataFrame) -> DataFrame:
     )
 
 
-def account_balance(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each account's opening, current, highest, lowest and mean running balance."""
-    changes, sample = bookings(transactions, accounts), bookings(skew_sample(transactions), accounts)
-    return balance_report(level_summaries(changes, ["account_id"], "timestamp", "change", sample))
+def account_balance(transactions: DataFrame, accounts: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """Each account's opening, current, highest, lowest and mean running balance.
+
+    A `skew_sample` of the transactions that is at hand as `sample` spares drawing one.
+    """
+    sample = skew_sample(transactions) if sample is None else sample
+    changes, sampled_changes = bookings(transactions, accounts, sample), bookings(sample, accounts)
+    return balance_report(level_summaries(changes, ["account_id"], "timestamp", "change", sampled_changes))
 
 
 def negative_balance_spells(transactions: DataFrame) -> DataFrame:

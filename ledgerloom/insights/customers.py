@@ -21,13 +21,16 @@ ACTIVITY_TABLE = "customer_activity_patterns"
 _MEDIAN_ACCURACY = 20_000
 
 
-def customer_segments(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_segments(
+    transactions: DataFrame, accounts: DataFrame, customers: DataFrame, sample: DataFrame | None = None
+) -> DataFrame:
     """Each customer's income band, segment, volume, median amount and frequency band.
 
-    The median is one of the customer's amounts, taken from a mergeable sketch of bounded size.
+    The median is one of the customer's amounts, taken from a mergeable sketch of bounded size. A `skew_sample` of the
+    transactions that is at hand as `sample` spares drawing one.
     """
     per_customer = (
-        rows_with_owner(transactions, accounts)
+        rows_with_owner(transactions, accounts, sample)
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("total_transactions"),

@@ -49,9 +49,9 @@ def with_segment(per_sender: DataFrame, accounts: DataFrame, customers: DataFram
     return per_sender.join(_owner_details(accounts, customers).select(SENDER, "customer_segment"), SENDER, "left")
 
 
-def rows_with_owner(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """`with_owner` for single transactions."""
-    return lookup(transactions, _owners(accounts), [SENDER])
+def rows_with_owner(transactions: DataFrame, accounts: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """`with_owner` for single transactions. See `lookup` for `sample`."""
+    return lookup(transactions, _owners(accounts), [SENDER], sample=sample)
 
 
 def rows_with_customer(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import total
 from ledgerloom.insights import accounts, balances, customers, products, rankings, traffic
 from ledgerloom.insights.senders import usage_tallies
-from ledgerloom.schema import MONEY_TOTAL
+from ledgerloom.operators.skew import skew_sample
+from ledgerloom.schema import MONEY_TOTAL, SENDER
 from ledgerloom.sources.scratch import cached
 from ledgerloom.sources.stores import Store, Target, open_store
 from ledgerloom.sources.tables import Inputs, Tables
@@ -33,11 +34,14 @@ class Insight:
     control: str | None = "total_amount"
     from_tallies: bool = False
     """Whether `usage_tallies` can stand in for the transactions."""
+    takes_sample: bool = False
+    """Whether the job looks for hot senders in a sample of the transactions."""
 
-    def rebuild(self, tables: Tables, tallies: DataFrame, store: Store) -> DataFrame:
+    def rebuild(self, tables: Tables, tallies: DataFrame, sample: DataFrame, store: Store) -> DataFrame:
         """Replace the table and return it as stored."""
         transactions, *lookups = map(tables.read, self.inputs)
-        return store.replace(self.table, self.job(tallies if self.from_tallies else transactions, *lookups))
+        job = partial(self.job, sample=sample) if self.takes_sample else self.job
+        return store.replace(self.table, job(tallies if self.from_tallies else transactions, *lookups))
 
 
 _LANDED = ("landed_transactions",)
@@ -46,9 +50,9 @@ _WITH_CUSTOMERS = (*_WITH_ACCOUNTS, "bank_customers")
 
 INSIGHTS = (
     Insight(rankings.TOP_CUSTOMERS_TABLE, rankings.top_customers, _WITH_CUSTOMERS, from_tallies=True),
-    Insight(customers.SEGMENTS_TABLE, customers.customer_segments, _WITH_CUSTOMERS),
+    Insight(customers.SEGMENTS_TABLE, customers.customer_segments, _WITH_CUSTOMERS, takes_sample=True),
     Insight(customers.ACTIVITY_TABLE, customers.customer_activity, _WITH_CUSTOMERS, from_tallies=True),
-    Insight(balances.BALANCE_TABLE, balances.account_balance, _WITH_ACCOUNTS, "current_balance"),
+    Insight(balances.BALANCE_TABLE, balances.account_balance, _WITH_ACCOUNTS, "current_balance", takes_sample=True),
     Insight(accounts.MONTHLY_TABLE, accounts.account_monthly, _LANDED, "monthly_volume", from_tallies=True),
     Insight(accounts.DEVICE_TABLE, accounts.device_usage, _LANDED, from_tallies=True),
     Insight(products.PRODUCT_TABLE, products.product_location, _LANDED),
@@ -79,11 +83,12 @@ def rebuild_insights(tables: Tables, store: Store) -> list[DataFrame]:
     """Replace the tables of `INSIGHTS` in order. A step that fails twice ends the run.
 
     Nothing is written unless the landed table has its columns, or no files yet. Five of the tables share one pass
-    over it.
+    over it, and all searches for hot senders share one sample.
     """
     landed = _with_one_retry(*_LANDED, partial(tables.checked, *_LANDED, may_be_empty=True))
-    with cached(usage_tallies(landed)) as tallies:
-        return [_with_one_retry(each.table, partial(each.rebuild, tables, tallies, store)) for each in INSIGHTS]
+    amounts = landed.select(SENDER, "timestamp", "transaction_type", "amount")
+    with cached(usage_tallies(landed)) as tallies, cached(skew_sample(amounts)) as sample:
+        return [_with_one_retry(each.table, partial(each.rebuild, tables, tallies, sample, store)) for each in INSIGHTS]
 
 
 def run_table_row_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether a job holds up on a large table."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from ledgerloom.insights.dashboards import enriched_transactions
 from ledgerloom.insights.products import product_location
 from ledgerloom.insights.rankings import top_customers, top_customers_by_segment_month
 from ledgerloom.network.transfers import transfers
-from ledgerloom.plans.daily import INSIGHTS
+from ledgerloom.operators.skew import HotKeys
+from ledgerloom.plans.daily import INSIGHTS, rebuild_insights
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import Tables
 from ledgerloom.upkeep.dated_table import DatedTable
@@ -32,6 +34,13 @@ def test_insights_stay_in_the_jvm_and_skip_the_free_text(tables, insight):
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoop|rangepartitioning", plan)
 
 
+def test_the_daily_run_looks_for_hot_senders_in_one_kept_sample(monkeypatch, as_if_large, tables):
+    plans = []
+    monkeypatch.setattr(HotKeys, "find", lambda sample, *_: plans.append(plan_of(sample)))
+    rebuild_insights(tables, SimpleNamespace(replace=lambda _, rows: rows))
+    assert len(plans) > 1 and all("InMemoryRelation" in plan and "transaction_message" not in plan for plan in plans)
+
+
 def test_the_product_filter_reaches_the_scan(tables):
     assert "PushedFilters: [IsNotNull(product_name)]" in plan_of(product_location(tables.transactions))
 
