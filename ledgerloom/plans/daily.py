@@ -1,11 +1,13 @@
 """The daily batch: check the input tables, then rebuild the nine insight tables."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from ledgerloom.insights.senders import usage_tallies
 from ledgerloom.operators.skew import skew_sample
 from ledgerloom.schema import MONEY_TOTAL, SENDER
 from ledgerloom.sources.scratch import cached
-from ledgerloom.sources.stores import Store, Target, open_store
+from ledgerloom.sources.stores import Draft, Store, Target, draft_table, open_store
 from ledgerloom.sources.tables import Inputs, Tables
 
 _log = logging.getLogger(__name__)
@@ -23,6 +25,8 @@ _Result = TypeVar("_Result")
 
 LOOKUP_TABLES = ("bank_customers", "bank_accounts")
 
+_DRAFTS_AT_ONCE = 4
+
 
 @dataclass(frozen=True)
 class Insight:
@@ -37,11 +41,11 @@ class Insight:
     takes_sample: bool = False
     """Whether the job looks for hot senders in a sample of the transactions."""
 
-    def rebuild(self, tables: Tables, tallies: DataFrame, sample: DataFrame, store: Store) -> DataFrame:
-        """Replace the table and return it as stored."""
+    def draft(self, tables: Tables, tallies: DataFrame, sample: DataFrame, store: Store) -> Draft:
+        """The table's successor in `store`."""
         transactions, *lookups = map(tables.read, self.inputs)
         job = partial(self.job, sample=sample) if self.takes_sample else self.job
-        return store.replace(self.table, job(tallies if self.from_tallies else transactions, *lookups))
+        return draft_table(store, self.table, job(tallies if self.from_tallies else transactions, *lookups))
 
 
 _LANDED = ("landed_transactions",)
@@ -70,6 +74,24 @@ def _with_one_retry(name: str, step: Callable[[], _Result]) -> _Result:
         return step()
 
 
+def _install_in_order(spark: SparkSession, steps: Mapping[str, Callable[[], Draft]]) -> list[DataFrame]:
+    """Draft several tables at once, so that one's last tasks leave no cores idle, but install them one by one."""
+    pool = ThreadPoolExecutor(_DRAFTS_AT_ONCE)
+    ahead = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+
+    def install(name: str) -> DataFrame:
+        draft = ahead.pop(name).result() if name in ahead else steps[name]()
+        return draft.install()
+
+    try:
+        return [_with_one_retry(name, partial(install, name)) for name in steps]
+    finally:
+        pool.shutdown(cancel_futures=True)
+        for skipped in ahead.values():
+            if not skipped.cancelled() and skipped.exception() is None:
+                skipped.result().discard()
+
+
 def check_lookups(tables: Tables) -> dict[str, int]:
     """The row count of each lookup table. Raises when one is missing, unreadable or lacks a column."""
 
@@ -80,7 +102,7 @@ def check_lookups(tables: Tables) -> dict[str, int]:
 
 
 def rebuild_insights(tables: Tables, store: Store) -> list[DataFrame]:
-    """Replace the tables of `INSIGHTS` in order. A step that fails twice ends the run.
+    """Replace the tables of `INSIGHTS` in order. A step that fails twice ends the run, and later tables stay.
 
     Nothing is written unless the landed table has its columns, or no files yet. Five of the tables share one pass
     over it, and all searches for hot senders share one sample.
@@ -88,7 +110,8 @@ def rebuild_insights(tables: Tables, store: Store) -> list[DataFrame]:
     landed = _with_one_retry(*_LANDED, partial(tables.checked, *_LANDED, may_be_empty=True))
     amounts = landed.select(SENDER, "timestamp", "transaction_type", "amount")
     with cached(usage_tallies(landed)) as tallies, cached(skew_sample(amounts)) as sample:
-        return [_with_one_retry(each.table, partial(each.rebuild, tables, tallies, sample, store)) for each in INSIGHTS]
+        steps = {each.table: partial(each.draft, tables, tallies, sample, store) for each in INSIGHTS}
+        return _install_in_order(landed.sparkSession, steps)
 
 
 def run_table_row_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -1,12 +1,15 @@
 """Stores of named tables that are replaced in full: a folder of Parquet tables or a database."""
 
-from collections.abc import Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 from ledgerloom.sources.files import Folder
-from ledgerloom.sources.scratch import folder_or_scratch, materialize
+from ledgerloom.sources.scratch import folder_or_scratch, materialize, release
 
 # Emptying a table in place of dropping it keeps its indexes and grants.
 _JDBC_DEFAULTS = {"truncate": "true", "batchsize": "10000", "fetchsize": "10000", "numPartitions": "16"}
@@ -26,7 +29,27 @@ Target = Store | str | None
 """A store, the path of a folder to use as one, or None for a scratch folder."""
 
 
-class FolderStore:
+@dataclass(frozen=True)
+class Draft:
+    """A table's successor, which no reader sees yet. It is either installed or discarded."""
+
+    install: Callable[[], DataFrame]
+    """Puts it in the table's place, and returns the table as stored."""
+    discard: Callable[[], None]
+
+
+class DraftingStore(ABC):
+    """A store that computes a table's successor apart from installing it. Different tables can be drafted at once."""
+
+    @abstractmethod
+    def draft(self, name: str, rows: DataFrame) -> Draft:
+        """Compute `rows` and leave the named table as it is."""
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        return self.draft(name, rows).install()
+
+
+class FolderStore(DraftingStore):
     """One Parquet table per subfolder.
 
     A table's successor is written beside it and takes its place only when complete, so a failed refresh changes
@@ -37,19 +60,23 @@ class FolderStore:
         self._folder = folder
         self._written: set[str] = set()
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def draft(self, name: str, rows: DataFrame) -> Draft:
         table, draft = self._folder / name, (self._folder / "_drafts" / name).claim_next("version")
         try:
             draft.write(rows.write)
         except Exception:
             draft.remove()
             raise
-        if table.exists():
-            self._swap(name, draft)
-        else:
-            draft.move_to(table)
-        self._written.add(name)
-        return table.read(rows.schema)
+
+        def install() -> DataFrame:
+            if table.exists():
+                self._swap(name, draft)
+            else:
+                draft.move_to(table)
+            self._written.add(name)
+            return table.read(rows.schema)
+
+        return Draft(install, draft.remove)
 
     def read(self, name: str) -> DataFrame:
         return self._folder.spark.read.parquet((self._folder / name).path)
@@ -66,7 +93,7 @@ class FolderStore:
             shelf.remove()
 
 
-class JdbcStore:
+class JdbcStore(DraftingStore):
     """Tables in a database. `options` are Spark's JDBC options, such as url, user and password.
 
     Reads and writes use up to `numPartitions` connections side by side.
@@ -76,18 +103,10 @@ class JdbcStore:
         self._spark = spark
         self._options = {**_JDBC_DEFAULTS, **options}
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Compute the rows first, so the old table stands until its successor is ready to load.
-
-        A task that is run again after its commit would insert its rows twice; the count catches that.
-        """
+    def draft(self, name: str, rows: DataFrame) -> Draft:
+        """Compute the rows into a scratch table, so the old table stands until its successor is ready to load."""
         ready = materialize(rows)
-        ready.write.format("jdbc").options(**self._options).option("dbtable", name).save(mode="overwrite")
-        stored, expected = int(self._ask(f"SELECT COUNT(*) AS stored FROM {name}")[0]), ready.count()
-        if stored != expected:
-            raise RuntimeError(f"{name} holds {stored} rows after {expected} were written")
-        splittable = (column for column, kind in rows.dtypes if kind in ("bigint", "date", "timestamp"))
-        return self.read(name, next(splittable, None))
+        return Draft(partial(self._load, name, ready), partial(release, ready))
 
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
         """The named table; with `split_by`, a number or time column, read over all connections at once."""
@@ -98,6 +117,16 @@ class JdbcStore:
                 reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
         return reader.load()
 
+    def _load(self, name: str, ready: DataFrame) -> DataFrame:
+        """A task that is run again after its commit would insert its rows twice; the count catches that."""
+        ready.write.format("jdbc").options(**self._options).option("dbtable", name).save(mode="overwrite")
+        stored, expected = int(self._ask(f"SELECT COUNT(*) AS stored FROM {name}")[0]), ready.count()
+        release(ready)
+        if stored != expected:
+            raise RuntimeError(f"{name} holds {stored} rows after {expected} were written")
+        splittable = (column for column, kind in ready.dtypes if kind in ("bigint", "date", "timestamp"))
+        return self.read(name, next(splittable, None))
+
     def _reader(self) -> DataFrameReader:
         return self._spark.read.format("jdbc").options(**self._options)
 
@@ -114,6 +143,13 @@ def open_store(spark: SparkSession, target: Target) -> Store:
     return target
 
 
+def draft_table(store: Store, name: str, rows: DataFrame) -> Draft:
+    """`rows` as the named table's successor. For a store that keeps no drafts, all the work waits for `install`."""
+    if isinstance(store, DraftingStore):
+        return store.draft(name, rows)
+    return Draft(partial(store.replace, name, rows), lambda: None)
+
+
 def publish(rows: DataFrame, name: str, target: Target) -> DataFrame:
     """Replace the named table of `target` with `rows` and return it as stored."""
     return open_store(rows.sparkSession, target).replace(name, rows)

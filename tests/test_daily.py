@@ -1,5 +1,8 @@
 """The order of the daily batch, and what it does when a step fails."""
 
+from pathlib import Path
+from threading import Event
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -8,6 +11,7 @@ from ledgerloom.insights.customers import ACTIVITY_TABLE
 from ledgerloom.insights.rankings import TOP_CUSTOMERS_TABLE
 from ledgerloom.plans.daily import INSIGHTS, run_daily_insights, run_table_row_counts
 from ledgerloom.plans.end_to_end import run_source_to_insights
+from ledgerloom.sources.stores import FolderStore
 from ledgerloom.sources.tables import DECLARED, Tables
 from tests.compare import assert_matches_statement, plan_of
 
@@ -30,6 +34,25 @@ class FlakyStore:
         return rows
 
 
+class OvertakenStore(FolderStore):
+    """Drafts the second table only once the third is ready, and fails at it so many times."""
+
+    def __init__(self, folder, failures: int):
+        super().__init__(folder)
+        self.failures, self.overtaken = failures, Event()
+
+    def draft(self, name, rows):
+        if name == TABLES[1]:
+            assert self.overtaken.wait(120)
+            if self.failures:
+                self.failures -= 1
+                raise OSError("made-up outage")
+        draft = super().draft(name, rows)
+        if name == TABLES[2]:
+            self.overtaken.set()
+        return draft
+
+
 def test_a_failed_step_is_tried_once_more(spark, awkward_bank):
     store = FlakyStore(TABLES[1])
     run_daily_insights(spark, awkward_bank, store)
@@ -43,6 +66,18 @@ def test_a_second_failure_skips_the_later_steps(spark, awkward_bank):
     assert store.attempts == [*TABLES[:2], TABLES[1]]
 
 
+def test_a_failed_draft_is_made_again_while_later_ones_wait(spark, folder, awkward_bank):
+    report = run_daily_insights(spark, awkward_bank, OvertakenStore(folder, failures=1))
+    assert_matches_statement(report, "daily_insights", awkward_bank)
+
+
+def test_drafts_behind_a_second_failure_are_discarded(spark, folder, awkward_bank):
+    with pytest.raises(OSError, match="made-up outage"):
+        run_daily_insights(spark, awkward_bank, OvertakenStore(folder, failures=2))
+    assert list(filter(folder.holds, TABLES)) == TABLES[:1]
+    assert not list(Path(folder.path, "_drafts").glob("*/*"))
+
+
 def test_the_per_sender_tables_share_one_pass(spark, awkward_bank):
     store = FlakyStore()
     run_daily_insights(spark, awkward_bank, store)
