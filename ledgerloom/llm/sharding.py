@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.columns import constant, packed, unpacked
+from ledgerloom.llm.columns import constant, join_evenly, packed, unpacked
 from ledgerloom.operators.joins import planned_bytes
 from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources.scratch import materialize
@@ -21,6 +21,8 @@ from ledgerloom.sources.scratch import materialize
 _MATRIX_CELLS = 1 << 16
 _SWAPS = 96
 _STORED_BYTES_PER_TASK = 64 << 20
+# A file's entry has 36 bytes, however long its path. This many files of 128 MiB hold 128 TiB.
+_BROADCAST_FILES = 1 << 20
 
 
 def shard_table(spark: SparkSession, path: str, shards: int = 16, seed: int = 0) -> DataFrame:
@@ -67,9 +69,10 @@ def _shuffle(table: DataFrame, shards: int, seed: int) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
     origin = table.metadataColumn("_metadata")
-    rows = packed(table, file=origin["file_path"], index=origin["row_index"])
+    rows = packed(table, path=origin["file_path"], index=origin["row_index"])
     files = materialize(_files_in_blocks(rows, max(1, _MATRIX_CELLS // shards)))
-    block_rows = [count for _, count in sorted(files.groupBy("block").sum("count").collect())]
+    blocks = sorted(files.groupBy("block").agg(F.sum("count").alias("rows"), F.count("*").alias("files")).collect())
+    block_rows = [block.rows for block in blocks]
     total = sum(block_rows)
     shard_rows = [total // shards + (shard < total % shards) for shard in range(shards)]
     matrix = communication_matrix(block_rows, shard_rows, seed)
@@ -83,7 +86,7 @@ def _shuffle(table: DataFrame, shards: int, seed: int) -> DataFrame:
     ends, shifts = of_block(matrix.cumsum(1)), of_block(matrix.cumsum(0) - matrix.cumsum(1))
     block_key, shard_key = (F.xxhash64(F.lit(seed), F.lit(name), name) for name in ("block", "shard"))
     dealt = (
-        rows.join(files, "file")
+        _with_file_entries(rows, files, sum(block.files for block in blocks))
         .withColumn("drawn", permuted(F.col("rows_before") + F.col("index"), ends[shards - 1], block_key))
         .withColumn("shard", F.size(F.filter(ends, lambda end: end <= F.col("drawn"))))
         .withColumn("slot", permuted(F.col("drawn") + shifts[F.col("shard")], of_shard(shard_rows), shard_key))
@@ -95,10 +98,22 @@ def _shuffle(table: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def _files_in_blocks(rows: DataFrame, blocks: int) -> DataFrame:
-    """One row per file: its row `count`, its `block`, and the block's `rows_before` it."""
-    files = rows.groupBy("file").count().withColumn("block", F.ntile(blocks).over(Window.orderBy("file")) - 1)
-    through = F.sum("count").over(Window.partitionBy("block").orderBy("file"))
-    return files.withColumn("rows_before", through - F.col("count"))
+    """One row per `file`: its row `count`, its `block`, and the block's `rows_before` it."""
+    files = rows.groupBy("path").count().withColumn("block", F.ntile(blocks).over(Window.orderBy("path")) - 1)
+    through = F.sum("count").over(Window.partitionBy("block").orderBy("path"))
+    return files.select(_file(), "count", "block", (through - F.col("count")).alias("rows_before"))
+
+
+def _file() -> Column:
+    return F.unhex(F.md5("path")).alias("file")
+
+
+def _with_file_entries(rows: DataFrame, files: DataFrame, file_count: int) -> DataFrame:
+    """Only with too many files to broadcast are rows shuffled for this, and never those of the largest files."""
+    rows = rows.select("*", _file())
+    if file_count <= _BROADCAST_FILES:
+        return rows.join(F.broadcast(files), "file")
+    return join_evenly(rows, files, "file", "count")
 
 
 def _hypergeometric(good: int, bad: int, draws: int, random: np.random.Generator) -> int:

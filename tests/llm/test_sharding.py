@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import sharding
 from ledgerloom.llm.reports import shard_report
 from ledgerloom.llm.sharding import communication_matrix, permuted, shard_rows
 from tests.compare import assert_rows, plan_of, rows_of
@@ -28,13 +29,21 @@ def test_odd_rows_fill_the_shards_without_gaps(spark, odd_corpus):
     assert_rows(report.select("shard", "slot"), places(len(encoded), 16))
 
 
-def test_other_splits_and_joins_give_the_same_shards(spark, configure, odd_corpus):
+def test_other_splits_and_joins_give_the_same_shards(spark, monkeypatch, configure, odd_corpus):
     first = rows_of(shard_report(spark, odd_corpus))
+    monkeypatch.setattr(sharding, "_BROADCAST_FILES", 0)
     configure({"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert rows_of(shard_report(spark, odd_corpus)) == first
 
 
-def test_the_rows_cross_the_network_once(spark, odd_corpus):
+def test_one_large_file_among_too_many_to_broadcast(spark, monkeypatch, as_if_large):
+    rows = spark.range(500, numPartitions=1).union(spark.range(500, 560, numPartitions=4))
+    first = rows_of(shard_rows(rows, shards=3))
+    monkeypatch.setattr(sharding, "_BROADCAST_FILES", 2)
+    assert rows_of(shard_rows(rows, shards=3)) == first
+
+
+def test_the_rows_cross_the_network_once(spark, as_if_large, odd_corpus):
     assert plan_of(shard_report(spark, odd_corpus)).count(") Exchange") == 1
 
 
