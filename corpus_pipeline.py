@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.bpe import encode
+from ledgerloom.llm.bpe import encode_and_verify
 from ledgerloom.llm.corpus import Corpus
 from ledgerloom.llm.personal_data import redact
 from ledgerloom.llm.quality import keep_good
@@ -42,9 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `source`, `n_tokens` and `token_ids` of every row. Null and empty texts have no tokens."""
-    encoded = encode(docs, load_vocabulary())
-    return encoded.select("doc_id", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    """The `token_ids` of every row, and whether its text `decodes_back`. Null and empty texts have no tokens."""
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encode_and_verify(docs, load_vocabulary()).select("doc_id", "source", n_tokens, "token_ids", "decodes_back")
 
 
 STAGES = [

@@ -8,6 +8,8 @@ A word takes one pass for each rank that it uses, so a very long one would take
 cut wherever two bytes meet that no merge joins. That changes no token, and the parts are merged side by side.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import cut_bytes, flat_bytes, lists_of, offsets_of, per_batch
-from ledgerloom.llm.columns import whole_text
+from ledgerloom.llm.columns import packed, unpacked, whole_text
 from ledgerloom.llm.splitter import Splitter, compile_splitter
 from ledgerloom.llm.vocabulary import Vocabulary
 
@@ -41,6 +43,16 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", text)
 
 
+def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode`, and add `decodes_back`: whether the ids spell the whole text, as those of a null or empty one do.
+
+    The ids are decoded in the task that made them, so no second copy of the text travels.
+    """
+    round_trip = partial(_round_trip, encoder=encoder_for(vocabulary), decoder=Decoder(vocabulary))
+    coded = per_batch(docs.sparkSession, round_trip, whole_text(), "token_ids array<int>, decodes_back boolean")
+    return unpacked(packed(docs, coded=coded).select("*", "coded.*"), "token_ids", "decodes_back")
+
+
 def encoder_for(vocabulary: Vocabulary) -> "Encoder":
     """An encoder that tasks can be sent."""
     return Encoder(vocabulary, compile_splitter(vocabulary.specials))
@@ -119,6 +131,11 @@ class Decoder:
             return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
+def _round_trip(texts: pa.Array, encoder: Encoder, decoder: Decoder) -> pa.Array:
+    ids = encoder.encode(texts)
+    return pa.StructArray.from_arrays([ids, pc.equal(decoder.decode(ids), texts)], ["token_ids", "decodes_back"])
+
+
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 

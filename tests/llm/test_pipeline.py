@@ -52,7 +52,7 @@ def test_every_stage_takes_effect(spark, corpus, library):
 
 def test_odd_rows_keep_their_own_columns(spark, odd_corpus):
     *stages, encoded = stage_by_stage(spark, odd_corpus)
-    assert len(encoded) == len(stages[-1]) > 0
+    assert len(encoded) == len(stages[-1]) > 0 and encoded.decodes_back.all()
     assert all((table[name] == f"my {name}").all() for table in stages for name in CLASHING)
 
 

@@ -3,6 +3,7 @@
 import os
 import random
 import struct
+from dataclasses import replace
 from hashlib import sha256
 from string import ascii_lowercase
 
@@ -12,12 +13,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.llm import merge_transducer, token_counts
-from ledgerloom.llm.bpe import Decoder, Encoder, decode
+from ledgerloom.llm.bpe import Decoder, Encoder, decode, encode, encode_and_verify
 from ledgerloom.llm.reports import encoding_report, token_count_report
 from ledgerloom.llm.splitter import compile_splitter
 from ledgerloom.llm.token_counts import TokenCounter
 from ledgerloom.llm.vocabulary import load_vocabulary
-from tests.compare import assert_rows, plan_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.made_up import odd_documents
 from tests.made_up import frame
 
@@ -92,6 +93,17 @@ def test_odd_rows(spark, odd_corpus, library):
     assert_rows(token_count_report(spark, odd_corpus), counts)
 
 
+def test_a_damaged_vocabulary_shows_in_the_texts_that_it_touches(spark, vocabulary, library):
+    # The damage is made up for the test: the token for " the" spells another word.
+    spellings = [b" toe" if spelling == b" the" else spelling for spelling in vocabulary.spellings]
+    verdicts = {"in the end": False, "at last": True, "": True, None: True}
+    docs = frame(spark, "text string, coded string, token_ids string", [(text, "mine", "old") for text in verdicts])
+    encoded = [(text, "mine", library.encode(text or "", add_special_tokens=False).ids) for text in verdicts]
+    assert sorted(rows_of(encode(docs, vocabulary)), key=str) == sorted(encoded, key=str)
+    verified = rows_of(encode_and_verify(docs, replace(vocabulary, spellings=spellings)))
+    assert sorted(verified, key=str) == sorted(((*row, verdicts[row[0]]) for row in encoded), key=str)
+
+
 def test_ids_that_no_text_gives(spark, vocabulary, library):
     broken = [[158], [64, 158, 222], [50_256, 64], [99_999, 64], []]
     rows = frame(spark, "token_ids array<int>", [(ids,) for ids in [*broken, None, [None, -1, 64]]])
