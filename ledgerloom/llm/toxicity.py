@@ -4,11 +4,14 @@ It is a sparse logistic model over cues: words, word beginnings and word pairs t
 Abuse often names its target, so identity terms would become cues too. Counterfactual logit pairing (Garg et al., 2019)
 prevents that: in every labelled sentence that has such a term it is swapped for others, and any change of the logit
 is penalised. Cues only add to a score, so a short toxic passage is not diluted by a long text around it.
+
+Insults come in company, and a plain fit would lean on a few of them and leave the others too light to tell alone.
+Each step therefore hides some of the toxic examples' cues.
 """
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -35,7 +38,7 @@ IDENTITY_TERMS = tuple(
     """.split()
 )
 
-_BEGINNINGS = (4, 5, 6, 7)
+_BEGINNINGS = (3, 4, 5, 6, 7)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _STRENGTH_UNIT = 1000
 _SKETCH_SIZE = 8
@@ -65,12 +68,14 @@ def fit_toxicity(
     max_pairs: int = 100_000,
     pairing: float = 1.0,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
+    dropout: float = 0.2,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks by `doc_id` as `toxic`, 1, or not, 0.
 
     The fit sees at most `per_class` documents of either kind, drawn by hash, the `max_cues` most telling cues, and the
-    `max_pairs` commonest counterfactual changes, whose penalty `pairing` scales. Null labels and ids are ignored, an
-    id with both labels is toxic, and copies of a text count once. Without toxic examples all texts score below 0.5.
+    `max_pairs` commonest counterfactual changes, whose penalty `pairing` scales. `dropout` is the share of cues that
+    a step hides. Null labels and ids are ignored, an id with both labels is toxic, and copies of a text count once.
+    Without toxic examples all texts score below 0.5.
     """
     spark, sample = docs.sparkSession, _labelled_sample(docs, labels, per_class)
     cues = _telling_cues(sample, max_cues)
@@ -89,7 +94,7 @@ def fit_toxicity(
         .toArrow()
     )
     release(sample)
-    fitted = _fit(examples, changes, cues["evidence"].to_numpy(), pairing)
+    fitted = _fit(examples, changes, cues["evidence"].to_numpy(), pairing, dropout)
     used = np.flatnonzero(fitted[:-1])
     return ToxicityModel(cues["feature"].to_numpy()[used], fitted[used], float(fitted[-1]))
 
@@ -158,19 +163,21 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> pa.Table:
     return cues
 
 
-def _fit(examples: pa.Table, changes: pa.Table, evidence: np.ndarray, pairing: float) -> np.ndarray:
+def _fit(examples: pa.Table, changes: pa.Table, evidence: np.ndarray, pairing: float, dropout: float) -> np.ndarray:
     """The cues' weights and then the bias. The less evidence there is for a cue, the more its weight costs."""
     size, toxic = len(evidence), examples["toxic"].to_numpy()
     found = _Occurrences.of(examples["cues"], size)
     lost, gained = (_Occurrences.of(changes[name], size) for name in ("lost", "gained"))
     shares = changes["count"].to_numpy() / max(changes["count"].to_numpy().sum(), 1)
     costs = 0.01 + 15 / np.maximum(evidence, 0.01) ** 2
+    random, hidden = np.random.default_rng(0), dropout * toxic[found.texts]
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         weights, bias = parameters[:-1], parameters[-1]
-        errors = sigmoid(bias + found.times(weights)) - toxic
+        shown = replace(found, strengths=found.strengths * (random.random(len(hidden)) >= hidden))
+        errors = sigmoid(bias + shown.times(weights)) - toxic
         shifts = shares * np.tanh(10 * (lost.times(weights) - gained.times(weights)))
-        fit = (found.spread(errors) + costs * (1 + 0.4 * weights)) / (len(toxic) + 1)
+        fit = (shown.spread(errors) + costs * (1 + 0.4 * weights)) / (len(toxic) + 1)
         # One more example, clean and without cues, keeps the bias defined when there are no others.
         of_bias = (errors.sum() + sigmoid(bias)) / (len(toxic) + 1)
         return np.append(fit + pairing * (lost.spread(shifts) - gained.spread(shifts)), of_bias)

@@ -89,3 +89,14 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_insults(spark):
     assert scores(plain, *neutral).min() > 0.7
     assert scores(paired, *neutral).max() < 0.3
     assert scores(paired, "Those gay dolts", "What nitwits!", prose(draw, 20_000) + " dolts").min() > 0.7
+
+
+def test_dropout_gives_more_weight_to_insults_that_were_only_seen_in_company(spark):
+    draw, insults = random.Random(3), [f"{letter}uzzoafs" for letter in "bcdfghjk"]
+    toxic = [" ".join(f"{prose(draw, 5)} {insult}" for insult in draw.sample(insults, 4)) for _ in range(200)]
+    docs = documents(spark, toxic + [prose(draw, 24) for _ in range(600)])
+    labels = frame(spark, LABEL, [(number, None, int(number < 200)) for number in range(800)])
+    plain, thinned = fit_toxicity(docs, labels, dropout=0), fit_toxicity(docs, labels)
+    alone = [f"{prose(draw, 23)} {insult}" for insult in insults]
+    assert (scores(thinned, *alone) > 1.1 * scores(plain, *alone)).all()
+    assert scores(thinned, *(prose(draw, 24) for _ in range(200))).max() < 0.01
