@@ -4,15 +4,21 @@ The work follows the pairs of items that do occur together, whatever the size of
 is left out.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.history import History
-from ledgerloom.operators.joins import fits_broadcast
 from ledgerloom.operators.ranking import first_per_group
-from ledgerloom.operators.skew import lookup, skew_sample
-from ledgerloom.session import shuffle_partitions
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.operators.skew import lookup
+from ledgerloom.session import cores, shuffle_partitions
+from ledgerloom.sources.scratch import materialize, release, supersede
+
+_TILE_ROWS = 2_000_000
 
 
 def shared_baskets(entries: DataFrame, block_items: int = 256) -> DataFrame:
@@ -46,38 +52,125 @@ def shared_baskets(entries: DataFrame, block_items: int = 256) -> DataFrame:
     return pairs.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("item", "other"), "shared")
 
 
-def best_new_items(entries: DataFrame, weights: DataFrame, size: int) -> DataFrame:
+def best_new_items(entries: DataFrame, weights: DataFrame, size: int, tile_rows: int = _TILE_ROWS) -> DataFrame:
     """For each basket, the `size` items outside it with the highest `score`, by `rank`: the top of XW.
 
-    `weights` holds (item, other, weight) rows: what having `item` adds to the score of `other`. Every item needs a
-    row with itself, which gives the score that it starts from. Both tables should be stored.
+    `weights` holds (item, other, weight) rows: the finite amount that having `item` adds to the score of `other`.
+    Every item needs a row with itself, which gives the score that it starts from. Both tables should be stored.
     """
-    return first_per_group(contenders(entries, weights, size), ["basket"], [F.desc("score"), "item"], size)
+    return first_per_group(contenders(entries, weights, size, tile_rows), ["basket"], [F.desc("score"), "item"], size)
 
 
-def contenders(entries: DataFrame, weights: DataFrame, size: int) -> DataFrame:
-    """The scored items among which each basket's `best_new_items` must be.
+def contenders(entries: DataFrame, weights: DataFrame, size: int, tile_rows: int = _TILE_ROWS) -> DataFrame:
+    """The scored items among which each basket's `best_new_items` must be: its `size` best of each stripe.
 
-    They are those that its items have weights for, and the best starters: `size` of them, and one more for each that
-    the basket may hold already or may have lowered.
+    The baskets are cut into bands of about `tile_rows` entries and the scored items into stripes of about as many
+    weights. A task multiplies one band with one stripe, so neither the terms nor the cells of XW are ever shuffled.
+
+    A basket is offered what its items have weights for, and the best starters: `size` of them, and one more for each
+    that it may hold already or may have lowered. It visits only the stripes where those lie.
     """
-    is_own = F.col("item") == F.col("other")
-    starts = weights.where(is_own).select("other", F.col("weight").alias("start"), (-F.col("weight")).alias("lag"))
-    ranked = History.of(starts.withColumn("all", F.isnull("other")), ["all"], ["lag", "other"])
-    starts = materialize(ranked.running_sum(place=F.lit(1)).rows.select("place", "other", "start"))
-    offers = materialize(lookup(weights, starts, ["other"]).drop("place").withColumn("is_held", is_own))
-    displaced = materialize(weights.where(is_own | (F.col("weight") < 0)).groupBy("item").count())
-    depths = materialize(lookup(entries, displaced, ["item"]).groupBy("basket").agg(F.sum("count").alias("depth")))
-    places = depths.select("basket", F.explode(F.sequence(F.lit(1), F.col("depth") + size)).alias("place"))
-    sample, from_starts = skew_sample(entries), lookup(places, starts, ["place"], "inner").drop("place")
-    if fits_broadcast(offers):
-        # With a basket's entries in one task, its offers add up before they are shuffled.
-        entries = entries.repartition(shuffle_partitions(entries.sparkSession), "basket")
+    bands = max(math.ceil(entries.count() / tile_rows), cores(entries.sparkSession))
+    stripes = max(math.ceil(weights.count() / tile_rows), 1)
+    items = _numbered_items(weights)
+    offers = materialize(_offers(weights, items, stripes))
+    reach = offers.groupBy("source").agg(F.collect_list("stripe").alias("stripes"), F.sum("lowered").alias("lowered"))
+    sources = materialize(items.select("item", F.col("code").alias("source")).join(reach, "source"))
+
+    depth = F.sum("lowered") + size
+    starter_stripes = F.sequence(F.lit(0), F.least(depth, F.lit(stripes)) - 1)
+    baskets = materialize(
+        lookup(entries, sources, ["item"], "inner")
+        .repartition(max(bands, shuffle_partitions(entries.sparkSession)), "basket")
+        .groupBy("basket")
+        .agg(
+            F.concat(F.sequence(_tier(depth), F.lit(-1)), F.sort_array(F.collect_list("source"))).alias("sources"),
+            F.array_union(F.flatten(F.collect_list("stripes")), starter_stripes).alias("stripes"),
+        )
+        .withColumn("band", F.pmod(F.xxhash64("basket"), bands))
+    )
+    wanted = baskets.select("band", F.explode("sources").alias("source")).distinct()
+    tiles = (
+        baskets.select("band", F.explode("stripes").alias("stripe"), "basket", "sources")
+        .unionByName(offers.drop("lowered").join(wanted, "source"), allowMissingColumns=True)
+        .repartitionById(bands * stripes, (F.col("band") * stripes + F.col("stripe")).cast("int"))
+    )
+    best = materialize(_best_of_each_tile(tiles, size))
+    release(offers, sources, baskets)
+    return lookup(best, items, ["code"], "inner").select("basket", "item", "score")
+
+
+def _numbered_items(weights: DataFrame) -> DataFrame:
+    """A stored table of each item's `start`, its `code` in the items' own order and its `place` by falling start."""
+    starts = weights.where(F.col("item") == F.col("other")).select(
+        "item", F.col("weight").alias("start"), (-F.col("weight")).alias("lag"), F.isnull("item").alias("all")
+    )
+    coded = materialize(History.of(starts, ["all"], ["item"]).running_sum(code=F.lit(1)).rows)
+    placed = History.of(coded, ["all"], ["lag", "code"]).running_sum(place=F.lit(1)).rows
+    return supersede(coded, placed.drop("all", "lag"))
+
+
+def _tier(place: Column) -> Column:
+    """The negative `source` that offers the starter in a place. Each tier holds twice as many as the one before."""
+    return -F.length(F.bin(place)).cast("long")
+
+
+def _offers(weights: DataFrame, items: DataFrame, stripes: int) -> DataFrame:
+    """What each `source`, an item's code or a `_tier`, offers in each `stripe`, and how many scores it has `lowered`.
+
+    An item offers itself at minus infinity, which rules it out for the baskets that hold it.
+    """
+    weight = F.when(F.col("source") == F.col("code"), -math.inf).otherwise(F.col("weight"))
+    sourced = lookup(weights, items.select("item", F.col("code").alias("source")), ["item"], "inner")
     return (
-        lookup(entries, offers, ["item"], "inner", sample)
-        .unionByName(from_starts, allowMissingColumns=True)
-        .groupBy("basket", F.col("other").alias("item"))
-        .agg((F.max("start") + F.zeroifnull(F.sum("weight"))).alias("score"), F.count_if("is_held").alias("held"))
-        .where("held = 0")
-        .drop("held")
+        lookup(sourced, items.withColumnRenamed("item", "other"), ["other"], "inner")
+        .select("source", "code", "place", "start", weight.alias("weight"))
+        .union(items.select(_tier(F.col("place")), "code", "place", "start", F.lit(0.0)))
+        .groupBy("source", F.pmod(F.col("place") - 1, stripes).alias("stripe"))
+        .agg(
+            F.collect_list(F.struct("code", F.col("start").cast("double").alias("start"), "weight")).alias("offer"),
+            F.count_if(F.col("weight") < 0).alias("lowered"),
+        )
+        .select("source", "stripe", "lowered", "offer.code", "offer.start", "offer.weight")
     )
+
+
+def _best_of_each_tile(tiles: DataFrame, size: int) -> DataFrame:
+    """Each basket's `size` best (code, score) among the offers in its partition. Ties go to the lower code."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        basket_batches, offer_batches = [], []
+        for batch in batches:
+            basket_batches.append(batch.filter(batch["source"].is_null()))
+            offer_batches.append(batch.filter(batch["source"].is_valid()))
+        if not any(batch.num_rows for batch in offer_batches):
+            return
+        offers = pa.Table.from_batches(offer_batches)
+        code, start, weight = (offers[name].combine_chunks() for name in ("code", "start", "weight"))
+        codes, firsts, columns = np.unique(code.flatten().to_numpy(), return_index=True, return_inverse=True)
+        starts, all_columns = start.flatten().to_numpy()[firsts], np.arange(len(codes))
+        sources, ends = offers["source"].to_pylist(), np.cumsum(code.value_lengths().to_numpy())[:-1]
+        columns_of = dict(zip(sources, np.split(columns, ends), strict=True))
+        weights_of = dict(zip(sources, np.split(weight.flatten().to_numpy(), ends), strict=True))
+
+        def best_from(own: list[int]) -> tuple[np.ndarray, np.ndarray]:
+            reached, slots = all_columns, np.concatenate([columns_of[source] for source in own])
+            # A basket with few offers doesn't pay for the width of the stripe.
+            if 8 * len(slots) < len(codes):
+                reached, slots = np.unique(slots, return_inverse=True)
+            lifts = np.concatenate([weights_of[source] for source in own])
+            scores = starts[reached] + np.bincount(slots, lifts, len(reached))
+            least = np.partition(scores, -size)[-size] if len(scores) > size else -np.inf
+            leaders = np.flatnonzero((scores >= least) & (scores > -np.inf))
+            best = leaders[np.argsort(-scores[leaders], kind="stable")[:size]]
+            return codes[reached[best]], scores[best]
+
+        for batch in basket_batches:
+            offered = ([source for source in own if source in columns_of] for own in batch["sources"].to_pylist())
+            if found := [(row, *best_from(own)) for row, own in enumerate(offered) if own]:
+                rows, best, scores = zip(*found, strict=True)
+                baskets = batch["basket"].take(np.repeat(rows, list(map(len, best))))
+                yield pa.record_batch({"basket": baskets, "code": np.hstack(best), "score": np.hstack(scores)})
+
+    shape = tiles.select("basket", F.col("source").alias("code"), F.get("weight", 0).alias("score"))
+    return tiles.mapInArrow(multiply, shape.schema)

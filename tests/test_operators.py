@@ -146,6 +146,26 @@ def test_best_new_items_with_fewer_baskets_and_items_than_tasks(spark):
     assert_rows(best, [("A", "y", 2.0, 1)])
 
 
+@pytest.mark.parametrize(("density", "tile_rows"), [(0.05, 100), (0.6, 100), (0.0, 12)])
+def test_best_new_items_and_their_ties_do_not_depend_on_the_tiles(spark, as_if_large, shopping, density, tile_rows):
+    draw, items, some = random.Random(5), shopping["all"], dict(list(shopping.items())[:12])
+    weights = {(a, b): draw.randint(-2, 2) / 2 for a in items for b in items if a == b or draw.random() < density}
+    expected = []
+    for name, held in some.items():
+        scores = {item: sum(weights.get((own, item), 0) for own in [*held, item]) for item in set(items) - set(held)}
+        best = sorted(sorted(scores), key=scores.get, reverse=True)[:3]
+        expected += [(name, item, scores[item], rank) for rank, item in enumerate(best, 1)]
+    model = frame(spark, "item string, other string, weight double", [(*pair, w) for pair, w in weights.items()])
+    assert_rows(best_new_items(entries_of(spark, some), model, 3, tile_rows), expected)
+
+
+def test_dense_weights_leave_only_the_best_of_each_basket_to_shuffle(spark):
+    entries = spark.range(600).select((F.col("id") % 200).alias("basket"), (F.col("id") % 97).alias("item"))
+    pairs = spark.range(97).toDF("item").crossJoin(spark.range(97).toDF("other"))
+    weights = pairs.withColumn("weight", 1 / (1 + F.col("item") + F.col("other")))
+    assert contenders(entries, weights, 5).count() == 5 * 200
+
+
 def test_a_large_sparse_catalogue_costs_only_its_pairs(spark):
     basket, item = F.floor(F.col("id") / 2), F.ceil(F.col("id") / 2)
     entries = materialize(spark.range(100_000).select(basket.alias("basket"), item.alias("item")))
