@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.clock import DAY, period_start, utc_date, utc_hour
 from ledgerloom.functions.money import is_credit
 from ledgerloom.models.habits import HABITS, log_size, with_first_uses
-from ledgerloom.operators.skew import lookup
 from ledgerloom.schema import SENDER
 from ledgerloom.sources.scratch import materialize
 
@@ -37,9 +36,9 @@ def sender_pasts(rows: DataFrame) -> DataFrame:
 def with_past_before_its_day(rows: DataFrame, pasts: DataFrame, uses: DataFrame, sample: DataFrame) -> DataFrame:
     """Add to some of the rows behind `pasts` and `uses` what was known the day before. `sample` is one of all."""
     day = utc_date().alias("day")
-    described = lookup(rows.select("*", day), pasts, [SENDER, "day"], sample=sample.select(SENDER, day))
+    described = with_first_uses(rows.select("*", day), uses, sample.select("*", day), (pasts, [SENDER, "day"]))
     earlier_uses = {f"{habit}_since": F.nullif(f"{habit}_since", "day") for habit in HABITS}
-    return with_first_uses(described, uses, sample).withColumns(earlier_uses)
+    return described.withColumns(earlier_uses)
 
 
 def fraud_features() -> dict[str, Column]:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerloom.functions.clock import utc_date
 from ledgerloom.ingest.parse import valid_transactions
 from ledgerloom.models.classifier import LogisticModel
 from ledgerloom.models.fraud_features import fraud_features, sender_pasts, with_past_before_its_day
 from ledgerloom.models.habits import HABITS, habit_uses, with_first_uses, with_habits
+from ledgerloom.operators.bloom import possibly_among, sift
 from ledgerloom.operators.ranking import first_per_group
 from ledgerloom.operators.skew import lookup, skew_sample
 from ledgerloom.schema import POSITION, SENDER
@@ -31,21 +33,35 @@ _LABEL = "confirmed_fraud"
 _PASTS, _USES = "sender_pasts", "habit_uses"
 
 
-def _history(transactions: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Stored tables of each id's earliest row, and of the `sender_pasts` and `habit_uses` that those rows make.
+class _History:
+    """Each id's earliest row, with stored tables of the `sender_pasts` and `habit_uses` that those `rows` make.
 
-    Ties are settled by the other inputs, so the choice is repeatable.
+    Ties are settled by the other inputs, so the choice is repeatable. Ids are counted by their hashes first, and only
+    the rows that may share theirs are shuffled and stored. The others are read where they lie.
     """
-    rows = materialize(first_per_group(with_habits(transactions).select(_ID, *_INPUTS), [_ID], _INPUTS).drop("rank"))
-    return rows, sender_pasts(rows), materialize(habit_uses(rows).drop("last_day"), partition_by=["habit"])
 
-
-def _fit(rows: DataFrame, pasts: DataFrame, uses: DataFrame, verdicts: DataFrame, cutoff: datetime) -> LogisticModel:
-    """Learn from the rows of a `_history` whose verdict was in before `cutoff`."""
-    labels = verdicts.where(F.col(_LABEL).isNotNull() & (F.col("reviewed_at") < cutoff)).select(_ID, _LABEL)
-    examples = with_past_before_its_day(rows.join(labels, _ID), pasts, uses, skew_sample(rows))
-    features = fraud_features()
-    return LogisticModel.fit(examples.withColumns(features), list(features), _LABEL)
+    def __init__(self, transactions: DataFrame):
+        inputs = with_habits(transactions).select(_ID, *_INPUTS, F.xxhash64(_ID).alias("digest"))
+        self._repeated = materialize(inputs.groupBy("digest").count().where("count > 1").drop("count"))
+        contested, single = sift(inputs, self._repeated, "digest")
+        self._firsts = materialize(first_per_group(contested.drop("digest"), [_ID], _INPUTS).drop("rank"))
+        self.rows = single.drop("digest").unionByName(self._firsts)
+        self.pasts = sender_pasts(self.rows)
+        self.uses = materialize(habit_uses(self.rows).drop("last_day"), partition_by=["habit"])
+        self.sample = materialize(skew_sample(self.rows))
+
+    def fit(self, verdicts: DataFrame, cutoff: datetime) -> LogisticModel:
+        """Learn from the rows whose verdict was in before `cutoff`."""
+        labels = verdicts.where(F.col(_LABEL).isNotNull() & (F.col("reviewed_at") < cutoff)).select(_ID, _LABEL)
+        labelled = materialize(possibly_among(self.rows, labels, _ID).join(labels, _ID))
+        examples, features = with_past_before_its_day(labelled, self.pasts, self.uses, self.sample), fraud_features()
+        model = LogisticModel.fit(examples.withColumns(features), list(features), _LABEL)
+        release(labelled)
+        return model
+
+    def release(self) -> None:
+        """Remove the stored tables."""
+        release(self._repeated, self._firsts, self.pasts, self.uses, self.sample)
 
 
 def fraud_score_model(
@@ -56,9 +72,11 @@ def fraud_score_model(
     Each id counts once, at its earliest. It is described by itself and its sender's earlier days, never by anything
     later.
     """
-    rows, pasts, uses = _history(transactions)
-    model = _fit(rows, pasts, uses, verdicts, cutoff)
-    later = with_past_before_its_day(rows.where(F.col("timestamp") >= cutoff), pasts, uses, skew_sample(rows))
+    history = _History(transactions)
+    model = history.fit(verdicts, cutoff)
+    rows = history.rows.where(F.col("timestamp") >= cutoff)
+    pasts = history.pasts.where(F.col("day") >= utc_date(F.lit(cutoff)))
+    later = with_past_before_its_day(rows, pasts, history.uses, history.sample)
     return model, later.withColumns(fraud_features()).select(_ID, "timestamp", model.probability().alias("fraud_score"))
 
 
@@ -80,11 +98,11 @@ class FraudScoring(StreamJob):
         """Learn from the verdicts given before `cutoff` and save the result, unless a model is saved already."""
         if LogisticModel.load(self.folder / "model"):
             return
-        rows, pasts, uses = _history(transactions)
-        self._saved.replace(_PASTS, pasts.where(F.col("day").isNull()))
-        self._saved.replace(_USES, uses)
-        _fit(rows, pasts, uses, verdicts, cutoff).save(self.folder / "model")
-        release(rows, pasts, uses)
+        history = _History(transactions)
+        self._saved.replace(_PASTS, history.pasts.where(F.col("day").isNull()))
+        self._saved.replace(_USES, history.uses)
+        history.fit(verdicts, cutoff).save(self.folder / "model")
+        history.release()
 
     def writers(self, topic: Topic) -> list[DataStreamWriter]:
         model = LogisticModel.load(self.folder / "model")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.bands import folded
 from ledgerloom.functions.clock import utc_date
-from ledgerloom.operators.skew import lookup
+from ledgerloom.operators.lookups import KeyedTable, lookup_all
 from ledgerloom.schema import RECEIVER, SENDER
 
 HABITS = ("device", "place", "receiver")
@@ -35,9 +35,13 @@ def habit_uses(rows: DataFrame, habits: Sequence[str] = HABITS) -> DataFrame:
     )
 
 
-def with_first_uses(rows: DataFrame, uses: DataFrame, sample: DataFrame) -> DataFrame:
-    """Add each `<habit>_since` from stored `habit_uses`, null for a new value. `sample` stands for `rows`."""
+def with_first_uses(rows: DataFrame, uses: DataFrame, sample: DataFrame, *beside: KeyedTable) -> DataFrame:
+    """Add each `<habit>_since` from stored `habit_uses`, null for a new value. `sample` stands for `rows`.
+
+    Other tables about the senders can be looked up `beside` these, in the same shuffle.
+    """
+    tables = list(beside)
     for habit in HABITS:
         since = uses.where(F.col("habit") == habit).select(SENDER, "value", "first_day")
-        rows = lookup(rows, since.toDF(SENDER, habit, f"{habit}_since"), [SENDER, habit], sample=sample)
-    return rows
+        tables.append((since.toDF(SENDER, habit, f"{habit}_since"), [SENDER, habit]))
+    return lookup_all(rows, tables, SENDER, sample)

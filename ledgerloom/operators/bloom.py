@@ -9,19 +9,25 @@ _SATURATED_KEYS_PER_WORD = 48
 
 
 def possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """All `rows` whose `key` occurs in `others`, and a few more.
+    """All `rows` whose `key` occurs in `others`, and a few more."""
+    return sift(rows, others, key)[0]
+
+
+def sift(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose `key` may occur in `others`, and the rest, whose key surely doesn't.
 
     The test is a blocked Bloom filter: a key sets three bits of one 64-bit word. The words are broadcast, 32 MiB at
     most. With so many keys that nearly all bits would be set, no filter is built and every row passes.
     """
     keys = others.count()
     if keys > _MAX_WORDS * _SATURATED_KEYS_PER_WORD:
-        return rows
+        return rows, rows.limit(0)
     word = F.pmod(F.xxhash64(key), min(keys // _KEYS_PER_WORD + 1, _MAX_WORDS)).alias("_word")
     bits = _bit(key, 40).bitwiseOR(_bit(key, 48)).bitwiseOR(_bit(key, 56))
     words = others.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.select("*", word).join(F.broadcast(words), "_word")
-    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(rows.columns)
+    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    passes = F.isnotnull("_bits") & (F.col("_bits").bitwiseAND(bits) == bits)
+    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
 
 
 def _bit(key: str, shift: int) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join on `keys` in which null matches null. The left side's keys are kept."""
+    """An inner, left, semi or anti equi-join on `keys` in which null matches null. The left side's keys are kept."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

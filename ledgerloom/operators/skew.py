@@ -65,6 +65,14 @@ class HotKeys:
         """Add `GROUP` and `CUTS`, both null for an ordinary key."""
         return join_null_safe(rows, F.broadcast(self.table), self.keys, "left")
 
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows with a hot key."""
+        return join_null_safe(rows, F.broadcast(self.table), self.keys, "left_semi")
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """The rows with an ordinary key."""
+        return join_null_safe(rows, F.broadcast(self.table), self.keys, "left_anti")
+
     def scatter(self, rows: DataFrame, salt: Column) -> DataFrame:
         """Add `SHARD`, which deals a hot key's rows out by `salt`."""
         return self.mark(rows).select(*rows.columns, F.pmod(salt, _last_shard() + 1).alias(SHARD))

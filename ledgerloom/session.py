@@ -27,6 +27,7 @@ SESSION_DEFAULTS = {
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _BATCH_BYTES_PER_CORE = 64 << 20
+_HOT_GROUPS_PER_TASK = 5
 
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -78,6 +79,11 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.ledgerloom.hotGroupRows", "50000"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks to spread a shuffle of so many `rows` over, so that a task's share doesn't grow with them."""
+    return max(shuffle_partitions(spark), rows // (_HOT_GROUPS_PER_TASK * hot_group_rows(spark)) + 1)
+
+
 def replay_batch_bytes(spark: SparkSession) -> int:
     """How many bytes of stored messages a replay takes in per micro-batch."""
     return int(spark.conf.get("spark.ledgerloom.replayBatchBytes", str(_BATCH_BYTES_PER_CORE * cores(spark))))

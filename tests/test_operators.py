@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.baskets import best_new_items, contenders, shared_baskets
-from ledgerloom.operators.bloom import possibly_among
+from ledgerloom.operators.bloom import possibly_among, sift
 from ledgerloom.operators.history import History, with_previous
 from ledgerloom.operators.levels import level_summaries
+from ledgerloom.operators.lookups import lookup_all
 from ledgerloom.operators.quantiles import exact_percentiles
-from ledgerloom.operators.skew import HotKeys, lookup
+from ledgerloom.operators.skew import HotKeys, lookup, skew_sample
 from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources.scratch import materialize
 from tests.compare import assert_rows, rows_of
@@ -180,3 +181,22 @@ def test_the_bloom_filter_keeps_every_match_and_few_others(spark):
     rows = spark.range(20_000).select("id", F.col("id").cast("string").alias("key"))
     kept = possibly_among(rows, rows.where("id < 2000"), "key")
     assert kept.where("id < 2000").count() == 2000 and kept.count() < 2400
+
+
+def test_sifting_puts_each_row_on_one_side(spark):
+    possible, absent = sift(spark.range(2_000), spark.range(100), "id")
+    assert_rows(possible.union(absent), [(number,) for number in range(2_000)])
+    assert absent.where("id < 100").isEmpty()
+
+
+@pytest.mark.parametrize("hot_owner", [0, None])
+def test_several_lookups_at_once_equal_left_joins(spark, as_if_large, hot_owner):
+    draw, values = random.Random(6), [None, *range(40)]
+    drawn = [(draw.choice([hot_owner, draw.choice(values)]), draw.choice(values)) for _ in range(200)]
+    rows = frame(spark, "owner long, day long", drawn)
+    owners = frame(spark, "owner long, age long", [(owner, draw.choice(values)) for owner in values[:30]])
+    pairs = [(owner, day, draw.random()) for owner in values for day in values[:30]]
+    days = frame(spark, "owner long, day long, spent double", pairs)
+    found = lookup_all(rows, [(owners, ["owner"]), (days, ["owner", "day"])], "owner", skew_sample(rows))
+    expected = rows.join(owners, "owner", "left").join(days, ["owner", "day"], "left")
+    assert_rows(found.select(expected.columns), rows_of(expected))
