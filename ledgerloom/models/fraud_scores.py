@@ -13,7 +13,7 @@ from ledgerloom.models.fraud_features import fraud_features, sender_pasts, with_
 from ledgerloom.models.habits import HABITS, habit_uses, with_first_uses, with_habits
 from ledgerloom.operators.bloom import possibly_among, sift
 from ledgerloom.operators.ranking import first_per_group
-from ledgerloom.operators.skew import lookup, skew_sample
+from ledgerloom.operators.skew import skew_sample
 from ledgerloom.schema import POSITION, SENDER
 from ledgerloom.sources.batch_tables import AppendTable
 from ledgerloom.sources.files import Folder
@@ -111,7 +111,7 @@ class FraudScoring(StreamJob):
         pasts, uses, features = self._saved.read(_PASTS), self._saved.read(_USES), fraud_features()
 
         def score(batch: DataFrame, batch_id: int) -> None:
-            described = with_first_uses(lookup(batch, pasts, [SENDER]), uses, skew_sample(batch)).withColumns(features)
+            described = with_first_uses(batch, uses, skew_sample(batch), (pasts, [SENDER])).withColumns(features)
             self.scores.append(described.withColumn("fraud_score", model.probability()), batch_id)
 
         rows = with_habits(valid_transactions(topic.stream(), keep=POSITION))
