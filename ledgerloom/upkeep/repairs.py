@@ -8,6 +8,7 @@ from ledgerloom.functions.money import nonzero, total
 from ledgerloom.ingest.parse import REQUIRED_FIELDS, valid_transactions
 from ledgerloom.operators.bloom import possibly_among
 from ledgerloom.operators.dates import distinct_dates, on_dates
+from ledgerloom.operators.grouping import reduce_in_shares
 from ledgerloom.operators.ranking import first_per_group
 from ledgerloom.operators.skew import lookup
 from ledgerloom.schema import ARRIVAL_ORDER, LANDED, MONEY_FIELDS, SENDER, TRANSACTION
@@ -83,17 +84,22 @@ def backfill_from_messages(table: DatedTable, messages: DataFrame) -> DataFrame:
     return table.read().where(on_dates(distinct_dates(absent))).join(absent, _ID, "left_semi")
 
 
+def _totals_by_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("transaction_date", _ID).agg(F.count("*").alias("rows"), total().alias("amount"))
+
+
 def compact_landed_by_date(landed: DataFrame, parent: Folder, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite `landed` without exact copies as a new `DatedTable` in `parent`, and compare the two date by date."""
-    compacted = DatedTable.create(landed.distinct(), parent, rows_per_file)
+    distinct = reduce_in_shares(landed, landed.columns, lambda rows: rows.distinct())
+    compacted = DatedTable.create(distinct, parent, rows_per_file)
     before = landed.groupBy("transaction_date").agg(F.count("*").alias("rows_before"))
     after = (
-        compacted.read()
+        reduce_in_shares(compacted.read(), ["transaction_date", _ID], _totals_by_id)
         .groupBy("transaction_date")
         .agg(
-            F.count("*").alias("rows_after"),
+            F.sum("rows").alias("rows_after"),
             total().alias("amount_after"),
-            F.count_distinct(_ID).alias("ids_after"),
+            F.count(_ID).alias("ids_after"),
         )
     )
     return before.join(after, "transaction_date", "left")

@@ -1,5 +1,6 @@
 """Repairs and incremental updates can be run again, also after stopping halfway."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from ledgerloom.sources.tables import DECLARED, Tables
 from ledgerloom.upkeep.dated_table import DatedTable
 from ledgerloom.upkeep.incremental import IncrementalBalance, IncrementalMonthly
 from ledgerloom.upkeep.repairs import backfill_from_messages, compact_landed_by_date, merge_source_corrections
-from tests.compare import assert_matches_statement, assert_rows
+from tests.compare import assert_matches_statement, assert_rows, plan_of
 from tests.made_up import at, frame, landed, message, transaction
 
 
@@ -78,6 +79,26 @@ def test_compaction_leaves_few_files_of_bounded_size_and_is_stable(spark, folder
     assert_rows(report.select("rows_before", "rows_after"), [(250, 250), (1, 1)])
 
 
+def test_compaction_takes_more_tasks_for_more_rows(spark, monkeypatch, configure, folder):
+    configure({"spark.ledgerloom.hotGroupRows": "4"})
+    plans, create = [], DatedTable.create
+    monkeypatch.setattr(DatedTable, "create", lambda rows, *rest: plans.append(plan_of(rows)) or create(rows, *rest))
+    rows = [transaction(at(minutes=minute), transaction_id=str(minute)) for minute in range(390)]
+    plans.append(plan_of(compact_landed_by_date(landed(spark, rows), folder)))
+    assert len(plans) == 2
+    for plan in plans:
+        on_ids = [step for step in plan.split("\n\n") if "transaction_id#" in step]
+        first = next(step for step in on_ids if re.search("Exchange|Aggregate", step))
+        assert re.search(r"hashpartitioning\(.*, 20\)", first)
+
+
+def test_compaction_is_exact_with_a_hot_row_and_a_hot_id(spark, as_if_large, folder):
+    copies = [transaction(transaction_id="copied")] * 100 + [transaction(transaction_id="twice")] * 2
+    namesakes = [transaction(at(minutes=minute), transaction_id="shared") for minute in range(100)]
+    report = compact_landed_by_date(landed(spark, copies + namesakes), folder)
+    assert_rows(report, [(at().date(), 202, 102, 102, 3)])
+
+
 @pytest.mark.parametrize("name", ["incremental_account_monthly", "incremental_account_balance"])
 def test_messages_applied_in_overlapping_parts_count_once(spark, folder, awkward_bank, name):
     tables = Tables(spark, awkward_bank)
